@@ -10,7 +10,8 @@ _MICROS_PER_DAY = 86_400_000_000
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often ``body`` mentions it."""
-    return F.transform(F.array(value), body)[0]
+    # Folding no elements hands the start value straight to the finishing function.
+    return F.aggregate(F.array(), value, lambda held, _: held, body)
 
 
 def or_empty(text: Column | str) -> Column:

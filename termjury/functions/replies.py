@@ -32,10 +32,14 @@ _BLANK_CLASS = r"\t\x1f\p{Zs}"
 
 
 def table_pattern(blanks: str, breaks: str) -> str:
-    """Pattern of a run of lines that each open with a pipe, given the two character classes."""
-    line = rf"[{blanks}]*\|[^{breaks}]*"
+    """Pattern of a run of lines that each open with a pipe, given the two character classes.
+
+    Group 1 is the same run without the blanks at its two ends.
+    """
+    row = rf"\|(?:[^{breaks}]*[^{breaks}{blanks}])?"
+    line_change = rf"[{blanks}]*(?:\r\n|[{breaks}])[{blanks}]*"
     # The possessive repeat keeps Java's matcher from recursing once per line.
-    return rf"(?<![^{breaks}]){line}(?:(?:\r\n|[{breaks}]){line})*+"
+    return rf"(?<![^{breaks}])[{blanks}]*({row}(?:{line_change}{row})*+)[{blanks}]*"
 
 
 def separator_pattern(blanks: str) -> str:
@@ -46,18 +50,18 @@ def separator_pattern(blanks: str) -> str:
 _TABLE = table_pattern(_BLANK_CLASS, _BREAK_CLASS)
 _SEPARATOR = separator_pattern(_BLANK_CLASS)
 _LENIENT_SEPARATOR = rf"^[-:|{_BLANK_CLASS}]*$"
+_OTHER_BREAK = r"[\x0b\f\r\x1c\x1d\x1e\x85\x{2028}-\x{2029}](?:(?<=\r)\n)?"
 _WHITE_SPACE = f"[{_BLANK_CLASS}{_BREAK_CLASS}]"
 
 
 def strip(text: Column) -> Column:
-    """Remove blanks of every kind from both ends; ``trim`` alone knows only the space."""
-    return F.btrim(text, F.lit(BLANKS))
+    """Remove blanks of every kind from both ends; plain spaces go first, which is faster."""
+    return F.btrim(F.trim(text), F.lit(BLANKS))
 
 
 def first_table(reply: Column) -> Column:
     """The lines of the reply's first table, untrimmed and joined by line feeds; empty if none."""
-    table = F.regexp_extract(or_empty(reply), _TABLE, 0)
-    return F.regexp_replace(table, rf"\r\n|[{_BREAK_CLASS}]", "\n")
+    return _with_line_feeds(F.regexp_extract(or_empty(reply), _TABLE, 0))
 
 
 def has_text_outside_table(reply: Column) -> Column:
@@ -72,8 +76,8 @@ def parse_reply(reply: Column) -> Column:
     ``status`` is ``VALID`` or the reason for rejection. ``headers`` and ``cells`` are arrays of
     equal length, not yet trimmed, and both empty for a rejected reply.
     """
-    lines = F.split(strip(first_table(reply)), "\n")
-    return let(lines, _judge_lines)
+    table = _with_line_feeds(F.regexp_extract(or_empty(reply), _TABLE, 1))
+    return let(F.split(table, "\n"), _judge_lines)
 
 
 def rejected(status: str) -> Column:
@@ -105,38 +109,24 @@ def review_fields(parsed: Column) -> Column:
     Headers match exactly, the last of a repeated header wins, and an absent field is empty.
     """
 
-    def pick(headers_backwards: Column) -> Column:
-        cells = parsed["cells"]
-        fields = []
-        for name in REVIEW_FIELDS:
-            index = F.size(cells) - F.array_position(headers_backwards, name).cast("int")
-            fields.append(or_empty(strip(F.get(cells, index))).alias(name))
-        return F.struct(*fields)
-
-    return let(F.reverse(F.transform(parsed["headers"], strip)), pick)
-
-
-def labelled_cells(parsed: Column) -> Column:
-    """``array<struct<header, position, cell>>`` with the last cell of each distinct header."""
+    def last_under(name: str, headers: Column) -> Column:
+        under = F.filter(parsed["cells"], lambda _, index: headers[index] == name)
+        return or_empty(strip(F.try_element_at(under, F.lit(-1)))).alias(name)
 
-    def label(headers: Column) -> Column:
-        def last_cell(header: Column) -> Column:
-            index = F.size(headers) - F.array_position(F.reverse(headers), header).cast("int")
-            return F.struct(
-                header.alias("header"),
-                (index + 1).alias("position"),
-                strip(F.get(parsed["cells"], index)).alias("cell"),
-            )
-
-        return F.transform(F.array_distinct(headers), last_cell)
-
-    return let(F.transform(parsed["headers"], strip), label)
+    return let(
+        F.transform(parsed["headers"], strip),
+        lambda headers: F.struct(*(last_under(name, headers) for name in REVIEW_FIELDS)),
+    )
 
 
 def _parsed(status: str, headers: Column, cells: Column) -> Column:
     return F.struct(F.lit(status).alias("status"), headers.alias("headers"), cells.alias("cells"))
 
 
+def _with_line_feeds(table: Column) -> Column:
+    return F.regexp_replace(table, _OTHER_BREAK, "\n")
+
+
 def _without_separators(lines: Column, separator: str) -> Column:
     return F.filter(lines, lambda line, index: (index == 0) | ~line.rlike(separator))
 

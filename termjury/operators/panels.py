@@ -99,8 +99,9 @@ class RecordedPanel:
         if self.models:
             calls = calls.where(F.col("llm_model").isin(list(self.models)))
         logged = calls.groupBy(*TASK).agg(first_call_per_attempt().alias("slots"))
-        matched = spread_join(tasks, logged, TASK, "left").withColumn("raw_llm_input", prompt)
-        return play_slots(matched).drop("attempts")
+        # With a broadcast, Spark would size the parsing stage by the tasks and not by the replies.
+        matched = spread_join(tasks, logged.hint("merge"), TASK, "left")
+        return play_slots(matched).drop("attempts").withColumn("raw_llm_input", prompt)
 
 
 @dataclass(frozen=True)

@@ -44,9 +44,17 @@ def reply_statuses(calls: DataFrame) -> DataFrame:
 
 
 def reply_cells(calls: DataFrame) -> DataFrame:
-    """One row per valid reply and header, asked for or not."""
-    parsed = with_parsed(answered_calls(calls))
-    return parsed.select("call_id", F.inline(replies.labelled_cells(F.col("parsed"))))
+    """One row per valid reply and header, asked for or not; of a repeated header, the last."""
+    tables = with_parsed(answered_calls(calls)).select(
+        "call_id", F.transform("parsed.headers", replies.strip).alias("headers"), "parsed.cells"
+    )
+    from_the_end = F.array_position(F.reverse("headers"), F.col("header")).cast("int")
+    return (
+        tables.withColumn("header", F.explode(F.array_distinct("headers")))
+        .withColumn("position", F.size("headers") + 1 - from_the_end)
+        .withColumn("cell", replies.strip(F.element_at("cells", F.col("position"))))
+        .select("call_id", "header", "position", "cell")
+    )
 
 
 def reply_fields(calls: DataFrame) -> DataFrame:
