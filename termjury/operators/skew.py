@@ -71,8 +71,12 @@ def running_total(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     total = F.sum(value).over(within_range) + F.coalesce("_carried", F.lit(0))
-    return ranges.join(F.broadcast(carried), ["_range", "_group"], "left").select(
-        *rows.columns, total.alias(name)
+    # Hashing would put several ranges in one task and leave others idle.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        ranges.repartitionById(partitions, "_range")
+        .join(F.broadcast(carried), ["_range", "_group"], "left")
+        .select(*rows.columns, total.alias(name))
     )
 
 

@@ -98,7 +98,10 @@ class Table:
         part = f"{batch.writer}_{batch.number}" if batch else unique_name("rows")
         if storage and storage.format == PARQUET and storage.reads_subfolders:
             version = storage.location
-            if not files.exists(self.spark, f"{version}/{part}"):
+            if files.exists(self.spark, f"{version}/{part}"):
+                # Saved before a crash. A stream's state advances only if its batch is computed.
+                rows.write.save(format="noop", mode="append")
+            else:
                 staged = f"{version}/{unique_name('_staged')}"
                 rows.write.parquet(staged)
                 self._add_columns(rows.schema)

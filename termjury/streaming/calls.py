@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +12,7 @@ from termjury.operators.panels import recorded_outcomes
 from termjury.schemas import MAX_ATTEMPTS, PAIR, REVIEW_FIELDS, TASK
 from termjury.sources.scratch import materialize
 from termjury.sources.tables import Batch, Table
+from termjury.streaming.dedup import first_seen
 from termjury.streaming.sinks import KeyedTable, StreamRun
 
 CALL_ERROR = "call_error"
@@ -24,8 +25,7 @@ def route_replies(
     parsed = F.when(F.col("call_error").isNull(), parse_reply(F.col("raw_llm_output")))
     raw = ["raw_llm_output", "call_error"]
     judged = (
-        calls.select("call_id", *TASK, *raw)
-        .dropDuplicates(["call_id"])
+        _new_calls(calls, *TASK, *raw)
         .withColumn("parsed", F.coalesce(parsed, rejected(CALL_ERROR)))
         .withColumn("fields", review_fields(F.col("parsed")))
         .select("call_id", *TASK, "parsed.status", "fields.*", *raw)
@@ -49,7 +49,7 @@ def track_outcomes(calls: DataFrame, outcomes: Table, run: StreamRun) -> Streami
     The state of a task is the first call of each attempt, so the retry rule can be played anew.
     """
     current = recorded_outcomes(
-        calls.dropDuplicates(["call_id"]),
+        _new_calls(calls, *TASK, "attempt", "started_at", "raw_llm_output", "call_error"),
         F.count("*").alias("n_calls"),
         F.max("started_at").alias("last_started_at"),
     ).select(
@@ -75,8 +75,7 @@ def track_health(
     """Keep each model's call volume, error rate and response time current per sliding window."""
     failed = F.col("call_error").isNotNull()
     windows = (
-        calls.select("call_id", "llm_model", "started_at", "elapsed_ms", failed.alias("failed"))
-        .dropDuplicates(["call_id"])
+        _new_calls(calls, "llm_model", "started_at", "elapsed_ms", failed.alias("failed"))
         .groupBy("llm_model", F.window("started_at", window, slide))
         .agg(
             F.count("*").alias("n_calls"),
@@ -111,11 +110,13 @@ def track_progress(
     valid = parse_reply(F.col("raw_llm_output"))["status"] == VALID
     final = (F.col("attempt") == MAX_ATTEMPTS) | (F.col("call_error").isNull() & valid)
     milestones = F.when(final, F.lit(["started", "finished"])).otherwise(F.lit(["started"]))
-    counts = (
+    reached = (
         calls.where(F.col("attempt").between(1, MAX_ATTEMPTS))
         .where(F.col("llm_model").isin(list(models)))
         .select(*TASK, F.explode(milestones).alias("milestone"))
-        .dropDuplicates()
+    )
+    counts = (
+        first_seen(reached, reached.columns)
         .join(members, list(PAIR))
         .groupBy("concept_set_id")
         .agg(
@@ -132,3 +133,7 @@ def track_progress(
         )
     )
     return run.for_each_batch(counts, "update", KeyedTable(progress, ["concept_set_id"]).upsert)
+
+
+def _new_calls(calls: DataFrame, *columns: Column | str) -> DataFrame:
+    return first_seen(calls.select("call_id", *columns), ["call_id"])

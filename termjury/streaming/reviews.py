@@ -16,6 +16,7 @@ from termjury.plans.review import Review, review_conditions
 from termjury.schemas import MEMBER_TYPES, PAIR
 from termjury.sources.scratch import materialize
 from termjury.sources.tables import Batch, Table
+from termjury.streaming.dedup import first_seen
 from termjury.streaming.sinks import KeyedTable, StreamRun
 
 
@@ -56,14 +57,14 @@ def queue_candidates(
     # State holds a digest per candidate, not its synonyms and ancestors.
     identity = digest(F.to_json(F.struct(*CANDIDATE))).alias("identity")
     listed = listings(concepts, types).select(*CANDIDATE, identity)
-    first_seen = describe(listed.dropDuplicates(["identity"]))
+    new = describe(first_seen(listed, ["identity"]))
 
     def save(candidates: DataFrame, batch: Batch) -> None:
         # A stream with state runs without adaptive execution, which the join needs for hot keys.
         candidates = materialize(candidates, "candidates", ledger.sparkSession)
         queue.append(spread_join(candidates, graded, PAIR, "left_anti", nulls_match=True), batch)
 
-    return run.for_each_batch(first_seen, "append", save)
+    return run.for_each_batch(new, "append", save)
 
 
 def track_verdicts(ledger: DataFrame, verdicts: Table, run: StreamRun) -> StreamingQuery:
