@@ -35,6 +35,6 @@ def recommend_set_concepts(spark: SparkSession, data_dir: str, *, per_set: int =
     return suggested_concepts(Study(spark, data_dir).concepts, per_set)
 
 
-def commentary_themes(spark: SparkSession, data_dir: str, *, n_themes: int = 24) -> DataFrame:
+def commentary_themes(spark: SparkSession, data_dir: str, *, n_themes: int = 30) -> DataFrame:
     """Sum up in themes why the models find concepts borderline."""
     return find_themes(Study(spark, data_dir).ledger, n_themes).overview()

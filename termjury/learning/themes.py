@@ -1,10 +1,12 @@
 """Why concepts are doubtful: themes in what the models write about borderline grades."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,108 +14,115 @@ from termjury.functions.common import or_empty, words
 from termjury.functions.scores import BORDERLINE_GRADES
 from termjury.operators.skew import spread_join
 from termjury.operators.votes import scored_rows
-from termjury.schemas import PAIR, TASK
+from termjury.schemas import TASK
 from termjury.sources.scratch import materialize
 
 MAX_VOCABULARY = 20_000
 KEYWORDS_PER_THEME = 5
 
 _MIN_WORD_LENGTH = 3
-_CONCEPT_MARK, _CONDITION_MARK = "<concept>", "<condition>"
+_MASKS = {"concept_name": "<concept>", "condition": "<condition>"}
 _FILLER = ["and", "are", "but", "concept", "condition", "for", "its", "that", "the", "this", "with"]
 
+# The mean number of points that one wording is split into for clustering.
+_PARTS_PER_WORDING = 4
+
 
 @dataclass(frozen=True)
 class Themes:
     """Remarks sorted into themes.
 
-    ``remarks`` has a row per clause that a model wrote about a borderline concept, with its
-    ``theme``; ``keywords`` describes each theme by number. Clauses made only of words that no
-    other clause uses have a null theme.
+    ``remarks`` has a row per ``clause`` that a model wrote about a borderline concept, with its
+    ``theme``; ``keywords`` describes each theme by number. A clause that shares no word with
+    remarks on other sets has a null theme.
     """
 
     remarks: DataFrame
     keywords: list[str]
 
-    def overview(self) -> DataFrame:
-        """Per theme: its keywords and commonest clause, its reach, and the set it affects most."""
-
-        def commonest(column: str, name: str) -> DataFrame:
-            counts = self.remarks.groupBy("theme", column).count()
-            leader = F.min_by(column, F.struct(-F.col("count"), column))
-            return counts.groupBy("theme").agg(leader.alias(name), F.count("*").alias(f"n_{column}"))
-
-        totals = self.remarks.groupBy("theme").agg(
-            F.count("*").alias("n_remarks"),
-            F.count_distinct(*PAIR).alias("n_concepts"),
-            F.avg("score").alias("mean_score"),
-        )
-        for leaders in (commonest("clause", "example"), commonest("concept_set_id", "top_set_id")):
-            totals = spread_join(totals, leaders, ["theme"], nulls_match=True)
-        return totals.select(
-            "theme",
-            self._keywords(),
-            "example",
-            "n_remarks",
-            "n_concepts",
-            F.col("n_concept_set_id").alias("n_sets"),
-            "mean_score",
-            "top_set_id",
-        )
-
     def by_set(self) -> DataFrame:
-        """Per set and theme, how many concepts it concerns: what a description should settle."""
+        """Per set and theme, how much doubt it causes: what the description should settle."""
         return self.remarks.groupBy("concept_set_id", "theme").agg(
-            self._keywords(),
+            F.get(F.lit(self.keywords).cast("array<string>"), "theme").alias("keywords"),
             F.count("*").alias("n_remarks"),
             F.count_distinct("concept_id").alias("n_concepts"),
+            F.avg("score").alias("mean_score"),
         )
 
-    def _keywords(self) -> Column:
-        return F.get(F.lit(self.keywords).cast("array<string>"), "theme").alias("keywords")
+    def overview(self) -> DataFrame:
+        """Per theme: its keywords, its commonest clause and its reach.
+
+        ``most_affected_set_id`` is the set in which the theme most exceeds its usual share.
+        """
+        cells = materialize(self.by_set(), "themes_by_set")
+        n_all = cells.agg(F.sum("n_remarks")).first()[0]
+        for key, name in (("concept_set_id", "in_set"), ("theme", "in_theme")):
+            totals = cells.groupBy(key).agg(F.sum("n_remarks").alias(name))
+            cells = spread_join(cells, totals, [key], nulls_match=True)
+        n_remarks, expected = F.col("n_remarks"), F.col("in_set") / F.lit(n_all) * F.col("in_theme")
+        excess = F.struct((n_remarks - expected) / F.sqrt(expected), "concept_set_id")
+        reach = cells.groupBy("theme", "keywords").agg(
+            F.sum(n_remarks).alias("n_remarks"),
+            F.sum("n_concepts").alias("n_concepts"),
+            F.count("*").alias("n_sets"),
+            (F.sum(F.col("mean_score") * n_remarks) / F.sum(n_remarks)).alias("mean_score"),
+            F.max_by("concept_set_id", excess).alias("most_affected_set_id"),
+        )
+        examples = (
+            self.remarks.groupBy("theme", "clause")
+            .count()
+            .groupBy("theme")
+            .agg(F.max_by("clause", F.struct("count", "clause")).alias("example"))
+        )
+        return spread_join(reach, examples, ["theme"], nulls_match=True)
 
 
-def find_themes(ledger: DataFrame, n_themes: int = 24, seed: int = 0) -> Themes:
+def find_themes(ledger: DataFrame, n_themes: int = 30, seed: int = 0) -> Themes:
     """Cluster the clauses of borderline reasoning and commentary by k-means on TF-IDF vectors.
 
-    Models repeat themselves, so each distinct clause is clustered once, with a weight.
+    Models repeat themselves, so each distinct wording is clustered with a weight.
     """
     remarks = materialize(_remarks(ledger), "remarks")
-    terms = F.filter(
-        F.array_except(words("clause"), F.lit(_FILLER)),
-        lambda word: F.length(word) >= _MIN_WORD_LENGTH,
+    rarity = _word_rarities(remarks)
+    vocabulary = list(rarity)
+    remarks = remarks.withColumn("terms", F.filter("terms", lambda word: word.isin(vocabulary)))
+    worded = F.size("terms") > 0
+    wordings = materialize(remarks.where(worded).groupBy("terms").count(), "wordings")
+    n_wordings, mean_count = wordings.agg(F.count("*"), F.avg("count")).first()
+    if min(n_themes, n_wordings) < 2:
+        themed = remarks.withColumn("theme", F.when(worded, 0))
+        return Themes(themed.drop("terms"), [", ".join(vocabulary[:KEYWORDS_PER_THEME])])
+
+    encoder = PipelineModel(
+        [
+            CountVectorizerModel.from_vocabulary(vocabulary, "terms", "tf"),
+            ElementwiseProduct(scalingVec=[*rarity.values()], inputCol="tf", outputCol="tf_idf"),
+            Normalizer(inputCol="tf_idf", outputCol="features"),
+        ]
     )
-    clauses = remarks.groupBy("clause").agg(F.count("*").alias("weight"), terms.alias("terms"))
-    clauses = materialize(clauses.sortWithinPartitions("clause"), "clauses")
-    vocabulary = _vocabulary(clauses)
-    if not vocabulary:
-        return Themes(remarks.withColumn("theme", F.lit(None).cast("int")), [])
-
-    known = clauses.where(F.exists("terms", lambda word: word.isin(vocabulary)))
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts").transform(known)
-    weighted = IDF(inputCol="counts", outputCol="tf_idf").fit(counts).transform(counts)
-    vectors = Normalizer(inputCol="tf_idf", outputCol="features").transform(weighted)
-    clusters = KMeans(
-        k=n_themes, seed=seed, maxIter=10, weightCol="weight", predictionCol="theme"
-    ).fit(vectors)
-
-    keywords = [
-        ", ".join(
-            vocabulary[index]
-            for index in np.argsort(-centre, kind="stable")[:KEYWORDS_PER_THEME]
-            if centre[index] > 0
-        )
-        for centre in clusters.clusterCenters()
-    ]
-    assigned = materialize(clusters.transform(vectors).select("clause", "theme"), "themes")
-    return Themes(spread_join(remarks, assigned, ["clause"], "left"), keywords)
+    # Spark seeds k-means without regard to weights, which would spend most centres on rare
+    # wordings. Splitting the common ones into equal parts gives them their due.
+    parts = F.ceil(F.col("count") * _PARTS_PER_WORDING / mean_count)
+    points = wordings.sortWithinPartitions("terms").select(
+        "terms", (F.col("count") / parts).alias("weight"), F.explode(F.sequence(F.lit(1), parts))
+    )
+    kmeans = KMeans(k=min(n_themes, n_wordings), seed=seed, maxIter=10, weightCol="weight")
+    clusters = kmeans.setPredictionCol("theme").fit(encoder.transform(points))
+
+    def describe(centre: np.ndarray) -> str:
+        strongest = np.argsort(-centre, kind="stable")[:KEYWORDS_PER_THEME]
+        return ", ".join(vocabulary[index] for index in strongest if centre[index] > 0)
+
+    assigned = clusters.transform(encoder.transform(wordings)).select("terms", "theme")
+    themed = spread_join(remarks, materialize(assigned, "themes"), ["terms"], "left")
+    return Themes(themed.drop("terms"), [describe(centre) for centre in clusters.clusterCenters()])
 
 
 def _remarks(ledger: DataFrame) -> DataFrame:
     """Clauses with the names masked out, so that themes form around reasons, not diseases."""
     text = F.lower(F.concat_ws(". ", "reasoning", "commentary"))
-    for column, mark in (("concept_name", _CONCEPT_MARK), ("condition", _CONDITION_MARK)):
-        text = F.replace(text, F.lower(or_empty(column)), F.lit(mark))
+    for column, mask in _MASKS.items():
+        text = F.replace(text, F.lower(F.trim(or_empty(column))), F.lit(mask))
     clauses = F.transform(F.split(text, r"[.;!?]+(?:\s+|$)"), lambda clause: F.trim(clause))
     return (
         scored_rows(ledger)
@@ -121,11 +130,22 @@ def _remarks(ledger: DataFrame) -> DataFrame:
         .select(*TASK, "score", F.explode(clauses).alias("clause"))
         .where(F.col("clause").rlike(rf"\p{{L}}{{{_MIN_WORD_LENGTH}}}"))
         .distinct()
+        .withColumn("terms", _terms(F.col("clause")))
     )
 
 
-def _vocabulary(clauses: DataFrame) -> list[str]:
-    """The commonest words among those written more than once."""
-    usage = clauses.select(F.explode("terms").alias("word"), "weight")
-    counts = usage.groupBy("word").agg(F.sum("weight").alias("uses")).where("uses > 1")
-    return [row.word for row in counts.orderBy(F.desc("uses"), "word").take(MAX_VOCABULARY)]
+def _terms(clause: Column) -> Column:
+    telling = F.array_except(words(clause), F.lit(_FILLER))
+    return F.sort_array(F.filter(telling, lambda word: F.length(word) >= _MIN_WORD_LENGTH))
+
+
+def _word_rarities(remarks: DataFrame) -> dict[str, float]:
+    """The commonest words among those used for several sets, each with a weight that falls with use."""
+    usage = (
+        remarks.select("concept_set_id", F.explode("terms").alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("uses"), F.expr("min(concept_set_id) < max(concept_set_id) AS wide"))
+    )
+    uses = dict(usage.where("wide").drop("wide").orderBy(F.desc("uses"), "word").take(MAX_VOCABULARY))
+    total = sum(uses.values())
+    return {word: math.log1p(total / count) for word, count in uses.items()}

@@ -153,18 +153,21 @@ def sync_concept_changes(
 def compact(table: Table) -> DataFrame:
     """Keep one whole row per task and prompt, a successful one if there is any.
 
-    Returns the kept rows with ``n_copies``, the number of stored rows that each stands for.
+    Rows without a prompt come from a custom grader and all stay. Returns the kept rows with
+    ``n_copies``, the number of stored rows that each stands for.
     """
     stored = table.read()
     key = [*TASK, "raw_llm_input"]
     rest = [name for name in stored.columns if name not in (*key, "parse_success")]
-    kept = (
-        stored.groupBy(*key)
+    prompted = F.col("raw_llm_input").isNotNull()
+    best = (
+        stored.where(prompted)
+        .groupBy(*key)
         .agg(F.max(F.struct("parse_success", *rest)).alias("best"), F.count("*").alias("n_copies"))
         .select(*key, "best.*", "n_copies")
-        .select(*stored.columns, "n_copies")
     )
-    kept = materialize(kept, "compacted")
+    others = stored.where(~prompted).withColumn("n_copies", F.lit(1))
+    kept = materialize(others.unionByName(best), "compacted")
     table.replace(kept.drop("n_copies"))
     return kept
 

@@ -57,7 +57,8 @@ def _layouts(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     if len(layouts) == 1:
         return {layouts[0].header: [folder]}
     # One short path per file, as in the listing that Spark keeps for any scan.
-    return dict(headers.groupBy("header").agg(F.collect_list("source_file")).collect())
+    literal_path = F.regexp_replace("source_file", r"[\[\]{}*?\\]", r"\\$0")
+    return dict(headers.groupBy("header").agg(F.collect_list(literal_path)).collect())
 
 
 def _read_layout(spark: SparkSession, header: str, paths: list[str]) -> DataFrame:
