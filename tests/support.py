@@ -1,11 +1,15 @@
-"""Helpers for comparing results."""
+"""Helpers for building inputs and comparing results."""
 
 import math
 from collections import Counter
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from termjury.schemas import CONCEPTS, LEDGER
 
 TABLES = (
     "concepts",
@@ -19,6 +23,36 @@ TABLES = (
 )
 
 
+def frame_of(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
+    """A small frame. Going through Arrow spares every action the start of Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)))
+
+
+def concepts_of(spark: SparkSession, sets: dict[int, list[int]]) -> DataFrame:
+    """A concept table with the given members, named after their ids."""
+    rows = [
+        (concept, f"term {concept}", None, None, "resolved_standard", set_id)
+        for set_id, members in sets.items()
+        for concept in members
+    ]
+    return frame_of(spark, rows, CONCEPTS)
+
+
+def ledger_of(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """A ledger whose rows parsed well and are blank, except as given."""
+    blank = {**dict.fromkeys(LEDGER.names, ""), "concept_set_id": 1, "concept_id": 1}
+    full = [{**blank, "parse_success": True, **row} for row in rows]
+    return frame_of(spark, [tuple(row.values()) for row in full], LEDGER)
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan as it stood after running."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a study folder."""
     with duckdb.connect() as database:
