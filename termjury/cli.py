@@ -15,6 +15,7 @@ from termjury.jobs import (
     quality,
     replies,
     review,
+    steps,
     streams,
     traffic,
     upkeep,
@@ -25,6 +26,7 @@ from termjury.session import build_session
 _GROUPS = (
     planning,
     review,
+    steps,
     replies,
     upkeep,
     curation,
@@ -48,7 +50,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def build_parser() -> argparse.ArgumentParser:
     """A subcommand per job, with the job's keyword options as flags."""
-    parser = argparse.ArgumentParser("termjury", description="Grade clinical concept sets on Spark.")
+    parser = argparse.ArgumentParser("termjury", description="Grade clinical concept sets.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         about = inspect.getdoc(job)

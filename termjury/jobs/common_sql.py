@@ -70,6 +70,27 @@ def judged(source: str) -> str:
     FROM celled)"""
 
 
+def leniently_read(source: str) -> str:
+    """A subquery adding the ``grid`` of cells in ``table_text``, and whether it is ``readable``.
+
+    A line holds no line feed, so one can stand in for an escaped pipe while it is split.
+    """
+    return rf"""(
+    WITH tidied AS (
+        SELECT *, list_transform(split(table_text, chr(10)), lambda l: {trimmed("l")}) AS lines
+        FROM {source}),
+    pieces AS (
+        SELECT *, list_transform(
+            lines[:1] || filter(lines[2:], lambda l: {trimmed("translate(l, '|-:', '')")} <> ''),
+            lambda l: split(replace(l, '\|', chr(10)), '|')[2:]) AS rows
+        FROM tidied)
+    SELECT *,
+        list_transform(rows, lambda r: list_transform(if(r[-1] = '', r[:len(r) - 1], r),
+            lambda c: {trimmed("replace(c, chr(10), '|')")})) AS grid,
+        len(grid) = 2 AND len(grid[1]) = len(grid[2]) AS readable
+    FROM pieces)"""
+
+
 def candidates(type_rule: str) -> str:
     """A subquery of the distinct candidates whose type meets the rule, with their text."""
     return f"""(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termjury.jobs.study import Study
 from termjury.learning.inclusion import inclusion_probabilities
 from termjury.learning.latent import latent_grades
-from termjury.learning.prescreen import train_prescreen
+from termjury.learning.prescreen import prescreen, train_prescreen
 from termjury.learning.recommend import suggested_concepts
 from termjury.learning.themes import find_themes
 
@@ -30,6 +30,12 @@ def learn_score_prescreen(
     return train_prescreen(study.concepts, study.conditions, study.ledger, path, seed)
 
 
+def apply_score_prescreen(spark: SparkSession, data_dir: str, *, scorer_path: str) -> DataFrame:
+    """Score all pairs with a scorer that was saved earlier, without training."""
+    study = Study(spark, data_dir)
+    return prescreen(study.concepts, study.conditions, scorer_path)
+
+
 def recommend_set_concepts(spark: SparkSession, data_dir: str, *, per_set: int = 10) -> DataFrame:
     """Suggest for each set the unlisted concepts that similar sets contain."""
     return suggested_concepts(Study(spark, data_dir).concepts, per_set)
@@ -38,3 +44,10 @@ def recommend_set_concepts(spark: SparkSession, data_dir: str, *, per_set: int =
 def commentary_themes(spark: SparkSession, data_dir: str, *, n_themes: int = 30) -> DataFrame:
     """Sum up in themes why the models find concepts borderline."""
     return find_themes(Study(spark, data_dir).ledger, n_themes).overview()
+
+
+def commentary_themes_by_set(
+    spark: SparkSession, data_dir: str, *, n_themes: int = 30
+) -> DataFrame:
+    """Show, for each set, which themes of doubt its description leaves open."""
+    return find_themes(Study(spark, data_dir).ledger, n_themes).by_set()

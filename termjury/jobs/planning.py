@@ -6,10 +6,21 @@ from termjury.jobs.study import Study
 from termjury.operators import concepts
 from termjury.operators.evaluation import build_requests
 from termjury.reports import inventory, progress
+from termjury.sources import concept_exports
 from termjury.sources.exports import read_requests, write_requests
 from termjury.sources.settings import select_models
 
 
+def load_concept_exports(
+    spark: SparkSession, data_dir: str, *, table: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """Load a folder of CSV exports into a concept table, setting unreadable records aside."""
+    study = Study(spark, data_dir)
+    return concept_exports.load_concept_exports(
+        spark, data_dir, study.table(table, "concepts"), study.table(quarantine, "unreadable")
+    )
+
+
 def validate_concept_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, per set, which listings a review would drop and which look suspect."""
     return inventory.source_profile(Study(spark, data_dir).concepts)

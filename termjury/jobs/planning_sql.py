@@ -64,7 +64,8 @@ WITH {MEMBER_TASKS},
 planned AS (
     SELECT concept_set_id, concept_id, llm_model, is_stored, count(*) AS n
     FROM tasks WHERE ordinal IS NOT NULL GROUP BY ALL),
-done AS (SELECT concept_set_id, concept_id, llm_model, count(*) AS n FROM review_ledger GROUP BY ALL)
+done AS (
+    SELECT concept_set_id, concept_id, llm_model, count(*) AS n FROM review_ledger GROUP BY ALL)
 SELECT p.concept_set_id, sum(p.n)::BIGINT AS n_planned,
     sum(least(p.n, coalesce(d.n, 0)))::BIGINT AS n_completed,
     100 * n_completed / n_planned AS percent_complete,

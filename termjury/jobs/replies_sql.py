@@ -7,10 +7,11 @@ from termjury.jobs.common_sql import (
     REPLIES,
     fields_from,
     judged,
-    trimmed,
+    leniently_read,
 )
 
-REPLY_TABLES = f"WITH {REPLIES} SELECT call_id, table_text, n_lines::INTEGER AS n_lines FROM replies"
+REPLY_TABLES = f"""
+WITH {REPLIES} SELECT call_id, table_text, n_lines::INTEGER AS n_lines FROM replies"""
 
 REPLY_STATUSES = f"WITH {REPLIES} SELECT call_id, llm_model, status FROM replies"
 
@@ -32,24 +33,10 @@ FROM replies"""
 
 TASK_OUTCOMES = f"WITH {OUTCOMES} SELECT * FROM outcomes"
 
-# A line holds no line breaks, so a line feed can stand in for an escaped pipe while splitting.
-SALVAGED_REPLIES = rf"""
-WITH {REPLIES},
-rejected AS (
-    SELECT call_id, status,
-        list_transform(string_split(table_text, chr(10)), lambda l: {trimmed("l")}) AS lines
-    FROM replies WHERE status <> 'valid'),
-pieces AS (
-    SELECT call_id, status, list_transform(
-        lines[:1] || list_filter(lines[2:], lambda l: {trimmed("translate(l, '|-:', '')")} <> ''),
-        lambda l: string_split(replace(l, '\|', chr(10)), '|')[2:]) AS rows
-    FROM rejected),
-celled AS (
-    SELECT call_id, status, list_transform(rows, lambda r: list_transform(
-        if(r[-1] = '', r[:len(r) - 1], r), lambda c: {trimmed("replace(c, chr(10), '|')")})) AS grid
-    FROM pieces)
+SALVAGED_REPLIES = f"""
+WITH {REPLIES}
 SELECT call_id, status AS strict_status, {fields_from("grid[1]", "grid[2]")}
-FROM celled WHERE len(grid) = 2 AND len(grid[1]) = len(grid[2])"""
+FROM {leniently_read("replies")} WHERE readable AND status <> 'valid'"""
 
 HEADER_DRIFT = f"""
 WITH {_LABELLED},

@@ -64,7 +64,7 @@ def review_with_hosted_models(
     max_concurrent_calls: int = 32,
     backoff_seconds: float = 1.0,
     table: str | None = None,
-    sets_per_commit: int | None = None,
+    sets_per_commit: int | None = 100,
     transport: Transport = send_over_http,
 ) -> DataFrame:
     """Resume the review against hosted models, and return the whole results table.
@@ -125,7 +125,7 @@ def review_by_name_match(
     ).results
 
 
-def review_conditions_restart(spark: SparkSession, data_dir: str, *, commits: int = 2) -> DataFrame:
+def review_conditions_restart(spark: SparkSession, data_dir: str, *, commits: int = 3) -> DataFrame:
     """Drill a restart: stop a first review after one commit, start it again, and sum up per set.
 
     ``saved_in_run`` tells which of the two runs saved, and paid for, the set.
@@ -235,7 +235,7 @@ def invoke_models(
 
 
 def review_with_prompt_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the pending tasks while paying once per distinct prompt, and never for a stored one."""
+    """Answer the pending tasks, paying once per distinct prompt and never for a stored one."""
     study = Study(spark, data_dir)
     panel = ThriftyPanel(study.recorded_panel(), study.ledger)
     answered = evaluate(study.pending_candidates(), panel, study.rubric)

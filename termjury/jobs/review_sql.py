@@ -65,12 +65,12 @@ SELECT condition, concept_set_id, concept_id, concept_name, 'name_match' AS llm_
 FROM {candidates(IS_MEMBER)} JOIN first_conditions USING (concept_set_id)
 WHERE NOT is_stored"""
 
-# A review from scratch summed up per set; the first half of the sets is saved before the stop.
+# A review from scratch summed up per set; the first third of the sets is saved before the stop.
 SETS_AFTER_RESTART = f"""
 WITH {OUTCOMES}, {MEMBER_TASKS}
 SELECT concept_set_id, condition, count(*) AS n_rows, count(*) FILTER (parse_success) AS n_parsed,
     count(DISTINCT concept_id) AS n_concepts,
-    (ntile(2) OVER (ORDER BY ordinal))::INTEGER AS saved_in_run
+    least(ntile(3) OVER (ORDER BY ordinal), 2)::INTEGER AS saved_in_run
 FROM {answered("tasks")} WHERE ordinal IS NOT NULL
 GROUP BY concept_set_id, condition, ordinal"""
 

@@ -31,6 +31,13 @@ def retry_failed_evaluations(
     return upkeep.retry_failed(study.results_table(table), RecordedPanel(study.calls))
 
 
+def salvage_failed_evaluations(
+    spark: SparkSession, data_dir: str, *, table: str | None = None
+) -> DataFrame:
+    """Mend failed rows whose stored reply is readable after all, and return the updated table."""
+    return upkeep.salvage_failed(Study(spark, data_dir).results_table(table))
+
+
 def complete_partial_sets(
     spark: SparkSession, data_dir: str, *, table: str | None = None
 ) -> DataFrame:

@@ -9,6 +9,9 @@ from termjury.jobs.common_sql import (
     OUTCOMES,
     answered,
     candidates,
+    fields_from,
+    judged,
+    leniently_read,
 )
 
 CHECKED_NAMES = """
@@ -50,7 +53,8 @@ statuses AS (
 
 EVALUATION_STATUSES = f"""
 WITH {_STATUSES}
-SELECT concept_set_id, concept_id, llm_model, status, count(*) AS n_rows FROM statuses GROUP BY ALL"""
+SELECT concept_set_id, concept_id, llm_model, status, count(*) AS n_rows
+FROM statuses GROUP BY ALL"""
 
 _RETRIED = (*FIELDS, "raw_llm_output", "processing_error", "parse_error", "parse_success")
 
@@ -61,6 +65,15 @@ FROM review_ledger l LEFT JOIN outcomes o ON o.concept_set_id = l.concept_set_id
     AND o.concept_id = l.concept_id AND o.llm_model = l.llm_model
     AND o.parse_success > l.parse_success"""
 
+LEDGER_AFTER_SALVAGE = f"""
+WITH reread AS (FROM {leniently_read(judged("review_ledger"))}),
+mended AS (
+    SELECT * REPLACE ({fields_from("grid[1]", "grid[2]")}, true AS parse_success)
+    FROM reread WHERE readable AND NOT reread.parse_success
+    UNION ALL
+    FROM reread WHERE parse_success OR NOT readable)
+SELECT {LEDGER_COLUMNS} FROM mended"""
+
 MISSING_ROWS_OF_STORED_SETS = f"""
 WITH {OUTCOMES}, {MEMBER_TASKS}
 SELECT {LEDGER_COLUMNS} FROM {answered("tasks")} t

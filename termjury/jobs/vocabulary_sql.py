@@ -19,7 +19,8 @@ MISSING_ANCESTOR_TEXTS = f"""
 WITH RECURSIVE {_CLOSURE}, {NAMES},
 lacking AS (
     SELECT DISTINCT concept_id FROM concepts WHERE ancestors IS NULL AND concept_id IS NOT NULL)
-SELECT l.concept_id, string_agg(concept_name, '; ' ORDER BY levels, ancestor_concept_id) AS ancestors,
+SELECT l.concept_id,
+    string_agg(concept_name, '; ' ORDER BY levels, ancestor_concept_id) AS ancestors,
     count(concept_name) AS n_ancestors
 FROM lacking l LEFT JOIN closure c ON c.concept_id = l.concept_id
 LEFT JOIN names n ON n.concept_id = c.ancestor_concept_id GROUP BY ALL"""

@@ -1,4 +1,4 @@
-"""True grades and the models' habits of error, learned from votes alone (Dawid and Skene, 1979)."""
+"""True grades and the models' habits of error, from votes alone (Dawid and Skene, 1979)."""
 
 import json
 from collections import defaultdict
@@ -22,10 +22,7 @@ def latent_grades(ledger: DataFrame, passes: int = 10) -> DataFrame:
     """
     pairs = materialize(ballots(ledger), "ballots")
     patterns = materialize(pairs.groupBy("ballot").agg(F.count("*").alias("weight")), "patterns")
-    belief = F.transform(
-        F.lit(list(GRADES)),
-        lambda grade: 1 - F.size(F.array_remove("ballot.score", grade)) / F.size("ballot"),
-    )
+    belief = _vote_shares()
     for _ in range(passes):
         belief = _posterior(*_estimate_parameters(patterns, belief))
 
@@ -38,6 +35,15 @@ def latent_grades(ledger: DataFrame, passes: int = 10) -> DataFrame:
     )
 
 
+def _vote_shares() -> Column:
+    """The first belief: each grade's share of the votes on a row's ``ballot``."""
+
+    def share(grade: Column) -> Column:
+        return F.size(F.filter("ballot", lambda vote: vote["score"] == grade)) / F.size("ballot")
+
+    return F.transform(F.lit(list(GRADES)), share)
+
+
 def _estimate_parameters(patterns: DataFrame, belief: Column) -> tuple[list, dict[str, list]]:
     """Logarithms of the prior and of each model's chances of a vote (row) given a grade (column).
 
@@ -74,8 +80,9 @@ def _posterior(log_prior: list, log_confusion: dict[str, list]) -> Column:
         return F.zip_with(evidence, F.element_at(table, vote["score"]), lambda a, b: a + b)
 
     def normalise(logs: Column) -> Column:
-        return F.transform(
-            logs, lambda own: 1 / F.aggregate(logs, F.lit(0.0), lambda odds, log: odds + F.exp(log - own))
-        )
+        def chance(own: Column) -> Column:
+            return 1 / F.aggregate(logs, F.lit(0.0), lambda odds, log: odds + F.exp(log - own))
+
+        return F.transform(logs, chance)
 
     return let(F.aggregate("ballot", constant(log_prior, "array<double>"), add_vote), normalise)

@@ -26,7 +26,8 @@ def train_prescreen(
     ``label`` is the panel's verdict where it has one. Rows marked ``held_out`` took no part in
     training. ``path`` must not exist yet.
     """
-    verdicts = medians(ledger).select(*PAIR, (F.col("median_score") >= ACCEPTED_FROM).alias("label"))
+    accepted = F.col("median_score") >= ACCEPTED_FROM
+    verdicts = medians(ledger).select(*PAIR, accepted.alias("label"))
     rows = spread_join(_listing_tokens(concepts, conditions), verdicts, PAIR, "left")
     rows = materialize(rows, "listings")
     labelled = F.col("label").isNotNull()

@@ -140,12 +140,14 @@ def _terms(clause: Column) -> Column:
 
 
 def _word_rarities(remarks: DataFrame) -> dict[str, float]:
-    """The commonest words among those used for several sets, each with a weight that falls with use."""
+    """The commonest words that are used for several sets, weighted down by how much they are."""
+    several_sets = F.min("concept_set_id") < F.max("concept_set_id")
     usage = (
         remarks.select("concept_set_id", F.explode("terms").alias("word"))
         .groupBy("word")
-        .agg(F.count("*").alias("uses"), F.expr("min(concept_set_id) < max(concept_set_id) AS wide"))
+        .agg(F.when(several_sets, F.count("*")).alias("uses"))
+        .dropna()
     )
-    uses = dict(usage.where("wide").drop("wide").orderBy(F.desc("uses"), "word").take(MAX_VOCABULARY))
+    uses = dict(usage.orderBy(F.desc("uses"), "word").take(MAX_VOCABULARY))
     total = sum(uses.values())
     return {word: math.log1p(total / count) for word, count in uses.items()}

@@ -1,7 +1,7 @@
 """From a terminology export to the candidates that models grade."""
 
 import warnings
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ def require_columns(
         raise ValueError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
-def has_type(types: Iterable[str]) -> Column:
+def has_type(types: Sequence[str]) -> Column:
     """Whether a listing's type is exactly one of ``types``."""
     if isinstance(types, str):
         raise TypeError("types must be a list of types, not a single string")
@@ -31,7 +31,7 @@ def has_type(types: Iterable[str]) -> Column:
 
 
 def listings(
-    concepts: DataFrame, types: Iterable[str] = ALL_TYPES, concept_set_id: int | None = None
+    concepts: DataFrame, types: Sequence[str] = ALL_TYPES, concept_set_id: int | None = None
 ) -> DataFrame:
     """The rows of the wanted types that belong to a set, or to the given one."""
     require_columns(concepts)
@@ -51,7 +51,7 @@ def describe(candidates: DataFrame) -> DataFrame:
 
 
 def prepare_concepts(
-    concepts: DataFrame, types: Iterable[str] = ALL_TYPES, concept_set_id: int | None = None
+    concepts: DataFrame, types: Sequence[str] = ALL_TYPES, concept_set_id: int | None = None
 ) -> DataFrame:
     """Check, filter, deduplicate and describe the concepts of all sets, or of one."""
     return describe(distinct_candidates(listings(concepts, types, concept_set_id)))

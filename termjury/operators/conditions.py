@@ -1,6 +1,6 @@
 """Which condition speaks for each concept set, and which sets still need a review."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -58,19 +58,24 @@ def stored_sets(ledger: DataFrame) -> DataFrame:
 
 def pending_sets(conditions: DataFrame, ledger: DataFrame) -> DataFrame:
     """The ``first_per_set`` rows of the sets that the ledger does not hold yet."""
-    return first_per_set(conditions).join(stored_sets(ledger), "concept_set_id", "left_anti")
+    return _against_ledger(conditions, ledger, "left_anti")
 
 
 def reviewed_sets(conditions: DataFrame, ledger: DataFrame) -> DataFrame:
     """The ``first_per_set`` rows of the sets that the ledger holds."""
-    return first_per_set(conditions).join(stored_sets(ledger), "concept_set_id", "left_semi")
+    return _against_ledger(conditions, ledger, "left_semi")
 
 
 def candidates_of(
-    sets: DataFrame, concepts: DataFrame, types: Iterable[str] = MEMBER_TYPES
+    sets: DataFrame, concepts: DataFrame, types: Sequence[str] = MEMBER_TYPES
 ) -> DataFrame:
     """The prepared concepts of ``first_per_set`` rows, each with its condition and description.
 
     Descriptions join after repeats are dropped, so that they stay out of that shuffle.
     """
     return spread_join(prepare_concepts(concepts, types), sets.drop("ordinal"), ["concept_set_id"])
+
+
+def _against_ledger(conditions: DataFrame, ledger: DataFrame, how: str) -> DataFrame:
+    sets = first_per_set(conditions)
+    return sets.join(stored_sets(ledger), "concept_set_id", how).select(sets.columns)

@@ -1,7 +1,7 @@
 """Panels answer prompts: through live clients, from a call log, or from earlier results."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark import cloudpickle
@@ -17,6 +17,9 @@ from termjury.operators.skew import spread_join
 from termjury.schemas import MAX_ATTEMPTS, OUTCOME, PAIR, TASK
 from termjury.sources.scratch import materialize
 
+# Up to this many set ids, under a megabyte, are broadcast to filter the call log as it is read.
+MAX_FILTER_SETS = 100_000
+
 
 class Panel(Protocol):
     """The models that grade candidates, and the way to get their answers."""
@@ -32,6 +35,9 @@ class Panel(Protocol):
         shuffle. The result is lazy: store it before using it twice, or calls are repeated.
         """
 
+    def for_sets(self, sets: DataFrame) -> "Panel":
+        """This panel, told that it will be asked only about the ``concept_set_id`` of ``sets``."""
+
 
 @dataclass(frozen=True)
 class LivePanel:
@@ -74,6 +80,9 @@ class LivePanel:
         )
         return _unpack_exchange(answered)
 
+    def for_sets(self, sets: DataFrame) -> Panel:
+        return self
+
     def _parallelism(self, spark: SparkSession) -> tuple[int, int]:
         """Partitions and threads per partition, whose product stays within the limit."""
         shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -103,6 +112,13 @@ class RecordedPanel:
         matched = spread_join(tasks, logged.hint("merge"), TASK, "left")
         return play_slots(matched).drop("attempts").withColumn("raw_llm_input", prompt)
 
+    def for_sets(self, sets: DataFrame) -> Panel:
+        ids = sets.select("concept_set_id").distinct().limit(MAX_FILTER_SETS + 1).toArrow()
+        if len(ids) > MAX_FILTER_SETS:
+            return self
+        wanted = F.broadcast(self.calls.sparkSession.createDataFrame(ids))
+        return replace(self, calls=self.calls.join(wanted, "concept_set_id", "left_semi"))
+
 
 @dataclass(frozen=True)
 class ThriftyPanel:
@@ -143,6 +159,9 @@ class ThriftyPanel:
             *tasks.columns, source.alias("source"), prompt.alias("raw_llm_input"), *OUTCOME
         )
 
+    def for_sets(self, sets: DataFrame) -> Panel:
+        return replace(self, panel=self.panel.for_sets(sets))
+
     def _stored_answers(self, question: Sequence[str]) -> DataFrame:
         rest = [name for name in OUTCOME if name != "raw_llm_output"]
         return (

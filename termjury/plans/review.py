@@ -1,7 +1,7 @@
 """The resumable review: skip what is stored, grade the rest, save it, return the table."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -54,7 +54,7 @@ def review_conditions(
     rubric: str = DEFAULT_RUBRIC,
     *,
     table: Table | str | None = None,
-    types: Iterable[str] = MEMBER_TYPES,
+    types: Sequence[str] = MEMBER_TYPES,
     grader: Grader | None = None,
     sets_per_commit: int | None = None,
     on_commit: Callable[[int, int], None] | None = None,
@@ -77,23 +77,23 @@ def review_conditions(
     if sets_per_commit is not None and sets_per_commit < 1:
         raise ValueError("sets_per_commit must be at least 1")
     spark = concepts.sparkSession
-    grader = grader or partial(evaluate, panel=panel, rubric=rubric)
     table = as_table(spark, table) if table else None
     stored = table.read(if_absent=LEDGER) if table else empty_frame(spark, LEDGER)
 
     pending = pending_sets(as_conditions(spark, conditions), stored)
     if sets_per_commit is None:
-        portions = [candidates_of(pending, concepts, types)]
+        n_portions, portions = 1, [candidates_of(pending, concepts, types)]
     else:
-        portions = _portions(pending, concepts, types, sets_per_commit)
+        n_portions, portions = _portions(pending, concepts, types, sets_per_commit)
 
     commits = []
     for candidates in portions:
-        graded = _grade_and_tag(candidates, grader)
+        asked = panel.for_sets(candidates) if panel and n_portions > 1 else panel
+        graded = _grade_and_tag(candidates, grader or partial(evaluate, panel=asked, rubric=rubric))
         commits.append(table.append(graded) if table else materialize(graded, "evaluations"))
-        logger.info("Review: %d of %d commits done", len(commits), len(portions))
+        logger.info("Review: %d of %d commits done", len(commits), n_portions)
         if on_commit:
-            on_commit(len(commits), len(portions))
+            on_commit(len(commits), n_portions)
     results = table.read(if_absent=LEDGER) if table else reduce(accumulate, commits or [stored])
     return Review(results, commits)
 
@@ -105,7 +105,7 @@ def review_condition(
     rubric: str = DEFAULT_RUBRIC,
     *,
     table: Table | str | None = None,
-    types: Iterable[str] = ALL_TYPES,
+    types: Sequence[str] = ALL_TYPES,
     grader: Grader | None = None,
 ) -> Review:
     """Review one condition, given by ``concept_set_id``, ``name`` and ``clinical_prompt``.
@@ -127,14 +127,13 @@ def review_concept_set(
     clinical_prompt: str | None = "",
     *,
     table: Table | str | None = None,
-    types: Iterable[str] = ALL_TYPES,
+    types: Sequence[str] = ALL_TYPES,
 ) -> DataFrame:
     """Review one set afresh and make its evaluations the rows and schema of ``table``.
 
     A set without candidates gives no rows and leaves the table alone.
     """
     spark = concepts.sparkSession
-    types = types if isinstance(types, str) else tuple(types)
     in_set = _one_set(concepts, concept_set_id)
     if listings(in_set, types).isEmpty():
         return empty_frame(spark, LEDGER).select(*EVALUATION)
@@ -153,9 +152,9 @@ def _one_set(concepts: DataFrame, concept_set_id: object) -> DataFrame:
 
 
 def _portions(
-    pending: DataFrame, concepts: DataFrame, types: Iterable[str], sets_per_commit: int
-) -> list[DataFrame]:
-    """The candidates of each commit, filed in one pass so that concepts are read only once."""
+    pending: DataFrame, concepts: DataFrame, types: Sequence[str], sets_per_commit: int
+) -> tuple[int, Iterator[DataFrame]]:
+    """The number of commits and the candidates of each, filed ahead so that no commit rescans."""
     spark = concepts.sparkSession
     has_candidates = listings(concepts, types).select("concept_set_id").distinct()
     workable = pending.join(has_candidates, "concept_set_id", "left_semi")
@@ -167,7 +166,7 @@ def _portions(
     candidates.hint("rebalance", "portion").write.partitionBy("portion").parquet(folder)
     reader = spark.read.schema(candidates.drop("portion").schema)
     count = sum(name.startswith("portion=") for name in files.child_names(spark, folder))
-    return [reader.parquet(f"{folder}/portion={number}") for number in range(1, count + 1)]
+    return count, (reader.parquet(f"{folder}/portion={number + 1}") for number in range(count))
 
 
 def _grade_and_tag(candidates: DataFrame, grader: Grader) -> DataFrame:

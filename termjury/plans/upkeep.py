@@ -5,13 +5,14 @@ workflows mend such sets. Each pays only for the rows it needs, commits once, an
 when run again.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termjury.functions.common import digest
 from termjury.functions.prompts import closing_texts, full_prompt
+from termjury.functions.replies import first_table, read_leniently, review_fields
 from termjury.operators.concepts import describe, listings
 from termjury.operators.conditions import candidates_of, first_per_set, reviewed_sets
 from termjury.operators.evaluation import evaluate, fan_out
@@ -19,7 +20,7 @@ from termjury.operators.panels import Panel
 from termjury.operators.skew import spread_join
 from termjury.operators.staleness import outdated_sets
 from termjury.plans.review import accumulate
-from termjury.schemas import LEDGER, MEMBER_TYPES, OUTCOME, PAIR, TASK
+from termjury.schemas import LEDGER, MEMBER_TYPES, OUTCOME, PAIR, REVIEW_FIELDS, TASK
 from termjury.sources.scratch import materialize
 from termjury.sources.tables import Table
 
@@ -47,13 +48,30 @@ def retry_failed(table: Table, panel: Panel) -> DataFrame:
     return table.replace(stored.where(~failed).unionByName(retried))
 
 
+def salvage_failed(table: Table) -> DataFrame:
+    """Read the last reply of each failed row leniently, without any call, and return the table.
+
+    A row whose reply is good Markdown becomes a success. Its ``parse_error`` stays, as a trace.
+    """
+    stored = table.read()
+    lenient = read_leniently(first_table(F.col("raw_llm_output")))
+    reread = stored.withColumn("lenient", F.when(~F.col("parse_success"), lenient))
+    saved = F.col("lenient").isNotNull()
+    if reread.where(saved).isEmpty():
+        return stored
+    fields = {name: F.coalesce(F.col("fields")[name], name) for name in REVIEW_FIELDS}
+    mended = reread.withColumn("fields", F.when(saved, review_fields(F.col("lenient"))))
+    mended = mended.withColumns({**fields, "parse_success": F.col("parse_success") | saved})
+    return table.replace(mended.select(stored.columns))
+
+
 def complete_partial_sets(
     table: Table,
     conditions: DataFrame,
     concepts: DataFrame,
     panel: Panel,
     rubric: str,
-    types: Iterable[str] = MEMBER_TYPES,
+    types: Sequence[str] = MEMBER_TYPES,
 ) -> DataFrame:
     """Grade the concepts and models that stored sets lack, and return the added rows."""
     stored = table.read()
@@ -90,14 +108,14 @@ def refresh_stale_sets(
     concepts: DataFrame,
     panel: Panel,
     rubric: str,
-    types: Iterable[str] = MEMBER_TYPES,
+    types: Sequence[str] = MEMBER_TYPES,
 ) -> DataFrame:
     """Replace the sets graded under another rubric or description, and return the table."""
     stored = table.read()
     stale = materialize(outdated_sets(stored, conditions, rubric), "stale_sets")
     if stale.isEmpty():
         return stored
-    fresh = evaluate(candidates_of(stale, concepts, types), panel, rubric).select(LEDGER.names)
+    fresh = evaluate(candidates_of(stale, concepts, types), panel.for_sets(stale), rubric)
     current = spread_join(stored, stale, ["concept_set_id"], "left_anti")
     return table.replace(accumulate(current, fresh))
 
@@ -108,7 +126,7 @@ def sync_concept_changes(
     concepts: DataFrame,
     panel: Panel,
     rubric: str,
-    types: Iterable[str] = MEMBER_TYPES,
+    types: Sequence[str] = MEMBER_TYPES,
 ) -> DataFrame:
     """Merge a new concept export into the stored sets that a condition names.
 

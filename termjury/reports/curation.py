@@ -42,7 +42,8 @@ def set_definitions(ledger: DataFrame, concepts: DataFrame) -> DataFrame:
 
 def set_edits(ledger: DataFrame, concepts: DataFrame) -> DataFrame:
     """Recommended concepts to ``add`` because they are accepted, and members to ``remove``."""
-    listed = listings(concepts).groupBy(*PAIR).agg(F.bool_or(has_type(MEMBER_TYPES)).alias("member"))
+    ever_member = F.bool_or(has_type(MEMBER_TYPES))
+    listed = listings(concepts).groupBy(*PAIR).agg(ever_member.alias("member"))
     member, median = F.col("member"), F.col("median_score")
     action = F.when(~member & (median >= ACCEPTED_FROM), "add").when(
         member & (median < REJECTED_BELOW), "remove"

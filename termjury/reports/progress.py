@@ -1,7 +1,7 @@
 """What the next review would do, and how far earlier ones got."""
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ def condition_plan(
     conditions: DataFrame,
     concepts: DataFrame,
     ledger: DataFrame,
-    types: Iterable[str] = MEMBER_TYPES,
+    types: Sequence[str] = MEMBER_TYPES,
 ) -> DataFrame:
     """Every condition with its ``status``: ``stored``, ``repeated``, ``empty`` or ``pending``."""
     filled = listings(concepts, types).select("concept_set_id").distinct()
@@ -45,7 +45,7 @@ def pending_workload(
     ledger: DataFrame,
     n_models: int,
     rubric: str,
-    types: Iterable[str] = MEMBER_TYPES,
+    types: Sequence[str] = MEMBER_TYPES,
 ) -> DataFrame:
     """Tasks, worst-case calls and prompt characters per pending set, without building a prompt.
 
@@ -83,7 +83,7 @@ def set_progress(
     concepts: DataFrame,
     ledger: DataFrame,
     models: Sequence[str],
-    types: Iterable[str] = MEMBER_TYPES,
+    types: Sequence[str] = MEMBER_TYPES,
 ) -> DataFrame:
     """Completed against planned tasks per set. Failed rows count as completed, surplus ones not.
 

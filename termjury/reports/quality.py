@@ -4,7 +4,7 @@ import operator
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termjury.functions.common import digest
@@ -77,7 +77,8 @@ def repeat_stability(ledger: DataFrame) -> DataFrame:
     two rows that differ.
     """
     others = [name for name in ledger.columns if name != "raw_llm_input"]
-    row = F.struct(*others)
+    # The hash passes over nulls, so where they stand is hashed as well.
+    row = F.xxhash64(*others, *map(F.isnull, others))
     prompts = (
         ledger.withColumn("score", usable_score())
         .where(F.col("score").isNotNull())
@@ -153,13 +154,14 @@ def coverage_estimates(ledger: DataFrame) -> DataFrame:
         "approx_prompts": "raw_llm_input",
         "approx_replies": "raw_llm_output",
     }
-    # Values are hashed first because the sketch would pass over an empty string.
+
+    def sketch(column: str) -> Column:
+        # Values are hashed first because the sketch would pass over an empty string.
+        return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
+
     sketches = ledger.groupBy("llm_model").agg(
         F.count("*").alias("n_rows"),
-        *(
-            F.hll_sketch_agg(F.when(F.isnotnull(source), F.xxhash64(source)), SKETCH_BITS).alias(name)
-            for name, source in sources.items()
-        ),
+        *(sketch(source).alias(name) for name, source in sources.items()),
     )
     overall = sketches.agg(
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),

@@ -81,27 +81,24 @@ def usage_rollup(calls: DataFrame, conditions: DataFrame) -> DataFrame:
 def daily_peaks(calls: DataFrame) -> DataFrame:
     """The most calls that each model had in flight on each UTC day, and when.
 
-    A start counts +1 and an end -1, so the running total over time is the number in flight.
+    A start counts +1 and an end -1, so the running total over time is the number in flight. At
+    one instant ends come first, which makes the total after its last start the true count.
     """
     timed = distinct_calls(calls.where("elapsed_ms > 0"), "llm_model", "started_at", "elapsed_ms")
-    start = F.unix_micros("started_at")
-    end = start + F.col("elapsed_ms").cast("long") * 1_000
-    events = F.array(
-        F.struct(start.alias("instant"), F.lit(1).alias("change")),
-        F.struct(end.alias("instant"), F.lit(-1).alias("change")),
-    )
-    instants = (
-        timed.select("llm_model", F.inline(events))
-        .groupBy("llm_model", "instant")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
+    duration = F.when(F.col("change") < 0, F.col("elapsed_ms").cast("long") * 1_000).otherwise(0)
+    events = timed.withColumn("change", F.explode(F.lit([1, -1]))).select(
+        "llm_model",
+        F.timestamp_micros(F.unix_micros("started_at") + duration).alias("at"),
+        "change",
+        "call_id",
     )
-    load = running_total(instants, F.col("change"), "in_flight", ["instant"], ["llm_model"])
-    # Reducing to one row per level first lets the many instants go through a hash aggregate.
+    order = ["at", "change", "call_id"]
+    load = running_total(events, F.col("change"), "in_flight", order, ["llm_model"])
+    # Reducing to one row per level first lets the many starts go through a hash aggregate.
     levels = (
-        load.where("starts > 0")
-        .withColumn("at", F.timestamp_micros("instant"))
+        load.where("change > 0")
         .groupBy("llm_model", utc_day("at").alias("day"), "in_flight")
-        .agg(F.sum("starts").alias("starts"), F.min("at").alias("at"))
+        .agg(F.count("*").alias("starts"), F.min("at").alias("at"))
     )
     return levels.groupBy("llm_model", "day").agg(
         F.sum("starts").alias("n_calls"),

@@ -17,7 +17,7 @@ def first_seen(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table({"_row": np.arange(len(batch)), **{key: batch[key] for key in keys}})
+            numbered = pa.table(batch).append_column("_row", [np.arange(len(batch))])
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 

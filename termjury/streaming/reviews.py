@@ -1,6 +1,6 @@
 """Reviewing as work comes in: new conditions, new listings and new evaluations."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def review_submissions(
     rubric: str,
     table: Table,
     run: StreamRun,
-    types: Iterable[str] = MEMBER_TYPES,
+    types: Sequence[str] = MEMBER_TYPES,
     on_review: Callable[[Review], object] | None = None,
 ) -> StreamingQuery:
     """Review each batch of submitted conditions and save it before taking the next.
@@ -38,7 +38,8 @@ def review_submissions(
 
     def review(submitted: DataFrame, _: Batch) -> None:
         submitted = materialize(submitted, "conditions", concepts.sparkSession)
-        done = review_conditions(submitted, concepts, panel, rubric, table=table, types=types)
+        asked = panel.for_sets(submitted)
+        done = review_conditions(submitted, concepts, asked, rubric, table=table, types=types)
         if on_review:
             on_review(done)
 
@@ -50,7 +51,7 @@ def queue_candidates(
     ledger: DataFrame,
     queue: Table,
     run: StreamRun,
-    types: Iterable[str] = MEMBER_TYPES,
+    types: Sequence[str] = MEMBER_TYPES,
 ) -> StreamingQuery:
     """Append each candidate to ``queue`` when first seen, unless its pair has a stored result."""
     graded = materialize(ledger.select(*PAIR).distinct(), "graded_pairs")

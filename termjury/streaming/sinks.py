@@ -46,7 +46,7 @@ class StreamRun:
     def for_each_batch(
         self, rows: DataFrame, mode: str, save: Callable[[DataFrame, Batch], object]
     ) -> StreamingQuery:
-        """Start handing the stream's batches to ``save``; a replayed one comes as the same batch."""
+        """Start handing the stream's batches to ``save``; a replay has the same ``Batch``."""
         writer = f"stream_{hashlib.sha256(self.checkpoint.encode()).hexdigest()[:16]}"
         sink = rows.writeStream.outputMode(mode).foreachBatch(
             lambda batch, number: save(batch, Batch(writer, number))

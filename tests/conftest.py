@@ -16,7 +16,8 @@ from tests.clients import CallLog
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # A failed task gets a second try, as it would on a cluster.
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),

@@ -50,7 +50,7 @@ def test_any_text_survives_export_and_load(spark, folder, load):
 
 
 def test_unreadable_records_are_set_aside_with_their_text(folder, load):
-    unreadable = ['x,"two\nlines",,,t,1', "2,short", "3,n,,,t,1,surplus", f"4.5,{'n' * 5_000},,,t,1"]
+    unreadable = ['x,"two\nlines",,,t,1', "2,short", "3,n,,,t,1,more", f"4.5,{'n' * 5_000},,,t,1"]
     (folder / "a.csv").write_text("\n".join([HEADER, "1,n,,,t,1", *unreadable]) + "\n")
     loaded, quarantined = load()
     assert bag(loaded) == {(1, "n", None, None, "t", 1): 1}

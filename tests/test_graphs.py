@@ -10,6 +10,7 @@ import pytest
 from termjury.operators import similarity
 from termjury.operators.components import component_roots
 from termjury.operators.hierarchy import ancestor_closure
+from termjury.schemas import CONCEPT_LINKS
 from tests.support import bag, frame_of
 
 
@@ -45,7 +46,7 @@ def sets():
 def test_closure_follows_a_long_ring_by_its_shortest_paths(spark):
     size = 40
     ring = [(node, (node + 1) % size) for node in range(size)]
-    links = frame_of(spark, [*ring, (0, 30), (5, 5), ring[0]], "concept_id long, parent_concept_id long")
+    links = frame_of(spark, [*ring, (0, 30), (5, 5), ring[0]], CONCEPT_LINKS)
     expected = Counter(
         (a, b, min((b - a) % size, -a % size + 1 + (b - 30) % size))
         for a in range(size)

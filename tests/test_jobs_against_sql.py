@@ -15,6 +15,8 @@ from termjury.jobs import (
     replies_sql,
     review,
     review_sql,
+    steps,
+    steps_sql,
     streams,
     streams_sql,
     traffic,
@@ -45,6 +47,13 @@ STATEMENTS = {
     planning.export_review_prompts: planning_sql.PENDING_REQUESTS,
     planning.review_progress: planning_sql.SET_PROGRESS,
     planning.reconcile_counts: planning_sql.COUNT_RECONCILIATION,
+    steps.first_condition_per_set: steps_sql.EARLIEST_CONDITIONS,
+    steps.processed_sets: steps_sql.STORED_SETS,
+    steps.pending_conditions: steps_sql.PENDING_CONDITIONS,
+    steps.distinct_candidates: steps_sql.DISTINCT_CANDIDATES,
+    steps.join_conditions: steps_sql.PENDING_CANDIDATES,
+    steps.fanout_models: steps_sql.TASKS_TO_DO,
+    steps.default_rubric_prompts: steps_sql.PROMPTS_UNDER_DEFAULT_RUBRIC,
     replies.extract_reply_tables: replies_sql.REPLY_TABLES,
     replies.validate_reply_tables: replies_sql.REPLY_STATUSES,
     replies.parse_reply_cells: replies_sql.REPLY_CELLS,
@@ -56,6 +65,7 @@ STATEMENTS = {
     upkeep.attach_concept_names: upkeep_sql.CHECKED_NAMES,
     upkeep.find_stale_evaluations: upkeep_sql.EVALUATION_STATUSES,
     upkeep.retry_failed_evaluations: upkeep_sql.LEDGER_AFTER_RETRIES,
+    upkeep.salvage_failed_evaluations: upkeep_sql.LEDGER_AFTER_SALVAGE,
     upkeep.complete_partial_sets: upkeep_sql.MISSING_ROWS_OF_STORED_SETS,
     upkeep.backfill_added_model: upkeep_sql.BACKFILLED_ROWS,
     upkeep.refresh_stale_sets: upkeep_sql.LEDGER_AFTER_REFRESH,

@@ -110,7 +110,10 @@ def test_each_distinct_unknown_prompt_is_paid_for_once(spark, calls):
     rows = [(1, 1, "known"), (2, None, "new"), (2, 9, "new"), (3, 1, "new")]
     tasks = frame_of(spark, rows, "concept_set_id long, concept_id long, text string")
     answered = evaluate(tasks, ThriftyPanel(calls.panel(), ledger), "R")
-    assert bag(answered, "concept_set_id", "concept_id", "source", "relevance_score") == Counter(
-        [(1, 1, "stored", "3"), (2, 9, "called", "5"), (2, None, "shared", "5"), (3, 1, "shared", "5")]
-    )
+    assert bag(answered, "concept_set_id", "concept_id", "source", "relevance_score") == {
+        (1, 1, "stored", "3"): 1,
+        (2, 9, "called", "5"): 1,
+        (2, None, "shared", "5"): 1,
+        (3, 1, "shared", "5"): 1,
+    }
     assert [call["prompt"] for call in calls.take()] == ["R\n\n\n\nnew"]

@@ -1,5 +1,6 @@
 """The resumable review: what it calls, what it saves, and what survives a failure."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -16,6 +17,7 @@ from termjury import (
 )
 from termjury.schemas import EVALUATION, LEDGER, REVIEW_FIELDS
 from termjury.sources.scratch import unique_name
+from tests.clients import table_reply
 from tests.support import bag, concepts_of, frame_of, ledger_of
 
 
@@ -99,6 +101,21 @@ def test_a_restart_after_a_failed_write_keeps_whole_sets(concepts, calls, table)
     assert bag(resumed.results) == bag(review_conditions(order, concepts, panel).results)
 
 
+def test_a_worker_that_dies_mid_task_loses_and_doubles_no_row(spark, calls, table, tmp_path):
+    died = tmp_path / "died"
+
+    def die_once(prompt, attempt):
+        if '"term 30"' in prompt and not died.exists():
+            died.touch()
+            os._exit(1)
+        return table_reply()
+
+    concepts = concepts_of(spark, {1: list(range(60))})
+    review = review_conditions(named(1), concepts, calls.panel(script=die_once), table=table)
+    assert died.exists()
+    assert bag(review.results, "concept_id") == Counter(zip(range(60)))
+
+
 def test_a_grader_sees_only_pending_sets_and_cannot_change_the_tags(spark, concepts, table):
     table.append(ledger_of(spark, [{"condition": "old"}]))
 

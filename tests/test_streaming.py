@@ -99,7 +99,8 @@ def test_a_replayed_batch_loses_and_doubles_nothing(spark, awkward_study, table,
 
 def test_a_replayed_batch_of_conditions_calls_no_model(spark, calls, table, tmp_path):
     concepts, inbox = concepts_of(spark, {1: [1, 2], 2: [3]}), str(tmp_path / "inbox")
-    listed = as_conditions(spark, [{"concept_set_id": n, "name": c} for n, c in zip([1, 1, 2], "abc")])
+    submitted = [{"concept_set_id": n, "name": name} for n, name in zip([1, 1, 2], "abc")]
+    listed = as_conditions(spark, submitted)
 
     def start():
         arriving = spark.readStream.schema(listed.schema).parquet(inbox)

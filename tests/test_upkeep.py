@@ -15,6 +15,10 @@ from tests.support import bag, concepts_of, ledger_of
 SETS = {1: [1, 2], 2: [3]}
 
 
+def scores_of(results) -> list[tuple]:
+    return sorted(bag(results, "concept_id", "relevance_score").elements())
+
+
 def terms_called(calls) -> Counter:
     return Counter((call["model"], call["prompt"].split('"')[1]) for call in calls.take())
 
@@ -52,7 +56,7 @@ def test_only_failed_rows_are_retried(stored, calls):
 
     for expected_calls in ({("a", "term 2"): 1}, {}):
         table = upkeep.retry_failed(stored, calls.panel())
-        assert bag(table, "concept_id", "relevance_score") == Counter([(1, "1"), (2, "5"), (3, "1")])
+        assert scores_of(table) == [(1, "1"), (2, "5"), (3, "1")]
         assert terms_called(calls) == expected_calls
 
 
@@ -78,7 +82,7 @@ def test_only_sets_with_a_changed_description_are_refreshed(spark, stored, condi
     for expected_calls in ({("a", "term 1"): 1, ("a", "term 2"): 1}, {}):
         concepts = concepts_of(spark, SETS)
         table = upkeep.refresh_stale_sets(stored, reworded, concepts, calls.panel(), "R")
-        assert bag(table, "concept_id", "relevance_score") == Counter([(1, "5"), (2, "5"), (3, "1")])
+        assert scores_of(table) == [(1, "5"), (2, "5"), (3, "1")]
         assert terms_called(calls) == expected_calls
 
 
@@ -94,7 +98,7 @@ def test_a_refresh_that_stops_leaves_every_set_as_it_was(spark, stored, conditio
     assert bag(stored.read()) == before
 
 
-def test_a_sync_grades_new_and_reworded_concepts_and_drops_the_rest(spark, stored, conditions, calls):
+def test_a_sync_grades_only_new_and_reworded_concepts(spark, stored, conditions, calls):
     concepts = concepts_of(spark, {1: [2, 4], 2: [3], 3: [5]}).replace("term 3", "reworded")
 
     def sync():
@@ -104,8 +108,7 @@ def test_a_sync_grades_new_and_reworded_concepts_and_drops_the_rest(spark, store
     assert terms_called(calls) == {("a", "term 4"): 1, ("a", "reworded"): 1}
     assert sync() == Counter([(1, 2, 0, 0, 1), (2, 1, 0, 0, 1)])
     assert not calls.take()
-    scores = bag(stored.read(), "concept_id", "relevance_score")
-    assert scores == Counter([(2, ""), (3, "5"), (4, "5")])
+    assert scores_of(stored.read()) == [(2, ""), (3, "5"), (4, "5")]
 
 
 def test_compaction_prefers_a_success_and_is_then_stable(stored):
