@@ -1,7 +1,7 @@
-"""Ready-made jobs over a folder of input tables.
+"""Ready-made jobs over the input tables of a study.
 
 Each job is a function of ``(spark, data_dir)`` that returns a DataFrame; anything else is a
-keyword option. Jobs that grade take their answers from the folder's call log unless they say
+keyword option. Jobs that grade take their answers from the study's call log unless they say
 otherwise. The ``*_sql`` module beside each group states its results again in DuckDB's SQL, as an
 independent check.
 """

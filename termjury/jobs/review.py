@@ -177,14 +177,16 @@ def review_condition(
     study = Study(spark, data_dir)
     results = study.results_table(table)
     if ordinal is None:
-        pending = pending_sets(study.conditions, results.read(if_absent=LEDGER))
+        pending = pending_sets(study.conditions, results.read())
         sized = pending.join(_set_sizes(study.concepts), "concept_set_id", "left")
         choice = sized.withColumnRenamed("condition", "name").orderBy(F.desc("count"), "ordinal")
     else:
         choice = study.conditions.where(F.col("ordinal") == ordinal)
     condition = choice.first()
+    if condition is None and ordinal is not None:
+        raise ValueError(f"No condition has the ordinal {ordinal}")
     if condition is None:
-        return results.read(if_absent=LEDGER)
+        return results.read()
     return review.review_condition(
         condition.asDict(), study.concepts, study.recorded_panel(), study.rubric, table=results
     ).results

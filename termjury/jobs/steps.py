@@ -15,9 +15,9 @@ def first_condition_per_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return conditions.first_per_set(Study(spark, data_dir).conditions)
 
 
-def processed_sets(spark: SparkSession, data_dir: str, *, table: str | None = None) -> DataFrame:
-    """The sets that the results table holds, which a review therefore skips."""
-    return conditions.stored_sets(Study(spark, data_dir).results_table(table).read())
+def processed_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets that have stored results, and that a review therefore skips."""
+    return conditions.stored_sets(Study(spark, data_dir).ledger)
 
 
 def pending_conditions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,8 @@ SELECT DISTINCT concept_set_id, concept_id, concept_name, synonyms, ancestors
 FROM concepts WHERE concept_set_id IS NOT NULL AND {IS_MEMBER}"""
 
 PENDING_CANDIDATES = f"""
-SELECT c.*, condition, clinical_prompt
-FROM {candidates(IS_MEMBER)} c JOIN ({PENDING_CONDITIONS}) USING (concept_set_id)"""
+SELECT concept_set_id, concept_id, concept_name, condition, clinical_prompt, text
+FROM {candidates(IS_MEMBER)} JOIN ({PENDING_CONDITIONS}) USING (concept_set_id)"""
 
 TASKS_TO_DO = f"""
 WITH {PENDING_TASKS} SELECT concept_set_id, concept_id, llm_model, text FROM pending"""

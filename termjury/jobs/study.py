@@ -1,4 +1,4 @@
-"""What the jobs share: the inputs in a folder, and places for what they write."""
+"""What the jobs share: the inputs of a study, and places for what they write."""
 
 from collections.abc import Iterable
 from functools import cached_property
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from termjury.operators.conditions import candidates_of, pending_sets
 from termjury.operators.panels import RecordedPanel
 from termjury.schemas import LEDGER
-from termjury.sources import files
 from termjury.sources.dataset import Dataset
 from termjury.sources.scratch import scratch_path, unique_name
 from termjury.sources.settings import Model, current_rubric, select_models
@@ -34,7 +33,7 @@ class Study(Dataset):
         return RecordedPanel(self.calls, aliases)
 
     def pending_candidates(self) -> DataFrame:
-        """The candidates that a review resumed from the folder's ledger would grade."""
+        """The candidates that a review resumed from the study's ledger would grade."""
         return candidates_of(pending_sets(self.conditions, self.ledger), self.concepts)
 
     def table(self, name: str | None, purpose: str) -> Table:
@@ -44,10 +43,14 @@ class Study(Dataset):
         return Table(self.spark, unique_name(purpose), self.place(None, purpose))
 
     def results_table(self, name: str | None) -> Table:
-        """The results table. A new one starts with the folder's ledger, which is never changed."""
-        table, ledger = self.table(name, "results"), self.path("review_ledger")
-        if not table.exists() and files.exists(self.spark, ledger):
-            table.start_from(ledger, LEDGER)
+        """The results table. A new one starts as a copy of the study's ledger."""
+        table = self.table(name, "results")
+        if table.exists():
+            return table
+        if not self.database and self.has("review_ledger"):
+            table.start_from(self.path("review_ledger"), LEDGER)
+        else:
+            table.replace(self.ledger)
         return table
 
     def place(self, path: str | None, purpose: str) -> str:

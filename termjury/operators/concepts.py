@@ -47,7 +47,7 @@ def distinct_candidates(listed: DataFrame) -> DataFrame:
 
 def describe(candidates: DataFrame) -> DataFrame:
     """Replace synonyms and ancestors by ``text``, the line that the models read."""
-    return candidates.select(*PAIR, "concept_name", concept_text().alias("text"))
+    return candidates.withColumn("text", concept_text()).drop("synonyms", "ancestors")
 
 
 def prepare_concepts(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termjury.functions.common import or_empty
-from termjury.operators.concepts import prepare_concepts, require_columns
+from termjury.operators.concepts import CANDIDATE, describe, listings, require_columns
 from termjury.operators.skew import spread_join
 from termjury.schemas import CONDITIONS, MEMBER_TYPES
 from termjury.sources.tables import empty_frame
@@ -71,9 +71,10 @@ def candidates_of(
 ) -> DataFrame:
     """The prepared concepts of ``first_per_set`` rows, each with its condition and description.
 
-    Descriptions join after repeats are dropped, so that they stay out of that shuffle.
+    The join comes first, so that a few sets do not cost a shuffle of the whole concept table.
     """
-    return spread_join(prepare_concepts(concepts, types), sets.drop("ordinal"), ["concept_set_id"])
+    listed = listings(concepts, types).select(*CANDIDATE)
+    return describe(spread_join(listed, sets.drop("ordinal"), ["concept_set_id"]).distinct())
 
 
 def _against_ledger(conditions: DataFrame, ledger: DataFrame, how: str) -> DataFrame:

@@ -88,7 +88,7 @@ def review_conditions(
 
     commits = []
     for candidates in portions:
-        asked = panel.for_sets(candidates) if panel and n_portions > 1 else panel
+        asked = panel and panel.for_sets(candidates if sets_per_commit else pending)
         graded = _grade_and_tag(candidates, grader or partial(evaluate, panel=asked, rubric=rubric))
         commits.append(table.append(graded) if table else materialize(graded, "evaluations"))
         logger.info("Review: %d of %d commits done", len(commits), n_portions)

@@ -41,8 +41,8 @@ def retry_failed(table: Table, panel: Panel) -> DataFrame:
         name: F.when(F.col("parse_success"), F.col(name)).otherwise(F.col("before")[name])
         for name in OUTCOME
     }
-    retried = panel.answer(tasks, F.col("prompt")).withColumns(better).select(stored.columns)
-    retried = materialize(retried, "retried")
+    answered = panel.for_sets(tasks).answer(tasks, F.col("prompt"))
+    retried = materialize(answered.withColumns(better).select(stored.columns), "retried")
     if retried.where("parse_success").isEmpty():
         return stored
     return table.replace(stored.where(~failed).unionByName(retried))
@@ -80,7 +80,7 @@ def complete_partial_sets(
     missing = spread_join(
         fan_out(candidates, panel.models), done, TASK, "left_anti", nulls_match=True
     )
-    return table.append(panel.answer(missing, full_prompt(rubric)).select(LEDGER.names))
+    return table.append(_answer_few(missing, panel, rubric))
 
 
 def backfill_models(table: Table, panel: Panel) -> DataFrame:
@@ -145,8 +145,7 @@ def sync_concept_changes(
     uncovered = spread_join(
         fan_out(candidates, panel.models), covered, covered.columns, "left_anti", nulls_match=True
     )
-    inserted = panel.answer(uncovered, full_prompt(rubric)).select(LEDGER.names)
-    inserted = materialize(inserted, "inserted")
+    inserted = materialize(_answer_few(uncovered, panel, rubric), "inserted")
 
     obsolete = prompts.where(~applies).select(*TASK, "prompt_digest")
     if not (inserted.isEmpty() and obsolete.isEmpty()):
@@ -190,6 +189,12 @@ def compact(table: Table) -> DataFrame:
     return kept
 
 
+def _answer_few(tasks: DataFrame, panel: Panel, rubric: str) -> DataFrame:
+    """Ledger rows for tasks that were costly to find but touch only a small part of the sets."""
+    tasks = materialize(tasks, "tasks")
+    return panel.for_sets(tasks).answer(tasks, full_prompt(rubric)).select(LEDGER.names)
+
+
 def _match_prompts(stored: DataFrame, sets: DataFrame, concepts: DataFrame) -> DataFrame:
     """Per stored task and prompt of ``sets``: row counts, and the current texts it ends with."""
     prompt = F.col("raw_llm_input")

@@ -1,4 +1,4 @@
-"""The input tables of a study, kept side by side in one folder."""
+"""The input tables of a study, kept side by side in one folder or one database."""
 
 from functools import cached_property
 
@@ -6,18 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from termjury import schemas
+from termjury.sources import files
+from termjury.sources.tables import Table, empty_frame
+
+DATABASE_PREFIX = "catalog:"
 
 
 class Dataset:
-    """Reads ``<folder>/<table>.parquet``, a file or a folder of files, and never writes there."""
+    """Reads ``<location>/<table>.parquet``, or the tables of ``catalog:<database>``."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.location = str(location).rstrip("/")
+        in_catalog = self.location.startswith(DATABASE_PREFIX)
+        self.database = self.location.removeprefix(DATABASE_PREFIX) if in_catalog else None
 
     def path(self, table: str) -> str:
-        """Where a table's files are."""
-        return f"{self.folder}/{table}.parquet"
+        """Where a table of a folder is: one file, or a folder of files."""
+        return f"{self.location}/{table}.parquet"
+
+    def has(self, table: str) -> bool:
+        """Whether the study has the table. A study that is missing altogether is an error."""
+        if self.database:
+            self.spark.catalog.getDatabase(self.database)
+            return self.spark.catalog.tableExists(f"{self.database}.{table}")
+        if not files.exists(self.spark, self.location):
+            raise FileNotFoundError(f"There is no study at {self.location}")
+        return files.exists(self.spark, self.path(table))
 
     @cached_property
     def concepts(self) -> DataFrame:
@@ -25,7 +40,7 @@ class Dataset:
 
         The schema is taken from the files: a declared one would hide a missing column.
         """
-        return self.spark.read.parquet(self.path("concepts"))
+        return self._read("concepts")
 
     @cached_property
     def conditions(self) -> DataFrame:
@@ -44,7 +59,9 @@ class Dataset:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        """The evaluations that earlier runs stored."""
+        """The evaluations that earlier runs stored; none in a study that has had no review."""
+        if not self.has("review_ledger"):
+            return empty_frame(self.spark, schemas.LEDGER)
         return self._read("review_ledger", schemas.LEDGER)
 
     @cached_property
@@ -62,5 +79,7 @@ class Dataset:
         """Verdicts of human experts on some pairs."""
         return self._read("expert_decisions", schemas.EXPERT_DECISIONS)
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+    def _read(self, table: str, schema: StructType | None = None) -> DataFrame:
+        if self.database:
+            return Table(self.spark, f"{self.database}.{table}").read()
+        return self.spark.read.load(self.path(table), "parquet", schema)

@@ -82,7 +82,9 @@ class Table:
 
     def start_from(self, parquet_path: str, schema: StructType) -> None:
         """Create the table over existing files. They are never changed: a write moves it on."""
-        self.spark.catalog.createTable(self.name, parquet_path, PARQUET, schema)
+        # The catalog would take a relative path to be inside the database's folder.
+        location = files.absolute(self.spark, parquet_path)
+        self.spark.catalog.createTable(self.name, location, PARQUET, schema)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows, creating the table if need be, and return them as stored.
@@ -159,7 +161,7 @@ class Table:
 
     def _new_version(self, storage: _Storage | None) -> str:
         if self.folder:
-            folder = self.folder
+            folder = files.absolute(self.spark, self.folder)
         elif storage and storage.reads_subfolders:
             folder = storage.location.rpartition("/")[0]
         else:

@@ -11,6 +11,8 @@ from termjury.sources.scratch import scratch_path
 # A long table takes more batches than asked for, so that a failure never costs more than this.
 MAX_ROWS_PER_BATCH = 200_000_000
 
+_MIN_FILES_PER_BATCH = 4
+
 
 def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
     """All rows, unchanged and in no particular order, as a file stream of several batches."""
@@ -18,7 +20,8 @@ def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
     inbox = scratch_path(spark, "inbox")
     n_rows = rows.count()
     batches = max(batches, math.ceil(n_rows / MAX_ROWS_PER_BATCH))
-    rows.write.option("maxRecordsPerFile", math.ceil(n_rows / batches)).parquet(inbox)
+    rows_per_file = math.ceil(n_rows / batches / _MIN_FILES_PER_BATCH)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
     n_files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
     reader = spark.readStream.schema(rows.schema)
     return reader.option("maxFilesPerTrigger", math.ceil(n_files / batches)).parquet(inbox)

@@ -38,8 +38,7 @@ def review_submissions(
 
     def review(submitted: DataFrame, _: Batch) -> None:
         submitted = materialize(submitted, "conditions", concepts.sparkSession)
-        asked = panel.for_sets(submitted)
-        done = review_conditions(submitted, concepts, asked, rubric, table=table, types=types)
+        done = review_conditions(submitted, concepts, panel, rubric, table=table, types=types)
         if on_review:
             on_review(done)
 
@@ -58,7 +57,7 @@ def queue_candidates(
     # State holds a digest per candidate, not its synonyms and ancestors.
     identity = digest(F.to_json(F.struct(*CANDIDATE))).alias("identity")
     listed = listings(concepts, types).select(*CANDIDATE, identity)
-    new = describe(first_seen(listed, ["identity"]))
+    new = describe(first_seen(listed, ["identity"])).drop("identity")
 
     def save(candidates: DataFrame, batch: Batch) -> None:
         # A stream with state runs without adaptive execution, which the join needs for hot keys.

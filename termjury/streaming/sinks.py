@@ -1,7 +1,9 @@
 """Starting streams, and saving their batches to tables exactly once."""
 
 import hashlib
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +12,30 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from termjury.sources.tables import Batch, Table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-
 # No row is dropped for being late, so state grows with the stream and belongs on disk.
 _STATE_ON_DISK = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SETTINGS_LOCK = threading.Lock()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, for the length of the block."""
+    with _SETTINGS_LOCK:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -33,15 +51,9 @@ class StreamRun:
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start the stream, with RocksDB state unless the session names a state store."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
         # A stream copies the session's settings as it starts, so they can be put back at once.
-        for name in unset:
-            spark.conf.set(name, _STATE_ON_DISK[name])
-        try:
+        with _defaults(spark, _STATE_ON_DISK):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
 
     def for_each_batch(
         self, rows: DataFrame, mode: str, save: Callable[[DataFrame, Batch], object]

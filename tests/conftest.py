@@ -44,6 +44,11 @@ def awkward_study(tmp_path_factory):
     return write_awkward_study(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_study(tmp_path_factory):
+    return write_awkward_study(tmp_path_factory.mktemp("empty"), scale=0)
+
+
 @pytest.fixture(scope="session", params=["sample_study", "awkward_study"])
 def any_study(request):
     return request.getfixturevalue(request.param)

@@ -1,9 +1,14 @@
-"""The command line."""
+"""The command line, and the places that a study can be in."""
+
+import os
+import shutil
 
 import pytest
 
 from termjury import cli
+from termjury.jobs import curation, planning, review
 from termjury.sources.scratch import unique_name
+from tests.support import TABLES, bag
 
 
 @pytest.fixture(autouse=True)
@@ -25,8 +30,31 @@ def test_options_take_the_types_of_the_job():
 
 
 def test_a_second_run_on_a_named_table_adds_nothing(spark, awkward_study, tmp_path):
-    command = ["review_selected_model", awkward_study, "--table", unique_name("results")]
+    study = os.path.relpath(awkward_study)
+    command = ["review_selected_model", study, "--table", unique_name("results")]
     for output in ("first", "second"):
         cli.main([*command, "--output", str(tmp_path / output)])
     assert not spark.read.parquet(str(tmp_path / "first")).isEmpty()
     assert spark.read.parquet(str(tmp_path / "second")).isEmpty()
+
+
+def test_a_study_in_a_database_is_reviewed_in_place_only_on_request(spark, awkward_study):
+    database = unique_name("clinic")
+    spark.sql(f"CREATE DATABASE {database}")
+    for name in set(TABLES) - {"review_ledger"}:
+        spark.catalog.createTable(f"{database}.{name}", f"{awkward_study}/{name}.parquet")
+    study, ledger = f"catalog:{database}", f"{database}.review_ledger"
+
+    trial = review.review_by_name_match(spark, study)
+    assert not trial.isEmpty() and not spark.catalog.tableExists(ledger)
+    cli.main(["review_conditions", study, "--table", ledger])
+    assert ("pending",) not in bag(planning.plan_conditions(spark, study), "status")
+    assert not curation.consensus_scores(spark, study).isEmpty()
+
+
+def test_a_missing_ledger_is_empty_but_a_missing_study_is_an_error(spark, awkward_study, tmp_path):
+    study = tmp_path / "study"
+    with pytest.raises(FileNotFoundError):
+        curation.consensus_scores(spark, str(study))
+    shutil.copytree(awkward_study, study, ignore=shutil.ignore_patterns("review_ledger*"))
+    assert ("stored",) not in bag(planning.plan_conditions(spark, str(study)), "status")

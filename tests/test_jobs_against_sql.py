@@ -1,5 +1,7 @@
 """Every job with an exact result gives the same rows as its SQL statement in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from termjury.jobs import (
@@ -110,5 +112,14 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, any_study, job):
-    assert_same_rows(job(spark, any_study), run_sql(any_study, STATEMENTS[job]))
+def test_job_matches_its_statement(spark, sample_study, awkward_study, empty_study, job):
+    def compare(study: str) -> None:
+        try:
+            assert_same_rows(job(spark, study), run_sql(study, STATEMENTS[job]))
+        except Exception as error:
+            error.add_note(f"in the study at {study}")
+            raise
+
+    # Small jobs mostly wait for Spark's scheduler, so the studies run side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, [sample_study, awkward_study, empty_study]))

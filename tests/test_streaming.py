@@ -126,11 +126,12 @@ def test_a_keyed_table_drops_superseded_changes(spark, table):
 
 
 def test_a_replay_comes_in_several_batches_and_leaves_the_session_as_it_was(spark, tmp_path):
-    sizes, settings = [], spark.conf.getAll
+    batches, settings = [], spark.conf.getAll
     run = StreamRun(str(tmp_path), interval="100 milliseconds")
     arriving = replay(spark.range(90, numPartitions=1), batches=3)
-    query = run.for_each_batch(arriving, "append", lambda rows, _: sizes.append(rows.count()))
+    query = run.for_each_batch(arriving, "append", lambda rows, _: batches.append(bag(rows)))
     query.processAllAvailable()
     query.stop()
-    assert sizes == [30, 30, 30]
+    assert sorted(map(len, batches)) == [26, 32, 32]
+    assert sum(batches, Counter()) == Counter(zip(range(90)))
     assert spark.conf.getAll == settings
