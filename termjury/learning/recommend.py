@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termjury.operators.concepts import preferred_names, set_members
-from termjury.operators.skew import spread_join, top_per_group
+from termjury.operators.skew import grid_join, spread_join, top_per_group
 from termjury.schemas import PAIR
 from termjury.sources.scratch import materialize
 
@@ -42,7 +42,7 @@ def suggested_concepts(
         .where(F.col("confidence") <= 1)
     )
     scored = (
-        spread_join(proposals, seats, ["cluster"])
+        grid_join(materialize(proposals, "proposals"), seats, ["cluster"])
         .groupBy(*PAIR)
         .agg(F.round(F.sum("confidence") / clusterings, 9).alias("score"))
         .join(concepts.select(*PAIR).distinct(), list(PAIR), "left_anti")

@@ -13,7 +13,7 @@ from termjury.functions.attempts import first_call_per_attempt, play_attempts
 from termjury.functions.common import digest
 from termjury.functions.replies import VALID, parse_reply, review_fields
 from termjury.operators.calling import EXCHANGE_COLUMNS, Caller, ClientFactories
-from termjury.operators.skew import spread_join
+from termjury.operators.skew import shuffle_partitions, spread_join
 from termjury.schemas import MAX_ATTEMPTS, OUTCOME, PAIR, TASK
 from termjury.sources.scratch import materialize
 
@@ -85,8 +85,7 @@ class LivePanel:
 
     def _parallelism(self, spark: SparkSession) -> tuple[int, int]:
         """Partitions and threads per partition, whose product stays within the limit."""
-        shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+        partitions = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
         if self.max_concurrent_calls is None:
             return partitions, self.threads_per_task
         threads = min(self.threads_per_task, self.max_concurrent_calls)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termjury.operators.components import component_roots
-from termjury.operators.skew import running_total, spread_join
+from termjury.operators.skew import grid_join, running_total, spread_join
 from termjury.sources.scratch import materialize
 
 # A concept in the prefixes of more profiles than this is first tried against one hub.
@@ -88,7 +88,8 @@ def overlapping_sets(members: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     sets = profiles.sets.select("concept_set_id", "profile")
     pairs = spread_join(similar.unionByName(identical), sets.toDF("one", "profile"), ["profile"])
-    pairs = spread_join(pairs, sets.toDF("other", "other_profile"), ["other_profile"])
+    others = sets.toDF("other", "other_profile")
+    pairs = grid_join(materialize(pairs, "similar"), others, ["other_profile"])
     in_order = F.col("one") < F.col("other")
     return pairs.where(in_order | (F.col("profile") != F.col("other_profile"))).select(
         F.least("one", "other").alias("set_a"),
@@ -191,7 +192,7 @@ def _candidates(
     promising = spread_join(seeking, shelves, ["concept_id"]).where(_within_reach(threshold))
     if wanted is not None:
         promising = promising.where(wanted)
-    return spread_join(promising, offered, shelves.columns)
+    return grid_join(promising, offered, shelves.columns)
 
 
 def _hub_candidates(

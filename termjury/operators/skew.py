@@ -2,13 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termjury.sources.scratch import materialize
 
 TOP_K_SALTS = 1_024
 
+# A cell of a grid join pairs about this many rows of each side.
+GRID_CELL_SIDE = 512
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
 def spread_join(
     rows: DataFrame,
@@ -37,6 +45,39 @@ def spread_join(
     return joined.drop("_hash", "_other_hash", *renamed.values())
 
 
+def grid_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that may be frequent on both sides.
+
+    Adaptive execution measures what goes into a task, so it misses a key with a modest input and
+    a huge output. Both sides of such a key are cut into strips, and each two strips meet in a
+    cell of their own.
+    """
+    height = rows.groupBy(*keys).agg(F.count("*").alias("_row"))
+    width = other.groupBy(*keys).agg(F.count("*").alias("_column"))
+    axes = ["_row", "_column"]
+    grids = (
+        height.join(width, list(keys), "full")
+        .fillna(1, axes)
+        .where(F.col("_row") > GRID_CELL_SIDE**2 / F.col("_column"))
+        .withColumns({axis: F.ceil(F.col(axis) / GRID_CELL_SIDE) for axis in axes})
+    )
+    grids = materialize(grids, "grids")
+    if grids.isEmpty():
+        return spread_join(rows, other, keys)
+
+    def in_cells(side: DataFrame, own: str, across: str) -> DataFrame:
+        return (
+            spread_join(side.dropna(subset=list(keys)), grids, keys, "left")
+            .fillna(1, axes)
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
+            .withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
+            .repartition(shuffle_partitions(side.sparkSession), *keys, *axes)
+        )
+
+    cells = in_cells(rows, *axes).join(in_cells(other, *reversed(axes)), [*keys, *axes])
+    return cells.drop(*axes)
+
+
 def running_total(
     rows: DataFrame,
     value: Column,
@@ -72,9 +113,8 @@ def running_total(
     )
     total = F.sum(value).over(within_range) + F.coalesce("_carried", F.lit(0))
     # Hashing would put several ranges in one task and leave others idle.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        ranges.repartitionById(partitions, "_range")
+        ranges.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
         .join(F.broadcast(carried), ["_range", "_group"], "left")
         .select(*rows.columns, total.alias(name))
     )

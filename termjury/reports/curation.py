@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termjury.functions.scores import (
@@ -17,9 +17,10 @@ from termjury.functions.scores import (
 from termjury.operators.concepts import has_type, listings, preferred_names
 from termjury.operators.conditions import stored_sets
 from termjury.operators.hierarchy import direct_links
-from termjury.operators.skew import spread_join
+from termjury.operators.skew import grid_join, spread_join
 from termjury.operators.votes import medians
 from termjury.schemas import MEMBER_TYPES, PAIR
+from termjury.sources.scratch import materialize
 
 # The lowest median that admits a concept to each definition of a set.
 DEFINITIONS = {"specific": ACCEPTED_FROM, "sensitive": REJECTED_BELOW}
@@ -99,16 +100,32 @@ def misplacements(ledger: DataFrame) -> DataFrame:
 
 
 def subtype_conflicts(ledger: DataFrame, links: DataFrame) -> DataFrame:
-    """Direct subtypes that fall short in a set that accepts their parent, against the rubric."""
-    graded = medians(ledger).drop("n_votes")
-    accepted = F.col("median_score") >= ACCEPTED_FROM
-    children = graded.where(~accepted).withColumnRenamed("median_score", "child_median")
-    parents = graded.where(accepted).toDF("concept_set_id", "parent_concept_id", "parent_median")
-    # Going up from the child meets a few parents; going down could meet most of the vocabulary.
-    upward = spread_join(children, direct_links(links), ["concept_id"])
-    return spread_join(upward, parents, ["concept_set_id", "parent_concept_id"]).select(
-        *PAIR, "parent_concept_id", "child_median", "parent_median"
+    """Direct subtypes that fall short in a set that accepts their parent, against the rubric.
+
+    Each link is looked up in the sets of its rarer end, so a concept that is in every set and
+    has countless links is never multiplied by them.
+    """
+    graded = materialize(medians(ledger).drop("n_votes"), "medians")
+    reach = graded.groupBy("concept_id").count()
+    edges = direct_links(links).toDF("child", "parent")
+    for end in ("child", "parent"):
+        edges = spread_join(edges, reach.toDF(end, f"{end}_sets"), [end])
+
+    def by_direction(upward: str, downward: str) -> Column:
+        return F.expr(f"if(child_sets <= parent_sets, {upward}, {downward})")
+
+    edges = edges.withColumns(
+        {"rare": by_direction("child", "parent"), "common": by_direction("parent", "child")}
     )
+    for end, keys in (("rare", ["rare"]), ("common", ["concept_set_id", "common"])):
+        edges = spread_join(edges, graded.toDF("concept_set_id", end, f"{end}_median"), keys)
+    return edges.select(
+        "concept_set_id",
+        F.col("child").alias("concept_id"),
+        F.col("parent").alias("parent_concept_id"),
+        by_direction("rare_median", "common_median").alias("child_median"),
+        by_direction("common_median", "rare_median").alias("parent_median"),
+    ).where((F.col("child_median") < ACCEPTED_FROM) & (F.col("parent_median") >= ACCEPTED_FROM))
 
 
 def unlisted_descendants(ledger: DataFrame, concepts: DataFrame, closure: DataFrame) -> DataFrame:
@@ -120,7 +137,7 @@ def unlisted_descendants(ledger: DataFrame, concepts: DataFrame, closure: DataFr
     )
     paths = closure.withColumnRenamed("ancestor_concept_id", "via_concept_id")
     return (
-        spread_join(paths, accepted, ["via_concept_id"])
+        grid_join(paths, materialize(accepted, "accepted"), ["via_concept_id"])
         .groupBy(*PAIR)
         .agg(F.min(F.struct("levels", "via_concept_id")).alias("nearest"))
         .join(concepts.select(*PAIR).distinct(), list(PAIR), "left_anti")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from termjury.operators.skew import running_total, spread_join, top_per_group
+from termjury.operators.skew import grid_join, running_total, spread_join, top_per_group
 from tests.support import bag, final_plan, frame_of
 
 
@@ -27,7 +27,8 @@ def lopsided(spark, configure):
 
 
 def largest_partition(frame) -> int:
-    return max(bag(frame.select("*", F.spark_partition_id().alias("part")), "part").values())
+    sizes = frame.withColumn("part", F.spark_partition_id()).groupBy("part").count()
+    return max(row["count"] for row in sizes.collect())
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -51,6 +52,18 @@ def test_null_keys_match_only_on_request_and_key_types_may_differ(spark):
     }
 
 
+def test_a_key_that_is_frequent_on_both_sides_is_joined_by_many_tasks(lopsided):
+    rows = lopsided.where("id < 9000").select("key", "id")
+    other = lopsided.where("id >= 21000").select("key", "value")
+    joined = grid_join(rows, other, ["key"])
+
+    def checksum(frame):
+        return frame.agg(F.count("*"), F.sum(F.hash("key", "id", "value"))).first()
+
+    assert checksum(joined) == checksum(rows.join(other, "key"))
+    assert largest_partition(joined) < checksum(joined)[0] / 5
+
+
 @pytest.mark.parametrize("group", [[], ["key"]], ids=str)
 def test_running_total_equals_a_window_without_its_single_task(lopsided, group):
     order = [F.desc("value"), "id"]
