@@ -3,13 +3,8 @@
 from termjury.operators.concepts import prepare_concepts
 from termjury.operators.evaluation import evaluate
 from termjury.operators.panels import LivePanel, Panel, RecordedPanel, ThriftyPanel
-from termjury.plans.review import (
-    TICKET,
-    Review,
-    review_concept_set,
-    review_condition,
-    review_conditions,
-)
+from termjury.operators.results import TICKET
+from termjury.plans.review import Review, review_concept_set, review_condition, review_conditions
 from termjury.rubric import DEFAULT_RUBRIC
 from termjury.schemas import ALL_TYPES, MEMBER_TYPES
 from termjury.session import build_session

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from termjury.jobs.study import Study
 from termjury.operators.concepts import listings, prepare_concepts, require_columns
-from termjury.operators.conditions import first_per_set, pending_sets, stored_sets
+from termjury.operators.conditions import candidates_of, first_per_set, pending_sets, stored_sets
 from termjury.operators.evaluation import evaluate
 from termjury.operators.panels import LivePanel, ThriftyPanel
+from termjury.operators.results import TICKET
 from termjury.operators.skew import spread_join
 from termjury.plans import review
 from termjury.schemas import LEDGER, MEMBER_TYPES, TASK
@@ -112,7 +113,7 @@ def review_by_name_match(
         name = F.col("concept_name")
         mentioned = (name != "") & F.col("clinical_prompt").contains(name)
         return candidates.select(
-            review.TICKET,
+            TICKET,
             "concept_id",
             "concept_name",
             F.lit("name_match").alias("llm_model"),
@@ -239,8 +240,9 @@ def invoke_models(
 def review_with_prompt_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the pending tasks, paying once per distinct prompt and never for a stored one."""
     study = Study(spark, data_dir)
-    panel = ThriftyPanel(study.recorded_panel(), study.ledger)
-    answered = evaluate(study.pending_candidates(), panel, study.rubric)
+    pending = pending_sets(study.conditions, study.ledger)
+    panel = ThriftyPanel(study.recorded_panel(), study.ledger).for_sets(pending)
+    answered = evaluate(candidates_of(pending, study.concepts), panel, study.rubric)
     return answered.select(*TASK, "source", "raw_llm_output", "parse_success")
 
 

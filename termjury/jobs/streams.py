@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from termjury.jobs.study import Study
-from termjury.plans.review import Review, accumulate
+from termjury.operators.results import accumulate
+from termjury.plans.review import Review
 from termjury.schemas import REVIEW_FIELDS
 from termjury.streaming import calls, reviews
 from termjury.streaming.replay import replay, replay_in_order

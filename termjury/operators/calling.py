@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from copy import deepcopy
 from dataclasses import dataclass
 from itertools import repeat
 from queue import Empty, SimpleQueue
@@ -37,7 +38,8 @@ class ChatClient(Protocol):
     def invoke(self, prompt: str) -> object: ...
 
 
-ClientFactories = Mapping[str, Callable[[], ChatClient]]
+# By alias, a client or a function that builds one.
+Clients = Mapping[str, ChatClient | Callable[[], ChatClient]]
 
 
 def reply_status(reply: str) -> str:
@@ -64,11 +66,11 @@ def reply_status(reply: str) -> str:
 class Caller:
     """Works through a partition's prompts on a fixed number of threads.
 
-    Every thread builds its own clients, so they need not be thread-safe or picklable. A client
-    that cannot be built fails the job: stored as an outcome, that would mark its sets as done.
+    Every thread has its own clients, so they need not be thread-safe. A client that cannot be
+    built fails the job: stored as an outcome, that would mark its sets as done.
     """
 
-    factories: ClientFactories
+    clients: Clients
     threads: int
     max_attempts: int
     backoff_seconds: float
@@ -89,28 +91,28 @@ class Caller:
                 rows = [done[position] for position in range(len(prompts))]
                 yield pd.DataFrame(rows, columns=EXCHANGE_COLUMNS)
 
-    def _drain(self, waiting: SimpleQueue, clients: dict[str, ChatClient]) -> dict[int, tuple]:
+    def _drain(self, waiting: SimpleQueue, built: dict[str, ChatClient]) -> dict[int, tuple]:
         done = {}
         with suppress(Empty):
             while True:
                 position, (alias, prompt) = waiting.get_nowait()
-                if alias not in self.factories:
+                if alias not in self.clients:
                     done[position] = ("", f"no client for {alias}", "")
                     continue
-                if alias not in clients:
-                    clients[alias] = self.factories[alias]()
-                done[position] = self._exchange(clients[alias], prompt)
+                if alias not in built:
+                    built[alias] = _own_client(self.clients[alias])
+                done[position] = self._exchange(built[alias], prompt)
         return done
 
     def _exchange(self, client: ChatClient, prompt: str) -> tuple[str, str, str]:
         reply = call_error = rejection = ""
-        for attempts_left in reversed(range(self.max_attempts)):
+        for attempt in range(self.max_attempts):
             try:
                 answer = client.invoke(prompt)
             except Exception as error:
                 call_error = _storable(error)
-                if attempts_left and self.backoff_seconds:
-                    time.sleep(self.backoff_seconds * 2 ** (self.max_attempts - 1 - attempts_left))
+                if self.backoff_seconds and attempt + 1 < self.max_attempts:
+                    time.sleep(self.backoff_seconds * 2**attempt)
             else:
                 reply = _storable(getattr(answer, "content", answer))
                 status = reply_status(reply)
@@ -120,6 +122,11 @@ class Caller:
         return reply, call_error, rejection
 
 
+def _own_client(source: ChatClient | Callable[[], ChatClient]) -> ChatClient:
+    is_client = hasattr(source, "invoke") and not isinstance(source, type)
+    return deepcopy(source) if is_client else source()
+
+
 def _storable(value: object) -> str:
     """The value as text that Arrow accepts; a reply cut mid-character must not fail the job."""
     return "" if value is None else str(value).encode(errors="replace").decode()

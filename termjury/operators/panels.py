@@ -12,7 +12,7 @@ import termjury
 from termjury.functions.attempts import first_call_per_attempt, play_attempts
 from termjury.functions.common import digest
 from termjury.functions.replies import VALID, parse_reply, review_fields
-from termjury.operators.calling import EXCHANGE_COLUMNS, Caller, ClientFactories
+from termjury.operators.calling import EXCHANGE_COLUMNS, Caller, Clients
 from termjury.operators.skew import shuffle_partitions, spread_join
 from termjury.schemas import MAX_ATTEMPTS, OUTCOME, PAIR, TASK
 from termjury.sources.scratch import materialize
@@ -43,12 +43,13 @@ class Panel(Protocol):
 class LivePanel:
     """Calls models from the executors, retrying after call errors and malformed replies.
 
-    ``clients`` maps each alias to a picklable function that builds its client.
+    ``clients`` maps each alias to its client. Clients are pickled, so for one that holds open
+    connections give a function that builds it.
     ``max_concurrent_calls`` bounds the calls in flight across the whole cluster.
     ``backoff_seconds`` is the first pause after a call error; it doubles with each attempt.
     """
 
-    clients: ClientFactories
+    clients: Clients
     max_concurrent_calls: int | None = None
     threads_per_task: int = 8
     max_attempts: int = MAX_ATTEMPTS
@@ -73,7 +74,11 @@ class LivePanel:
         schema = ", ".join(f"{name} string" for name in EXCHANGE_COLUMNS)
         # Marked nondeterministic so that the optimizer never evaluates it twice for a row.
         call = F.pandas_udf(caller.answer_batches, schema).asNondeterministic()
-        asked = tasks.repartition(partitions).withColumn("raw_llm_input", prompt)
+        tasks = tasks.repartition(partitions)
+        if "concept_set_id" in tasks.columns:
+            # The prompts of a set open alike, so side by side they compress far better.
+            tasks = tasks.sortWithinPartitions("concept_set_id")
+        asked = tasks.withColumn("raw_llm_input", prompt)
         exchange = F.col("exchange")
         answered = asked.withColumn("exchange", call("llm_model", "raw_llm_input")).withColumn(
             "exchange", exchange.withField("parsed", parse_reply(exchange["raw_llm_output"]))

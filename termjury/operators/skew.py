@@ -41,7 +41,7 @@ def spread_join(
     right = other.withColumn("_other_hash", F.xxhash64(*as_in_rows)).withColumnsRenamed(renamed)
     equals = "<=>" if nulls_match else "="
     same_keys = " AND ".join(f"`{key}` {equals} `{twin}`" for key, twin in renamed.items())
-    joined = left.join(right, F.expr(f"_hash = _other_hash AND {same_keys}"), how)
+    joined = left.join(right, F.expr(f"{same_keys} AND _hash = _other_hash"), how)
     return joined.drop("_hash", "_other_hash", *renamed.values())
 
 

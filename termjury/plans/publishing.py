@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termjury.functions.scores import ancestor_used, usable_score
-from termjury.plans.review import accumulate
+from termjury.operators.results import accumulate
 from termjury.schemas import TASK
 from termjury.sources.tables import Table
 

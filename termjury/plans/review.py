@@ -13,21 +13,16 @@ from termjury.operators.concepts import listings, prepare_concepts, require_colu
 from termjury.operators.conditions import Conditions, as_conditions, candidates_of, pending_sets
 from termjury.operators.evaluation import evaluate
 from termjury.operators.panels import Panel
+from termjury.operators.results import Grader, accumulate, grade_and_tag
 from termjury.operators.skew import running_total
 from termjury.rubric import DEFAULT_RUBRIC
-from termjury.schemas import ALL_TYPES, EVALUATION, LEDGER, MEMBER_TYPES, TAGS
+from termjury.schemas import ALL_TYPES, EVALUATION, LEDGER, MEMBER_TYPES
 from termjury.sources import files
 from termjury.sources.scratch import materialize, scratch_path
 from termjury.sources.tables import Table, as_table, empty_frame
 
 logger = logging.getLogger(__name__)
 
-# A grader turns the candidates of pending sets into result rows. It is given condition,
-# concept_set_id, concept_id, concept_name, text, clinical_prompt and TICKET, and may return any
-# columns as long as each row keeps its TICKET, which tells the review whose result it is.
-Grader = Callable[[DataFrame], DataFrame]
-TICKET = "ticket"
-
 
 @dataclass(frozen=True)
 class Review:
@@ -42,11 +37,6 @@ class Review:
         return reduce(accumulate, self.commits, self.results.limit(0))
 
 
-def accumulate(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """All rows of both frames, matched by column name, with null for columns that one lacks."""
-    return earlier.unionByName(later, allowMissingColumns=True)
-
-
 def review_conditions(
     conditions: Conditions,
     concepts: DataFrame,
@@ -88,8 +78,10 @@ def review_conditions(
 
     commits = []
     for candidates in portions:
-        asked = panel and panel.for_sets(candidates if sets_per_commit else pending)
-        graded = _grade_and_tag(candidates, grader or partial(evaluate, panel=asked, rubric=rubric))
+        if panel is not None:
+            sets = pending if sets_per_commit is None else candidates
+            grader = partial(evaluate, panel=panel.for_sets(sets), rubric=rubric)
+        graded = grade_and_tag(candidates, grader)
         commits.append(table.append(graded) if table else materialize(graded, "evaluations"))
         logger.info("Review: %d of %d commits done", len(commits), n_portions)
         if on_commit:
@@ -167,10 +159,3 @@ def _portions(
     reader = spark.read.schema(candidates.drop("portion").schema)
     count = sum(name.startswith("portion=") for name in files.child_names(spark, folder))
     return count, (reader.parquet(f"{folder}/portion={number + 1}") for number in range(count))
-
-
-def _grade_and_tag(candidates: DataFrame, grader: Grader) -> DataFrame:
-    graded = grader(candidates.withColumn(TICKET, F.struct(*TAGS)))
-    require_columns(graded, [TICKET], "The grader's result")
-    own = [name for name in graded.columns if name not in (TICKET, *TAGS)]
-    return graded.select(f"{TICKET}.*", *own)

@@ -17,9 +17,9 @@ from termjury.operators.concepts import describe, listings
 from termjury.operators.conditions import candidates_of, first_per_set, reviewed_sets
 from termjury.operators.evaluation import evaluate, fan_out
 from termjury.operators.panels import Panel
+from termjury.operators.results import accumulate
 from termjury.operators.skew import spread_join
 from termjury.operators.staleness import outdated_sets
-from termjury.plans.review import accumulate
 from termjury.schemas import LEDGER, MEMBER_TYPES, OUTCOME, PAIR, REVIEW_FIELDS, TASK
 from termjury.sources.scratch import materialize
 from termjury.sources.tables import Table
@@ -147,7 +147,8 @@ def sync_concept_changes(
     )
     inserted = materialize(_answer_few(uncovered, panel, rubric), "inserted")
 
-    obsolete = prompts.where(~applies).select(*TASK, "prompt_digest")
+    # Once Spark knows how few these are, it can drop them without shuffling the table.
+    obsolete = materialize(prompts.where(~applies).select(*TASK, "prompt_digest"), "obsolete")
     if not (inserted.isEmpty() and obsolete.isEmpty()):
         keyed = stored.withColumn("prompt_digest", digest("raw_llm_input"))
         kept = spread_join(keyed, obsolete, obsolete.columns, "left_anti", nulls_match=True)

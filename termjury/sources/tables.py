@@ -23,6 +23,9 @@ from termjury.sources.scratch import materialize, unique_name
 PARQUET = "parquet"
 DELTA = "delta"
 
+# Formats without transactions of their own, which a replacement may turn into Parquet.
+_FILE_FORMATS = (PARQUET, "orc", "avro", "json", "csv", "hive")
+
 _READ_SUBFOLDERS = "recursiveFileLookup"
 
 
@@ -39,6 +42,10 @@ class _Storage(NamedTuple):
     partitioned: bool
     reads_subfolders: bool
 
+    @property
+    def is_flat_parquet(self) -> bool:
+        return self.format == PARQUET and not self.partitioned
+
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that lets the optimizer drop joins with it."""
@@ -91,25 +98,23 @@ class Table:
 
         Columns match by name. The table gains new ones, and missing ones read as null.
         """
-        storage = self._storage() if self.exists() else None
+        storage = self._storage_to_change()
         if storage:
             rows = self._aligned(rows)
-        if (storage.format if storage else self.format) == DELTA:
+        if (storage or self).format == DELTA:
             return self._append_to_delta(rows, batch)
+        if storage and not storage.is_flat_parquet:
+            raise ValueError(
+                f"Appending to {self.name} would not be atomic. "
+                "Convert it once with table.replace(table.read()), or keep it in Delta."
+            )
 
         part = f"{batch.writer}_{batch.number}" if batch else unique_name("rows")
-        if storage and storage.format == PARQUET and storage.reads_subfolders:
+        if storage and storage.reads_subfolders:
             version = storage.location
-            if files.exists(self.spark, f"{version}/{part}"):
-                # Saved before a crash. A stream's state advances only if its batch is computed.
-                rows.write.save(format="noop", mode="append")
-            else:
-                staged = f"{version}/{unique_name('_staged')}"
-                rows.write.parquet(staged)
-                self._add_columns(rows.schema)
-                files.publish(self.spark, staged, f"{version}/{part}")
-            self.spark.catalog.refreshTable(self.name)
+            self._add_part(rows, version, part)
         else:
+            # The folder of a table that was made elsewhere is not ours to write in.
             version = self._new_version(storage)
             if storage:
                 self.read().write.parquet(f"{version}/{unique_name('rows')}")
@@ -119,8 +124,8 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace rows and schema, and return the table as stored. ``rows`` may read the table."""
-        storage = self._storage() if self.exists() else None
-        if (storage.format if storage else self.format) == DELTA:
+        storage = self._storage_to_change()
+        if (storage or self).format == DELTA:
             rows.write.saveAsTable(self.name, DELTA, "overwrite", overwriteSchema="true")
         else:
             version = self._new_version(storage)
@@ -128,6 +133,17 @@ class Table:
             self._point_at(version, rows.schema, storage)
         return self.spark.table(self.name)
 
+    def _add_part(self, rows: DataFrame, version: str, part: str) -> None:
+        if files.exists(self.spark, f"{version}/{part}"):
+            # Saved before a crash. A stream's state advances only if its batch is computed.
+            rows.write.save(format="noop", mode="append")
+        else:
+            staged = f"{version}/{unique_name('_staged')}"
+            rows.write.parquet(staged)
+            self._add_columns(rows.schema)
+            files.publish(self.spark, staged, f"{version}/{part}")
+        self.spark.catalog.refreshTable(self.name)
+
     def _append_to_delta(self, rows: DataFrame, batch: Batch | None) -> DataFrame:
         once = {"txnAppId": batch.writer, "txnVersion": str(batch.number)} if batch else {}
         rows = materialize(rows, "rows", self.spark)
@@ -147,6 +163,12 @@ class Table:
             }
         )
 
+    def _storage_to_change(self) -> _Storage | None:
+        storage = self._storage() if self.exists() else None
+        if storage and storage.format not in (*_FILE_FORMATS, DELTA):
+            raise ValueError(f"Cannot write to {self.name}, which is {storage.format or 'a view'}")
+        return storage
+
     def _storage(self) -> _Storage:
         lines = self._sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)").collect()
         details = dropwhile(lambda line: line.col_name != "# Detailed Table Information", lines)
@@ -174,7 +196,7 @@ class Table:
     def _point_at(self, version: str, schema: StructType, storage: _Storage | None) -> None:
         if storage is None:
             self._create(version, schema)
-        elif storage.format == PARQUET and not storage.partitioned and self._fits_into(schema):
+        elif storage.is_flat_parquet and self._fits_into(schema):
             self._add_columns(schema)
             if not storage.reads_subfolders:
                 self._alter(f"SET SERDEPROPERTIES ('{_READ_SUBFOLDERS}' = 'true')")

@@ -1,14 +1,14 @@
 """Starting streams, and saving their batches to tables exactly once."""
 
-import hashlib
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from termjury.sources.tables import Batch, Table
 
@@ -48,22 +48,21 @@ class StreamRun:
     checkpoint: str
     interval: str | None = None
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start the stream, with RocksDB state unless the session names a state store."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        # A stream copies the session's settings as it starts, so they can be put back at once.
-        with _defaults(spark, _STATE_ON_DISK):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-
     def for_each_batch(
         self, rows: DataFrame, mode: str, save: Callable[[DataFrame, Batch], object]
     ) -> StreamingQuery:
         """Start handing the stream's batches to ``save``; a replay has the same ``Batch``."""
-        writer = f"stream_{hashlib.sha256(self.checkpoint.encode()).hexdigest()[:16]}"
+        # A query's id lasts as long as its checkpoint, but is known only once it has started.
+        query_id: Future[str] = Future()
         sink = rows.writeStream.outputMode(mode).foreachBatch(
-            lambda batch, number: save(batch, Batch(writer, number))
+            lambda batch, number: save(batch, Batch(f"stream_{query_id.result()}", number))
         )
-        return self.start(rows.sparkSession, sink)
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        # A stream copies the session's settings as it starts, so they can be put back at once.
+        with _defaults(rows.sparkSession, _STATE_ON_DISK):
+            query = sink.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        query_id.set_result(query.id)
+        return query
 
 
 @dataclass(frozen=True)
@@ -72,7 +71,8 @@ class KeyedTable:
 
     Rewriting the table for each batch would cost as much as the table is long. So a batch only
     appends to ``<name>_changes``, and ``<name>`` is a view of each key's latest change.
-    Superseded changes are dropped every ``compact_every`` batches.
+    Superseded changes are dropped every ``compact_every`` batches. Batch numbers order the
+    changes, so a stream with a new checkpoint needs a new table.
     """
 
     table: Table

@@ -83,6 +83,18 @@ def test_the_pause_after_call_errors_doubles(spark, calls):
     assert third["start"] - second["end"] >= 0.2
 
 
+def test_a_client_may_come_as_an_object_or_as_its_class(spark):
+    class Fixed:
+        def __init__(self, score=1):
+            self.score = score
+
+        def invoke(self, prompt):
+            return table_reply(self.score)
+
+    evaluated = evaluate(prepared(spark, "x"), LivePanel({"a": Fixed(4), "b": Fixed}), "R")
+    assert bag(evaluated, "llm_model", "relevance_score") == {("a", "4"): 1, ("b", "1"): 1}
+
+
 def test_a_client_that_cannot_be_built_fails_the_job(spark):
     def misconfigured():
         raise KeyError("no such deployment")

@@ -15,7 +15,9 @@ from termjury import (
     review_condition,
     review_conditions,
 )
+from termjury.operators import panels
 from termjury.schemas import EVALUATION, LEDGER, REVIEW_FIELDS
+from termjury.sources.dataset import Dataset
 from termjury.sources.scratch import unique_name
 from tests.clients import table_reply
 from tests.support import bag, concepts_of, frame_of, ledger_of
@@ -146,6 +148,14 @@ def test_mistakes_are_reported_before_any_call(concepts, calls, table):
     assert not table.exists() and not calls.take()
 
 
+def test_the_log_is_filtered_by_broadcast_only_up_to_a_limit(spark, awkward_study, monkeypatch):
+    monkeypatch.setattr(panels, "MAX_FILTER_SETS", 2)
+    panel = RecordedPanel(Dataset(spark, awkward_study).calls)
+    few, many = (spark.range(count).toDF("concept_set_id") for count in (2, 3))
+    assert set(bag(panel.for_sets(few).calls, "concept_set_id")) == {(0,), (1,)}
+    assert panel.for_sets(many) is panel
+
+
 def test_ids_keep_the_callers_types(concepts, calls):
     narrow = concepts.withColumns(
         {"concept_set_id": F.expr("int(concept_set_id)"), "concept_id": F.expr("'C' || concept_id")}

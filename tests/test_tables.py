@@ -75,16 +75,34 @@ def test_a_replacement_may_read_the_table_and_keeps_the_old_files(spark, table):
 
 
 @pytest.mark.parametrize("layout", [{}, {"partitionBy": "kind"}, {"format": "orc"}], ids=str)
-def test_a_table_made_elsewhere_keeps_its_rows(spark, layout):
+def test_a_table_made_elsewhere_keeps_its_rows_and_is_converted_only_on_request(spark, layout):
     database = unique_name("clinic")
     spark.sql(f"CREATE DATABASE {database}")
     table = Table(spark, f"{database}.results")
     spark.range(2).selectExpr("id", "'old' AS kind").write.saveAsTable(table.name, **layout)
+    if layout:
+        with pytest.raises(ValueError, match="not be atomic"):
+            table.append(spark.range(9))
+        table.replace(table.read())
     table.append(spark.range(2, 3))
     table.append(spark.range(3, 4))
     assert bag(table.read()) == Counter([(0, "old"), (1, "old"), (2, None), (3, None)])
 
 
+def test_a_view_is_never_replaced(spark, table):
+    spark.sql(f"CREATE VIEW {table.name} AS SELECT 1 AS id")
+    with pytest.raises(ValueError, match="a view"):
+        table.replace(spark.range(3))
+    assert ids(table.read()) == [1]
+
+
+def test_a_failed_change_of_schema_puts_the_old_table_back(spark, table):
+    table.append(spark.range(2))
+    with patch.object(Table, "_create", side_effect=OSError), pytest.raises(OSError):
+        table.replace(spark.sql("SELECT 'x' AS other"))
+    assert ids(table.read()) == [0, 1]
+
+
 def test_files_that_a_table_started_from_are_never_changed(spark, table, tmp_path):
     source = tmp_path / "source"
     spark.range(2).write.parquet(str(source))

@@ -5,12 +5,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from termjury import review_conditions
+from termjury import RecordedPanel, review_conditions
 from termjury.operators.conditions import as_conditions
 from termjury.plans import upkeep
 from termjury.plans.publishing import publish_scores
+from termjury.schemas import MODEL_CALLS
 from tests.clients import table_reply
-from tests.support import bag, concepts_of, ledger_of
+from tests.support import bag, concepts_of, frame_of, ledger_of
 
 SETS = {1: [1, 2], 2: [3]}
 
@@ -77,6 +78,11 @@ def test_an_added_model_gets_the_stored_prompts_unchanged(stored, calls):
     assert stored.read().count() == 6 and not calls.take()
 
 
+def test_a_backfill_without_models_adds_nothing(spark, stored):
+    nobody = RecordedPanel(frame_of(spark, [], MODEL_CALLS))
+    assert upkeep.backfill_models(stored, nobody).isEmpty()
+
+
 def test_only_sets_with_a_changed_description_are_refreshed(spark, stored, conditions, calls):
     reworded = conditions.withColumn("clinical_prompt", F.expr("if(concept_set_id = 1, 'q', 'p')"))
     for expected_calls in ({("a", "term 1"): 1, ("a", "term 2"): 1}, {}):
