@@ -5,6 +5,10 @@ prefix and position filtering (Xiao et al., 2008): with members ordered from rar
 profiles can only be similar if the first concept they share leaves enough members after it in
 both. Generic concepts come last, so they make almost no candidates. Every candidate is verified
 by counting, and the filters never lose a pair.
+
+In a large crowd of near copies the filters let most pairs through. Searches that do not need all
+of those pairs therefore start from the guesses of a min-hash forest (Bawa et al., 2005), and leave
+to the exact search only what the guesses have not settled.
 """
 
 from dataclasses import dataclass
@@ -16,8 +20,11 @@ from termjury.operators.components import component_roots
 from termjury.operators.skew import grid_join, running_total, spread_join
 from termjury.sources.scratch import materialize
 
-# A concept in the prefixes of more profiles than this is first tried against one hub.
-CROWDED_FROM = 64
+# The min-hash forest covers the concepts that more than CROWD_SIZE profiles share; the others make
+# few candidates anyway. No guarantee depends on these values.
+CROWD_SIZE = 64
+FOREST_TREES = 8
+FOREST_DEPTHS = (1, 2, 4, 8, 16, 32)
 
 # Keeps floating-point error in the filters from losing a pair exactly at the threshold.
 _SLACK = 1e-9
@@ -27,17 +34,19 @@ _SLACK = 1e-9
 class Profiles:
     """The distinct memberships of sets, each named after the lowest set that has it.
 
-    ``sets`` has ``concept_set_id`` and ``profile``. ``entries`` has a row per ``profile`` and
-    ``concept_id``, with the profile's ``size``, the concept's ``frequency`` among profiles, and
-    ``remaining``: how many of the profile's members are this one or more common.
+    ``sets`` gives each ``concept_set_id`` of ``members`` its ``profile``. ``entries`` has a row per
+    profile and shared ``concept_id``, with the profile's ``size``, the concept's ``frequency``
+    among profiles, and ``remaining``: how many of its members are this one or more common.
     """
 
+    members: DataFrame
     sets: DataFrame
     entries: DataFrame
 
     @classmethod
     def of(cls, members: DataFrame) -> "Profiles":
         """Build profiles from distinct ``concept_set_id`` and ``concept_id`` pairs."""
+        members = materialize(members, "members")
         # The size and 128 bits of order-free hash identify a membership without collecting it.
         fingerprint = ["size", "hash_0", "hash_1"]
         prints = members.groupBy("concept_set_id").agg(
@@ -55,12 +64,25 @@ class Profiles:
         listed = spread_join(listed, shared.where("frequency > 1"), ["concept_id"])
         common_first = [F.desc("frequency"), "concept_id"]
         entries = running_total(listed, F.lit(1), "remaining", common_first, ["profile"])
-        return cls(sets, materialize(entries, "entries"))
+        return cls(members, sets, materialize(entries, "entries"))
 
     def prefixes(self, threshold: float) -> DataFrame:
         """The entries that can be the first shared concept of a pair at the threshold."""
         return self.entries.where(F.col("remaining") >= F.col("size") * threshold - _SLACK)
 
+    def buckets(self) -> DataFrame:
+        """Each profile's ``bucket`` per tree and depth; the deeper, the more alike its company."""
+        lowest = [F.min(F.xxhash64("seed", F.lit(n))) for n in range(max(FOREST_DEPTHS))]
+        paths = F.array(*(F.xxhash64(*lowest[:depth]) for depth in FOREST_DEPTHS))
+        return (
+            self.entries.where(F.col("frequency") > CROWD_SIZE)
+            .withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(FOREST_TREES))))
+            .withColumn("seed", F.xxhash64("tree", "concept_id"))
+            .groupBy("profile", "size", "tree")
+            .agg(F.explode(paths).alias("bucket"))
+            .drop("tree")
+        )
+
     def verify(self, candidates: DataFrame) -> DataFrame:
         """Add ``n_shared`` and ``jaccard`` to pairs of ``profile`` and ``other_profile``."""
         pair = ["profile", "other_profile", "size", "other_size"]
@@ -105,17 +127,16 @@ def set_families(members: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Each set's family: all sets joined to it by a chain of pairs at the threshold.
 
     A large group of near copies has far more similar pairs than it takes to connect it. So the
-    profiles around a crowded concept are first linked through one hub, and the exact search then
-    looks only for pairs that are not connected yet.
+    guesses are linked first, and the exact search looks only for pairs that are still apart.
     """
     profiles = Profiles.of(members)
-    prefixes = profiles.prefixes(threshold)
+    prefixes, buckets = profiles.prefixes(threshold), profiles.buckets()
 
     def links(candidates: DataFrame) -> DataFrame:
         similar = profiles.verify(candidates).where(F.col("jaccard") >= threshold)
         return similar.select("profile", "other_profile")
 
-    clusters = component_roots(links(_hub_candidates(prefixes, prefixes, threshold, CROWDED_FROM)))
+    clusters = component_roots(links(_guesses(buckets, buckets, threshold)))
     labelled = _with_root(prefixes, clusters, "cluster")
     apart = F.col("cluster") < F.col("other_cluster")
     bridges = links(_candidates(labelled, labelled, F.lit(threshold), apart))
@@ -124,7 +145,7 @@ def set_families(members: DataFrame, threshold: float = 0.5) -> DataFrame:
     families = _with_root(profiles.sets, roots, "family_id").select("concept_set_id", "family_id")
     n_sets = families.groupBy("family_id").agg(F.count("*").alias("n_sets"))
     n_concepts = (
-        spread_join(members, families, ["concept_set_id"])
+        spread_join(profiles.members, families, ["concept_set_id"])
         .groupBy("family_id")
         .agg(F.count_distinct("concept_id").alias("n_concepts"))
     )
@@ -141,8 +162,8 @@ def nearest_sets(
     """For sets outside ``reviewed``, a reviewed set with a similarity of at least ``minimum``.
 
     A set whose best possible similarity is ``sure_from`` or more always gets a match within
-    ``tolerance`` of that best. One hub per concept gives a first guess, and the exact search then
-    looks only for sets that could beat the guess by the tolerance.
+    ``tolerance`` of that best. The exact search looks only for sets that could beat the best
+    guess by the tolerance.
     """
     profiles = Profiles.of(members)
     reviewed = reviewed.select("concept_set_id")
@@ -154,15 +175,15 @@ def nearest_sets(
     )
     known = materialize(known, "reviewed_profiles")
 
-    def sides(threshold: float) -> list[DataFrame]:
-        prefixes = profiles.prefixes(threshold)
-        return [spread_join(prefixes, known, ["profile"], how) for how in ("anti", "semi")]
+    def sides(rows: DataFrame) -> list[DataFrame]:
+        return [spread_join(rows, known, ["profile"], how) for how in ("left_anti", "left_semi")]
 
-    guesses = materialize(profiles.verify(_hub_candidates(*sides(minimum), minimum, 0)), "guesses")
-    seeking, offered = sides(sure_from)
+    guesses = materialize(profiles.verify(_guesses(*sides(profiles.buckets()), minimum)), "guesses")
+    seeking, offered = sides(profiles.prefixes(minimum))
     to_beat = guesses.groupBy("profile").agg((F.max("jaccard") + tolerance).alias("to_beat"))
     seeking = spread_join(seeking, to_beat, ["profile"], "left")
-    better = profiles.verify(_candidates(seeking, offered, F.greatest("to_beat", F.lit(sure_from))))
+    worth_finding = F.when(F.col("frequency") > CROWD_SIZE, sure_from).otherwise(minimum)
+    better = profiles.verify(_candidates(seeking, offered, F.greatest("to_beat", worth_finding)))
 
     named = spread_join(
         guesses.unionByName(better).where(F.col("jaccard") >= minimum),
@@ -189,32 +210,28 @@ def _candidates(
     """
     offered = _as_other(offered)
     shelves = offered.drop("other_profile").distinct()
-    promising = spread_join(seeking, shelves, ["concept_id"]).where(_within_reach(threshold))
+    has_room = _can_reach(threshold, "remaining", "other_remaining")
+    promising = spread_join(seeking, shelves, ["concept_id"]).where(has_room)
     if wanted is not None:
         promising = promising.where(wanted)
     return grid_join(promising, offered, shelves.columns)
 
 
-def _hub_candidates(
-    seeking: DataFrame, offered: DataFrame, threshold: float, crowded_from: int
-) -> DataFrame:
-    """Pair each seeking entry with the offered profile that has most to share from there on."""
-    hub = F.struct("profile", "size", "remaining")
-    promise = F.struct(F.col("size") / F.col("remaining"), "size", "profile")
-    hubs = (
-        offered.groupBy("concept_id")
-        .agg(F.min_by(hub, promise).alias("hub"), F.count("*").alias("crowd"))
-        .where(F.col("crowd") > crowded_from)
-        .select("concept_id", "hub.*")
-    )
-    return spread_join(seeking, _as_other(hubs), ["concept_id"]).where(
-        _within_reach(F.lit(threshold))
+def _guesses(seeking: DataFrame, offered: DataFrame, threshold: float) -> DataFrame:
+    """Pair each seeking profile with the smallest offered one in each of its buckets."""
+    leaders = (
+        offered.groupBy("bucket")
+        .agg(F.min(F.struct("size", "profile")).alias("leader"))
+        .selectExpr("bucket", "leader.profile AS other_profile", "leader.size AS other_size")
     )
+    paired = spread_join(seeking, leaders, ["bucket"]).where("profile != other_profile")
+    alike_in_size = _can_reach(F.lit(threshold), "size", "other_size")
+    return paired.where(alike_in_size).drop("bucket").distinct()
 
 
-def _within_reach(threshold: Column) -> Column:
-    """Whether two entries reach the threshold if they share all that remains of either."""
-    shared = F.least("remaining", "other_remaining")
+def _can_reach(threshold: Column, *limits: str) -> Column:
+    """Whether two different profiles reach the threshold if they share all the limits allow."""
+    shared = F.least(*limits, F.greatest("size", "other_size") - 1)
     return shared / (F.col("size") + F.col("other_size") - shared) >= threshold - _SLACK
 
 
