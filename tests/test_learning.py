@@ -131,3 +131,18 @@ def test_themes_cope_with_next_to_nothing(spark, remarks):
     ]
     overview = find_themes(ledger_of(spark, rows)).overview()
     assert sum(row.n_remarks for row in overview.collect()) == len(remarks)
+
+
+def test_themes_cover_every_borderline_concept_and_none_swallows_the_rest(spark, sample_study):
+    ledger = Dataset(spark, sample_study).ledger
+    borderline = ledger.where("parse_success AND relevance_score IN ('2', '3')")
+    remarked = borderline.where("reasoning || ' ' || commentary RLIKE '[a-z]{3}'")
+    n_concepts = bag(remarked.select(*PAIR).dropna().distinct(), "concept_set_id")
+
+    by_set = learning.commentary_themes_by_set(spark, sample_study).toPandas()
+    per_set = by_set.groupby("concept_set_id").n_concepts
+    assert set(zip(per_set.groups)) == set(n_concepts)
+    assert all(counts.max() <= n_concepts[(key,)] <= counts.sum() for key, counts in per_set)
+
+    overview = learning.commentary_themes(spark, sample_study).toPandas()
+    assert overview.n_remarks.sum() == by_set.n_remarks.sum() > 5 * overview.n_remarks.max()
