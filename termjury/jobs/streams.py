@@ -16,7 +16,8 @@ from termjury.streaming.sinks import StreamRun
 def stream_review_conditions(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
     """Review conditions as they arrive in list order, and return the rows that this added."""
     study = Study(spark, data_dir)
-    table, panel, run = study.results_table(None), study.recorded_panel(), _new_run(study)
+    table, panel = study.results_table(None), study.recorded_panel()
+    run = StreamRun(study.place(None, "checkpoint"))
     done: list[Review] = []
     for submitted in replay_in_order(study.conditions, "ordinal", batches):
         reviews.review_submissions(
@@ -29,8 +30,8 @@ def stream_new_candidates(spark: SparkSession, data_dir: str, *, batches: int =
     """Queue each arriving candidate once, unless its concept has a stored result in that set."""
     study = Study(spark, data_dir)
     queue = study.table(None, "queue")
-    listed = replay(study.concepts, batches)
-    reviews.queue_candidates(listed, study.ledger, queue, _new_run(study)).awaitTermination()
+    listed, run = replay(study.concepts, batches)
+    reviews.queue_candidates(listed, study.ledger, queue, run).awaitTermination()
     return queue.read()
 
 
@@ -38,8 +39,8 @@ def stream_consensus_scores(spark: SparkSession, data_dir: str, *, batches: int
     """Keep each concept's verdict current while evaluations arrive."""
     study = Study(spark, data_dir)
     verdicts = study.table(None, "verdicts")
-    evaluations = replay(study.ledger, batches)
-    reviews.track_verdicts(evaluations, verdicts, _new_run(study)).awaitTermination()
+    evaluations, run = replay(study.ledger, batches)
+    reviews.track_verdicts(evaluations, verdicts, run).awaitTermination()
     return verdicts.read()
 
 
@@ -47,8 +48,8 @@ def stream_parse_replies(spark: SparkSession, data_dir: str, *, batches: int = 3
     """Sort arriving replies into grades and quarantine, and return the rows of both."""
     study = Study(spark, data_dir)
     grades, quarantine = study.table(None, "grades"), study.table(None, "rejected_replies")
-    log = replay(study.calls, batches)
-    calls.route_replies(log, grades, quarantine, _new_run(study)).awaitTermination()
+    log, run = replay(study.calls, batches)
+    calls.route_replies(log, grades, quarantine, run).awaitTermination()
     valid = grades.read()
     return accumulate(valid, quarantine.read()).select(valid.columns).fillna("", REVIEW_FIELDS)
 
@@ -57,7 +58,8 @@ def stream_task_outcomes(spark: SparkSession, data_dir: str, *, batches: int = 3
     """Keep one outcome per task current while its calls arrive late, twice or out of order."""
     study = Study(spark, data_dir)
     outcomes = study.table(None, "outcomes")
-    calls.track_outcomes(replay(study.calls, batches), outcomes, _new_run(study)).awaitTermination()
+    log, run = replay(study.calls, batches)
+    calls.track_outcomes(log, outcomes, run).awaitTermination()
     return outcomes.read()
 
 
@@ -65,18 +67,15 @@ def stream_call_health(spark: SparkSession, data_dir: str, *, batches: int = 3)
     """Monitor each model's call volume, error rate and response time over sliding hours."""
     study = Study(spark, data_dir)
     health = study.table(None, "health")
-    calls.track_health(replay(study.calls, batches), health, _new_run(study)).awaitTermination()
+    log, run = replay(study.calls, batches)
+    calls.track_health(log, health, run).awaitTermination()
     return health.read()
 
 
 def stream_review_progress(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
     """Show, while calls arrive, how many of each set's planned tasks have started and finished."""
     study = Study(spark, data_dir)
-    progress, run = study.table(None, "progress"), _new_run(study)
-    log = replay(study.calls, batches)
+    progress = study.table(None, "progress")
+    log, run = replay(study.calls, batches)
     calls.track_progress(log, study.concepts, study.aliases, progress, run).awaitTermination()
     return progress.read()
-
-
-def _new_run(study: Study) -> StreamRun:
-    return StreamRun(study.place(None, "checkpoint"))

@@ -6,16 +6,22 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termjury.operators.skew import shuffle_partitions
 from termjury.sources.scratch import scratch_path
+from termjury.streaming.sinks import StreamRun
 
 # A long table takes more batches than asked for, so that a failure never costs more than this.
 MAX_ROWS_PER_BATCH = 200_000_000
 
 _MIN_FILES_PER_BATCH = 4
+_ROWS_PER_STATE_PARTITION = 250_000
 
 
-def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """All rows, unchanged and in no particular order, as a file stream of several batches."""
+def replay(rows: DataFrame, batches: int = 3) -> tuple[DataFrame, StreamRun]:
+    """All rows, unchanged and in no particular order, as a stream of batches, and a run to fit it.
+
+    A stream cannot merge small partitions as it goes, so a short table gets fewer of them.
+    """
     spark = rows.sparkSession
     inbox = scratch_path(spark, "inbox")
     n_rows = rows.count()
@@ -24,7 +30,10 @@ def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
     n_files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
     reader = spark.readStream.schema(rows.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(n_files / batches)).parquet(inbox)
+    stream = reader.option("maxFilesPerTrigger", math.ceil(n_files / batches)).parquet(inbox)
+    useful = max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_STATE_PARTITION)
+    partitions = min(useful, shuffle_partitions(spark))
+    return stream, StreamRun(scratch_path(spark, "checkpoint"), partitions=partitions)
 
 
 def replay_in_order(rows: DataFrame, column: str, batches: int = 3) -> Iterator[DataFrame]:

@@ -1,7 +1,7 @@
 """Starting streams, and saving their batches to tables exactly once."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -24,17 +24,23 @@ _SETTINGS_LOCK = threading.Lock()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for the length of the block."""
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Set up the state of a stream that starts in the block, which takes a copy of the settings."""
     with _SETTINGS_LOCK:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, settings[name])
+        before = spark.conf.getAll
+        changes = {name: value for name, value in _STATE_ON_DISK.items() if name not in before}
+        if partitions:
+            changes["spark.sql.shuffle.partitions"] = str(partitions)
+        for name, value in changes.items():
+            spark.conf.set(name, value)
         try:
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name in changes:
+                if name in before:
+                    spark.conf.set(name, before[name])
+                else:
+                    spark.conf.unset(name)
 
 
 @dataclass(frozen=True)
@@ -42,11 +48,13 @@ class StreamRun:
     """Where a stream keeps its progress, and how often it looks for new rows.
 
     With an ``interval`` such as ``"1 minute"`` it runs until stopped. Without one it works off
-    what has arrived and ends, ready to be started again from the same ``checkpoint``.
+    what has arrived and ends, ready to be started again from the same ``checkpoint``. Its state
+    is split into ``partitions``, by default the session's number; the first start fixes that.
     """
 
     checkpoint: str
     interval: str | None = None
+    partitions: int | None = None
 
     def for_each_batch(
         self, rows: DataFrame, mode: str, save: Callable[[DataFrame, Batch], object]
@@ -58,8 +66,7 @@ class StreamRun:
             lambda batch, number: save(batch, Batch(f"stream_{query_id.result()}", number))
         )
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        # A stream copies the session's settings as it starts, so they can be put back at once.
-        with _defaults(rows.sparkSession, _STATE_ON_DISK):
+        with _state_settings(rows.sparkSession, self.partitions):
             query = sink.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
         query_id.set_result(query.id)
         return query

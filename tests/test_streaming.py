@@ -1,6 +1,7 @@
 """Streams resume after a stop, or a crash between saving and committing, as if nothing happened."""
 
 from collections import Counter
+from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
@@ -125,13 +126,18 @@ def test_a_keyed_table_drops_superseded_changes(spark, table):
     assert spark.table(f"{table.name}_changes").count() == 6
 
 
-def test_a_replay_comes_in_several_batches_and_leaves_the_session_as_it_was(spark, tmp_path):
+def test_a_replay_comes_in_several_batches_and_leaves_the_session_as_it_was(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 1_000})
     batches, settings = [], spark.conf.getAll
-    run = StreamRun(str(tmp_path), interval="100 milliseconds")
-    arriving = replay(spark.range(90, numPartitions=1), batches=3)
-    query = run.for_each_batch(arriving, "append", lambda rows, _: batches.append(bag(rows)))
+    arriving, run = replay(spark.range(90, numPartitions=1), batches=3)
+    query = replace(run, interval="100 milliseconds").for_each_batch(
+        arriving.distinct(), "append", lambda rows, _: batches.append(bag(rows))
+    )
     query.processAllAvailable()
     query.stop()
     assert sorted(map(len, batches)) == [26, 32, 32]
     assert sum(batches, Counter()) == Counter(zip(range(90)))
+    state = query.recentProgress[0].stateOperators[0]
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
     assert spark.conf.getAll == settings
