@@ -1,4 +1,8 @@
-"""Reading stored replies again, without calling a model."""
+"""Reading stored replies again, without calling a model.
+
+Dropping the log's repeated rows takes a shuffle. Where a result is much smaller than its reply,
+that comes after parsing; where it is not, before.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +18,14 @@ def distinct_calls(calls: DataFrame, *columns: Column | str) -> DataFrame:
     return calls.select("call_id", *columns).distinct()
 
 
-def answered_calls(calls: DataFrame, *columns: str) -> DataFrame:
-    """The ``distinct_calls`` that the service answered, with their replies."""
-    return distinct_calls(calls.where(F.col("call_error").isNull()), *columns, "raw_llm_output")
+def answered(calls: DataFrame) -> DataFrame:
+    """The calls that the service answered; a reply beside an error is not to be trusted."""
+    return calls.where(F.col("call_error").isNull())
+
+
+def distinct_replies(calls: DataFrame) -> DataFrame:
+    """The ``call_id`` and reply of each answered call, once."""
+    return distinct_calls(answered(calls), "raw_llm_output")
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -32,20 +41,19 @@ def with_parsed(rows: DataFrame) -> DataFrame:
 def reply_tables(calls: DataFrame) -> DataFrame:
     """The first Markdown table of each reply, and its number of lines."""
     table = replies.first_table(F.col("raw_llm_output"))
-    found = answered_calls(calls).select("call_id", table.alias("table_text"))
+    found = distinct_replies(calls).select("call_id", table.alias("table_text"))
     n_lines = F.when(F.col("table_text") == "", 0).otherwise(F.size(F.split("table_text", "\n")))
     return found.withColumn("n_lines", n_lines)
 
 
 def reply_statuses(calls: DataFrame) -> DataFrame:
     """Whether each reply is a valid one-row table, or why not."""
-    parsed = with_parsed(answered_calls(calls, "llm_model"))
-    return parsed.select("call_id", "llm_model", "parsed.status")
+    return distinct_calls(with_parsed(answered(calls)), "llm_model", "parsed.status")
 
 
 def reply_cells(calls: DataFrame) -> DataFrame:
     """One row per valid reply and header, asked for or not; of a repeated header, the last."""
-    tables = with_parsed(answered_calls(calls)).select(
+    tables = with_parsed(distinct_replies(calls)).select(
         "call_id", F.transform("parsed.headers", replies.strip).alias("headers"), "parsed.cells"
     )
     from_the_end = F.array_position(F.reverse("headers"), F.col("header")).cast("int")
@@ -60,7 +68,7 @@ def reply_cells(calls: DataFrame) -> DataFrame:
 def reply_fields(calls: DataFrame) -> DataFrame:
     """The four review fields of each reply, empty where it was rejected."""
     status = F.col("parsed.status")
-    parsed = with_parsed(answered_calls(calls))
+    parsed = with_parsed(distinct_replies(calls))
     return parsed.withColumn("fields", replies.review_fields(F.col("parsed"))).select(
         "call_id",
         "fields.*",
@@ -71,23 +79,24 @@ def reply_fields(calls: DataFrame) -> DataFrame:
 
 def salvaged_replies(calls: DataFrame) -> DataFrame:
     """The review fields of rejected replies that are good Markdown all the same."""
-    rejected = with_parsed(answered_calls(calls)).where(F.col("parsed.status") != replies.VALID)
+    rejected = with_parsed(answered(calls)).where(F.col("parsed.status") != replies.VALID)
     lenient = replies.read_leniently(replies.first_table(F.col("raw_llm_output")))
     return (
         with_computed(rejected, "lenient", lenient)
         .where(F.col("lenient").isNotNull())
         .withColumn("fields", replies.review_fields(F.col("lenient")))
         .select("call_id", F.col("parsed.status").alias("strict_status"), "fields.*")
+        .distinct()
     )
 
 
 def header_drift(calls: DataFrame) -> DataFrame:
     """How often each model uses each header. A renamed header parses, but its value is lost."""
-    parsed = with_parsed(answered_calls(calls, "llm_model", "started_at"))
-    headers = F.array_distinct(F.transform("parsed.headers", replies.strip))
+    valid = with_parsed(answered(calls)).where(F.col("parsed.status") == replies.VALID)
+    headers = F.array_distinct(F.transform("headers", replies.strip))
     # Every reply also counts under a null header, which gives the model's total in the same pass.
     counts = (
-        parsed.where(F.col("parsed.status") == replies.VALID)
+        distinct_calls(valid, "llm_model", "started_at", "parsed.headers")
         .withColumn("header", F.explode(F.concat(headers, F.array(F.lit(None)))))
         .groupBy("llm_model", "header")
         .agg(
