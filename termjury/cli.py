@@ -23,6 +23,8 @@ from termjury.jobs import (
 )
 from termjury.session import build_session
 
+logger = logging.getLogger("termjury")
+
 _GROUPS = (
     planning,
     review,
@@ -57,8 +59,11 @@ def build_parser() -> argparse.ArgumentParser:
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="folder that holds the input")
+        command.add_argument("data_dir", help="folder of the input, or catalog:DATABASE")
         command.add_argument("--output", help="new folder for the result; default: show some rows")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+        )
         for option in inspect.signature(job).parameters.values():
             if option.kind is option.KEYWORD_ONLY:
                 _add_option(command, option)
@@ -70,8 +75,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, data_dir, output = (options.pop(name) for name in ("job", "data_dir", "output"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("termjury").setLevel(logging.INFO)
-    result = job(build_session(), data_dir, **options)
+    logger.setLevel(logging.INFO)
+    spark = build_session(settings=dict(item.partition("=")[::2] for item in options.pop("conf")))
+    if options.get("table") and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        logger.warning("Spark's in-memory catalog forgets its tables when this run ends")
+    result = job(spark, data_dir, **options)
     if output:
         result.write.parquet(output)
     else:

@@ -68,6 +68,8 @@ class Profiles:
 
     def prefixes(self, threshold: float) -> DataFrame:
         """The entries that can be the first shared concept of a pair at the threshold."""
+        if not 0 < threshold <= 1:
+            raise ValueError("A similarity threshold must be above 0 and at most 1")
         return self.entries.where(F.col("remaining") >= F.col("size") * threshold - _SLACK)
 
     def buckets(self) -> DataFrame:

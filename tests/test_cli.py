@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from unittest.mock import patch
 
 import pytest
 
@@ -12,8 +13,9 @@ from tests.support import TABLES, bag
 
 
 @pytest.fixture(autouse=True)
-def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+def build_session(spark):
+    with patch.object(cli, "build_session", return_value=spark) as build:
+        yield build
 
 
 def test_help_describes_every_job():
@@ -29,13 +31,20 @@ def test_options_take_the_types_of_the_job():
         parse(["review_with_hosted_models", "in"])
 
 
-def test_a_second_run_on_a_named_table_adds_nothing(spark, awkward_study, tmp_path):
+def test_spark_settings_reach_the_session(awkward_study, build_session, capsys):
+    cli.main(["processed_sets", awkward_study, "--conf", "a.b=c=d", "--conf", "e=f"])
+    build_session.assert_called_once_with(settings={"a.b": "c=d", "e": "f"})
+    assert "concept_set_id" in capsys.readouterr().out
+
+
+def test_a_second_run_on_a_named_table_adds_nothing(spark, awkward_study, tmp_path, caplog):
     study = os.path.relpath(awkward_study)
     command = ["review_selected_model", study, "--table", unique_name("results")]
     for output in ("first", "second"):
         cli.main([*command, "--output", str(tmp_path / output)])
     assert not spark.read.parquet(str(tmp_path / "first")).isEmpty()
     assert spark.read.parquet(str(tmp_path / "second")).isEmpty()
+    assert "in-memory catalog" in caplog.text
 
 
 def test_a_study_in_a_database_is_reviewed_in_place_only_on_request(spark, awkward_study):
