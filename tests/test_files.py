@@ -74,6 +74,12 @@ def test_a_header_without_a_required_column_fails_the_load(folder, load):
         load()
 
 
+def test_only_the_first_line_of_a_file_counts_as_its_header(folder, load):
+    (folder / "a.csv").write_text(f"1,one,,,t,10\n{HEADER}\n")
+    with pytest.raises(ValueError, match=", ".join(schemas.CONCEPTS.names)):
+        load()
+
+
 def test_a_new_export_replaces_the_old_one_unless_it_fails(spark, folder):
     def requests(*rows):
         return frame_of(spark, list(rows), schemas.REQUESTS)
