@@ -25,14 +25,16 @@ _PASSAGES_AT_ONCE = 512
 class Passages:
     """The passages of several texts. A short text is one passage, and a wordless one has none.
 
-    ``halves`` holds the word hashes in rows of ``STRIDE``, with 0 after the end of a text. Passage
-    ``i`` is the rows ``first[i]`` and the next, from word ``start[i]`` of text ``text[i]``.
+    ``halves`` holds the word hashes in rows of ``STRIDE``, with 0 for no word. Passage ``i`` is the
+    rows ``first[i]`` and the next, from word ``start[i]`` of text ``text[i]``. A row has each word
+    once, which damps term frequencies: else texts that repeat one word would shape the space.
     """
 
     def __init__(self, words: Hashes) -> None:
         rows = np.where(words.sizes > 0, np.maximum(-(-words.sizes // STRIDE), 2), 0)
         padding = np.repeat(words.bounds[1:], rows * STRIDE - words.sizes)
-        self.halves = np.insert(words.values, padding, 0).reshape(-1, STRIDE)
+        self.halves = np.sort(np.insert(words.values, padding, 0).reshape(-1, STRIDE))
+        self.halves[:, 1:] *= self.halves[:, 1:] != self.halves[:, :-1]
         counts = np.maximum(rows - 1, 0)
         self.text = np.repeat(np.arange(len(words)), counts)
         self.start = places(counts) * STRIDE
@@ -66,8 +68,14 @@ class LatentSpace:
     singular_values: np.ndarray
 
     def term_vectors(self) -> np.ndarray:
-        """What one occurrence of each term adds to a passage's latent vector."""
-        return self.idf[:, None] * self.basis
+        """What one occurrence of each term adds to a passage's latent vector.
+
+        Folding in divides by the singular values, so that the language of a text does not drown
+        its subject. Directions as weak as a few passages are not magnified any further.
+        """
+        few_passages = 2 * PASSAGE_WORDS**0.5 * self.idf.max()
+        scale = np.maximum(self.singular_values, few_passages).astype(np.float32)
+        return self.idf[:, None] * self.basis / scale
 
 
 def terms_of(words: np.ndarray, n_terms: int) -> np.ndarray:
