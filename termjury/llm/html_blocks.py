@@ -36,6 +36,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names such as "has-sidebar" or "tag-social" describe a page's state or topic, not the element.
 _STATE_NAME = re.compile(r"(?<![a-z])(?:has|with|no|is|tag|category)[-_]\S+")
@@ -125,10 +127,10 @@ class _Flattener:
 
     def read(self, page: str) -> tuple[list[_Block], list[_Element]]:
         after_break = False
-        parts = [*_MARKUP.split(page.removeprefix("﻿")), None, None, None, None]
+        parts = [*_MARKUP.split(page.removeprefix("\N{BYTE ORDER MARK}")), None, None, None, None]
         for text, _, closes, tag, attributes in itertools.batched(parts, 5):
             if text and not self.open[-1].is_hidden:
-                self.pieces.append(text := html.unescape(text))
+                self.pieces.append(text := _unescape(text))
                 self.linked += len(text.split()) if self.open[-1].is_link else 0
                 after_break = after_break and text.isspace()
             if tag is None or (tag := tag.lower()) in _FORMATTING:
@@ -189,6 +191,12 @@ class _Flattener:
         self.pieces, self.linked = [], 0
 
 
+def _unescape(text: str) -> str:
+    if "&#" in text:
+        text = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)
+    return html.unescape(text)
+
+
 def _role(tag: str, attributes: str) -> str | None:
     """What an element claims to be: hidden, furniture, header, article, main or nothing."""
     names = frozenset()
