@@ -121,7 +121,7 @@ def sum_arrays(
         sums = {}
         for batch in batches:
             for index, numbers in zip(batch["slice"].to_pylist(), batch["numbers"], strict=True):
-                sums[index] = sums.get(index, 0) + np.frombuffer(numbers.as_buffer(), dtype)
+                sums[index] = sums.get(index, False) + np.frombuffer(numbers.as_buffer(), dtype)
         yield from as_rows(sums)
 
     def as_rows(sums: dict[int, np.ndarray]) -> Batches:

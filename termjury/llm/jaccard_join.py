@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from termjury.functions.common import or_empty
 from termjury.llm.batches import Batches, portions, run_bounds, texts_of, whole_groups
+from termjury.llm.id_filter import might_be_among
 from termjury.llm.minhash import BAND_VALUES, BayesianMinHash
 from termjury.llm.words import Hashes, distinct, places, text_shingles
 from termjury.operators.components import component_roots
@@ -214,7 +215,7 @@ def _verify(suspects: DataFrame, docs: DataFrame, minhash: BayesianMinHash, widt
             yield pa.record_batch(result).filter(partners > 0)
 
     texts = (
-        docs.join(suspects.select("doc_id").distinct(), "doc_id", "left_semi")
+        docs.where(might_be_among(suspects))
         .groupBy("doc_id")
         .agg(F.min_by("text", F.xxhash64("text")).alias("text"))
     )
