@@ -88,18 +88,27 @@ def similarity_classes(
 def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
     """One row of ``docs`` for each of the ``similarity_classes``: that with the lowest id.
 
-    All columns are kept. Rows without an id belong to no class and stay.
+    All columns are kept. Rows without an id belong to no class and stay. Only rows that may have
+    a rival are shuffled.
     """
-    classes = similarity_classes(docs, **settings)
-    leaders = classes.where(F.col("doc_id") == F.col("class_id")).select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    copies = docs.groupBy("doc_id").count()
+    contested = (
+        similarity_classes(docs, **settings)
+        .join(copies, "doc_id")
+        .where("doc_id != class_id OR count > 1")
+        .selectExpr("doc_id", "doc_id != class_id AS loses")
+    )
+    contested = materialize(contested, "contested")
+    doubtful = might_be_among(contested) & F.col("doc_id").isNotNull()
     precedence = F.struct(F.xxhash64(or_empty("row.text")), F.xxhash64(F.col("row").cast("string")))
     return (
-        rows.join(leaders, "doc_id", "left_semi")
+        docs.where(doubtful)
+        .select("doc_id", F.struct("*").alias("row"))
         .groupBy("doc_id")
         .agg(F.min_by("row", precedence).alias("row"))
+        .join(contested.where("loses"), "doc_id", "left_anti")
         .select("row.*")
-        .union(docs.where(F.col("doc_id").isNull()))
+        .union(docs.where(~doubtful))
     )
 
 

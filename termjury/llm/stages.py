@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from termjury.llm import bpe
 from termjury.llm.decontamination import find_contamination
+from termjury.llm.id_filter import might_be_among
 from termjury.llm.jaccard_join import drop_near_duplicates
 from termjury.llm.resampling import select_by_quality
+from termjury.sources.scratch import materialize
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -62,5 +64,8 @@ def tokenize(
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    ids = unwanted.select(F.col("doc_id").alias("unwanted"))
-    return docs.join(ids, docs["doc_id"] == ids["unwanted"], "left_anti")
+    """An anti join on ``doc_id`` in which rows that are surely wanted are never shuffled."""
+    ids = materialize(unwanted.select("doc_id").distinct(), "unwanted")
+    doubtful = might_be_among(ids)
+    cleared = docs.where(doubtful).join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    return docs.where(~doubtful).union(cleared)
