@@ -1,28 +1,27 @@
 """Why concepts are doubtful: themes in what the models write about borderline grades."""
 
-import math
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termjury.functions.common import or_empty, words
 from termjury.functions.scores import BORDERLINE_GRADES
-from termjury.operators.skew import spread_join
+from termjury.operators.skew import spread_join, top_per_group
 from termjury.operators.votes import scored_rows
 from termjury.schemas import TASK
 from termjury.sources.scratch import materialize
 
-MAX_VOCABULARY = 20_000
 KEYWORDS_PER_THEME = 5
 
-_MIN_WORD_LENGTH = 3
 _MASKS = {"concept_name": "<concept>", "condition": "<condition>"}
-_FILLER = ["and", "are", "but", "concept", "condition", "for", "its", "that", "the", "this", "with"]
+_NO_REMARK = "n/a"
+
+# Words that take part in clustering but would say nothing as a theme's keyword.
+_FILLER = "a an and are as but by concept condition for in is it its of or that the this to with"
 
 # The mean number of points that one wording is split into for clustering.
 _PARTS_PER_WORDING = 4
@@ -33,8 +32,7 @@ class Themes:
     """Remarks sorted into themes.
 
     ``remarks`` has a row per ``clause`` that a model wrote about a borderline concept, with its
-    ``theme``; ``keywords`` describes each theme by number. A clause that shares no word with
-    remarks on other sets has a null theme.
+    ``theme``; ``keywords`` describes each theme by number.
     """
 
     remarks: DataFrame
@@ -77,45 +75,60 @@ class Themes:
         return spread_join(reach, examples, ["theme"], nulls_match=True)
 
 
-def find_themes(ledger: DataFrame, n_themes: int = 30, seed: int = 0) -> Themes:
+def find_themes(
+    ledger: DataFrame, n_themes: int = 30, seed: int = 0, n_features: int = 2**14
+) -> Themes:
     """Cluster the clauses of borderline reasoning and commentary by k-means on TF-IDF vectors.
 
-    Models repeat themselves, so each distinct wording is clustered with a weight.
+    Every word is hashed into one of ``n_features`` columns, so no vocabulary is gathered and every
+    clause gets a theme. Models repeat themselves, so each wording is clustered once, with a weight.
     """
     remarks = materialize(_remarks(ledger), "remarks")
-    rarity = _word_rarities(remarks)
-    vocabulary = list(rarity)
-    remarks = remarks.withColumn("terms", F.filter("terms", lambda word: word.isin(vocabulary)))
-    worded = F.size("terms") > 0
-    wordings = materialize(remarks.where(worded).groupBy("terms").count(), "wordings")
-    n_wordings, mean_count = wordings.agg(F.count("*"), F.avg("count")).first()
-    if min(n_themes, n_wordings) < 2:
-        themed = remarks.withColumn("theme", F.when(worded, 0))
-        return Themes(themed.drop("terms"), [", ".join(vocabulary[:KEYWORDS_PER_THEME])])
-
-    encoder = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(vocabulary, "terms", "tf"),
-            ElementwiseProduct(scalingVec=[*rarity.values()], inputCol="tf", outputCol="tf_idf"),
-            Normalizer(inputCol="tf_idf", outputCol="features"),
-        ]
-    )
+    wordings = materialize(remarks.groupBy("terms").count(), "wordings")
+    n_wordings, n_remarks = wordings.agg(F.count("*"), F.sum("count")).first()
+    n_themes = max(min(n_themes, n_wordings), 1)
+    if n_themes == 1:
+        assigned = wordings.withColumn("theme", F.lit(0))
+    else:
+        encoder = Pipeline(
+            stages=[
+                HashingTF(numFeatures=n_features, inputCol="terms", outputCol="tf"),
+                IDF(inputCol="tf", outputCol="tf_idf"),
+                Normalizer(inputCol="tf_idf", outputCol="features"),
+            ]
+        ).fit(remarks)
+        encoded = encoder.transform(wordings.sortWithinPartitions("terms"))
+        assigned = materialize(_cluster(encoded, n_remarks / n_wordings, n_themes, seed), "themes")
+    themed = spread_join(remarks, assigned.drop("count"), ["terms"])
+    return Themes(themed.drop("terms"), _keywords(assigned, n_remarks, n_themes))
+
+
+def _cluster(wordings: DataFrame, mean_count: float, n_themes: int, seed: int) -> DataFrame:
     # Spark seeds k-means without regard to weights, which would spend most centres on rare
     # wordings. Splitting the common ones into equal parts gives them their due.
     parts = F.ceil(F.col("count") * _PARTS_PER_WORDING / mean_count)
-    points = wordings.sortWithinPartitions("terms").select(
-        "terms", (F.col("count") / parts).alias("weight"), F.explode(F.sequence(F.lit(1), parts))
+    points = wordings.select(
+        "features", (F.col("count") / parts).alias("weight"), F.explode(F.sequence(F.lit(1), parts))
     )
-    kmeans = KMeans(k=min(n_themes, n_wordings), seed=seed, maxIter=10, weightCol="weight")
-    clusters = kmeans.setPredictionCol("theme").fit(encoder.transform(points))
+    kmeans = KMeans(k=n_themes, seed=seed, maxIter=10, weightCol="weight", predictionCol="theme")
+    return kmeans.fit(points).transform(wordings).select("terms", "count", "theme")
 
-    def describe(centre: np.ndarray) -> str:
-        strongest = np.argsort(-centre, kind="stable")[:KEYWORDS_PER_THEME]
-        return ", ".join(vocabulary[index] for index in strongest if centre[index] > 0)
 
-    assigned = clusters.transform(encoder.transform(wordings)).select("terms", "theme")
-    themed = spread_join(remarks, materialize(assigned, "themes"), ["terms"], "left")
-    return Themes(themed.drop("terms"), [describe(centre) for centre in clusters.clusterCenters()])
+def _keywords(wordings: DataFrame, n_remarks: int, n_themes: int) -> list[str]:
+    """For each theme, the words with the highest TF-IDF over all its remarks."""
+    uses = (
+        wordings.select("theme", "count", F.explode("terms").alias("word"))
+        .where(~F.col("word").isin(_FILLER.split()))
+        .groupBy("theme", "word")
+        .agg(F.sum("count").alias("uses"))
+    )
+    overall = uses.groupBy("word").agg(F.sum("uses").alias("overall"))
+    weight = F.col("uses") * F.log1p(F.lit(n_remarks) / F.col("overall"))
+    strongest = top_per_group(
+        uses.join(overall, "word"), ["theme"], [weight.desc(), "word"], KEYWORDS_PER_THEME
+    )
+    found = sorted(strongest.select("theme", "place", "word").collect())
+    return [", ".join(row.word for row in found if row.theme == theme) for theme in range(n_themes)]
 
 
 def _remarks(ledger: DataFrame) -> DataFrame:
@@ -128,26 +141,8 @@ def _remarks(ledger: DataFrame) -> DataFrame:
         scored_rows(ledger)
         .where(F.col("score").isin(*BORDERLINE_GRADES))
         .select(*TASK, "score", F.explode(clauses).alias("clause"))
-        .where(F.col("clause").rlike(rf"\p{{L}}{{{_MIN_WORD_LENGTH}}}"))
+        .where(F.col("clause") != _NO_REMARK)
         .distinct()
-        .withColumn("terms", _terms(F.col("clause")))
-    )
-
-
-def _terms(clause: Column) -> Column:
-    telling = F.array_except(words(clause), F.lit(_FILLER))
-    return F.sort_array(F.filter(telling, lambda word: F.length(word) >= _MIN_WORD_LENGTH))
-
-
-def _word_rarities(remarks: DataFrame) -> dict[str, float]:
-    """The commonest words that are used for several sets, weighted down by how much they are."""
-    several_sets = F.min("concept_set_id") < F.max("concept_set_id")
-    usage = (
-        remarks.select("concept_set_id", F.explode("terms").alias("word"))
-        .groupBy("word")
-        .agg(F.when(several_sets, F.count("*")).alias("uses"))
-        .dropna()
+        .withColumn("terms", F.sort_array(words("clause")))
+        .where(F.size("terms") > 0)
     )
-    uses = dict(usage.orderBy(F.desc("uses"), "word").take(MAX_VOCABULARY))
-    total = sum(uses.values())
-    return {word: math.log1p(total / count) for word, count in uses.items()}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termjury.jobs import learning
 from termjury.learning.inclusion import inclusion_probabilities
-from termjury.learning.prescreen import prescreen
+from termjury.learning.prescreen import prescreen, train_prescreen
 from termjury.learning.recommend import suggested_concepts
 from termjury.learning.themes import find_themes
 from termjury.operators.concepts import set_members
@@ -65,6 +65,13 @@ def test_the_prescreen_ranks_unseen_sets_well_and_can_be_reloaded(spark, sample_
     assert area_under_curve(rows[rows.held_out].dropna()) >= 0.85
     assert bag(prescreen(study.concepts, study.conditions, path)) == bag(scored, *PAIR, "p_accept")
 
+    hidden = F.col("concept_set_id").isin(rows[rows.held_out].concept_set_id.unique().tolist())
+    score = F.col("relevance_score")
+    mirrored = F.when(hidden, F.translate(score, "12345", "54321")).otherwise(score)
+    flipped = study.ledger.withColumn("relevance_score", mirrored)
+    again = train_prescreen(study.concepts, study.conditions, flipped, f"{path}_flipped")
+    assert bag(again) != bag(scored) and bag(again.drop("label")) == bag(scored.drop("label"))
+
 
 def test_the_prescreen_scores_every_pair_despite_null_text(spark, awkward_study):
     study = Dataset(spark, awkward_study)
@@ -123,6 +130,17 @@ def test_themes_form_around_reasons_and_not_around_names(spark):
     assert bag(themes.by_set(), "n_concepts") == {(5,): 12}
 
 
+def test_every_remark_gets_a_theme_however_many_words_there_are(spark):
+    # Made-up remarks that have no word in common, and one of a single short word.
+    remarks = [" ".join(f"w{number}x{place}" for place in range(50)) for number in range(500)]
+    rows = [
+        {"concept_id": number, "relevance_score": "3", "reasoning": remark}
+        for number, remark in enumerate([*remarks, "no"])
+    ]
+    themes = find_themes(ledger_of(spark, rows), n_themes=4)
+    assert themes.remarks.where("theme BETWEEN 0 AND 3").count() == len(rows)
+
+
 @pytest.mark.parametrize("remarks", [[], ["unique"], ["same words", "same words"]], ids=len)
 def test_themes_cope_with_next_to_nothing(spark, remarks):
     rows = [
