@@ -20,9 +20,7 @@ from termjury.operators.components import component_roots
 from termjury.operators.skew import grid_join, running_total, spread_join
 from termjury.sources.scratch import materialize
 
-# The min-hash forest covers the concepts that more than CROWD_SIZE profiles share; the others make
-# few candidates anyway. No guarantee depends on these values.
-CROWD_SIZE = 64
+# No guarantee depends on the shape of the min-hash forest.
 FOREST_TREES = 8
 FOREST_DEPTHS = (1, 2, 4, 8, 16, 32)
 
@@ -77,8 +75,7 @@ class Profiles:
         lowest = [F.min(F.xxhash64("seed", F.lit(n))) for n in range(max(FOREST_DEPTHS))]
         paths = F.array(*(F.xxhash64(*lowest[:depth]) for depth in FOREST_DEPTHS))
         return (
-            self.entries.where(F.col("frequency") > CROWD_SIZE)
-            .withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(FOREST_TREES))))
+            self.entries.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(FOREST_TREES))))
             .withColumn("seed", F.xxhash64("tree", "concept_id"))
             .groupBy("profile", "size", "tree")
             .agg(F.explode(paths).alias("bucket"))
@@ -155,17 +152,12 @@ def set_families(members: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def nearest_sets(
-    members: DataFrame,
-    reviewed: DataFrame,
-    minimum: float = 0.3,
-    sure_from: float = 0.5,
-    tolerance: float = 0.1,
+    members: DataFrame, reviewed: DataFrame, minimum: float = 0.3, tolerance: float = 0.1
 ) -> DataFrame:
     """For sets outside ``reviewed``, a reviewed set with a similarity of at least ``minimum``.
 
-    A set whose best possible similarity is ``sure_from`` or more always gets a match within
-    ``tolerance`` of that best. The exact search looks only for sets that could beat the best
-    guess by the tolerance.
+    Every set for which there is one gets a match, within ``tolerance`` of its best. The exact
+    search looks only for sets that could beat the best guess by the tolerance.
     """
     profiles = Profiles.of(members)
     reviewed = reviewed.select("concept_set_id")
@@ -182,10 +174,13 @@ def nearest_sets(
 
     guesses = materialize(profiles.verify(_guesses(*sides(profiles.buckets()), minimum)), "guesses")
     seeking, offered = sides(profiles.prefixes(minimum))
-    to_beat = guesses.groupBy("profile").agg((F.max("jaccard") + tolerance).alias("to_beat"))
+    to_beat = (
+        guesses.where(F.col("jaccard") >= minimum)
+        .groupBy("profile")
+        .agg((F.max("jaccard") + tolerance).alias("to_beat"))
+    )
     seeking = spread_join(seeking, to_beat, ["profile"], "left")
-    worth_finding = F.when(F.col("frequency") > CROWD_SIZE, sure_from).otherwise(minimum)
-    better = profiles.verify(_candidates(seeking, offered, F.greatest("to_beat", worth_finding)))
+    better = profiles.verify(_candidates(seeking, offered, F.coalesce("to_beat", F.lit(minimum))))
 
     named = spread_join(
         guesses.unionByName(better).where(F.col("jaccard") >= minimum),
@@ -207,15 +202,18 @@ def _candidates(
 ) -> DataFrame:
     """Pairs of prefix entries on one concept that leave room for the threshold.
 
-    Offered entries that differ only in their profile form a shelf. The filters, ``wanted``
-    included, run against shelves, so a hopeless shelf costs one comparison however full it is.
+    Offered entries with the same concept, size and position form a shelf, so a hopeless shelf
+    costs one comparison however full it is. Only a promising one is divided further, by the other
+    columns of its entries, to test ``wanted`` on them.
     """
     offered = _as_other(offered)
-    shelves = offered.drop("other_profile").distinct()
+    shelves = offered.select("concept_id", "other_size", "other_remaining").distinct()
     has_room = _can_reach(threshold, "remaining", "other_remaining")
     promising = spread_join(seeking, shelves, ["concept_id"]).where(has_room)
     if wanted is not None:
-        promising = promising.where(wanted)
+        divided = offered.drop("other_profile").distinct()
+        promising = grid_join(promising, divided, shelves.columns).where(wanted)
+        promising, shelves = materialize(promising, "promising"), divided
     return grid_join(promising, offered, shelves.columns)
 
 

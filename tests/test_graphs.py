@@ -93,7 +93,7 @@ def test_every_set_with_a_close_reviewed_one_gets_nearly_its_best(spark, sets):
         assert 0.3 <= score == jaccard(sets[one], sets[other])
     for one in sets.keys() - reviewed:
         best = max(jaccard(sets[one], sets[other]) for other in reviewed)
-        assert best < 0.5 or found[one] >= best - 0.1
+        assert best < 0.3 or found[one] >= best - 0.1
 
 
 @pytest.mark.parametrize("search", ["families", "nearest"])
@@ -112,3 +112,26 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, search):
             reviewed = spark.range(300).toDF("concept_set_id")
             assert similarity.nearest_sets(crowd, reviewed).count() == 300
     assert sum(compared) <= 6 * 600
+
+
+@pytest.mark.parametrize("n_bystanders", [0, 70])
+def test_dissimilar_sets_never_cost_a_set_its_match(spark, n_bystanders):
+    sets = {n: {n // 2, 100 + n} for n in range(20)}
+    sets |= {100 + n: {*range(10), *range(-30 * n - 30, -30 * n)} for n in range(n_bystanders)}
+    reviewed = spark.range(0, 20, 2).toDF("concept_set_id")
+    found = similarity.nearest_sets(members_of(spark, sets), reviewed)
+    assert bag(found) == Counter((n + 1, n, 1, 1 / 3) for n in range(0, 20, 2))
+
+
+def test_unlinked_sets_around_a_generic_concept_share_one_shelf(spark):
+    apart = members_of(spark, {n: {0, 1_000 + n} for n in range(2_000)})
+    spread_join, widths = similarity.spread_join, []
+
+    def measuring(rows, other, keys, *how):
+        if keys == ["concept_id"]:
+            widths.append(other.count())
+        return spread_join(rows, other, keys, *how)
+
+    with patch.object(similarity, "spread_join", measuring):
+        assert bag(similarity.set_families(apart), "n_sets") == {(1,): 2_000}
+    assert set(widths) == {1}
