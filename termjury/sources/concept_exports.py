@@ -1,88 +1,67 @@
 """Load the CSV exports of a terminology tool into a typed concept table."""
 
-import csv
+import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType
 
+from termjury.operators.skew import spread_join
 from termjury.schemas import CONCEPTS
-from termjury.sources.csv_files import read_csv
+from termjury.sources.csv_files import read_records, split_fields
 from termjury.sources.scratch import materialize
 from termjury.sources.tables import Table, as_table
 
-MAX_HEADER_LAYOUTS = 100
-
-_RAW_RECORD = "raw_record"
-
 
 def load_concept_exports(
     spark: SparkSession, folder: str, table: Table | str, quarantine: Table | str
 ) -> DataFrame:
     """Replace ``table`` with the readable records in ``folder`` and return it as stored.
 
-    Files may order their columns differently and carry extra ones, but a header that lacks a
-    required column fails the load before anything is written. Unreadable records replace the
-    rows of ``quarantine``, as ``source_file`` and ``raw_record``.
+    The files are read once, and each record is then matched with its own file's header. So files
+    may order their columns differently and carry extra ones, but a header that lacks a required
+    column fails the load before anything is written. Unreadable records replace the rows of
+    ``quarantine``, as ``source_file`` and ``raw_record``.
     """
-    layouts = [
-        _read_layout(spark, header, paths) for header, paths in _layouts(spark, folder).items()
-    ]
-    # Spark checks only the CSV columns that a query asks for, so all are parsed before the split.
-    records = materialize(reduce(DataFrame.unionByName, layouts), "records")
-    unreadable = F.col(_RAW_RECORD).isNotNull()
-    as_table(spark, quarantine).replace(
-        records.where(unreadable).select("source_file", _RAW_RECORD)
-    )
-    return as_table(spark, table).replace(records.where(~unreadable).select(CONCEPTS.names))
-
-
-def _layouts(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """Each distinct header line in the folder, with the paths to read under it."""
-    lines = spark.read.text(folder, lineSep="\n").where("_metadata.file_block_start = 0")
-    headers = (
-        lines.select(_source_file(), "value", F.monotonically_increasing_id().alias("line"))
-        .groupBy("source_file")
-        .agg(F.min_by("value", "line").alias("header"))
+    records = materialize(read_records(spark, folder), "records")
+    headers = materialize(_headers(records), "headers")
+    _check(headers, folder)
+    rows = (
+        spread_join(records, headers, ["source_file"])
+        .where(F.col("line") != F.col("header_line"))
+        .withColumn("fields", split_fields(F.col("raw_record")))
     )
-    layouts = headers.groupBy("header").agg(F.min("source_file")).take(MAX_HEADER_LAYOUTS + 1)
-    if not 1 <= len(layouts) <= MAX_HEADER_LAYOUTS:
-        raise ValueError(f"{folder} must hold CSV files with 1 to {MAX_HEADER_LAYOUTS} headers")
-    for header, example in layouts:
-        missing = [name for name in CONCEPTS.names if name not in _column_names(header)]
-        if missing:
-            raise ValueError(f"{example} lacks required columns: {', '.join(missing)}")
-
-    if len(layouts) == 1:
-        return {layouts[0].header: [folder]}
-    # One short path per file, as in the listing that Spark keeps for any scan.
-    literal_path = F.regexp_replace("source_file", r"[\[\]{}*?\\]", r"\\$0")
-    return dict(headers.groupBy("header").agg(F.collect_list(literal_path)).collect())
-
-
-def _read_layout(spark: SparkSession, header: str, paths: list[str]) -> DataFrame:
-    names = _column_names(header)
-    required = {names.index(field.name): field for field in CONCEPTS}
-    fields = [
-        required.get(position, StructField(f"extra_{position}", StringType()))
-        for position in range(len(names))
+    texts = [F.try_element_at("fields", F.col("places")[at]) for at in range(len(CONCEPTS))]
+    typed = [text.try_cast(field.dataType).alias(field.name) for text, field in zip(texts, CONCEPTS)]
+    faults = [
+        (F.length(text) > 0) & value.isNull()
+        for text, value, field in zip(texts, typed, CONCEPTS)
+        if field.dataType != StringType()
     ]
-    records = read_csv(
-        spark,
-        paths,
-        StructType(fields).add(_RAW_RECORD, StringType()),
-        columnNameOfCorruptRecord=_RAW_RECORD,
-        lineSep="\r\n" if header.endswith("\r") else "\n",
+    unreadable = reduce(operator.or_, faults, F.size("fields") != F.col("width"))
+    raw = F.when(unreadable, F.col("raw_record")).alias("raw_record")
+    parsed = materialize(rows.select(*typed, "source_file", raw), "parsed_records")
+    set_aside = F.col("raw_record").isNotNull()
+    as_table(spark, quarantine).replace(parsed.where(set_aside).select("source_file", "raw_record"))
+    return as_table(spark, table).replace(parsed.where(~set_aside).select(CONCEPTS.names))
+
+
+def _headers(records: DataFrame) -> DataFrame:
+    """Per file: its header's line, its ``width`` and the ``places`` of the required columns."""
+    names = split_fields(F.ltrim(F.min_by("raw_record", "line"), F.lit("\N{BYTE ORDER MARK}")))
+    places = [F.array_position(names, name).cast("int") for name in CONCEPTS.names]
+    return records.groupBy("source_file").agg(
+        F.min("line").alias("header_line"),
+        F.size(names).alias("width"),
+        F.array(*places).alias("places"),
     )
-    return records.select(*CONCEPTS.names, _RAW_RECORD, _source_file())
-
-
-def _column_names(header: str) -> list[str]:
-    return next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")]), [])
 
 
-def _source_file() -> Column:
-    # The path is a URI, in which a plus sign is not a space.
-    uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(uri).alias("source_file")
+def _check(headers: DataFrame, folder: str) -> None:
+    complete = ~F.array_contains("places", 0)
+    worst = headers.orderBy(complete, "source_file").first()
+    if worst is None:
+        raise ValueError(f"{folder} holds no CSV file with a header")
+    if missing := [name for name, place in zip(CONCEPTS.names, worst.places) if not place]:
+        raise ValueError(f"{worst.source_file} lacks required columns: {', '.join(missing)}")

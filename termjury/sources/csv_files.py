@@ -1,6 +1,7 @@
 """One CSV dialect that loses nothing: RFC 4180, where a bare empty field is null and "" is not."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termjury.sources.scratch import unique_name
@@ -15,6 +16,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_FIELD = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
+
 
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one CSV file per partition."""
@@ -29,3 +32,27 @@ def read_csv(
     # file holds, only bare empty fields are null.
     settings = {**_DIALECT, "multiLine": True, "nullValue": unique_name("null"), **options}
     return spark.read.schema(schema).options(**settings).csv(paths)
+
+
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record, headers included, as ``source_file``, a rising ``line`` and ``raw_record``."""
+    # A record does not fit a schema of one field, so Spark hands over its text unparsed.
+    schema = StructType.fromDDL("only_field string, unfit string")
+    records = read_csv(spark, folder, schema, header="false", columnNameOfCorruptRecord="unfit")
+    # The path is a URI, in which a plus sign is not a space.
+    uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    return records.select(
+        F.url_decode(uri).alias("source_file"),
+        F.monotonically_increasing_id().alias("line"),
+        F.rtrim(F.coalesce("unfit", "only_field"), F.lit("\r\n")).alias("raw_record"),
+    ).where(F.col("raw_record") != "")
+
+
+def split_fields(record: Column) -> Column:
+    """The values of a record, however many it has."""
+
+    def value(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inner).when(field != "", field)
+
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1), value)
