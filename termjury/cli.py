@@ -3,12 +3,13 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
 from termjury.jobs import (
+    batch,
     curation,
     learning,
     planning,
@@ -28,6 +29,7 @@ logger = logging.getLogger("termjury")
 _GROUPS = (
     planning,
     review,
+    batch,
     steps,
     replies,
     upkeep,
@@ -64,9 +66,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
         )
-        for option in inspect.signature(job).parameters.values():
-            if option.kind is option.KEYWORD_ONLY:
-                _add_option(command, option)
+        for option in _options(job):
+            _add_option(command, option)
     return parser
 
 
@@ -86,15 +87,39 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
+def _options(job: Callable[..., DataFrame]) -> Iterator[inspect.Parameter]:
+    """A job's own keyword parameters, and those of the group of options that it shares."""
+    own = inspect.signature(job).parameters
+    for option in own.values():
+        if option.kind is option.KEYWORD_ONLY:
+            yield option
+        elif option.kind is option.VAR_KEYWORD:
+            (group,) = get_args(option.annotation)
+            for name, kind in group.__annotations__.items():
+                if name not in own:
+                    yield inspect.Parameter(name, option.KEYWORD_ONLY, default=None, annotation=kind)
+
+
+class _StorePairs(argparse.Action):
+    """Reads values of the form NAME=VALUE into a dictionary."""
+
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        if not all("=" in value for value in values):
+            parser.error(f"{option_string} takes values of the form NAME=VALUE")
+        setattr(namespace, self.dest, dict(value.split("=", 1) for value in values))
+
+
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
-    kind = (get_args(option.annotation) or [option.annotation])[0]
+    container = get_origin(option.annotation)
+    kind = (get_args(option.annotation) or [option.annotation])[-1 if container is Mapping else 0]
     if kind not in (str, int, float):
         return
     required = option.default is option.empty
     command.add_argument(
         f"--{option.name.replace('_', '-')}",
         type=kind,
-        nargs="+" if get_origin(option.annotation) is Sequence else None,
+        action=_StorePairs if container is Mapping else "store",
+        nargs="+" if container in (Sequence, Mapping) else None,
         required=required,
         default=option.default,
         help=None if required or option.default is None else "default: %(default)s",

@@ -1,5 +1,7 @@
 """The retry rule, applied to calls that were logged earlier."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,13 +12,13 @@ from termjury.schemas import MAX_ATTEMPTS
 NOT_RECORDED = "not recorded"
 
 
-def first_call_per_attempt() -> Column:
+def first_call_per_attempt(*columns: str) -> Column:
     """Aggregate a task's calls into one slot per attempt, null where the log has no call.
 
-    The call that was logged first fills a slot. The aggregate's size is fixed, so it combines
-    before the shuffle however often a task was run.
+    The call that was logged first fills a slot with its id, its error and ``columns``. The
+    aggregate's size is fixed, so it combines before the shuffle however often a task was run.
     """
-    call = F.struct("call_id", "call_error", "raw_llm_output")
+    call = F.struct("call_id", "call_error", *columns)
     attempts = range(1, MAX_ATTEMPTS + 1)
     return F.array(*(F.min(F.when(F.col("attempt") == number, call)) for number in attempts))
 
@@ -52,6 +54,29 @@ def play_attempts(slots: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(MAX_ATTEMPTS)), start, next_attempt)
 
 
+def play_verdicts(slots: Column) -> Column:
+    """As ``play_attempts``, for slots that hold a reply's ``status`` and ``relevance_score``.
+
+    Gives ``struct<attempts, relevance_score, processing_error, parse_error, parse_success>``.
+    """
+    success_at = F.array_position(slots["status"], VALID).cast("int")
+    played = F.slice(slots, 1, F.when(success_at > 0, success_at).otherwise(MAX_ATTEMPTS))
+
+    def last(value: Callable[[Column], Column]) -> Column:
+        return or_empty(F.try_element_at(F.array_compact(F.transform(played, value)), F.lit(-1)))
+
+    def error(call: Column) -> Column:
+        return F.when(call.isNull(), NOT_RECORDED).otherwise(call["call_error"])
+
+    return F.struct(
+        F.size(played).alias("attempts"),
+        last(lambda call: call["relevance_score"]).alias("relevance_score"),
+        last(error).alias("processing_error"),
+        last(lambda call: F.when(call["status"] != VALID, call["status"])).alias("parse_error"),
+        (success_at > 0).alias("parse_success"),
+    )
+
+
 def _state(
     attempts: Column, reply: Column, call_error: Column, rejection: Column, parsed: Column
 ) -> Column:

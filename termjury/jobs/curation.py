@@ -1,12 +1,13 @@
 """Turning grades into verdicts, and verdicts into better concept sets."""
 
 from collections.abc import Sequence
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termjury.jobs.study import Study
+from termjury.jobs.study import Storage, Study
 from termjury.operators.votes import consensus
-from termjury.plans.publishing import publish_scores
+from termjury.plans.publishing import publish_scores, release_sets
 from termjury.reports import curation
 from termjury.sources.exports import read_sheet, write_sheet
 
@@ -44,6 +45,15 @@ def propose_set_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.set_edits(study.ledger, study.concepts)
 
 
+def release_concept_sets(
+    spark: SparkSession, data_dir: str, *, change_log: str | None = None, **options: Unpack[Storage]
+) -> DataFrame:
+    """Close the review: publish each set's final members, and a log of what changed and why."""
+    study = Study(spark, data_dir, **options)
+    memberships = curation.final_memberships(study.ledger, study.concepts, study.decisions)
+    return release_sets(memberships, study.named_table(), study.table(change_log, "set_changes"))
+
+
 def export_review_sheet(
     spark: SparkSession,
     data_dir: str,

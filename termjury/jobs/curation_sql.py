@@ -1,6 +1,6 @@
 """The results of the curation jobs, stated in DuckDB's SQL."""
 
-from termjury.jobs.common_sql import IS_MEMBER, IS_SCORED, MEDIANS, NAMES, VOTES
+from termjury.jobs.common_sql import DECISIONS, IS_MEMBER, IS_SCORED, MEDIANS, NAMES, VOTES
 
 CONSENSUS = f"""
 WITH {VOTES}
@@ -41,6 +41,20 @@ SELECT concept_set_id, concept_id,
     median_score, n_votes
 FROM medians JOIN listed USING (concept_set_id, concept_id) WHERE action IS NOT NULL"""
 
+FINAL_MEMBERSHIPS = f"""
+WITH {MEDIANS}, {DECISIONS},
+pairs AS (
+    SELECT concept_set_id, concept_id, count(*) FILTER ({IS_MEMBER}) > 0 AS was_member
+    FROM concepts WHERE concept_set_id IS NOT NULL AND concept_id IS NOT NULL GROUP BY ALL)
+SELECT concept_set_id, concept_id, was_member, m.median_score,
+    coalesce(d.included, action = 'add', was_member) AS included,
+    CASE WHEN d.included IS NOT NULL THEN 'expert' WHEN action IS NOT NULL THEN 'panel'
+         ELSE 'source' END AS basis
+FROM pairs
+LEFT JOIN medians m USING (concept_set_id, concept_id)
+LEFT JOIN decisions d USING (concept_set_id, concept_id)
+LEFT JOIN ({SET_EDITS}) e USING (concept_set_id, concept_id)"""
+
 REVIEW_SHEET = f"""
 WITH graded AS (
     SELECT *, if({IS_SCORED}, relevance_score, NULL)::INTEGER AS score

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termjury.jobs.study import Study
 from termjury.operators import concepts
+from termjury.operators.conditions import listings_of, pending_sets
 from termjury.operators.evaluation import build_requests
 from termjury.reports import inventory, progress
+from termjury.schemas import REQUESTS
 from termjury.sources import concept_exports
 from termjury.sources.exports import read_requests, write_requests
 from termjury.sources.settings import select_models
@@ -56,12 +58,16 @@ def estimate_pending_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_review_prompts(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Write the pending prompts as JSON lines, by model, for a batch service; return them."""
+    """Write the pending prompts as JSON lines, by model, for a batch service; return them.
+
+    The files also hold each request's id and what ``import_batch_replies`` needs for its row.
+    """
     study = Study(spark, data_dir)
     folder = study.place(folder, "requests")
     models = select_models(study.model_panel)
-    write_requests(build_requests(study.pending_candidates(), models, study.rubric), folder)
-    return read_requests(spark, folder)
+    listed = listings_of(pending_sets(study.conditions, study.ledger), study.concepts)
+    write_requests(build_requests(listed, models, study.rubric), folder)
+    return read_requests(spark, folder, REQUESTS)
 
 
 def review_progress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,21 +3,19 @@
 import math
 from contextlib import suppress
 from functools import partial
+from typing import Unpack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termjury.jobs.study import Study
-from termjury.operators.concepts import listings, prepare_concepts, require_columns
+from termjury.jobs.study import REHEARSED, Answers, Grading, Storage, Study
+from termjury.operators.concepts import Concepts, listings, prepare_concepts, require_columns
 from termjury.operators.conditions import candidates_of, first_per_set, pending_sets, stored_sets
 from termjury.operators.evaluation import evaluate
 from termjury.operators.panels import LivePanel, ThriftyPanel
-from termjury.operators.results import TICKET
 from termjury.operators.skew import spread_join
 from termjury.plans import review
-from termjury.schemas import LEDGER, MEMBER_TYPES, TASK
-from termjury.sources.hosted import ChatService, Transport, send_over_http
-from termjury.sources.rehearsal import rehearsal_clients
+from termjury.schemas import CALL_LOG, LEDGER, MEMBER_TYPES, TASK
 from termjury.sources.scratch import materialize
 from termjury.sources.settings import select_models
 
@@ -26,82 +24,100 @@ def review_conditions(
     spark: SparkSession,
     data_dir: str,
     *,
-    table: str | None = None,
+    selector: str | None = None,
+    log: str | None = None,
     sets_per_commit: int | None = None,
+    tasks_per_commit: int | None = None,
+    **options: Unpack[Grading],
 ) -> DataFrame:
-    """Review every condition whose set is not stored yet, and return the whole results table."""
-    study = Study(spark, data_dir)
+    """Review every condition whose set is not stored yet, and return the whole results table.
+
+    ``selector`` picks one model in place of the default panel. ``log`` names a table for the
+    calls of a live review.
+    """
+    study = Study(spark, data_dir, **options)
     return review.review_conditions(
         study.conditions,
         study.concepts,
-        study.recorded_panel(),
+        study.panel(select_models(study.model_panel, selector)),
         study.rubric,
-        table=study.results_table(table),
+        table=study.results_table(),
+        log=log and study.table(log, "calls"),
         sets_per_commit=sets_per_commit,
+        tasks_per_commit=tasks_per_commit,
     ).results
 
 
 def review_conditions_live(
-    spark: SparkSession, data_dir: str, *, max_concurrent_calls: int | None = None
+    spark: SparkSession, data_dir: str, **options: Unpack[Grading]
 ) -> DataFrame:
-    """Rehearse a first review through stand-in clients, with retries, into a new scratch table."""
-    study = Study(spark, data_dir)
-    panel = LivePanel(rehearsal_clients(study.aliases), max_concurrent_calls)
+    """Run a first review through model clients, by default stand-ins, into a new table."""
+    study = Study(spark, data_dir, **options)
+    panel = study.panel(default=REHEARSED)
     return review.review_conditions(
-        study.conditions, study.concepts, panel, study.rubric, table=study.table(None, "rehearsal")
+        study.conditions, study.concepts, panel, study.rubric, table=study.named_table()
     ).results
 
 
+def log_review_attempts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    log: str | None = None,
+    concepts: Concepts | None = None,
+    **options: Unpack[Grading],
+) -> DataFrame:
+    """Run ``review_conditions_live`` while logging every call, and return the log.
+
+    The log has the columns of ``model_calls``, so the traffic reports and streams can read it.
+    ``concepts`` takes the place of the study's concept table.
+    """
+    study = Study(spark, data_dir, **options)
+    calls = study.table(log, "calls")
+    review.review_conditions(
+        study.conditions,
+        study.concepts if concepts is None else concepts,
+        study.panel(default=REHEARSED),
+        study.rubric,
+        table=study.named_table(),
+        log=calls,
+    )
+    return calls.read(if_absent=CALL_LOG)
+
+
 def review_with_hosted_models(
     spark: SparkSession,
     data_dir: str,
     *,
     endpoint: str,
-    key_variable: str | None = None,
-    api_key: str | None = None,
-    api_version: str | None = None,
     selector: str | None = None,
-    temperature: float | None = None,
-    max_concurrent_calls: int = 32,
-    backoff_seconds: float = 1.0,
-    table: str | None = None,
-    sets_per_commit: int | None = 100,
-    transport: Transport = send_over_http,
+    log: str | None = None,
+    **options: Unpack[Grading],
 ) -> DataFrame:
     """Resume the review against hosted models, and return the whole results table.
 
     ``temperature`` overrides that of the panel table. See ``ChatService`` for signing in.
     """
-    study = Study(spark, data_dir)
-    service = ChatService(endpoint, api_key, key_variable, api_version, transport=transport)
-    models = select_models(study.model_panel, selector)
-    if temperature is not None:
-        models = [model._replace(temperature=temperature) for model in models]
-    return review.review_conditions(
-        study.conditions,
-        study.concepts,
-        LivePanel(service.clients(models), max_concurrent_calls, backoff_seconds=backoff_seconds),
-        study.rubric,
-        table=study.results_table(table),
-        sets_per_commit=sets_per_commit,
-    ).results
+    return review_conditions(
+        spark, data_dir, endpoint=endpoint, selector=selector, log=log, **options
+    )
 
 
 def review_selected_model(
-    spark: SparkSession, data_dir: str, *, selector: str | None = None, table: str | None = None
+    spark: SparkSession, data_dir: str, *, selector: str | None = None, **options: Unpack[Grading]
 ) -> DataFrame:
     """Resume the review with one model, by default the first by selector; return the new rows."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, **options)
     if selector is None:
         selector = study.model_panel.agg(F.min("selector")).first()[0]
-    panel = study.recorded_panel(select_models(study.model_panel, selector))
+    panel = study.panel(select_models(study.model_panel, selector))
     return review.review_conditions(
-        study.conditions, study.concepts, panel, study.rubric, table=study.results_table(table)
+        study.conditions, study.concepts, panel, study.rubric, table=study.results_table()
     ).added
 
 
 def review_by_name_match(
-    spark: SparkSession, data_dir: str, *, table: str | None = None
+    spark: SparkSession, data_dir: str, **options: Unpack[Storage]
 ) -> DataFrame:
     """Resume the review with a grader that calls no model, and return the whole results table.
 
@@ -109,20 +125,19 @@ def review_by_name_match(
     the table gains that column, ``mentioned``.
     """
 
-    def match_names(candidates: DataFrame) -> DataFrame:
-        name = F.col("concept_name")
-        mentioned = (name != "") & F.col("clinical_prompt").contains(name)
-        return candidates.select(
-            TICKET,
-            "concept_id",
-            "concept_name",
+    def match_names(candidates: DataFrame) -> list[Column]:
+        name = candidates["concept_name"]
+        mentioned = (name != "") & candidates["clinical_prompt"].contains(name)
+        return [
+            candidates["concept_id"],
+            name,
             F.lit("name_match").alias("llm_model"),
             mentioned.eqNullSafe(True).alias("mentioned"),
-        )
+        ]
 
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, **options)
     return review.review_conditions(
-        study.conditions, study.concepts, grader=match_names, table=study.results_table(table)
+        study.conditions, study.concepts, grader=match_names, table=study.results_table()
     ).results
 
 
@@ -147,7 +162,7 @@ def review_conditions_restart(spark: SparkSession, data_dir: str, *, commits: in
         review.review_conditions,
         study.conditions,
         study.concepts,
-        study.recorded_panel(),
+        study.panel(),
         study.rubric,
         table=table,
         sets_per_commit=max(1, math.ceil(n_sets / commits)),
@@ -169,14 +184,14 @@ def review_conditions_restart(spark: SparkSession, data_dir: str, *, commits: in
 
 
 def review_condition(
-    spark: SparkSession, data_dir: str, *, ordinal: int | None = None, table: str | None = None
+    spark: SparkSession, data_dir: str, *, ordinal: int | None = None, **options: Unpack[Grading]
 ) -> DataFrame:
     """Add one condition to the results table, and return the table.
 
     Without an ``ordinal`` it is the condition of the largest set that is not stored.
     """
-    study = Study(spark, data_dir)
-    results = study.results_table(table)
+    study = Study(spark, data_dir, **options)
+    results = study.results_table()
     if ordinal is None:
         pending = pending_sets(study.conditions, results.read())
         sized = pending.join(_set_sizes(study.concepts), "concept_set_id", "left")
@@ -189,7 +204,7 @@ def review_condition(
     if condition is None:
         return results.read()
     return review.review_condition(
-        condition.asDict(), study.concepts, study.recorded_panel(), study.rubric, table=results
+        condition.asDict(), study.concepts, study.panel(), study.rubric, table=results
     ).results
 
 
@@ -198,10 +213,10 @@ def review_concept_set(
     data_dir: str,
     *,
     concept_set_id: int | None = None,
-    table: str | None = None,
+    **options: Unpack[Grading],
 ) -> DataFrame:
     """Review one set, by default the largest, into a snapshot table that it replaces."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, **options)
     if concept_set_id is None:
         largest = _set_sizes(study.concepts).orderBy(F.desc("count"), "concept_set_id").first()
         concept_set_id = largest.concept_set_id if largest else None
@@ -210,38 +225,39 @@ def review_concept_set(
     return review.review_concept_set(
         study.concepts,
         concept_set_id,
-        study.recorded_panel(),
+        study.panel(),
         study.rubric,
         condition.clinical_prompt if condition else "",
-        table=study.table(table, "snapshot"),
+        table=study.named_table(),
     )
 
 
-def evaluate_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_concepts(spark: SparkSession, data_dir: str, **options: Unpack[Answers]) -> DataFrame:
     """Grade every candidate of every set with every default model, skipping and saving nothing."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, **options)
     descriptions = first_per_set(study.conditions).select("concept_set_id", "clinical_prompt")
     prepared = prepare_concepts(study.concepts)
     candidates = spread_join(prepared, descriptions, ["concept_set_id"], "left")
-    return evaluate(candidates, study.recorded_panel(), study.rubric)
+    panel = study.panel()
+    evaluations = evaluate(candidates, panel, study.rubric)
+    return materialize(evaluations, "evaluations") if isinstance(panel, LivePanel) else evaluations
 
 
-def invoke_models(
-    spark: SparkSession, data_dir: str, *, max_concurrent_calls: int | None = None
-) -> DataFrame:
-    """Send each pending prompt to its stand-in client once, and keep the raw reply or error."""
-    study = Study(spark, data_dir)
-    clients = rehearsal_clients(study.aliases, max_attempts=1)
-    panel = LivePanel(clients, max_concurrent_calls, max_attempts=1)
+def invoke_models(spark: SparkSession, data_dir: str, **options: Unpack[Answers]) -> DataFrame:
+    """Send each pending prompt once, by default to a stand-in, and keep the raw reply or error."""
+    study = Study(spark, data_dir, **options)
+    panel = study.panel(default=REHEARSED, max_attempts=1)
     answered = evaluate(study.pending_candidates(), panel, study.rubric)
     return materialize(answered.select(*TASK, "raw_llm_output", "processing_error"), "replies")
 
 
-def review_with_prompt_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_with_prompt_reuse(
+    spark: SparkSession, data_dir: str, **options: Unpack[Answers]
+) -> DataFrame:
     """Answer the pending tasks, paying once per distinct prompt and never for a stored one."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, **options)
     pending = pending_sets(study.conditions, study.ledger)
-    panel = ThriftyPanel(study.recorded_panel(), study.ledger).for_sets(pending)
+    panel = ThriftyPanel(study.panel(), study.ledger).for_sets(pending)
     answered = evaluate(candidates_of(pending, study.concepts), panel, study.rubric)
     return answered.select(*TASK, "source", "raw_llm_output", "parse_success")
 

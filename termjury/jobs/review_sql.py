@@ -30,8 +30,7 @@ scripted AS (
             '|---|---|---|---|', '|' || grade || '|stub|' || note || '|' || flag || '|') AS graded
     FROM tasks WHERE ordinal IS NOT NULL)"""
 
-REHEARSED_LEDGER = f"""
-WITH {MEMBER_TASKS}, {_SCRIPTED},
+REHEARSED = f"""{_SCRIPTED},
 rehearsed AS (
     SELECT *, script NOT IN (2, 3, 4) AS parse_success,
         if(parse_success, grade, '') AS relevance_score,
@@ -41,8 +40,22 @@ rehearsed AS (
         if(parse_success, graded, if(script = 2, '', 'No table today.')) AS raw_llm_output,
         if(script IN (0, 2, 4), 'stub unavailable', '') AS processing_error,
         if(script IN (1, 3, 4), 'too_few_lines', '') AS parse_error
-    FROM scripted)
-SELECT {LEDGER_COLUMNS} FROM rehearsed"""
+    FROM scripted)"""
+
+REHEARSED_LEDGER = f"WITH {MEMBER_TASKS}, {REHEARSED} SELECT {LEDGER_COLUMNS} FROM rehearsed"
+
+# The call log of a rehearsal, without the ids and times that differ from run to run.
+REHEARSED_CALLS = f"""
+WITH {MEMBER_TASKS}, {_SCRIPTED},
+planned AS (
+    SELECT *, coalesce(['fg', 'ppppg', 'fffff', 'ppppp', 'pffff'][script + 1], 'g') AS steps
+    FROM scripted),
+made AS (SELECT *, unnest(range(1, length(steps) + 1))::INTEGER AS attempt FROM planned)
+SELECT concept_set_id, concept_id, llm_model, attempt,
+    CASE steps[attempt] WHEN 'g' THEN graded WHEN 'p' THEN 'No table today.' END AS raw_llm_output,
+    CASE steps[attempt] WHEN 'f' THEN 'stub unavailable' END AS call_error,
+    CASE steps[attempt] WHEN 'g' THEN '' WHEN 'p' THEN 'too_few_lines' END AS parse_error
+FROM made"""
 
 FIRST_REHEARSED_REPLIES = f"""
 WITH {MEMBER_TASKS}, {_SCRIPTED}

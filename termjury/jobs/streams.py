@@ -1,11 +1,10 @@
 """Catching the streaming jobs up on a stored table, batch by batch, into scratch tables."""
 
-from functools import reduce
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termjury.jobs.study import Study
-from termjury.operators.results import accumulate
+from termjury.jobs.study import Grading, Study
 from termjury.plans.review import Review
 from termjury.schemas import REVIEW_FIELDS
 from termjury.streaming import calls, reviews
@@ -13,17 +12,19 @@ from termjury.streaming.replay import replay, replay_in_order
 from termjury.streaming.sinks import StreamRun
 
 
-def stream_review_conditions(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
+def stream_review_conditions(
+    spark: SparkSession, data_dir: str, *, batches: int = 3, **options: Unpack[Grading]
+) -> DataFrame:
     """Review conditions as they arrive in list order, and return the rows that this added."""
-    study = Study(spark, data_dir)
-    table, panel = study.results_table(None), study.recorded_panel()
+    study = Study(spark, data_dir, **options)
+    table, panel = study.results_table(), study.panel()
     run = StreamRun(study.place(None, "checkpoint"))
     done: list[Review] = []
     for submitted in replay_in_order(study.conditions, "ordinal", batches):
         reviews.review_submissions(
             submitted, study.concepts, panel, study.rubric, table, run, on_review=done.append
         ).awaitTermination()
-    return reduce(accumulate, (review.added for review in done), table.read().limit(0))
+    return Review(table.read(), [part for review in done for part in review.commits]).added
 
 
 def stream_new_candidates(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:

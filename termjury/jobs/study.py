@@ -1,21 +1,70 @@
-"""What the jobs share: the inputs of a study, and places for what they write."""
+"""What the jobs share: the inputs of a study, its models, and places for what they write."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping, Sequence
 from functools import cached_property
+from typing import TypedDict, Unpack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from termjury.operators.calling import Clients
 from termjury.operators.conditions import candidates_of, pending_sets
-from termjury.operators.panels import RecordedPanel
-from termjury.schemas import LEDGER
+from termjury.operators.panels import LivePanel, Panel, RecordedPanel
+from termjury.schemas import MAX_ATTEMPTS
 from termjury.sources.dataset import Dataset
+from termjury.sources.hosted import ChatService, Transport
+from termjury.sources.rehearsal import rehearsal_clients
 from termjury.sources.scratch import scratch_path, unique_name
 from termjury.sources.settings import Model, current_rubric, select_models
-from termjury.sources.tables import Table
+from termjury.sources.tables import PARQUET, Table
+
+RECORDED, REHEARSED = "recorded", "rehearsed"
+
+_SERVICE_OPTIONS = ("endpoint", "api_key", "key_variable", "api_version", "deployments", "transport")
+_HOSTED_PACE = {"max_concurrent_calls": 32, "backoff_seconds": 1.0}
+
+
+class Storage(TypedDict, total=False):
+    """The options of a job that changes the results table: its name, and the format of new ones."""
+
+    table: str
+    table_format: str
+
+
+class Answers(TypedDict, total=False):
+    """The options of a job that needs answers.
+
+    They come from the caller's ``clients``, from the ``ChatService`` at ``endpoint``, or as
+    ``answers`` says: "recorded" in the call log, or "rehearsed" by stand-in clients.
+    """
+
+    answers: str
+    clients: Clients
+    endpoint: str
+    api_key: str
+    key_variable: str
+    api_version: str
+    deployments: Mapping[str, str]
+    transport: Transport
+    temperature: float
+    max_concurrent_calls: int
+    backoff_seconds: float
+
+
+class Grading(Storage, Answers):
+    """The options of a job that needs answers and stores them."""
 
 
 class Study(Dataset):
-    """A dataset with its current settings. Outputs that are given no name go to scratch space."""
+    """A dataset with a job's options. Outputs that are given no name go to scratch space."""
+
+    def __init__(self, spark: SparkSession, location: str, **options: Unpack[Grading]) -> None:
+        super().__init__(spark, location)
+        if unknown := options.keys() - Grading.__optional_keys__:
+            raise TypeError(f"Unknown options: {', '.join(sorted(unknown))}")
+        self.options = {name: value for name, value in options.items() if value is not None}
+        self._sources = self.options.keys() & {"answers", "clients", "endpoint"}
+        if len(self._sources) > 1:
+            raise ValueError("Give only one of answers, clients and endpoint")
 
     @cached_property
     def rubric(self) -> str:
@@ -27,10 +76,36 @@ class Study(Dataset):
         """The aliases of the default panel."""
         return [model.alias for model in select_models(self.model_panel)]
 
-    def recorded_panel(self, models: Iterable[Model] | None = None) -> RecordedPanel:
-        """The default models, or the given ones, answering from the call log."""
-        aliases = self.aliases if models is None else [model.alias for model in models]
-        return RecordedPanel(self.calls, aliases)
+    def panel(
+        self,
+        models: Sequence[Model] | None = None,
+        default: str = RECORDED,
+        max_attempts: int = MAX_ATTEMPTS,
+    ) -> Panel:
+        """The default models, or the given ones, answering as the options or ``default`` say."""
+        options = self.options
+        models = select_models(self.model_panel) if models is None else models
+        aliases = [model.alias for model in models]
+        pace = {name: options[name] for name in _HOSTED_PACE if name in options}
+        if "clients" in options:
+            clients = {name: own for name, own in options["clients"].items() if name in aliases}
+        elif "endpoint" in options:
+            service = ChatService(**{key: options[key] for key in _SERVICE_OPTIONS if key in options})
+            heated = (Model(alias, options.get("temperature", usual)) for alias, usual in models)
+            clients, pace = service.clients(heated), _HOSTED_PACE | pace
+        elif options.get("answers", default) == REHEARSED:
+            clients = rehearsal_clients(aliases, max_attempts)
+        elif options.get("answers", default) == RECORDED:
+            return RecordedPanel(self.calls, aliases)
+        else:
+            raise ValueError(f"answers must be {RECORDED} or {REHEARSED}")
+        return LivePanel(clients, max_attempts=max_attempts, **pace)
+
+    def upkeep_panel(self, models: Sequence[Model] | None = None, default: str = RECORDED) -> Panel:
+        """``panel``, for jobs that alter stored sets: a named table gets no default answers."""
+        if "table" in self.options and not self._sources:
+            raise ValueError("To change a named table, give one of answers, clients and endpoint")
+        return self.panel(models, default)
 
     def pending_candidates(self) -> DataFrame:
         """The candidates that a review resumed from the study's ledger would grade."""
@@ -38,17 +113,22 @@ class Study(Dataset):
 
     def table(self, name: str | None, purpose: str) -> Table:
         """The catalog table of that name, or a fresh one in scratch space."""
+        storage_format = self.options.get("table_format", PARQUET)
         if name:
-            return Table(self.spark, name)
-        return Table(self.spark, unique_name(purpose), self.place(None, purpose))
+            return Table(self.spark, name, format=storage_format)
+        return Table(self.spark, unique_name(purpose), self.place(None, purpose), storage_format)
+
+    def named_table(self) -> Table:
+        """The table of the ``table`` option, whether or not it exists."""
+        return self.table(self.options.get("table"), "results")
 
-    def results_table(self, name: str | None) -> Table:
-        """The results table. A new one starts as a copy of the study's ledger."""
-        table = self.table(name, "results")
+    def results_table(self) -> Table:
+        """The ``named_table``. A new one starts as a copy of the study's ledger."""
+        table = self.named_table()
         if table.exists():
             return table
-        if not self.database and self.has("review_ledger"):
-            table.start_from(self.path("review_ledger"), LEDGER)
+        if table.format == PARQUET and not self.database and self.has("review_ledger"):
+            table.start_from(self.path("review_ledger"), self.ledger.schema)
         else:
             table.replace(self.ledger)
         return table

@@ -1,14 +1,17 @@
 """Mending and refreshing stored results."""
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 
-from termjury.jobs.study import Study
+from termjury.jobs.study import REHEARSED, Grading, Storage, Study
 from termjury.operators.concepts import attach_names
 from termjury.operators.panels import RecordedPanel
 from termjury.operators.staleness import evaluation_statuses
 from termjury.plans import upkeep
+from termjury.plans.renewal import bring_up_to_date
 from termjury.schemas import TASK
-from termjury.sources.settings import extra_models
+from termjury.sources.settings import extra_models, select_models
 
 
 def attach_concept_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,60 +27,84 @@ def find_stale_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retry_failed_evaluations(
-    spark: SparkSession, data_dir: str, *, table: str | None = None
+    spark: SparkSession, data_dir: str, **options: Unpack[Grading]
 ) -> DataFrame:
     """Try the failed rows of the results table again, and return the updated table."""
-    study = Study(spark, data_dir)
-    return upkeep.retry_failed(study.results_table(table), RecordedPanel(study.calls))
+    study = Study(spark, data_dir, **options)
+    panel = study.upkeep_panel([*select_models(study.model_panel), *extra_models(study.model_panel)])
+    if isinstance(panel, RecordedPanel):
+        # The log also answers for aliases that are no longer on offer.
+        panel = RecordedPanel(study.calls)
+    return upkeep.retry_failed(study.results_table(), panel)
 
 
 def salvage_failed_evaluations(
-    spark: SparkSession, data_dir: str, *, table: str | None = None
+    spark: SparkSession, data_dir: str, **options: Unpack[Storage]
 ) -> DataFrame:
     """Mend failed rows whose stored reply is readable after all, and return the updated table."""
-    return upkeep.salvage_failed(Study(spark, data_dir).results_table(table))
+    return upkeep.salvage_failed(Study(spark, data_dir, **options).results_table())
 
 
 def complete_partial_sets(
-    spark: SparkSession, data_dir: str, *, table: str | None = None
+    spark: SparkSession, data_dir: str, **options: Unpack[Grading]
 ) -> DataFrame:
     """Add the concepts and models that stored sets lack, and return the new rows."""
-    study = Study(spark, data_dir)
-    results, panel = study.results_table(table), study.recorded_panel()
+    study = Study(spark, data_dir, **options)
+    panel, results = study.upkeep_panel(), study.results_table()
     return upkeep.complete_partial_sets(
         results, study.conditions, study.concepts, panel, study.rubric
     )
 
 
 def backfill_added_model(
-    spark: SparkSession, data_dir: str, *, table: str | None = None
+    spark: SparkSession, data_dir: str, **options: Unpack[Grading]
 ) -> DataFrame:
     """Have the models outside the default panel grade the stored prompts; return the new rows."""
-    study = Study(spark, data_dir)
-    panel = study.recorded_panel(extra_models(study.model_panel))
-    return upkeep.backfill_models(study.results_table(table), panel)
+    study = Study(spark, data_dir, **options)
+    panel = study.upkeep_panel(extra_models(study.model_panel))
+    return upkeep.backfill_models(study.results_table(), panel)
 
 
 def refresh_stale_sets(
-    spark: SparkSession, data_dir: str, *, table: str | None = None
+    spark: SparkSession, data_dir: str, **options: Unpack[Grading]
 ) -> DataFrame:
     """Review again the sets graded under an old rubric or description, and return the table."""
-    study = Study(spark, data_dir)
-    results, panel = study.results_table(table), study.recorded_panel()
+    study = Study(spark, data_dir, **options)
+    panel, results = study.upkeep_panel(), study.results_table()
     return upkeep.refresh_stale_sets(results, study.conditions, study.concepts, panel, study.rubric)
 
 
 def sync_concept_changes(
-    spark: SparkSession, data_dir: str, *, table: str | None = None
+    spark: SparkSession, data_dir: str, **options: Unpack[Grading]
 ) -> DataFrame:
     """Bring stored sets in line with the current concept export, and count the changes per set."""
-    study = Study(spark, data_dir)
-    results, panel = study.results_table(table), study.recorded_panel()
+    study = Study(spark, data_dir, **options)
+    panel, results = study.upkeep_panel(), study.results_table()
     return upkeep.sync_concept_changes(
         results, study.conditions, study.concepts, panel, study.rubric
     )
 
 
-def compact_ledger(spark: SparkSession, data_dir: str, *, table: str | None = None) -> DataFrame:
+def bring_ledger_up_to_date(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    archive: str | None = None,
+    commits: int = 3,
+    **options: Unpack[Grading],
+) -> DataFrame:
+    """Pay once for each missing, failed or outdated evaluation, and return the results table.
+
+    The rows that this removes are kept in ``archive``. By default, stand-in clients answer.
+    """
+    study = Study(spark, data_dir, **options)
+    panel = study.upkeep_panel(default=REHEARSED)
+    results, removed = study.results_table(), study.table(archive, "archive")
+    return bring_up_to_date(
+        results, removed, study.conditions, study.concepts, panel, study.rubric, commits=commits
+    )
+
+
+def compact_ledger(spark: SparkSession, data_dir: str, **options: Unpack[Storage]) -> DataFrame:
     """Rid the results table of reruns and double writes, and return the rows that stay."""
-    return upkeep.compact(Study(spark, data_dir).results_table(table))
+    return upkeep.compact(Study(spark, data_dir, **options).results_table())

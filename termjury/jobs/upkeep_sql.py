@@ -13,6 +13,7 @@ from termjury.jobs.common_sql import (
     judged,
     leniently_read,
 )
+from termjury.jobs.review_sql import REHEARSED
 
 CHECKED_NAMES = """
 WITH source AS (
@@ -100,6 +101,19 @@ SELECT * FROM review_ledger WHERE concept_set_id NOT IN (FROM stale)
 UNION ALL
 SELECT {LEDGER_COLUMNS} FROM {answered("tasks")} WHERE concept_set_id IN (FROM stale)"""
 
+_SAME_TASK = """s.concept_set_id = t.concept_set_id AND s.llm_model = t.llm_model
+    AND s.concept_id IS NOT DISTINCT FROM t.concept_id AND s.raw_llm_input = t.raw_llm_input"""
+
+UP_TO_DATE_LEDGER = f"""
+WITH {_STATUSES}, {REHEARSED},
+staying AS (
+    SELECT {LEDGER_COLUMNS} FROM statuses s
+    WHERE status = 'no_condition'
+        OR status = 'current' AND (parse_success OR NOT EXISTS (FROM tasks t WHERE {_SAME_TASK})))
+FROM staying
+UNION ALL
+SELECT {LEDGER_COLUMNS} FROM rehearsed t WHERE NOT EXISTS (FROM staying s WHERE {_SAME_TASK})"""
+
 SYNC_COUNTS = f"""
 WITH {OUTCOMES}, {_IN_CONTEXT},
 old AS (

@@ -1,4 +1,4 @@
-"""The only Python that runs per row: calling model clients from inside a Spark task."""
+"""The only Python that a review runs per row: calling model clients from inside a Spark task."""
 
 import re
 import time
@@ -25,8 +25,14 @@ from termjury.functions.replies import (
     separator_pattern,
     table_pattern,
 )
+from termjury.sources.hosted import AccessDenied
 
 EXCHANGE_COLUMNS = ("raw_llm_output", "processing_error", "parse_error")
+EXCHANGE = (
+    "raw_llm_output string, processing_error string, parse_error string, calls array<struct<"
+    "attempt: int, started_micros: long, elapsed_ms: int, "
+    "raw_llm_output: string, call_error: string, parse_error: string>>"
+)
 
 _TABLE = re.compile(table_pattern(BLANKS, LINE_BREAKS))
 _SEPARATOR = re.compile(separator_pattern(BLANKS))
@@ -67,18 +73,19 @@ class Caller:
     """Works through a partition's prompts on a fixed number of threads.
 
     Every thread has its own clients, so they need not be thread-safe. A client that cannot be
-    built fails the job: stored as an outcome, that would mark its sets as done.
+    built or is denied access fails the job: stored as an outcome, that would mark its sets as done.
     """
 
     clients: Clients
     threads: int
     max_attempts: int
     backoff_seconds: float
+    keep_calls: bool
 
     def answer_batches(
         self, batches: Iterator[tuple[pd.Series, pd.Series]]
     ) -> Iterator[pd.DataFrame]:
-        """Turn batches of aliases and prompts into batches of ``EXCHANGE_COLUMNS``, in order."""
+        """Turn batches of aliases and prompts into batches of ``EXCHANGE`` rows, in order."""
         clients_per_thread = [{} for _ in range(self.threads)]
         with ThreadPoolExecutor(self.threads) as pool:
             for aliases, prompts in batches:
@@ -89,7 +96,7 @@ class Caller:
                 for share in pool.map(self._drain, repeat(waiting), clients_per_thread):
                     done.update(share)
                 rows = [done[position] for position in range(len(prompts))]
-                yield pd.DataFrame(rows, columns=EXCHANGE_COLUMNS)
+                yield pd.DataFrame(rows, columns=[*EXCHANGE_COLUMNS, "calls"])
 
     def _drain(self, waiting: SimpleQueue, built: dict[str, ChatClient]) -> dict[int, tuple]:
         done = {}
@@ -97,29 +104,53 @@ class Caller:
             while True:
                 position, (alias, prompt) = waiting.get_nowait()
                 if alias not in self.clients:
-                    done[position] = ("", f"no client for {alias}", "")
+                    done[position] = ("", f"no client for {alias}", "", None)
                     continue
                 if alias not in built:
                     built[alias] = _own_client(self.clients[alias])
                 done[position] = self._exchange(built[alias], prompt)
         return done
 
-    def _exchange(self, client: ChatClient, prompt: str) -> tuple[str, str, str]:
+    def _exchange(self, client: ChatClient, prompt: str) -> tuple:
         reply = call_error = rejection = ""
-        for attempt in range(self.max_attempts):
-            try:
-                answer = client.invoke(prompt)
-            except Exception as error:
-                call_error = _storable(error)
-                if self.backoff_seconds and attempt + 1 < self.max_attempts:
-                    time.sleep(self.backoff_seconds * 2**attempt)
-            else:
-                reply = _storable(getattr(answer, "content", answer))
-                status = reply_status(reply)
-                if status == VALID:
+        calls = []
+        for attempt in range(1, self.max_attempts + 1):
+            call = {"attempt": attempt, **_call(client, prompt)}
+            calls.append(call)
+            if call["call_error"] is None:
+                reply = call["raw_llm_output"]
+                if not call["parse_error"]:
                     break
-                rejection = status
-        return reply, call_error, rejection
+                rejection = call["parse_error"]
+            else:
+                call_error = call["call_error"]
+                if self.backoff_seconds and attempt < self.max_attempts:
+                    time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
+        return reply, call_error, rejection, calls if self.keep_calls else None
+
+
+def _call(client: ChatClient, prompt: str) -> dict:
+    """One timed call. Reading the answer is part of it, as a body may be fetched only then."""
+    reply = call_error = rejection = None
+    started, clock = time.time_ns(), time.monotonic_ns()
+    try:
+        answer = client.invoke(prompt)
+        reply = _storable(getattr(answer, "content", answer))
+    except AccessDenied:
+        raise
+    except Exception as error:
+        call_error = _storable(error)
+    elapsed = time.monotonic_ns() - clock
+    if reply is not None:
+        status = reply_status(reply)
+        rejection = "" if status == VALID else status
+    return {
+        "started_micros": started // 1_000,
+        "elapsed_ms": elapsed // 1_000_000,
+        "raw_llm_output": reply,
+        "call_error": call_error,
+        "parse_error": rejection,
+    }
 
 
 def _own_client(source: ChatClient | Callable[[], ChatClient]) -> ChatClient:

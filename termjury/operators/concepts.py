@@ -3,7 +3,9 @@
 import warnings
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termjury.functions.prompts import concept_text
@@ -13,6 +15,8 @@ from termjury.schemas import ALL_TYPES, CONCEPTS, MEMBER_TYPES, PAIR
 # What makes two listings the same candidate. The type is not part of it.
 CANDIDATE = (*PAIR, "concept_name", "synonyms", "ancestors")
 
+Concepts = DataFrame | pd.DataFrame
+
 
 def require_columns(
     frame: DataFrame, required: Sequence[str] = CONCEPTS.names, what: str = "The concept table"
@@ -23,6 +27,21 @@ def require_columns(
         raise ValueError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
+def as_concepts(concepts: Concepts) -> DataFrame:
+    """Accept a concept table from Spark or from pandas, and check that it has the columns."""
+    require_columns(concepts)
+    if isinstance(concepts, DataFrame):
+        return concepts
+    table = pa.Table.from_pandas(concepts[CONCEPTS.names], preserve_index=False)
+    # A missing value turns a column of ids, or one that has nothing else, into floating point.
+    vague = {
+        field.name: F.col(field.name).cast(field.dataType)
+        for field, kind in zip(CONCEPTS, table.schema.types, strict=True)
+        if pa.types.is_floating(kind) or pa.types.is_null(kind)
+    }
+    return SparkSession.active().createDataFrame(table).withColumns(vague)
+
+
 def has_type(types: Sequence[str]) -> Column:
     """Whether a listing's type is exactly one of ``types``."""
     if isinstance(types, str):
@@ -51,10 +70,10 @@ def describe(candidates: DataFrame) -> DataFrame:
 
 
 def prepare_concepts(
-    concepts: DataFrame, types: Sequence[str] = ALL_TYPES, concept_set_id: int | None = None
+    concepts: Concepts, types: Sequence[str] = ALL_TYPES, concept_set_id: int | None = None
 ) -> DataFrame:
     """Check, filter, deduplicate and describe the concepts of all sets, or of one."""
-    return describe(distinct_candidates(listings(concepts, types, concept_set_id)))
+    return describe(distinct_candidates(listings(as_concepts(concepts), types, concept_set_id)))
 
 
 def set_members(concepts: DataFrame) -> DataFrame:

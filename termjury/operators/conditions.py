@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termjury.functions.common import or_empty
-from termjury.operators.concepts import CANDIDATE, describe, listings, require_columns
+from termjury.operators.concepts import describe, distinct_candidates, listings, require_columns
 from termjury.operators.skew import spread_join
 from termjury.schemas import CONDITIONS, MEMBER_TYPES
 from termjury.sources.tables import empty_frame
@@ -69,12 +69,21 @@ def reviewed_sets(conditions: DataFrame, ledger: DataFrame) -> DataFrame:
 def candidates_of(
     sets: DataFrame, concepts: DataFrame, types: Sequence[str] = MEMBER_TYPES
 ) -> DataFrame:
-    """The prepared concepts of ``first_per_set`` rows, each with its condition and description.
+    """The prepared concepts of ``first_per_set`` rows, each with its condition and description."""
+    return describe(listings_of(sets, concepts, types))
 
-    The join comes first, so that a few sets do not cost a shuffle of the whole concept table.
+
+def listings_of(
+    sets: DataFrame, concepts: DataFrame, types: Sequence[str] = MEMBER_TYPES
+) -> DataFrame:
+    """The distinct listings of ``first_per_set`` rows, each with its condition and description.
+
+    Ids alone pick the listings, so that a few sets do not cost a shuffle of the whole concept
+    table. The description comes last and takes no part in dropping repeats.
     """
-    listed = listings(concepts, types).select(*CANDIDATE)
-    return describe(spread_join(listed, sets.drop("ordinal"), ["concept_set_id"]).distinct())
+    key = ["concept_set_id"]
+    wanted = spread_join(listings(concepts, types), sets.select(key), key, "left_semi")
+    return spread_join(distinct_candidates(wanted), sets.drop("ordinal"), key)
 
 
 def _against_ledger(conditions: DataFrame, ledger: DataFrame, how: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termjury.functions.prompts import full_prompt
+from termjury.operators.concepts import CANDIDATE, describe
 from termjury.operators.panels import Panel
-from termjury.schemas import EVALUATION, PAIR
+from termjury.schemas import BATCH_REQUESTS, EVALUATION
 from termjury.sources.settings import Model
 
 
@@ -32,8 +33,18 @@ def evaluate(prepared: DataFrame, panel: Panel, rubric: str) -> DataFrame:
     return answered.select(*carried, *EVALUATION)
 
 
-def build_requests(candidates: DataFrame, models: Sequence[Model], rubric: str) -> DataFrame:
-    """The requests that evaluating ``candidates`` would send, for a batch service to answer."""
+def build_requests(listed: DataFrame, models: Sequence[Model], rubric: str) -> DataFrame:
+    """The requests that evaluating rows of ``listings_of`` would send, for a batch service.
+
+    ``request_id`` is a 63-bit hash of the listing and of all that is sent. An unchanged request
+    thus keeps its id in a later export, and an old answer cannot be taken for a new prompt's.
+    """
     settings = F.array(*(F.struct(F.lit(alias), F.lit(heat)) for alias, heat in models))
     typed = settings.cast("array<struct<llm_model: string, temperature: double>>")
-    return candidates.select(*PAIR, F.inline(typed), full_prompt(rubric).alias("prompt"))
+    identity = F.xxhash64("listing", "llm_model", "temperature", "prompt")
+    return (
+        describe(listed.withColumn("listing", F.to_json(F.struct(*CANDIDATE))))
+        .select("*", F.inline(typed), full_prompt(rubric).alias("prompt"))
+        .withColumn("request_id", F.shiftrightunsigned(identity, 1))
+        .select(BATCH_REQUESTS.names)
+    )

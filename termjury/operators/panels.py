@@ -1,6 +1,7 @@
 """Panels answer prompts: through live clients, from a call log, or from earlier results."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
 
@@ -9,16 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import termjury
-from termjury.functions.attempts import first_call_per_attempt, play_attempts
+from termjury.functions.attempts import NOT_RECORDED, first_call_per_attempt, play_attempts
 from termjury.functions.common import digest
 from termjury.functions.replies import VALID, parse_reply, review_fields
-from termjury.operators.calling import EXCHANGE_COLUMNS, Caller, Clients
+from termjury.operators.calling import EXCHANGE, EXCHANGE_COLUMNS, Caller, Clients
+from termjury.operators.portions import FiledRows
 from termjury.operators.skew import shuffle_partitions, spread_join
 from termjury.schemas import MAX_ATTEMPTS, OUTCOME, PAIR, TASK
 from termjury.sources.scratch import materialize
 
-# Up to this many set ids, under a megabyte, are broadcast to filter the call log as it is read.
-MAX_FILTER_SETS = 100_000
+# A live review saves after each calling thread has had about this many tasks.
+TASKS_PER_THREAD = 1_000
 
 
 class Panel(Protocol):
@@ -38,6 +40,12 @@ class Panel(Protocol):
     def for_sets(self, sets: DataFrame) -> "Panel":
         """This panel, told that it will be asked only about the ``concept_set_id`` of ``sets``."""
 
+    def by_portion(self, sets: DataFrame) -> Callable[[int], "Panel"]:
+        """As ``for_sets``, for sets that will be asked about one ``portion`` at a time."""
+
+    def tasks_per_commit(self, spark: SparkSession) -> int | None:
+        """How many answers are worth saving before going on; None if they cost nothing."""
+
 
 @dataclass(frozen=True)
 class LivePanel:
@@ -47,6 +55,7 @@ class LivePanel:
     connections give a function that builds it.
     ``max_concurrent_calls`` bounds the calls in flight across the whole cluster.
     ``backoff_seconds`` is the first pause after a call error; it doubles with each attempt.
+    With ``keep_calls``, each answer also has the list of the ``calls`` that were made for it.
     """
 
     clients: Clients
@@ -54,6 +63,7 @@ class LivePanel:
     threads_per_task: int = 8
     max_attempts: int = MAX_ATTEMPTS
     backoff_seconds: float = 0.0
+    keep_calls: bool = False
 
     def __post_init__(self) -> None:
         if not self.clients:
@@ -68,12 +78,13 @@ class LivePanel:
 
     def answer(self, tasks: DataFrame, prompt: Column) -> DataFrame:
         partitions, threads = self._parallelism(tasks.sparkSession)
-        caller = Caller(dict(self.clients), threads, self.max_attempts, self.backoff_seconds)
+        caller = Caller(
+            dict(self.clients), threads, self.max_attempts, self.backoff_seconds, self.keep_calls
+        )
         # The calling code travels with the task, so executors need not have the package.
         cloudpickle.register_pickle_by_value(termjury)
-        schema = ", ".join(f"{name} string" for name in EXCHANGE_COLUMNS)
         # Marked nondeterministic so that the optimizer never evaluates it twice for a row.
-        call = F.pandas_udf(caller.answer_batches, schema).asNondeterministic()
+        call = F.pandas_udf(caller.answer_batches, EXCHANGE).asNondeterministic()
         tasks = tasks.repartition(partitions)
         if "concept_set_id" in tasks.columns:
             # The prompts of a set open alike, so side by side they compress far better.
@@ -83,18 +94,27 @@ class LivePanel:
         answered = asked.withColumn("exchange", call("llm_model", "raw_llm_input")).withColumn(
             "exchange", exchange.withField("parsed", parse_reply(exchange["raw_llm_output"]))
         )
+        if self.keep_calls:
+            answered = answered.withColumn("calls", exchange["calls"])
         return _unpack_exchange(answered)
 
     def for_sets(self, sets: DataFrame) -> Panel:
         return self
 
+    def by_portion(self, sets: DataFrame) -> Callable[[int], Panel]:
+        return lambda _: self
+
+    def tasks_per_commit(self, spark: SparkSession) -> int:
+        return math.prod(self._parallelism(spark)) * TASKS_PER_THREAD
+
     def _parallelism(self, spark: SparkSession) -> tuple[int, int]:
-        """Partitions and threads per partition, whose product stays within the limit."""
-        partitions = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        if self.max_concurrent_calls is None:
-            return partitions, self.threads_per_task
-        threads = min(self.threads_per_task, self.max_concurrent_calls)
-        return min(partitions, self.max_concurrent_calls // threads), threads
+        """Partitions and threads per partition: as near the limit, and as many tasks, as can be."""
+        cores, limit = spark.sparkContext.defaultParallelism, self.max_concurrent_calls
+        if limit is None:
+            return max(shuffle_partitions(spark), cores), self.threads_per_task
+        most = max(cores, limit // self.threads_per_task)
+        threads = range(1, min(self.threads_per_task, limit) + 1)
+        return max(((min(most, limit // each), each) for each in threads), key=math.prod)
 
 
 @dataclass(frozen=True)
@@ -111,17 +131,24 @@ class RecordedPanel:
         calls = self.calls
         if self.models:
             calls = calls.where(F.col("llm_model").isin(list(self.models)))
-        logged = calls.groupBy(*TASK).agg(first_call_per_attempt().alias("slots"))
-        # With a broadcast, Spark would size the parsing stage by the tasks and not by the replies.
-        matched = spread_join(tasks, logged.hint("merge"), TASK, "left")
-        return play_slots(matched).drop("attempts").withColumn("raw_llm_input", prompt)
+        # A task's calls come down to one outcome first, so only its last reply enters the join.
+        matched = spread_join(tasks, recorded_outcomes(calls).drop("attempts"), TASK, "left")
+        unrecorded = {"processing_error": NOT_RECORDED, "parse_success": False}
+        filled = matched.fillna(dict.fromkeys(OUTCOME, "") | unrecorded)
+        return filled.withColumn("raw_llm_input", prompt)
 
     def for_sets(self, sets: DataFrame) -> Panel:
-        ids = sets.select("concept_set_id").distinct().limit(MAX_FILTER_SETS + 1).toArrow()
-        if len(ids) > MAX_FILTER_SETS:
-            return self
-        wanted = F.broadcast(self.calls.sparkSession.createDataFrame(ids))
-        return replace(self, calls=self.calls.join(wanted, "concept_set_id", "left_semi"))
+        ids = sets.select("concept_set_id").distinct()
+        return replace(self, calls=spread_join(self.calls, ids, ids.columns, "left_semi"))
+
+    def by_portion(self, sets: DataFrame) -> Callable[[int], Panel]:
+        calls = self.calls.select(*TASK, "attempt", "call_id", "call_error", "raw_llm_output")
+        wanted = spread_join(calls, sets.select("concept_set_id", "portion"), ["concept_set_id"])
+        filed = FiledRows.of(wanted, "calls")
+        return lambda portion: replace(self, calls=filed.read(portion))
+
+    def tasks_per_commit(self, spark: SparkSession) -> None:
+        return None
 
 
 @dataclass(frozen=True)
@@ -166,6 +193,13 @@ class ThriftyPanel:
     def for_sets(self, sets: DataFrame) -> Panel:
         return replace(self, panel=self.panel.for_sets(sets))
 
+    def by_portion(self, sets: DataFrame) -> Callable[[int], Panel]:
+        inner = self.panel.by_portion(sets)
+        return lambda portion: replace(self, panel=inner(portion))
+
+    def tasks_per_commit(self, spark: SparkSession) -> int | None:
+        return self.panel.tasks_per_commit(spark)
+
     def _stored_answers(self, question: Sequence[str]) -> DataFrame:
         rest = [name for name in OUTCOME if name != "raw_llm_output"]
         return (
@@ -179,7 +213,8 @@ class ThriftyPanel:
 
 def recorded_outcomes(calls: DataFrame, *measures: Column) -> DataFrame:
     """One row per logged task: its ``attempts``, its ``OUTCOME`` and any further aggregates."""
-    return play_slots(calls.groupBy(*TASK).agg(first_call_per_attempt().alias("slots"), *measures))
+    slots = first_call_per_attempt("raw_llm_output").alias("slots")
+    return play_slots(calls.groupBy(*TASK).agg(slots, *measures))
 
 
 def play_slots(tasks: DataFrame) -> DataFrame:

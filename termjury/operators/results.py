@@ -1,24 +1,31 @@
 """Shaping what a grader returns into rows of the results table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termjury.operators.concepts import require_columns
+from termjury.operators.skew import spread_join
 from termjury.schemas import TAGS
+from termjury.sources.scratch import materialize
 
-# A grader turns the candidates of pending sets into result rows. It is given condition,
-# concept_set_id, concept_id, concept_name, text, clinical_prompt and TICKET, and may return any
-# columns as long as each row keeps its TICKET, which tells the review whose result it is.
-Grader = Callable[[DataFrame], DataFrame]
+# A grader turns the candidates of pending sets into result rows with any columns. It is given
+# condition, concept_set_id, concept_id, concept_name, text, clinical_prompt and TICKET, and returns
+# a DataFrame or just the columns to select. If it goes beyond selecting, filtering and joining,
+# its rows must keep TICKET or concept_set_id to tell the review whose results they are.
+Grader = Callable[[DataFrame], DataFrame | Sequence[Column | str]]
 TICKET = "ticket"
 
 
 def grade_and_tag(candidates: DataFrame, grader: Grader) -> DataFrame:
     """The grader's rows behind their true condition and set, whatever it returned as those."""
-    graded = grader(candidates.withColumn(TICKET, F.struct(*TAGS)))
-    require_columns(graded, [TICKET], "The grader's result")
+    candidates = materialize(candidates.withColumn(TICKET, F.struct(*TAGS)), "candidates")
+    graded = grader(candidates)
+    if not isinstance(graded, DataFrame):
+        graded = candidates.select(TICKET, *graded)
+    elif TICKET not in graded.columns:
+        graded = _with_tickets(graded, candidates)
     own = [name for name in graded.columns if name not in (TICKET, *TAGS)]
     return graded.select(f"{TICKET}.*", *own)
 
@@ -26,3 +33,19 @@ def grade_and_tag(candidates: DataFrame, grader: Grader) -> DataFrame:
 def accumulate(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """All rows of both frames, matched by column name, with null for columns that one lacks."""
     return earlier.unionByName(later, allowMissingColumns=True)
+
+
+def _with_tickets(graded: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Trace each row to its candidate: Spark knows a row's place in its file even if unselected."""
+    origin = candidates.metadataColumn("_metadata")
+    place = F.struct(origin["file_name"], origin["row_index"]).alias("_place")
+    try:
+        traced = graded.select("*", place)
+    except AnalysisException:
+        if "concept_set_id" not in graded.columns:
+            raise ValueError(f"This grader's rows must keep {TICKET} or concept_set_id") from None
+        tickets = candidates.select("concept_set_id", TICKET).distinct()
+        foreign = F.raise_error("The grader returned a concept_set_id that it was not given")
+        by_set = spread_join(graded, tickets, ["concept_set_id"], "left")
+        return by_set.withColumn(TICKET, F.coalesce(TICKET, foreign))
+    return spread_join(traced, candidates.select(place, TICKET), ["_place"]).drop("_place")

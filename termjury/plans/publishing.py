@@ -1,11 +1,12 @@
-"""Tables for analysts, who should not have to know what a model may write in a score cell."""
+"""Tables for those who use a review's outcome: typed scores, and the released sets."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termjury.functions.scores import ancestor_used, usable_score
 from termjury.operators.results import accumulate
-from termjury.schemas import TASK
+from termjury.schemas import PAIR, TASK
+from termjury.sources.scratch import materialize
 from termjury.sources.tables import Table
 
 
@@ -30,3 +31,15 @@ def publish_scores(ledger: DataFrame, scores: Table, quarantine: Table) -> DataF
         )
     )
     return accumulate(accepted, rejected).select(*accepted.columns, "reject_reason")
+
+
+def release_sets(memberships: DataFrame, released: Table, changes: Table) -> DataFrame:
+    """Publish the result of ``final_memberships``, and return it.
+
+    ``released`` is replaced with the included pairs, and ``changes`` with those that were added
+    to their set or taken out of it. The log comes first, so no release is ever without one.
+    """
+    memberships = materialize(memberships, "memberships")
+    changes.replace(memberships.where(F.col("included") != F.col("was_member")))
+    released.replace(memberships.where("included").select(*PAIR, "basis"))
+    return memberships

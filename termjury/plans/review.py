@@ -2,51 +2,57 @@
 
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termjury.functions.common import or_empty
-from termjury.operators.concepts import listings, prepare_concepts, require_columns
+from termjury.operators.concepts import Concepts, as_concepts, listings, prepare_concepts
 from termjury.operators.conditions import Conditions, as_conditions, candidates_of, pending_sets
 from termjury.operators.evaluation import evaluate
-from termjury.operators.panels import Panel
-from termjury.operators.results import Grader, accumulate, grade_and_tag
-from termjury.operators.skew import running_total
+from termjury.operators.panels import LivePanel, Panel
+from termjury.operators.portions import FiledRows, with_portions
+from termjury.operators.results import Grader, grade_and_tag
+from termjury.plans.call_log import CallLog
 from termjury.rubric import DEFAULT_RUBRIC
-from termjury.schemas import ALL_TYPES, EVALUATION, LEDGER, MEMBER_TYPES
-from termjury.sources import files
-from termjury.sources.scratch import materialize, scratch_path
-from termjury.sources.tables import Table, as_table, empty_frame
+from termjury.schemas import ALL_TYPES, EVALUATION, LEDGER, MEMBER_TYPES, TAGS
+from termjury.sources.scratch import materialize
+from termjury.sources.tables import Part, Table, as_table, empty_frame, read_parts
 
 logger = logging.getLogger(__name__)
 
+# Left to itself, even a short live review saves about this many times.
+FEWEST_COMMITS = 3
+
 
 @dataclass(frozen=True)
 class Review:
     """What a review left behind. All frames read stored rows, so using them calls no model."""
 
     results: DataFrame
-    commits: Sequence[DataFrame]
+    commits: Sequence[Part]
 
     @property
     def added(self) -> DataFrame:
         """The part of ``results`` that this run added."""
-        return reduce(accumulate, self.commits, self.results.limit(0))
+        if not self.commits:
+            return self.results.limit(0)
+        return read_parts(self.results.sparkSession, self.commits)
 
 
 def review_conditions(
     conditions: Conditions,
-    concepts: DataFrame,
+    concepts: Concepts,
     panel: Panel | None = None,
     rubric: str = DEFAULT_RUBRIC,
     *,
     table: Table | str | None = None,
     types: Sequence[str] = MEMBER_TYPES,
     grader: Grader | None = None,
+    log: Table | str | None = None,
     sets_per_commit: int | None = None,
+    tasks_per_commit: int | None = None,
     on_commit: Callable[[int, int], None] | None = None,
 ) -> Review:
     """Review every condition whose set has no row in ``table`` yet.
@@ -54,45 +60,59 @@ def review_conditions(
     Candidates of the given ``types`` are graded by ``panel`` under ``rubric``, or else by the
     caller's own ``grader``. A set belongs to the first condition that names it. A set without
     candidates adds nothing and stays pending. Without a ``table`` nothing is skipped or saved.
+    Every call of a live panel is added to the table ``log``, if one is given.
 
-    Sets are saved whole, in list order, ``sets_per_commit`` at a time (by default all at once),
-    so a run that stops loses at most one commit's calls. After each commit ``on_commit`` is told
-    how many are done and how many there are.
+    Sets are saved whole and in list order, so a run that stops loses at most one commit's calls.
+    A commit takes ``sets_per_commit`` sets, or else about ``tasks_per_commit`` tasks. Without
+    either, a live panel is saved as it goes, in commits sized by its number of concurrent calls,
+    and anything else at once. After each commit ``on_commit`` is told how many are done and how
+    many there are.
     """
-    require_columns(concepts)
+    concepts = as_concepts(concepts)
     if (panel is None) == (grader is None):
         raise ValueError("Give either a panel or a grader")
     if panel is not None and not panel.models:
         raise ValueError("The panel has no models")
-    if sets_per_commit is not None and sets_per_commit < 1:
-        raise ValueError("sets_per_commit must be at least 1")
+    if any(size is not None and size < 1 for size in (sets_per_commit, tasks_per_commit)):
+        raise ValueError("sets_per_commit and tasks_per_commit must be at least 1")
+    if log and not (table and isinstance(panel, LivePanel)):
+        raise ValueError("A log of calls needs a live panel and a results table")
     spark = concepts.sparkSession
     table = as_table(spark, table) if table else None
+    save = table.add if table else Part.in_scratch
+    if log:
+        call_log = CallLog(as_table(spark, log), table)
+        call_log.settle()
+        panel, save = replace(panel, keep_calls=True), call_log.commit
     stored = table.read(if_absent=LEDGER) if table else empty_frame(spark, LEDGER)
-
     pending = pending_sets(as_conditions(spark, conditions), stored)
-    if sets_per_commit is None:
-        n_portions, portions = 1, [candidates_of(pending, concepts, types)]
-    else:
-        n_portions, portions = _portions(pending, concepts, types, sets_per_commit)
+
+    sized = pending.join(listings(concepts, types).groupBy("concept_set_id").count(), "concept_set_id")
+    n_tasks = F.col("count") * (len(panel.models) if panel else 1)
+    if sets_per_commit:
+        pending = with_portions(sized, F.lit(1), sets_per_commit)
+    elif tasks_per_commit:
+        pending = with_portions(sized, n_tasks, tasks_per_commit)
+    elif table and panel and (worth_saving := panel.tasks_per_commit(spark)):
+        pending = with_portions(sized, n_tasks, worth_saving, FEWEST_COMMITS)
+    n_portions, portions = _portions(pending.drop("count"), concepts, types, panel)
 
     commits = []
-    for candidates in portions:
-        if panel is not None:
-            sets = pending if sets_per_commit is None else candidates
-            grader = partial(evaluate, panel=panel.for_sets(sets), rubric=rubric)
-        graded = grade_and_tag(candidates, grader)
-        commits.append(table.append(graded) if table else materialize(graded, "evaluations"))
+    for candidates, asked in portions:
+        graded = evaluate(candidates, asked, rubric) if asked else grade_and_tag(candidates, grader)
+        commits.append(save(graded.select(*TAGS, *graded.drop(*TAGS).columns)))
         logger.info("Review: %d of %d commits done", len(commits), n_portions)
         if on_commit:
             on_commit(len(commits), n_portions)
-    results = table.read(if_absent=LEDGER) if table else reduce(accumulate, commits or [stored])
-    return Review(results, commits)
+    if log:
+        call_log.close()
+    review = Review(table.read(if_absent=LEDGER) if table else stored, commits)
+    return review if table else replace(review, results=review.added)
 
 
 def review_condition(
     condition: Mapping[str, object],
-    concepts: DataFrame,
+    concepts: Concepts,
     panel: Panel | None = None,
     rubric: str = DEFAULT_RUBRIC,
     *,
@@ -112,7 +132,7 @@ def review_condition(
 
 
 def review_concept_set(
-    concepts: DataFrame,
+    concepts: Concepts,
     concept_set_id: int | None,
     panel: Panel,
     rubric: str = DEFAULT_RUBRIC,
@@ -138,24 +158,17 @@ def review_concept_set(
     return as_table(spark, table).replace(evaluations)
 
 
-def _one_set(concepts: DataFrame, concept_set_id: object) -> DataFrame:
-    require_columns(concepts)
-    return concepts.where(F.col("concept_set_id") == F.lit(concept_set_id))
+def _one_set(concepts: Concepts, concept_set_id: object) -> DataFrame:
+    return as_concepts(concepts).where(F.col("concept_set_id") == F.lit(concept_set_id))
 
 
 def _portions(
-    pending: DataFrame, concepts: DataFrame, types: Sequence[str], sets_per_commit: int
-) -> tuple[int, Iterator[DataFrame]]:
-    """The number of commits and the candidates of each, filed ahead so that no commit rescans."""
-    spark = concepts.sparkSession
-    has_candidates = listings(concepts, types).select("concept_set_id").distinct()
-    workable = pending.join(has_candidates, "concept_set_id", "left_semi")
-    numbered = running_total(workable, F.lit(1), "portion", order=["ordinal"]).withColumn(
-        "portion", F.ceil(F.col("portion") / sets_per_commit)
-    )
-    candidates = candidates_of(numbered, concepts, types)
-    folder = scratch_path(spark, "candidates")
-    candidates.hint("rebalance", "portion").write.partitionBy("portion").parquet(folder)
-    reader = spark.read.schema(candidates.drop("portion").schema)
-    count = sum(name.startswith("portion=") for name in files.child_names(spark, folder))
-    return count, (reader.parquet(f"{folder}/portion={number + 1}") for number in range(count))
+    sets: DataFrame, concepts: DataFrame, types: Sequence[str], panel: Panel | None
+) -> tuple[int, Iterator[tuple[DataFrame, Panel | None]]]:
+    """The number of commits, and the candidates and panel of each. Inputs are scanned once."""
+    candidates = candidates_of(sets, concepts, types)
+    if "portion" not in sets.columns:
+        return 1, iter([(candidates, panel and panel.for_sets(sets))])
+    filed = FiledRows.of(candidates, "candidates")
+    panel_of = panel.by_portion(sets) if panel else lambda _: None
+    return len(filed.portions), ((filed.read(n), panel_of(n)) for n in filed.portions)

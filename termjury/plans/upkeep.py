@@ -90,8 +90,9 @@ def backfill_models(table: Table, panel: Panel) -> DataFrame:
     ]
     prompts = (
         table.read()
-        .groupBy(*PAIR, F.col("raw_llm_input").alias("prompt"))
+        .groupBy(*PAIR, digest("raw_llm_input").alias("prompt_digest"))
         .agg(
+            F.first("raw_llm_input").alias("prompt"),
             F.min("condition").alias("condition"),
             F.min("concept_name").alias("concept_name"),
             F.array(*unseen_by).cast("array<string>").alias("llm_model"),

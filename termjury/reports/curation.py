@@ -18,8 +18,8 @@ from termjury.operators.concepts import has_type, listings, preferred_names
 from termjury.operators.conditions import stored_sets
 from termjury.operators.hierarchy import direct_links
 from termjury.operators.skew import grid_join, spread_join
-from termjury.operators.votes import medians
-from termjury.schemas import MEMBER_TYPES, PAIR
+from termjury.operators.votes import latest_decisions, medians
+from termjury.schemas import ALL_TYPES, MEMBER_TYPES, PAIR
 from termjury.sources.scratch import materialize
 
 # The lowest median that admits a concept to each definition of a set.
@@ -45,18 +45,50 @@ def set_edits(ledger: DataFrame, concepts: DataFrame) -> DataFrame:
     """Recommended concepts to ``add`` because they are accepted, and members to ``remove``."""
     ever_member = F.bool_or(has_type(MEMBER_TYPES))
     listed = listings(concepts).groupBy(*PAIR).agg(ever_member.alias("member"))
-    member, median = F.col("member"), F.col("median_score")
-    action = F.when(~member & (median >= ACCEPTED_FROM), "add").when(
-        member & (median < REJECTED_BELOW), "remove"
-    )
     return (
         medians(ledger)
         .join(listed, list(PAIR))
-        .select(*PAIR, action.alias("action"), "median_score", "n_votes")
+        .select(*PAIR, _edit(F.col("member")).alias("action"), "median_score", "n_votes")
         .where(F.col("action").isNotNull())
     )
 
 
+def final_memberships(ledger: DataFrame, concepts: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Whether each listed pair is ``included`` in the end, and on what ``basis``.
+
+    An ``expert`` decision comes first, then an edit by the ``panel``; else the ``source`` stands.
+    """
+    listed = (
+        concepts.dropna(subset=list(PAIR))
+        .groupBy(*PAIR)
+        .agg(
+            (F.count_if(has_type(MEMBER_TYPES)) > 0).alias("was_member"),
+            (F.count_if(has_type(ALL_TYPES)) > 0).alias("reviewable"),
+        )
+    )
+    member, decision = F.col("was_member"), F.col("included")
+    edited = F.col("reviewable") & _edit(member).isNotNull()
+    basis = F.when(decision.isNotNull(), "expert").when(edited, "panel").otherwise("source")
+    return (
+        listed.join(medians(ledger), list(PAIR), "left")
+        .join(latest_decisions(decisions), list(PAIR), "left")
+        .select(
+            *PAIR,
+            "was_member",
+            "median_score",
+            F.coalesce(decision, member != edited).alias("included"),
+            basis.alias("basis"),
+        )
+    )
+
+
+def _edit(member: Column) -> Column:
+    median = F.col("median_score")
+    return F.when(~member & (median >= ACCEPTED_FROM), "add").when(
+        member & (median < REJECTED_BELOW), "remove"
+    )
+
+
 def record_coverage(ledger: DataFrame, concepts: DataFrame) -> DataFrame:
     """The patient records of each reviewed set, split by the verdict on the concept they carry."""
     members = (
@@ -119,13 +151,16 @@ def subtype_conflicts(ledger: DataFrame, links: DataFrame) -> DataFrame:
     )
     for end, keys in (("rare", ["rare"]), ("common", ["concept_set_id", "common"])):
         edges = spread_join(edges, graded.toDF("concept_set_id", end, f"{end}_median"), keys)
+        # Each end is tested as soon as it is known: a parent must be accepted, a child must not.
+        accepted = F.col(f"{end}_median") >= ACCEPTED_FROM
+        edges = edges.where(accepted == (F.col(end) == F.col("parent")))
     return edges.select(
         "concept_set_id",
         F.col("child").alias("concept_id"),
         F.col("parent").alias("parent_concept_id"),
         by_direction("rare_median", "common_median").alias("child_median"),
         by_direction("common_median", "rare_median").alias("parent_median"),
-    ).where((F.col("child_median") < ACCEPTED_FROM) & (F.col("parent_median") >= ACCEPTED_FROM))
+    )
 
 
 def unlisted_descendants(ledger: DataFrame, concepts: DataFrame, closure: DataFrame) -> DataFrame:

@@ -49,13 +49,30 @@ MODEL_CALLS = _schema(
     raw_llm_output=_TEXT,
     call_error=_TEXT,
 )
+CALL_LOG = T.StructType([*MODEL_CALLS, LEDGER["parse_error"]])
 CONCEPT_LINKS = _schema(concept_id=_LONG, parent_concept_id=_LONG)
 EXPERT_DECISIONS = _schema(
     decision_id=_LONG, concept_set_id=_LONG, concept_id=_LONG, included=_FLAG, decided_at=_TIME
 )
+BATCH_REQUESTS = _schema(
+    request_id=_LONG,
+    condition=_TEXT,
+    concept_set_id=_LONG,
+    concept_id=_LONG,
+    concept_name=_TEXT,
+    llm_model=_TEXT,
+    temperature=_DOUBLE,
+    prompt=_TEXT,
+)
+BATCH_REPLIES = _schema(reply_id=_LONG, request_id=_LONG, status_code=_INT, body=_TEXT)
+
+# What a model is asked, and the same as it is asked again under its id.
 REQUESTS = _schema(
     concept_set_id=_LONG, concept_id=_LONG, llm_model=_TEXT, temperature=_DOUBLE, prompt=_TEXT
 )
+FOLLOW_UP_REQUESTS = T.StructType(
+    [BATCH_REQUESTS["request_id"], *REQUESTS, *_schema(next_attempt=_INT, reason=_TEXT)]
+)
 
 # A pair is one concept within one set; a task is a pair put to one model.
 PAIR = ("concept_set_id", "concept_id")

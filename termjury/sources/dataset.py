@@ -59,10 +59,16 @@ class Dataset:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        """The evaluations that earlier runs stored; none in a study that has had no review."""
+        """The evaluations that earlier runs stored, with any columns that graders have added.
+
+        There are none in a study that has had no review.
+        """
         if not self.has("review_ledger"):
             return empty_frame(self.spark, schemas.LEDGER)
-        return self._read("review_ledger", schemas.LEDGER)
+        ledger = self._read("review_ledger")
+        if missing := [name for name in schemas.LEDGER.names if name not in ledger.columns]:
+            raise ValueError(f"review_ledger lacks required columns: {', '.join(missing)}")
+        return ledger
 
     @cached_property
     def calls(self) -> DataFrame:
@@ -79,6 +85,16 @@ class Dataset:
         """Verdicts of human experts on some pairs."""
         return self._read("expert_decisions", schemas.EXPERT_DECISIONS)
 
+    @cached_property
+    def batch_requests(self) -> DataFrame:
+        """The prompts that were sent to a batch service."""
+        return self._read("batch_requests", schemas.BATCH_REQUESTS)
+
+    @cached_property
+    def batch_replies(self) -> DataFrame:
+        """The batch service's responses, several for a request that was sent again."""
+        return self._read("batch_replies", schemas.BATCH_REPLIES)
+
     def _read(self, table: str, schema: StructType | None = None) -> DataFrame:
         if self.database:
             return Table(self.spark, f"{self.database}.{table}").read()

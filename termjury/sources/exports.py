@@ -1,11 +1,10 @@
 """File exports for people and tools outside Spark.
 
-An export folder holds numbered editions, and the highest is the current one. A new edition
-replaces its predecessor by appearing whole under the next number, so a failed export changes
-nothing and no file in the caller's folder is ever deleted.
+An export folder holds one export, in its subfolder ``current``, so a tool that takes the whole
+folder finds each row once. A new export is written in ``<folder>.history`` and then changes places
+with the old one, which is kept there. A failed export changes nothing, and no file is deleted.
 """
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,52 +15,45 @@ from termjury.sources import files
 from termjury.sources.csv_files import read_csv, write_csv
 from termjury.sources.scratch import unique_name
 
-_EDITION = re.compile(r"edition-(\d+)")
-
 # Batch services limit the size of an upload, so long exports continue in further files.
 REQUESTS_PER_FILE = 50_000
 
 
-def current_edition(spark: SparkSession, folder: str) -> str:
-    """The path of the newest export in ``folder``."""
-    number = _last_number(spark, folder)
-    if number == 0:
+def current_export(spark: SparkSession, folder: str) -> str:
+    """The path of the export in ``folder``."""
+    if not files.exists(spark, f"{folder}/current"):
         raise FileNotFoundError(f"Nothing has been exported to {folder}")
-    return _edition_path(folder, number)
+    return f"{folder}/current"
 
 
 def write_requests(requests: DataFrame, folder: str) -> None:
     """Export model requests as JSON lines, in one subfolder per model."""
     writer = requests.write.partitionBy("llm_model").option("maxRecordsPerFile", REQUESTS_PER_FILE)
-    _publish_edition(requests.sparkSession, folder, writer.json)
+    _replace_export(requests.sparkSession, folder, writer.json)
 
 
-def read_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """The current export of model requests."""
-    reader = spark.read.schema(schemas.REQUESTS).option("lineSep", "\n")
-    return reader.json(current_edition(spark, folder)).select(schemas.REQUESTS.names)
+def read_requests(
+    spark: SparkSession, folder: str, schema: StructType = schemas.BATCH_REQUESTS
+) -> DataFrame:
+    """The exported model requests."""
+    reader = spark.read.schema(schema).option("lineSep", "\n")
+    return reader.json(current_export(spark, folder)).select(schema.names)
 
 
 def write_sheet(sheet: DataFrame, folder: str) -> None:
     """Export a sheet as UTF-8 CSV files that each have a header."""
-    _publish_edition(sheet.sparkSession, folder, lambda path: write_csv(sheet, path))
+    _replace_export(sheet.sparkSession, folder, lambda path: write_csv(sheet, path))
 
 
 def read_sheet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The current export of a sheet."""
-    return read_csv(spark, current_edition(spark, folder), schema, mode="FAILFAST")
-
-
-def _publish_edition(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
-    staged = f"{folder}/{unique_name('_staged')}"
-    write(staged)
-    files.publish(spark, staged, _edition_path(folder, _last_number(spark, folder) + 1))
-
-
-def _last_number(spark: SparkSession, folder: str) -> int:
-    matches = map(_EDITION.fullmatch, files.child_names(spark, folder))
-    return max((int(match[1]) for match in matches if match), default=0)
+    """The exported sheet."""
+    return read_csv(spark, current_export(spark, folder), schema, mode="FAILFAST")
 
 
-def _edition_path(folder: str, number: int) -> str:
-    return f"{folder}/edition-{number:06d}"
+def _replace_export(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    folder = files.absolute(spark, folder)
+    current, change = f"{folder}/current", f"{folder}.history/{unique_name('export')}"
+    write(f"{change}/new")
+    if files.exists(spark, current):
+        files.publish(spark, current, f"{change}/replaced")
+    files.publish(spark, f"{change}/new", current)

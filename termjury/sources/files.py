@@ -27,6 +27,7 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
     """Make a finished folder visible in one step by giving it its final name."""
     file_system, source = _locate(spark, staged)
     _, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
     if file_system.exists(destination) or not file_system.rename(source, destination):
         raise OSError(f"Could not rename {staged} to {target}")
 

@@ -5,6 +5,7 @@ import os
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from http import HTTPStatus
 from urllib.error import HTTPError
 from urllib.parse import quote, urlsplit
 from urllib.request import Request, urlopen
@@ -14,14 +15,14 @@ from termjury.sources.settings import Model
 Transport = Callable[[Request, float], bytes]
 
 
+class AccessDenied(Exception):
+    """The service refuses the credentials. No other call would fare better, so the run stops."""
+
+
 def send_over_http(request: Request, timeout: float) -> bytes:
-    """Send a request and return the response body; a refusal raises with the service's reason."""
-    try:
-        with urlopen(request, timeout=timeout) as response:
-            return response.read()
-    except HTTPError as refusal:
-        reason = refusal.read().decode(errors="replace")
-        raise ConnectionError(f"Status {refusal.code}: {reason}") from None
+    """Send a request and return the response body; a refusal raises ``HTTPError``."""
+    with urlopen(request, timeout=timeout) as response:
+        return response.read()
 
 
 @dataclass(frozen=True)
@@ -29,8 +30,9 @@ class ChatService:
     """Where hosted models are and how to sign in.
 
     Prefer ``key_variable``, the name of an environment variable on the executors, to ``api_key``:
-    the key then never leaves them. With an ``api_version``, models are addressed as deployments;
-    without one, by name in the request. ``deployments`` maps aliases to the service's own names.
+    the key then never leaves them. Give neither for a service that needs no key. With an
+    ``api_version``, models are addressed as deployments; without one, by name in the request.
+    ``deployments`` maps aliases to the service's own names.
     """
 
     endpoint: str
@@ -44,8 +46,8 @@ class ChatService:
     def __post_init__(self) -> None:
         if urlsplit(self.endpoint).scheme not in ("http", "https"):
             raise ValueError("The endpoint must be an http or https address")
-        if bool(self.api_key) == bool(self.key_variable):
-            raise ValueError("Give either api_key or key_variable")
+        if self.api_key and self.key_variable:
+            raise ValueError("Give api_key or key_variable, not both")
 
     def clients(self, models: Iterable[Model]) -> dict[str, Callable[[], "HostedClient"]]:
         """A client factory per model, as a ``LivePanel`` takes them."""
@@ -59,8 +61,8 @@ class HostedClient:
         self._service = service
         self._deployment = service.deployments.get(alias, alias)
         self._temperature = temperature
-        self._key = (service.api_key or os.environ.get(service.key_variable, "")).strip()
-        if not self._key:
+        self._key = (service.api_key or os.environ.get(service.key_variable or "", "")).strip()
+        if service.key_variable and not self._key:
             raise RuntimeError(f"{service.key_variable} is not set on this executor")
 
     def invoke(self, prompt: str) -> str:
@@ -68,6 +70,10 @@ class HostedClient:
         try:
             body = self._service.transport(self._request(prompt), self._service.timeout_seconds)
             reply = json.loads(body)["choices"][0]["message"]["content"]
+        except HTTPError as refusal:
+            reason = self._redact(f"Status {refusal.code}: {refusal.read().decode(errors='replace')}")
+            denied = refusal.code in (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN)
+            raise (AccessDenied if denied else ConnectionError)(reason) from None
         except Exception as error:
             raise ConnectionError(self._redact(f"{type(error).__name__}: {error}")) from None
         return self._redact(reply or "")
@@ -85,8 +91,9 @@ class HostedClient:
             "messages": [{"role": "user", "content": prompt}],
         }
         request = Request(url, json.dumps(body).encode(), {"Content-Type": "application/json"})
-        request.add_unredirected_header(*credential)
+        if self._key:
+            request.add_unredirected_header(*credential)
         return request
 
     def _redact(self, text: str) -> str:
-        return text.replace(self._key, "[redacted]")
+        return text.replace(self._key, "[redacted]") if self._key else text

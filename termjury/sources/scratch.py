@@ -3,6 +3,7 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,17 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def bucketed(rows: DataFrame, label: str, buckets: int, keys: Sequence[str]) -> DataFrame:
+    """Like ``materialize``, but laid out so that joins on ``keys`` need not shuffle the rows.
+
+    Only a catalog can record that layout, so the copy is also a table with a name of its own.
+    """
+    spark, name = rows.sparkSession, unique_name(label)
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark, label))
+    return spark.table(name)
+
+
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="termjury-", ignore_cleanup_errors=True)

@@ -10,15 +10,17 @@ Superseded versions stay on storage, so running readers are not disturbed. A tab
 writer at a time. Object stores do not rename atomically; keep the table in Delta there.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import dropwhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from termjury.sources import files
-from termjury.sources.scratch import materialize, unique_name
+from termjury.sources.scratch import scratch_path, unique_name
 
 PARQUET = "parquet"
 DELTA = "delta"
@@ -36,6 +38,26 @@ class Batch(NamedTuple):
     number: int
 
 
+class Part(NamedTuple):
+    """A Parquet folder with the rows of one append."""
+
+    path: str
+    schema: StructType
+
+    @classmethod
+    def in_scratch(cls, rows: DataFrame) -> "Part":
+        """Store rows that belong to no table."""
+        part = cls(scratch_path(rows.sparkSession, "rows"), rows.schema)
+        rows.write.parquet(part.path)
+        return part
+
+
+def read_parts(spark: SparkSession, parts: Sequence[Part]) -> DataFrame:
+    """The rows of one or more parts in a single scan, with null for columns that a part lacks."""
+    fields = {field.name: field for part in parts for field in part.schema}
+    return spark.read.schema(StructType([*fields.values()])).parquet(*(part.path for part in parts))
+
+
 class _Storage(NamedTuple):
     format: str
     location: str
@@ -96,8 +118,13 @@ class Table:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows, creating the table if need be, and return them as stored.
 
-        Columns match by name. The table gains new ones, and missing ones read as null.
+        Columns match by name. The table gains new ones, and missing ones read as null. A value
+        that its column's stored type cannot hold exactly fails the append.
         """
+        return read_parts(self.spark, [self.add(rows, batch)])
+
+    def add(self, rows: DataFrame, batch: Batch | None = None) -> Part:
+        """As ``append``, but say where the rows are instead of reading them."""
         storage = self._storage_to_change()
         if storage:
             rows = self._aligned(rows)
@@ -111,16 +138,21 @@ class Table:
 
         part = f"{batch.writer}_{batch.number}" if batch else unique_name("rows")
         if storage and storage.reads_subfolders:
-            version = storage.location
-            self._add_part(rows, version, part)
-        else:
-            # The folder of a table that was made elsewhere is not ours to write in.
-            version = self._new_version(storage)
-            if storage:
-                self.read().write.parquet(f"{version}/{unique_name('rows')}")
-            rows.write.parquet(f"{version}/{part}")
-            self._point_at(version, rows.schema, storage)
-        return self.spark.read.schema(rows.schema).parquet(f"{version}/{part}")
+            self._add_part(rows, storage.location, part)
+            return Part(f"{storage.location}/{part}", rows.schema)
+
+        # The folder of a table that was made elsewhere is not ours to write in, so its rows are
+        # copied, though only once there is something to add.
+        version = self._new_version(storage)
+        added = Part(f"{version}/{part}", rows.schema)
+        rows.write.parquet(added.path)
+        if storage:
+            stored = self.read()
+            if rows.columns == stored.columns and read_parts(self.spark, [added]).isEmpty():
+                return added
+            stored.write.parquet(f"{version}/{unique_name('rows')}")
+        self._point_at(version, rows.schema, storage)
+        return added
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace rows and schema, and return the table as stored. ``rows`` may read the table."""
@@ -144,11 +176,12 @@ class Table:
             files.publish(self.spark, staged, f"{version}/{part}")
         self.spark.catalog.refreshTable(self.name)
 
-    def _append_to_delta(self, rows: DataFrame, batch: Batch | None) -> DataFrame:
+    def _append_to_delta(self, rows: DataFrame, batch: Batch | None) -> Part:
         once = {"txnAppId": batch.writer, "txnVersion": str(batch.number)} if batch else {}
-        rows = materialize(rows, "rows", self.spark)
-        rows.write.saveAsTable(self.name, DELTA, "append", mergeSchema="true", **once)
-        return rows
+        part = Part.in_scratch(rows)
+        writer = read_parts(self.spark, [part]).write
+        writer.saveAsTable(self.name, DELTA, "append", mergeSchema="true", **once)
+        return part
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's columns first, in the table's types."""
@@ -157,7 +190,7 @@ class Table:
         drifted = zip(stored, widened.schema)
         return widened.withColumns(
             {
-                old.name: widened[old.name].cast(old.dataType)
+                old.name: _exactly_as(old, widened[old.name], new.dataType)
                 for old, new in drifted
                 if old.dataType != new.dataType
             }
@@ -239,3 +272,10 @@ class Table:
 def as_table(spark: SparkSession, table: Table | str) -> Table:
     """Accept a table by name wherever a ``Table`` is expected."""
     return Table(spark, table) if isinstance(table, str) else table
+
+
+def _exactly_as(stored: StructField, value: Column, given: DataType) -> Column:
+    narrowed = value.try_cast(stored.dataType)
+    complaint = f"The {stored.dataType.simpleString()} column {stored.name} cannot hold "
+    refusal = F.raise_error(F.concat(F.lit(complaint), value.cast("string")))
+    return F.when(narrowed.try_cast(given).eqNullSafe(value), narrowed).otherwise(refusal)

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from termjury.functions.attempts import first_call_per_attempt, play_verdicts
 from termjury.functions.replies import VALID, parse_reply, rejected, review_fields
 from termjury.operators.concepts import set_members
-from termjury.operators.panels import recorded_outcomes
+from termjury.operators.skew import shuffle_partitions, spread_join
 from termjury.schemas import MAX_ATTEMPTS, PAIR, REVIEW_FIELDS, TASK
-from termjury.sources.scratch import materialize
+from termjury.sources.scratch import bucketed
 from termjury.sources.tables import Batch, Table
 from termjury.streaming.dedup import first_seen
 from termjury.streaming.sinks import KeyedTable, StreamRun
@@ -46,21 +47,26 @@ def route_replies(
 def track_outcomes(calls: DataFrame, outcomes: Table, run: StreamRun) -> StreamingQuery:
     """Keep each task's outcome current; a late call can overturn it.
 
-    The state of a task is the first call of each attempt, so the retry rule can be played anew.
+    The state of a task is the verdict on the first call of each attempt, so the retry rule can be
+    played anew. A reply is parsed once, where it is read, and is neither shuffled nor kept.
     """
-    current = recorded_outcomes(
-        _new_calls(calls, *TASK, "attempt", "started_at", "raw_llm_output", "call_error"),
-        F.count("*").alias("n_calls"),
-        F.max("started_at").alias("last_started_at"),
-    ).select(
-        *TASK,
-        "attempts",
-        "relevance_score",
-        "processing_error",
-        "parse_error",
-        "parse_success",
-        "n_calls",
-        "last_started_at",
+    answered = F.col("call_error").isNull()
+    judged = calls.withColumn("parsed", parse_reply(F.when(answered, F.col("raw_llm_output"))))
+    verdict = {
+        "status": F.when(answered, F.col("parsed.status")),
+        "relevance_score": review_fields(F.col("parsed"))["relevance_score"],
+    }
+    kept = [*TASK, "attempt", "started_at", "call_error", *verdict]
+    current = (
+        _new_calls(judged.withColumns(verdict), *kept)
+        .groupBy(*TASK)
+        .agg(
+            first_call_per_attempt(*verdict).alias("slots"),
+            F.count("*").alias("n_calls"),
+            F.max("started_at").alias("last_started_at"),
+        )
+        .withColumn("outcome", play_verdicts(F.col("slots")))
+        .select(*TASK, "outcome.*", "n_calls", "last_started_at")
     )
     return run.for_each_batch(current, "update", KeyedTable(outcomes, TASK).upsert)
 
@@ -101,11 +107,13 @@ def track_progress(
     """Keep each set's numbers of planned, started and finished tasks current.
 
     A task finishes with a valid reply or with its last attempt, so failed tasks finish too. Each
-    task reports each milestone once, which is why the counts never fall.
+    task reports each milestone once, which is why the counts never fall. The members are stored
+    in sorted buckets, each with its set's total, so that no batch has to shuffle them.
     """
-    members = materialize(set_members(concepts), "members")
+    members = set_members(concepts)
     planned = members.groupBy("concept_set_id").agg((F.count("*") * len(models)).alias("n_planned"))
-    planned = materialize(planned, "planned")
+    buckets = run.partitions or shuffle_partitions(concepts.sparkSession)
+    members = bucketed(spread_join(members, planned, ["concept_set_id"]), "members", buckets, PAIR)
 
     valid = parse_reply(F.col("raw_llm_output"))["status"] == VALID
     final = (F.col("attempt") == MAX_ATTEMPTS) | (F.col("call_error").isNull() & valid)
@@ -120,10 +128,10 @@ def track_progress(
         .join(members, list(PAIR))
         .groupBy("concept_set_id")
         .agg(
+            F.max("n_planned").alias("n_planned"),
             F.count_if(F.col("milestone") == "started").alias("n_started"),
             F.count_if(F.col("milestone") == "finished").alias("n_finished"),
         )
-        .join(planned, "concept_set_id")
         .selectExpr(
             "concept_set_id",
             "n_planned",

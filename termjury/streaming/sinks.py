@@ -79,7 +79,7 @@ class KeyedTable:
     Rewriting the table for each batch would cost as much as the table is long. So a batch only
     appends to ``<name>_changes``, and ``<name>`` is a view of each key's latest change.
     Superseded changes are dropped every ``compact_every`` batches. Batch numbers order the
-    changes, so a stream with a new checkpoint needs a new table.
+    changes, so the table takes one writer only: a stream with a new checkpoint is refused.
     """
 
     table: Table
@@ -90,7 +90,11 @@ class KeyedTable:
         """Make ``changed`` the current rows of their keys."""
         spark = self.table.spark
         log = replace(self.table, name=f"{self.table.name}_changes")
-        log.append(changed.withColumn("batch_number", F.lit(batch.number).cast("long")), batch)
+        earlier = log.read().first() if log.exists() else None
+        if earlier and earlier.asDict().get("writer") not in (None, batch.writer):
+            raise ValueError(f"{self.table.name} is kept by another stream; give this one a new table")
+        origin = {"batch_number": F.lit(batch.number).cast("long"), "writer": F.lit(batch.writer)}
+        log.append(changed.withColumns(origin), batch)
         latest = f"""
             FROM (
                 SELECT *, row_number() OVER (
@@ -101,4 +105,4 @@ class KeyedTable:
         if not self.table.exists():
             spark.sql(f"CREATE VIEW {self.table.name} AS SELECT {columns} {latest}")
         if (batch.number + 1) % self.compact_every == 0:
-            log.replace(spark.sql(f"SELECT {columns}, batch_number {latest}"))
+            log.replace(spark.sql(f"SELECT {columns}, batch_number, writer {latest}"))

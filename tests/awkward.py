@@ -4,6 +4,7 @@ All names, replies and error messages here are made up for the tests, many of th
 purpose. Values come from tiny pools, so rare combinations are common.
 """
 
+import json
 import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -118,6 +119,7 @@ def write_awkward_study(folder: Path, seed: int = 1, scale: float = 1.0) -> str:
         "model_calls": (_calls(pick, some(1500), midnight), schemas.MODEL_CALLS),
         "concept_links": (links, schemas.CONCEPT_LINKS),
         "expert_decisions": (decisions, schemas.EXPERT_DECISIONS),
+        **_batch_tables(random.Random(seed), some(150)),
     }
     for name, (rows, schema) in tables.items():
         records = [dict(zip(schema.names, row)) for row in pick.sample(rows, len(rows))]
@@ -155,6 +157,25 @@ def _ledger_row(pick: random.Random, listing: tuple, conditions: list[tuple]) ->
     )
 
 
+def _batch_tables(pick: random.Random, numbers: range) -> dict[str, tuple]:
+    one = pick.choice
+    requests = [
+        (n, one(TEXTS), n // 3, one([1, None]), one(TEXTS), one(MODELS[:4]), 0.5, one(TEXTS[1:]))
+        for n in numbers
+    ]
+    replies = []
+    for request in [*numbers, *(-n - 1 for n in numbers[:5])]:
+        for _ in range(one([0, 1, 2, 4, 5, 5, 5, 7, 7])):
+            content = one([awkward_reply(pick)] * 8 + [5, ["x"]])
+            good = json.dumps({"choices": [{"message": {"content": content}}]}, indent=one([None, 1]))
+            body = one([good] * 12 + [None, "", "<html>", good[:-1], good + "x", '{"choices": []}'])
+            replies.append((pick.getrandbits(60), request, one([200] * 6 + [429]), body))
+    return {
+        "batch_requests": (requests, schemas.BATCH_REQUESTS),
+        "batch_replies": (replies + replies[::7], schemas.BATCH_REPLIES),
+    }
+
+
 def _calls(pick: random.Random, numbers: range, midnight: datetime) -> list[tuple]:
     one = pick.choice
     calls = []

@@ -20,6 +20,8 @@ TABLES = (
     "model_calls",
     "concept_links",
     "expert_decisions",
+    "batch_requests",
+    "batch_replies",
 )
 
 

@@ -27,6 +27,8 @@ def test_options_take_the_types_of_the_job():
     parse = cli.build_parser().parse_args
     assert parse(["review_conditions", "in", "--sets-per-commit", "7"]).sets_per_commit == 7
     assert parse(["export_review_sheet", "in", "--models", "a", "b"]).models == ["a", "b"]
+    live = parse(["review_condition", "in", "--deployments", "a=b=c", "--table-format", "delta"])
+    assert (live.deployments, live.table_format, live.endpoint) == ({"a": "b=c"}, "delta", None)
     with pytest.raises(SystemExit):
         parse(["review_with_hosted_models", "in"])
 
@@ -67,3 +69,11 @@ def test_a_missing_ledger_is_empty_but_a_missing_study_is_an_error(spark, awkwar
         curation.consensus_scores(spark, str(study))
     shutil.copytree(awkward_study, study, ignore=shutil.ignore_patterns("review_ledger*"))
     assert ("stored",) not in bag(planning.plan_conditions(spark, str(study)), "status")
+
+
+def test_further_columns_of_a_stored_ledger_survive_a_review(spark, awkward_study, tmp_path):
+    study = tmp_path / "study"
+    shutil.copytree(awkward_study, study, ignore=shutil.ignore_patterns("review_ledger*"))
+    ledger = spark.read.parquet(f"{awkward_study}/review_ledger.parquet")
+    ledger.selectExpr("*", "true AS mentioned").write.parquet(f"{study}/review_ledger.parquet")
+    assert review.review_conditions(spark, str(study)).where("mentioned").count() == ledger.count()

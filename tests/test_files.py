@@ -3,7 +3,6 @@
 import json
 import random
 from collections import Counter
-from pathlib import Path
 
 import pytest
 
@@ -67,6 +66,12 @@ def test_files_may_differ_in_column_order_extras_and_line_ends(folder, load):
     )
 
 
+def test_there_is_no_limit_on_the_number_of_layouts(folder, load):
+    for number in range(101):
+        (folder / f"{number}.csv").write_text(f"note{number},{HEADER}\nhi,{number},n,,,t,1\n")
+    assert bag(load()[0], "concept_id") == Counter(zip(range(101)))
+
+
 def test_a_header_without_a_required_column_fails_the_load(folder, load):
     (folder / "a.csv").write_text(f"{HEADER}\n1,one,,,t,10\n")
     (folder / "b.csv").write_text("concept_id,concept_name,synonyms,concept_set_id\n")
@@ -94,9 +99,10 @@ def test_a_new_export_replaces_the_old_one_unless_it_fails(spark, folder):
         broken = requests(*rows).selectExpr("llm_model", "string(raise_error('lost')) AS prompt")
         exports.write_requests(broken, str(folder))
 
-    assert bag(exports.read_requests(spark, str(folder))) == Counter(rows)
-    (part,) = Path(exports.current_edition(spark, str(folder))).glob("llm_model=007/*.json")
-    assert json.loads(part.read_text())["concept_id"] == 2
+    assert bag(exports.read_requests(spark, str(folder), schemas.REQUESTS)) == Counter(rows)
+    lines = [line for part in folder.rglob("*.json") for line in part.read_bytes().splitlines()]
+    assert sorted(json.loads(line)["prompt"] for line in lines) == sorted(row[-1] for row in rows)
+    assert list(folder.with_name(f"{folder.name}.history").glob("*/replaced/llm_model=old/*.json"))
     assert (folder / "notes.txt").exists()
 
 

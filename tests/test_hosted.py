@@ -10,7 +10,10 @@ import pytest
 
 from termjury import ChatService, Model
 from termjury.jobs.review import review_with_hosted_models
+from termjury.jobs.upkeep import refresh_stale_sets, retry_failed_evaluations
 from termjury.sources import hosted
+from termjury.sources.dataset import Dataset
+from termjury.sources.scratch import unique_name
 from tests.clients import table_reply
 from tests.support import bag
 
@@ -52,6 +55,10 @@ def test_with_an_api_version_the_model_is_a_deployment(monkeypatch):
     assert request.unredirected_hdrs == {"Api-key": KEY}
 
 
+def test_a_service_may_need_no_key():
+    assert sent_by().unredirected_hdrs == {}
+
+
 def test_a_refusal_keeps_its_reason_but_not_the_key():
     refusal = HTTPError(ENDPOINT, 429, "", {}, io.BytesIO(f"slow down, {KEY}".encode()))
     service = ChatService(ENDPOINT, KEY)
@@ -65,7 +72,7 @@ def test_incomplete_settings_are_refused():
     with pytest.raises(ValueError, match="http"):
         ChatService("file:///etc", KEY)
     with pytest.raises(ValueError, match="api_key or key_variable"):
-        ChatService(ENDPOINT)
+        ChatService(ENDPOINT, KEY, "MADE_UP_KEY")
     with pytest.raises(RuntimeError, match="UNSET_MADE_UP_KEY"):
         sent_by(key_variable="UNSET_MADE_UP_KEY")
 
@@ -82,3 +89,36 @@ def test_a_hosted_review_stores_the_replies_and_never_the_key(spark, awkward_stu
     added = bag(results.exceptAll(stored), "llm_model", "relevance_score", "reasoning")
     assert set(added) == {("dune/instruct 2", "0.5", "Bearer [redacted]")}
     assert KEY not in str(results.collect())
+
+
+@pytest.mark.parametrize("status", [401, 403])
+def test_a_wrong_key_stops_the_run_and_marks_no_set_as_done(spark, awkward_study, status):
+    def refuse(request, timeout):
+        raise HTTPError(ENDPOINT, status, "", {}, io.BytesIO(f"who is {KEY}?".encode()))
+
+    name = unique_name("results")
+    with pytest.raises(Exception, match=f"AccessDenied: Status {status}") as raised:
+        review_with_hosted_models(
+            spark, awkward_study, endpoint=ENDPOINT, api_key=KEY, table=name, transport=refuse
+        )
+    assert KEY not in str(raised.value)
+    assert bag(spark.table(name)) == bag(Dataset(spark, awkward_study).ledger)
+
+
+def test_failed_rows_are_retried_through_the_service(spark, awkward_study):
+    def answer(request, timeout):
+        return completion(table_reply(5, json.loads(request.data)["model"]))
+
+    mended = retry_failed_evaluations(
+        spark, awkward_study, endpoint=ENDPOINT, deployments={"alder_chat": "big"}, transport=answer
+    )
+    own = bag(mended.where("llm_model = 'alder_chat'"), "parse_success", "reasoning")
+    assert set(own) == {(True, "same"), (True, "far"), (True, "big")}
+
+
+def test_upkeep_of_a_named_table_needs_a_choice_of_answers(spark, awkward_study):
+    name = unique_name("results")
+    with pytest.raises(ValueError, match="answers, clients and endpoint"):
+        refresh_stale_sets(spark, awkward_study, table=name)
+    assert not spark.catalog.tableExists(name)
+    assert not refresh_stale_sets(spark, awkward_study, table=name, answers="recorded").isEmpty()

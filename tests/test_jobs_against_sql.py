@@ -5,6 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from termjury.jobs import (
+    batch,
+    batch_sql,
     curation,
     curation_sql,
     learning,
@@ -41,6 +43,8 @@ STATEMENTS = {
     review.review_with_prompt_reuse: review_sql.ANSWERS_WITH_REUSE,
     review.evaluate_concepts: review_sql.EVALUATIONS_OF_ALL_SETS,
     review.invoke_models: review_sql.FIRST_REHEARSED_REPLIES,
+    batch.import_batch_replies: batch_sql.ROWS_OF_ANSWERED_SETS,
+    batch.resubmit_batch_requests: batch_sql.UNFINISHED_REQUESTS,
     planning.validate_concept_source: planning_sql.SOURCE_PROFILE,
     planning.distinct_concept_names: planning_sql.CONCEPT_NAMES,
     planning.prepare_concepts: planning_sql.PREPARED_CONCEPTS,
@@ -72,11 +76,13 @@ STATEMENTS = {
     upkeep.backfill_added_model: upkeep_sql.BACKFILLED_ROWS,
     upkeep.refresh_stale_sets: upkeep_sql.LEDGER_AFTER_REFRESH,
     upkeep.sync_concept_changes: upkeep_sql.SYNC_COUNTS,
+    upkeep.bring_ledger_up_to_date: upkeep_sql.UP_TO_DATE_LEDGER,
     upkeep.compact_ledger: upkeep_sql.COMPACTED_LEDGER,
     curation.consensus_scores: curation_sql.CONSENSUS,
     curation.publish_typed_scores: curation_sql.TYPED_SCORES,
     curation.curate_concept_sets: curation_sql.SET_DEFINITIONS,
     curation.propose_set_edits: curation_sql.SET_EDITS,
+    curation.release_concept_sets: curation_sql.FINAL_MEMBERSHIPS,
     curation.export_review_sheet: curation_sql.REVIEW_SHEET,
     curation.set_record_coverage: curation_sql.RECORD_COVERAGE,
     curation.misplaced_concepts: curation_sql.MISPLACEMENTS,

@@ -17,6 +17,12 @@ def prepared(spark, *texts):
     return frame_of(spark, list(enumerate(texts)), "concept_id long, text string")
 
 
+class DroppedBody:
+    @property
+    def content(self):
+        raise ConnectionError("reset")
+
+
 def follow_plan(prompt: str, attempt: int) -> object:
     """The concept's text lists what each attempt does."""
     step = prompt.rpartition("\n")[2].split()[attempt - 1]
@@ -27,6 +33,7 @@ def follow_plan(prompt: str, attempt: int) -> object:
         "rows": table_reply() + "\n| 1 | a | b | c |",
         "text": table_reply(),
         "object": SimpleNamespace(content=table_reply()),
+        "dropped": DroppedBody(),
         "none": SimpleNamespace(content=None),
         "broken": "half " + chr(0xD83D),
     }[step]
@@ -37,6 +44,7 @@ def test_errors_and_bad_replies_share_five_attempts(spark, calls):
         "text": (1, True, "5", table_reply(), "", ""),
         "object": (1, True, "5", table_reply(), "", ""),
         "fail text": (2, True, "5", table_reply(), "down 1", ""),
+        "dropped text": (2, True, "5", table_reply(), "reset", ""),
         "prose none broken rows text": (5, True, "5", table_reply(), "", "multiple_data_rows"),
         "fail fail fail fail fail text": (5, False, "", "", "down 5", ""),
         "fail prose fail fail fail text": (5, False, "", PROSE, "down 5", "too_few_lines"),
@@ -75,6 +83,12 @@ def test_calls_in_flight_stay_within_the_limit(spark, calls, limit):
     assert min(limit, 2) <= peak <= limit
 
 
+@pytest.mark.parametrize(("limit", "expected"), [(1, (1, 1)), (7, (7, 1)), (15, (5, 3)), (32, (8, 4))])
+def test_a_limit_on_calls_is_spread_over_tasks(calls, limit, expected):
+    eight_cores = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=8))
+    assert calls.panel(max_concurrent_calls=limit)._parallelism(eight_cores) == expected
+
+
 def test_the_pause_after_call_errors_doubles(spark, calls):
     panel = calls.panel(script=follow_plan, backoff_seconds=0.1)
     evaluate(prepared(spark, "fail fail text"), panel, "R").collect()

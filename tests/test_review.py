@@ -1,8 +1,10 @@
 """The resumable review: what it calls, what it saves, and what survives a failure."""
 
 import os
+import re
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,12 +17,12 @@ from termjury import (
     review_condition,
     review_conditions,
 )
-from termjury.operators import panels
+from termjury.operators.conditions import as_conditions, candidates_of, first_per_set
 from termjury.schemas import EVALUATION, LEDGER, REVIEW_FIELDS
 from termjury.sources.dataset import Dataset
 from termjury.sources.scratch import unique_name
 from tests.clients import table_reply
-from tests.support import bag, concepts_of, frame_of, ledger_of
+from tests.support import bag, concepts_of, final_plan, frame_of, ledger_of
 
 
 def named(*set_ids):
@@ -140,7 +142,8 @@ def test_mistakes_are_reported_before_any_call(concepts, calls, table):
         "either a panel or a grader": {"concepts": concepts},
         "no models": {"concepts": concepts, "panel": RecordedPanel(concepts)},
         "sets_per_commit": {"concepts": concepts, "panel": panel, "sets_per_commit": 0},
-        TICKET: {"concepts": concepts, "grader": lambda candidates: candidates.drop(TICKET)},
+        TICKET: {"concepts": concepts, "grader": lambda rows: rows.groupBy("text").count()},
+        "live panel": {"concepts": concepts, "grader": lambda rows: rows, "log": "calls"},
     }
     for message, arguments in mistakes.items():
         with pytest.raises(ValueError, match=message):
@@ -148,12 +151,71 @@ def test_mistakes_are_reported_before_any_call(concepts, calls, table):
     assert not table.exists() and not calls.take()
 
 
-def test_the_log_is_filtered_by_broadcast_only_up_to_a_limit(spark, awkward_study, monkeypatch):
-    monkeypatch.setattr(panels, "MAX_FILTER_SETS", 2)
+def noted(candidates):
+    return [candidates["concept_id"], F.length("clinical_prompt").alias("note")]
+
+
+GRADERS = {
+    "columns": noted,
+    "plain rows": lambda rows: rows.where("concept_id > 0").select(noted(rows)),
+    "wrong tags": lambda rows: rows.select(*noted(rows), F.lit(0).alias("concept_set_id")),
+    "grouped by set": lambda rows: rows.groupBy("concept_set_id", *noted(rows)).agg({}),
+}
+
+
+@pytest.mark.parametrize("form", GRADERS)
+def test_a_grader_need_not_know_about_tickets(concepts, form):
+    results = review_conditions(named(1, 2), concepts, grader=GRADERS[form]).results
+    assert results.columns == ["condition", "concept_set_id", "concept_id", "note"]
+    assert bag(results) == Counter([("c1", 1, 1, 2), ("c1", 1, 2, 2), ("c2", 2, 2, 2)])
+
+
+def test_the_log_is_filtered_lazily_for_any_number_of_sets(spark, awkward_study):
     panel = RecordedPanel(Dataset(spark, awkward_study).calls)
-    few, many = (spark.range(count).toDF("concept_set_id") for count in (2, 3))
-    assert set(bag(panel.for_sets(few).calls, "concept_set_id")) == {(0,), (1,)}
-    assert panel.for_sets(many) is panel
+    many = spark.range(5, 200_000).toDF("concept_set_id")
+    assert set(bag(panel.for_sets(many).calls, "concept_set_id")) == {(5,), (6,)}
+    panel.for_sets(many.where("raise_error('no row may be read yet') IS NULL"))
+
+
+def test_descriptions_are_no_part_of_a_shuffle_key(spark, concepts):
+    plan = final_plan(candidates_of(first_per_set(as_conditions(spark, named(1, 2))), concepts))
+    keys = re.findall(r"hashpartitioning\(.*", plan)
+    assert keys and not any("clinical_prompt" in key or "condition" in key for key in keys)
+
+
+def test_the_log_is_scanned_once_for_all_commits(spark, awkward_study, table):
+    study, scanned = Dataset(spark, awkward_study), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    panel = RecordedPanel(study.calls.mapInArrow(count_rows, study.calls.schema), ["alder_chat"])
+    review = review_conditions(study.conditions, study.concepts, panel, table=table, tasks_per_commit=40)
+    assert len(review.commits) > 2 and scanned.value == study.calls.count()
+    assert final_plan(review.added).count("FileScan") == 1
+
+
+def test_a_live_review_saves_as_it_goes_by_default(concepts, calls, table):
+    def stop_at_the_last_set(prompt, attempt):
+        if "p4" in prompt:
+            raise SystemExit("power cut")
+        return table_reply()
+
+    with pytest.raises(Exception, match="power cut"):
+        review_conditions(named(1, 2, 3, 4), concepts, calls.panel(script=stop_at_the_last_set), table=table)
+    assert bag(table.read(), "concept_set_id") == {(1,): 2, (2,): 1, (3,): 3}
+
+
+def test_concepts_may_come_from_pandas(spark, calls):
+    concepts = pd.DataFrame(
+        {"concept_id": [7, None], "concept_name": ["seven", None], "concept_set_id": 1}
+    ).assign(synonyms=None, ancestors=float("nan"), type="resolved_source", extra=object())
+    results = review_conditions(named(1), concepts, calls.panel(), "R").results
+    assert results.dtypes == [(field.name, field.dataType.simpleString()) for field in LEDGER]
+    assert bag(results, "concept_id", "concept_name") == {(7, "seven"): 1, (None, None): 1}
+    assert sorted(call["prompt"].count("seven") for call in calls.take()) == [0, 3]
 
 
 def test_ids_keep_the_callers_types(concepts, calls):

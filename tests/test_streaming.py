@@ -126,6 +126,37 @@ def test_a_keyed_table_drops_superseded_changes(spark, table):
     assert spark.table(f"{table.name}_changes").count() == 6
 
 
+def test_a_keyed_table_refuses_a_stream_with_another_checkpoint(spark, table):
+    keyed = KeyedTable(table, ["id"])
+    keyed.upsert(spark.range(1), Batch("old", 7))
+    with pytest.raises(ValueError, match="another stream"):
+        keyed.upsert(spark.range(1), Batch("new", 0))
+
+
+def last_plan(spark, folder, name, table, capsys) -> list[str]:
+    study = Study(spark, folder)
+    arriving, run = replay(study.calls, batches=1)
+    query = STREAMS[name][1](study, arriving, table, run)
+    query.awaitTermination()
+    query.explain()
+    return capsys.readouterr().out.splitlines()
+
+
+def test_no_reply_reaches_the_state_of_task_outcomes(spark, awkward_study, table, capsys):
+    plan = "".join(last_plan(spark, awkward_study, "outcomes", table, capsys))
+    stateful, _, reading = plan.rpartition("Exchange")
+    assert "StateStoreSave" in stateful
+    assert "raw_llm_output" in reading and "raw_llm_output" not in stateful
+
+
+def test_members_are_not_shuffled_for_a_batch(spark, awkward_study, table, capsys, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = last_plan(spark, awkward_study, "progress", table, capsys)
+    calls_scan, members_scan = (at for at, line in enumerate(plan) if "FileScan" in line)
+    assert "Bucketed: true" in plan[members_scan]
+    assert not any("Exchange" in line for line in plan[calls_scan:])
+
+
 def test_a_replay_comes_in_several_batches_and_leaves_the_session_as_it_was(spark, configure):
     configure({"spark.sql.shuffle.partitions": 1_000})
     batches, settings = [], spark.conf.getAll

@@ -41,6 +41,13 @@ def test_columns_match_by_name_and_keep_their_stored_types(spark, table):
     assert bag(table.read()) == Counter([(1, "x", None), (2, None, True)])
 
 
+def test_a_value_is_never_narrowed_to_fit_its_column(spark, table):
+    table.append(spark.sql("SELECT 1 AS weight"))
+    with pytest.raises(Exception, match="column weight cannot hold 0.7"):
+        table.append(spark.sql("SELECT 0.7D AS weight"))
+    assert bag(table.read()) == {(1,): 1}
+
+
 def test_a_repeated_batch_adds_nothing(spark, table):
     for number in (0, 0, 1, 1):
         table.append(spark.range(number, number + 1), Batch("writer", number))
@@ -108,6 +115,8 @@ def test_files_that_a_table_started_from_are_never_changed(spark, table, tmp_pat
     spark.range(2).write.parquet(str(source))
     listing = sorted(source.rglob("*"))
     table.start_from(str(source), spark.range(0).schema)
+    table.append(spark.range(0))
+    assert set(local_files(table.read())) <= set(listing)
     table.append(spark.range(2, 3))
     assert ids(table.read()) == [0, 1, 2]
     assert sorted(source.rglob("*")) == listing

@@ -1,14 +1,17 @@
 """Upkeep pays only for what it mends, and a second run finds nothing to do."""
 
 from collections import Counter
+from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from termjury import RecordedPanel, review_conditions
+from termjury import RecordedPanel, Table, review_conditions
 from termjury.operators.conditions import as_conditions
 from termjury.plans import upkeep
-from termjury.plans.publishing import publish_scores
+from termjury.plans.publishing import publish_scores, release_sets
+from termjury.plans.renewal import bring_up_to_date
 from termjury.schemas import MODEL_CALLS
 from tests.clients import table_reply
 from tests.support import bag, concepts_of, frame_of, ledger_of
@@ -146,3 +149,46 @@ def test_publishing_again_replaces_scores_and_quarantine(stored, new_table):
         assert publish_scores(stored.read(), scores, quarantine).count() == 3
     assert bag(scores.read(), "concept_id", "score") == {(1, 1): 1, (3, 1): 1}
     assert bag(quarantine.read(), "reject_reason", "raw_llm_output") == {("failed", ""): 1}
+
+
+def test_one_run_mends_missing_failed_and_outdated_rows(spark, stored, conditions, calls, new_table):
+    stored.replace(stored.read().withColumn("note", F.lit("mine")))
+    concepts = concepts_of(spark, {1: [1, 2], 2: [3], 3: [5]}).replace("term 3", "reworded")
+    archive = new_table("archive")
+    for asked in (["term 2", "reworded", "term 5"], []):
+        table = bring_up_to_date(stored, archive, conditions, concepts, calls.panel(), "R")
+        assert terms_called(calls) == Counter(("a", term) for term in asked)
+        assert scores_of(table) == [(1, "1"), (2, "5"), (3, "5"), (5, "5")]
+        assert bag(table.dropna(subset="note"), "concept_id") == {(1,): 1}
+        assert bag(archive.read(), "concept_id", "note") == {(2, "mine"): 1, (3, "mine"): 1}
+
+
+def test_an_update_that_stops_keeps_whole_sets_and_archives_once(
+    spark, stored, conditions, calls, new_table
+):
+    archive, replace, done = new_table("archive"), Table.replace, []
+    concepts = concepts_of(spark, SETS)
+    run = partial(bring_up_to_date, stored, archive, conditions, concepts, calls.panel(), "New")
+
+    def fail_the_second(table, rows):
+        if done:
+            raise OSError("power cut")
+        done.append(replace(table, rows))
+
+    with patch.object(Table, "replace", fail_the_second), pytest.raises(OSError):
+        run()
+    assert scores_of(stored.read()) == [(1, "5"), (2, "5"), (3, "1")]
+    calls.take()
+    assert scores_of(run()) == [(1, "5"), (2, "5"), (3, "5")]
+    assert terms_called(calls) == {("a", "term 3"): 1}
+    assert scores_of(archive.read()) == [(1, "1"), (2, ""), (3, "1")]
+
+
+def test_releasing_again_replaces_the_sets_and_the_change_log(spark, new_table):
+    released, changes = new_table("released"), new_table("changes")
+    rows = [(1, 1, True, True, "source"), (1, 2, True, False, "expert"), (1, 3, False, True, "panel")]
+    columns = "concept_set_id int, concept_id int, was_member boolean, included boolean, basis string"
+    for _ in range(2):
+        release_sets(frame_of(spark, rows, columns), released, changes)
+    assert bag(released.read(), "concept_id") == {(1,): 1, (3,): 1}
+    assert bag(changes.read()) == Counter(rows[1:])
