@@ -22,9 +22,10 @@ from termjury.llm.latent_space import (
     STRIDE,
     LatentSpace,
     Passages,
+    TermVectors,
     fit_latent_space,
+    row_lengths,
     terms_of,
-    unit_rows,
 )
 from termjury.llm.words import plain_words
 from termjury.operators.skew import spread_join
@@ -83,13 +84,13 @@ def find_contamination(
     nothing, rows with the same id count as one, also if it is null, and other columns are ignored.
     """
     space = space or fit_latent_space(docs)
-    texts = texts_of(docs)
+    texts, idf, table = texts_of(docs), space.idf, space.term_vectors()
 
     def search(items: pa.Table) -> DataFrame:
         def run(batches: Batches) -> Batches:
             searcher = None
             for batch in portions(batches):
-                searcher = searcher or _Searcher(items, space, evidence)
+                searcher = searcher or _Searcher(items, idf, table, evidence)
                 yield pa.RecordBatch.from_pylist(list(searcher.matches(batch)), _MATCH)
 
         schema = "doc_id long, item_id long, cosine double, overlap double, has_answer boolean"
@@ -151,20 +152,22 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 class _Searcher:
     """One block of items, with the latent vectors of their passages."""
 
-    def __init__(self, items: pa.Table, space: LatentSpace, evidence: Evidence) -> None:
+    def __init__(
+        self, items: pa.Table, idf: np.ndarray, table: TermVectors, evidence: Evidence
+    ) -> None:
         self.evidence = evidence
         self.ids = items["item_id"].to_pylist()
         self.items = plain_words(items["text"].combine_chunks())
         self.answers = plain_words(items["answer"].combine_chunks())
-        self.table = space.term_vectors()
+        self.table = table
         self.queries = Passages(self.items)
-        self.words = self.queries.words()
-        self.weights = space.idf[terms_of(self.words, len(space.idf))]
+        self.words = self.queries.joined(self.queries.halves)
+        self.weights = idf[terms_of(self.words, len(idf))]
         # The cosine to expect if a passage holds all the words of a shorter one.
         lengths = np.maximum(np.count_nonzero(self.words, axis=1), evidence.min_words)
         self.reach = np.sqrt(lengths / PASSAGE_WORDS).astype(np.float32)
-        vectors = [self.table[:0], *(part for _, part in self.queries.project(self.table))]
-        self.vectors = unit_rows(np.concatenate(vectors)) / self.reach[:, None]
+        vectors = np.vstack([table.levels[:0], *dict(self.queries.project(table)).values()])
+        self.vectors = vectors / (row_lengths(vectors) * self.reach)[:, None]
 
     def matches(self, docs: pa.RecordBatch) -> Iterator[dict]:
         words = plain_words(docs["text"])
@@ -174,35 +177,43 @@ class _Searcher:
         for (text, item, start), cosine in stretches.items():
             if verdict := self._check(words.of(text), item, start):
                 ids = {"doc_id": docs["doc_id"][text].as_py(), "item_id": self.ids[item]}
-                yield {**ids, "cosine": min(float(cosine), 1.0), **verdict}
+                yield {**ids, "cosine": min(cosine, 1.0), **verdict}
 
     def _candidates(self, passages: Passages) -> Iterator[tuple]:
         """Text, item, the word at which the item would start there, and the cosine."""
+        found = list(self._close_passages(passages))
+        if not found:
+            return iter(())
+        passage, query, cosine = map(np.concatenate, zip(*found, strict=True))
+        start = passages.start[passage] - self.queries.start[query]
+        columns = passages.text[passage], self.queries.text[query], start, cosine * self.reach[query]
+        borne_out = self._terms_agree(passages, passage, query)
+        return zip(*(column[borne_out].tolist() for column in columns), strict=True)
+
+    def _close_passages(self, passages: Passages) -> Iterator[tuple]:
+        """Arrays of passage, item passage and cosine, for all pairs that reach the threshold."""
         for at, vectors in passages.project(self.table):
-            vectors = unit_rows(vectors)
+            lengths = row_lengths(vectors)
+            needed = lengths * self.evidence.cosine
             for skip in range(0, len(self.vectors), _QUERIES_AT_ONCE):
-                cosines = vectors @ self.vectors[skip : skip + _QUERIES_AT_ONCE].T
-                close = np.flatnonzero(cosines >= self.evidence.cosine)
-                passage, query = np.divmod(close, cosines.shape[1])
-                passage, query = passage + at, query + skip
-                borne_out = self._terms_agree(passages, passage, query)
-                passage, query = passage[borne_out], query[borne_out]
-                yield from zip(
-                    passages.text[passage],
-                    self.queries.text[query],
-                    passages.start[passage] - self.queries.start[query],
-                    cosines.ravel()[close[borne_out]] * self.reach[query],
-                    strict=True,
-                )
+                products = vectors @ self.vectors[skip : skip + _QUERIES_AT_ONCE].T
+                close = np.flatnonzero(products.max(axis=1) >= needed)
+                reached = products[close] >= needed[close, None]
+                row, query = np.divmod(np.flatnonzero(reached), products.shape[1])
+                passage = close[row]
+                yield passage + at, query + skip, products[passage, query] / lengths[passage]
 
     def _terms_agree(self, passages: Passages, passage: np.ndarray, query: np.ndarray) -> np.ndarray:
         rows = passages.first[passage, None] + np.arange(-1, 3)
-        around = passages.halves.take(rows, axis=0, mode="clip")
+        around = passages.halves.astype(np.uint32).take(rows, axis=0, mode="clip")
         around[passages.start[passage] == 0, 0] = 0
         around[passages.start.take(passage + 1, mode="wrap") == 0, -1] = 0
-        present = (self.words[query, :, None] == around.reshape(-1, 1, 4 * STRIDE)).any(axis=2)
-        weights = self.weights[query]
-        return (weights * present).sum(axis=1) >= self.evidence.term_weight * weights.sum(axis=1)
+        wanted = self.words[query].T.astype(np.uint32, order="C")
+        present = np.zeros(wanted.shape, bool)
+        for word in np.ascontiguousarray(around.reshape(-1, 4 * STRIDE).T):
+            present |= wanted == word
+        weights = self.weights[query].T
+        return (weights * present).sum(axis=0) >= self.evidence.term_weight * weights.sum(axis=0)
 
     def _check(self, text: np.ndarray, item: int, start: int) -> dict | None:
         wanted, evidence = self.items.of(item).tolist(), self.evidence

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from termjury.llm.batches import Batches, portions, sum_arrays, texts_of
 from termjury.llm.words import Hashes, mix, places, plain_words, random_words
 
-# A passage starts at every eighth word and has sixteen, so it overlaps half of the next.
+# A passage has sixteen words. For searching, one starts at every eighth word.
 STRIDE = 8
 PASSAGE_WORDS = 2 * STRIDE
 
 # The random test matrix has this many entries of 1 or -1 for each passage.
 _TEST_ENTRIES = 3
-_PASSAGES_AT_ONCE = 512
+_PASSAGES_AT_ONCE = 256
 
 
 class Passages:
@@ -30,33 +30,42 @@ class Passages:
     once, which damps term frequencies: else texts that repeat one word would shape the space.
     """
 
-    def __init__(self, words: Hashes) -> None:
-        rows = np.where(words.sizes > 0, np.maximum(-(-words.sizes // STRIDE), 2), 0)
+    def __init__(self, words: Hashes, overlapping: bool = True) -> None:
+        step = 1 if overlapping else 2
+        further = -(-np.maximum(words.sizes - PASSAGE_WORDS, 0) // (step * STRIDE))
+        counts = np.where(words.sizes > 0, 1 + further, 0)
+        rows = np.where(words.sizes > 0, 2 + further * step, 0)
         padding = np.repeat(words.bounds[1:], rows * STRIDE - words.sizes)
         self.halves = np.sort(np.insert(words.values, padding, 0).reshape(-1, STRIDE))
         self.halves[:, 1:] *= self.halves[:, 1:] != self.halves[:, :-1]
-        counts = np.maximum(rows - 1, 0)
         self.text = np.repeat(np.arange(len(words)), counts)
-        self.start = places(counts) * STRIDE
-        self.first = (np.cumsum(rows) - rows)[self.text] + places(counts)
+        self.start = places(counts) * step * STRIDE
+        self.first = (np.cumsum(rows) - rows)[self.text] + self.start // STRIDE
 
     def __len__(self) -> int:
         return len(self.first)
 
-    def words(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """One row of word hashes for each chosen passage."""
-        return np.hstack([self.halves[self.first[chosen]], self.halves[self.first[chosen] + 1]])
+    def joined(self, halves: np.ndarray) -> np.ndarray:
+        """One row for each passage, from an array that is laid out like ``halves``."""
+        return np.hstack([halves[:-1], halves[1:]]).take(self.first, axis=0)
 
-    def project(self, table: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """The sum of each passage's rows of ``table``, in portions, each with its first number."""
-        terms = terms_of(self.halves, len(table))
+    def project(self, table: "TermVectors") -> Iterator[tuple[int, np.ndarray]]:
+        """The sum of each passage's term vectors, in portions, each with its first number."""
+        terms = np.ascontiguousarray(terms_of(self.halves, len(table.levels)).T)
         for at in range(0, len(self), _PASSAGES_AT_ONCE):
             first = self.first[at : at + _PASSAGES_AT_ONCE]
-            columns = terms[first[0] : first[-1] + 2].T
-            sums = table.take(columns[0], axis=0)
-            for column in columns[1:]:
-                sums += table.take(column, axis=0)
-            yield at, (sums[:-1] + sums[1:])[first - first[0]]
+            rows = table.levels.take(terms[:, first[0] : first[-1] + 2], axis=0)
+            sums = rows.sum(axis=0, dtype=np.int16)
+            yield at, (sums[:-1] + sums[1:]).take(first - first[0], axis=0) * table.unit
+
+
+class TermVectors:
+    """A vector per term in 16-bit steps of ``unit``, so that they fit in a processor's cache."""
+
+    def __init__(self, vectors: np.ndarray) -> None:
+        steps = np.iinfo(np.int16).max // PASSAGE_WORDS
+        self.unit = np.float32(np.abs(vectors).max(initial=1e-20) / steps)
+        self.levels = np.rint(vectors / self.unit).astype(np.int16, order="C")
 
 
 @dataclass(frozen=True)
@@ -67,7 +76,7 @@ class LatentSpace:
     basis: np.ndarray
     singular_values: np.ndarray
 
-    def term_vectors(self) -> np.ndarray:
+    def term_vectors(self) -> TermVectors:
         """What one occurrence of each term adds to a passage's latent vector.
 
         Folding in divides by the singular values, so that the language of a text does not drown
@@ -75,7 +84,7 @@ class LatentSpace:
         """
         few_passages = 2 * PASSAGE_WORDS**0.5 * self.idf.max()
         scale = np.maximum(self.singular_values, few_passages).astype(np.float32)
-        return self.idf[:, None] * self.basis / scale
+        return TermVectors(self.idf[:, None] * self.basis / scale)
 
 
 def terms_of(words: np.ndarray, n_terms: int) -> np.ndarray:
@@ -83,54 +92,52 @@ def terms_of(words: np.ndarray, n_terms: int) -> np.ndarray:
     return ((words >> np.uint64(32)).view(np.int64) * (n_terms - 1) >> 32) + (words != 0)
 
 
-def unit_rows(vectors: np.ndarray) -> np.ndarray:
-    """The rows scaled to length 1; a row of zeros stays."""
-    lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-    return vectors / np.maximum(lengths, 1e-20)[:, None]
+def row_lengths(vectors: np.ndarray) -> np.ndarray:
+    """The Euclidean length of each row, but never quite zero."""
+    return np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-20)
 
 
 def fit_latent_space(
     docs: DataFrame, *, rank: int = 112, oversampling: int = 16, n_terms: int = 2**14
 ) -> LatentSpace:
-    """Factorise the passages of every row's whole ``text``, in three passes.
+    """Factorise the passages of every row's whole ``text``, in two passes.
+
+    The first counts the passages of each term and multiplies the term frequencies by a sparse
+    random matrix. Weighted by IDF, that product gives a basis Q close to A's row space. The second
+    pass adds up (AQ)ᵀ(AQ), whose eigenvectors turn Q into singular vectors.
 
-    The first counts the passages of each term. The second multiplies Aᵀ by a sparse random matrix,
-    which gives a basis Q close to A's row space. The third adds up (AQ)ᵀ(AQ), whose eigenvectors
-    turn Q into singular vectors. Null and wordless texts add nothing, repeated rows count each
-    time, and a small corpus gives fewer than ``rank`` dimensions: none if it has no words.
+    Null and wordless texts add nothing, repeated rows count each time, and a small corpus gives
+    fewer than ``rank`` dimensions: none if it has no words.
     """
     texts = texts_of(docs).select("text")
     width = rank + oversampling
 
-    def count_passages(batches: Batches) -> np.ndarray:
-        counts = np.zeros(n_terms + 1, np.int64)
+    def count_and_sample(batches: Batches) -> np.ndarray:
+        # Term counts for each column and sign of the random matrix.
+        drawn = np.zeros((2 * width, n_terms), np.int32)
+        frequencies = np.zeros(n_terms, np.int64)
         for passages in _passages(batches):
-            terms = np.sort(terms_of(passages.words(), n_terms).astype(np.int32), axis=1)
+            terms = np.sort(passages.joined(terms_of(passages.halves, n_terms).astype(np.int32)))
+            # A passage draws by its own words, so the layout of the input makes no difference.
+            seeds = passages.joined(passages.halves @ random_words(STRIDE)[:, None])
+            for salts in random_words(2 * _TEST_ENTRIES).reshape(-1, 2):
+                draws = (mix(seeds @ salts) % np.uint64(2 * width)).astype(np.uint16)
+                order = draws.argsort(kind="stable")
+                cells = terms.take(order, axis=0) + draws[order, None] * np.int64(n_terms)
+                np.add.at(drawn.ravel(), cells.ravel(), np.int32(1))
             terms[:, 1:] *= terms[:, 1:] != terms[:, :-1]
-            counts += np.append(np.bincount(terms.ravel(), minlength=n_terms), len(passages))
-        return counts
+            frequencies[1:] += np.bincount(terms.ravel(), minlength=n_terms)[1:]
+            frequencies[0] += len(passages)
+        return np.vstack([frequencies, drawn[:width] - drawn[width:]], dtype=np.float32)
 
-    def sample_rows(batches: Batches) -> np.ndarray:
-        sample = np.zeros(n_terms * width, np.float32)
-        for passages in _passages(batches):
-            words = passages.words()
-            rows = terms_of(words, n_terms) * width
-            # A passage draws by its own words, so the layout of the input makes no difference.
-            seeds = words @ random_words(PASSAGE_WORDS)
-            for salt in random_words(_TEST_ENTRIES):
-                draws = (mix(seeds + salt) % np.uint64(2 * width)).view(np.int64)
-                signs = np.repeat((draws % 2 * 2 - 1).astype(np.float32), PASSAGE_WORDS)
-                np.add.at(sample, (rows + draws[:, None] // 2).ravel(), signs)
-        return sample
-
-    counts = sum_arrays(texts, count_passages, (n_terms + 1,))
-    idf = np.log1p(counts[-1] / np.maximum(counts[:-1], 1)).astype(np.float32)
+    sums = sum_arrays(texts, count_and_sample, (1 + width, n_terms), np.float32)
+    idf = np.log1p(sums[0, 0] / np.maximum(sums[0], 1))
     idf[0] = 0
-    sample = idf[:, None] * sum_arrays(texts, sample_rows, (n_terms, width), np.float32)
+    sample = (idf * sums[1:]).T
     directions, strengths, _ = np.linalg.svd(sample.astype(float), full_matrices=False)
     directions = directions[:, strengths > 1e-6 * strengths[0]].astype(np.float32)
-    table = np.ascontiguousarray(idf[:, None] * directions)
-    shape = (table.shape[1],) * 2
+    table = TermVectors(idf[:, None] * directions)
+    shape = (directions.shape[1],) * 2
 
     def multiply(batches: Batches) -> np.ndarray:
         gram = np.zeros(shape)
@@ -146,4 +153,5 @@ def fit_latent_space(
 
 
 def _passages(batches: Batches) -> Iterator[Passages]:
-    return (Passages(plain_words(batch["text"])) for batch in portions(batches))
+    """Passages end to end, so that every word of the corpus counts exactly once."""
+    return (Passages(plain_words(batch["text"]), overlapping=False) for batch in portions(batches))

@@ -38,7 +38,8 @@ def test_singular_values_are_close_to_the_exact_ones(spark):
     chance = random.Random(10)
     texts = [" ".join(f"t{n % 4}w{chance.randrange(12)}" for _ in range(60)) for n in range(200)]
     space = fit_latent_space(table(spark, enumerate(texts)), rank=4, oversampling=32, n_terms=512)
-    terms = terms_of(Passages(plain_words(pa.array(texts))).words(), 512)
+    passages = Passages(plain_words(pa.array(texts)), overlapping=False)
+    terms = terms_of(passages.joined(passages.halves), 512)
     matrix = np.array([np.bincount(row, minlength=512) for row in terms])
     used = matrix[:, 1:].any(axis=0)
     assert space.idf[1:][used] == pytest.approx(np.log1p(1 / (matrix[:, 1:][:, used] > 0).mean(axis=0)))
