@@ -4,6 +4,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# A split must lower the Gini impurity, summed over the rows, by this much. Less is noise.
+MIN_GAIN = 4.0
+
 
 @dataclass(frozen=True)
 class Split:
@@ -26,7 +29,7 @@ def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf
     cuts = [_best_cut(column, labels, min_leaf) for column in features.T]
     feature = int(np.argmin([impurity for impurity, _ in cuts]))
     impurity, threshold = cuts[feature]
-    if np.isinf(impurity):
+    if labels.sum() * (1 - labels.mean()) - impurity < MIN_GAIN:
         return majority
     goes_low = features[:, feature] <= threshold
     low, high = (

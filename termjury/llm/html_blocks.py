@@ -19,7 +19,6 @@ FEATURES = (
     "next_words",
     "next_link_density",
     "is_heading",
-    "in_furniture",
     "in_header",
     "content_mark",
     "under_headline",
@@ -105,7 +104,6 @@ def describe_blocks(page: str) -> tuple[list[str], list[tuple]]:
     columns = (
         *(words[1:-1], links[1:-1], words[:-2], links[:-2], words[2:], links[2:]),
         [block.element.heading is not None for block in blocks],
-        furniture,
         header,
         _content_marks(marks, plain),
         _under_headline(blocks, marks, plain),
@@ -247,11 +245,15 @@ def _marked_blocks(
 
 
 def _content_marks(marks: dict[str, list[bool]], plain: list[float]) -> list[int]:
-    """1 inside the narrowest part marked as content and -1 outside; 0 if none is marked."""
-    for role in ("article", "main"):
+    """From 2 in an article and 1 in a main part, to -1 outside of these and -2 in furniture.
+
+    Where a page marks no content, all but its furniture has 0.
+    """
+    levels = [0] * len(plain)
+    for level, role in enumerate(("main", "article"), 1):
         if any(itertools.compress(plain, marks[role])):
-            return [1 if inside else -1 for inside in marks[role]]
-    return [0] * len(plain)
+            levels = [level if inside else -1 for inside in marks[role]]
+    return [-2 if furniture else level for level, furniture in zip(levels, marks["furniture"])]
 
 
 def _under_headline(

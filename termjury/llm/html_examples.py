@@ -51,7 +51,7 @@ class _Page:
             self.part("menu", self.links(1, 2)),
             self.part("advert", self.line(4, 25)),
         )
-        remarks = (self.tag("div", self.line(1, 4) + self.line(3, 50)) for _ in self.times(1, 4))
+        remarks = (self.tag("div", self.line(1, 4) + self.line(3, 90)) for _ in self.times(1, 4))
         below = self.some(
             self.part("related", self.tag("h3", self.words(1, 3)) + self.links(3, 9)),
             self.part("signup", self.line(5, 20)),
@@ -59,7 +59,7 @@ class _Page:
         )
         sidebar = self.tag("h3", self.words(1, 3)) + self.some(self.line(8, 50), self.links(1, 6))
         columns = [
-            self.part("main", self.part("article", self.article()) + below),
+            self.part("main", self.article() + below),
             self.some(self.part("sidebar", sidebar)),
         ]
         self.chance.shuffle(columns)
@@ -69,11 +69,17 @@ class _Page:
 
     def article(self) -> str:
         heading = self.chance.choice(["h1", "h1", "h1", "h2", None])
-        parts = [self.kept(heading, 1, 14)] if heading else []
+        headline = self.kept(heading, 1, 14) if heading else ""
+        if heading == "h1" and self.chance.random() < 0.25:
+            return self.tag("div", headline + self.part("article", self.paragraphs()))
         if heading and self.marked_share == 1 and self.chance.random() < 0.3:
-            parts = [self.tag("header", parts[0] + self.some(self.line(2, 6)))]
+            headline = self.tag("header", headline + self.some(self.line(2, 6)))
+        return self.part("article", headline + self.paragraphs())
+
+    def paragraphs(self) -> str:
+        parts, tag = [], self.chance.choice(["p", "p", "p", "div"])
         for _ in self.times(1, 8):
-            parts.append(self.kept("p", 1, self.chance.choice([3, self.longest, self.longest])))
+            parts.append(self.kept(tag, 1, self.chance.choice([3, self.longest, self.longest])))
             match self.chance.randrange(14):
                 case 0:
                     parts.append(self.kept("h2", 1, 8))
