@@ -81,7 +81,7 @@ def tallies(arrays: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarr
 
 
 def map_records(rows: DataFrame, work: Callable[[Records], Records], schema: str) -> DataFrame:
-    """Stream each partition through ``work`` as dictionaries, for steps that read or write files."""
+    """Stream each partition through ``work`` as dictionaries, for steps that use files."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:

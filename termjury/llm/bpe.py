@@ -114,7 +114,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     rows and null ids; other columns are ignored. Nothing is shuffled.
     """
     return _with_codec(
-        texts_of(docs), vocabulary, "token_ids array<int>", lambda codec, texts: [codec.encode(texts)]
+        texts_of(docs), vocabulary, "token_ids array<int>", lambda codec, text: [codec.encode(text)]
     )
 
 

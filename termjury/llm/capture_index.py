@@ -122,7 +122,8 @@ class CaptureIndex:
                     keys, captures = zip(*(line.split(" ", 1) for line in lines), strict=True)
                     for row in asked:
                         start = bisect.bisect_left(keys, row["first"])
-                        yield from map(json.loads, captures[start : bisect.bisect(keys, row["last"])])
+                        stop = bisect.bisect_right(keys, row["last"])
+                        yield from map(json.loads, captures[start:stop])
 
         # Sorted keys need each directory once, and each block is then read by one task, once.
         tasks = shuffle_partitions(wanted.sparkSession)

@@ -6,6 +6,7 @@ ASCII white space with A-Z in lower case, and one end token per text.
 Every word is counted and keeps its own emission probability. Words frequent enough to be placed by
 their neighbours are clustered, and all others share the class of rare words. The frequent ones are
 bounded in number and travel with the tasks; the rest stay in a table and are reached by a join.
+Words are told apart by 64-bit hashes, so among a billion of them no two are likely to be confused.
 """
 
 import dataclasses

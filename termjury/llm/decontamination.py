@@ -186,7 +186,8 @@ class _Searcher:
             return iter(())
         passage, query, cosine = map(np.concatenate, zip(*found, strict=True))
         start = passages.start[passage] - self.queries.start[query]
-        columns = passages.text[passage], self.queries.text[query], start, cosine * self.reach[query]
+        cosine *= self.reach[query]
+        columns = passages.text[passage], self.queries.text[query], start, cosine
         borne_out = self._terms_agree(passages, passage, query)
         return zip(*(column[borne_out].tolist() for column in columns), strict=True)
 
@@ -203,7 +204,10 @@ class _Searcher:
                 passage = close[row]
                 yield passage + at, query + skip, products[passage, query] / lengths[passage]
 
-    def _terms_agree(self, passages: Passages, passage: np.ndarray, query: np.ndarray) -> np.ndarray:
+    def _terms_agree(
+        self, passages: Passages, passage: np.ndarray, query: np.ndarray
+    ) -> np.ndarray:
+        """Whether each passage, with half a passage on either side, has enough of its query."""
         rows = passages.first[passage, None] + np.arange(-1, 3)
         around = passages.halves.astype(np.uint32).take(rows, axis=0, mode="clip")
         around[passages.start[passage] == 0, 0] = 0

@@ -63,7 +63,8 @@ class Fingerprinter:
                 differs = differs.bitwiseOR(F.shiftrightunsigned(differs, shift))
             return F.bit_count(differs.bitwiseAND(int(lowest_bits)))
 
-        unequal = F.aggregate(F.zip_with(first, second, unequal_values), F.lit(0), lambda a, b: a + b)
+        counts = F.zip_with(first, second, unequal_values)
+        unequal = F.aggregate(counts, F.lit(0), lambda total, count: total + count)
         # Values of different shingles still agree in one case out of 2 ** bits.
         estimate = 1 - unequal / (self.bins * (1 - 0.5**self.bits))
         return F.nvl2(estimate, F.greatest(estimate, F.lit(0.0)), F.lit(None))

@@ -207,7 +207,9 @@ def _candidates(tiles: pa.RecordBatch, minhash: BayesianMinHash) -> Iterator[tup
         yield minhash.prune(signatures, left[owned], right[owned])
 
 
-def _verify(suspects: DataFrame, docs: DataFrame, minhash: BayesianMinHash, width: int) -> DataFrame:
+def _verify(
+    suspects: DataFrame, docs: DataFrame, minhash: BayesianMinHash, width: int
+) -> DataFrame:
     """Per tile and linked text: the documents that it is linked to there, and the lowest id."""
 
     def verify(batches: Batches) -> Batches:

@@ -20,8 +20,9 @@ from termjury.sources.scratch import scratch_path
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, and its length in code points."""
     tree = train_block_tree(example_pages(spark))
+    n_chars = F.length("text").cast("long").alias("n_chars")
     return extract_main_text(read_table(spark, data_dir, "pages"), tree).select(
-        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_blocks", "n_kept"
+        "page_id", "url", "text", n_chars, "n_blocks", "n_kept"
     )
 
 

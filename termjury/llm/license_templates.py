@@ -53,7 +53,8 @@ _PASSAGES = {
     "BSD-3-Clause": f"""{_BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names
         of its contributors may be used to endorse or promote products derived from this software
         without specific prior written permission.""",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License,
+        v. 2.0.""",
     "GPL-2.0": _GNU_HEADER.format("General", 2),
     "GPL-3.0": _GNU_HEADER.format("General", 3),
     "LGPL-2.1": _GNU_HEADER.format("Lesser General", 2.1),

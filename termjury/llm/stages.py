@@ -1,4 +1,4 @@
-"""Steps of corpus preparation. Each takes the documents so far and the folder of the side tables."""
+"""Steps of corpus preparation. Each takes the documents so far and the other tables' folder."""
 
 import os
 from pathlib import Path

@@ -41,6 +41,8 @@ def write_archives(
 
     A capture has ``page_id``, ``url``, ``captured_at``, ``payload_digest``, the ``place`` of its
     record and, for a revisit, the place of the ``original``. Both are for ``read_records``.
+    A task that runs twice writes fresh files, and only those of the attempt that Spark accepts
+    are listed. The captures, not the folder's contents, thus say what the archive holds.
     """
     folder = files.absolute(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -70,7 +72,6 @@ def write_archives(
                     "revisits": revisits if response else None,
                 }
 
-    # Only the attempt that Spark commits lists its files, so a lost executor leaves no wrong place.
     captures = map_records(
         spread_join(pages, materialize(repeated, "repeated_payloads"), ["payload_digest"], "left"),
         write,

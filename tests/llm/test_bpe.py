@@ -16,8 +16,11 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 def encoders(name):
     path = Path(os.environ["TOKENIZER_DIR"], name)
-    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, path.read_bytes().splitlines())}
-    other = tiktoken.Encoding(name, pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    lines = map(bytes.split, path.read_bytes().splitlines())
+    ranks = {base64.b64decode(word): int(rank) for word, rank in lines}
+    other = tiktoken.Encoding(
+        name, pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return bpe.Vocabulary.load(path), other
 
 
@@ -56,7 +59,8 @@ def test_the_leftmost_pair_of_lowest_rank_is_contracted_first(spark, monkeypatch
 
 
 def test_null_and_unknown_ids_decode_to_a_defined_result(spark):
-    ids = spark.createDataFrame([(1, None), (2, [104, None, 999, 255])], "doc_id int, token_ids array<int>")
+    rows = [(1, None), (2, [104, None, 999, 255])]
+    ids = spark.createDataFrame(rows, "doc_id int, token_ids array<int>")
     decoded = bpe.decode(ids, bpe.Vocabulary.of(BYTES)).collect()
     assert sorted(decoded) == [(1, b""), (2, "h��".encode() + b"\xff")]
 

@@ -37,7 +37,7 @@ def classes_of(model, words):
 @pytest.fixture(scope="module")
 def training():
     chance = random.Random(9)
-    return [*enumerate(sentence(chance) for _ in range(400)), (400, "Éa éa seldom seldom"), (401, None)]
+    return [*enumerate([*(sentence(chance) for _ in range(400)), "Éa éa seldom seldom", None])]
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +58,9 @@ def test_scores_follow_from_the_counts(spark, training, model):
     counts = Counter(token for _, text in training for token in tokens(text))
     kind = classes_of(model, {*counts, *(token for _, text in rows for token in tokens(text))})
     steps = Counter(
-        (kind[a], kind[b]) for _, text in training for a, b in itertools.pairwise([END, *tokens(text)])
+        (kind[a], kind[b])
+        for _, text in training
+        for a, b in itertools.pairwise([END, *tokens(text)])
     )
     totals, types = Counter(map(kind.get, counts.elements())), Counter(map(kind.get, counts))
     types[4] += 1
@@ -73,7 +75,8 @@ def test_scores_follow_from_the_counts(spark, training, model):
             for a, b in itertools.pairwise([END, *own])
         )
         assert (row.n_tokens, row.n_known) == (len(own), sum(token in counts for token in own))
-        assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 0.1) / mass) for t in own))
+        base_score = sum(math.log10((counts[token] + 0.1) / mass) for token in own)
+        assert row.base_score == pytest.approx(base_score)
         assert row.score == pytest.approx(score)
         assert row.perplexity == pytest.approx(10 ** (-score / len(own)))
 
@@ -93,11 +96,13 @@ def test_a_move_maximises_the_likelihood():
         return n_log_n(pairs) - 2 * n_log_n(pairs.sum(axis=1))
 
     chance = np.random.default_rng(0)
-    stream, classes, bigrams = chance.zipf(1.5, 900) % 20, chance.integers(0, 4, 20), np.zeros((20, 20))
+    stream, classes = chance.zipf(1.5, 900) % 20, chance.integers(0, 4, 20)
+    bigrams = np.zeros((20, 20))
     np.add.at(bigrams, (np.roll(stream, 1), stream), 1)
     others = bigrams - np.diag(bigrams.diagonal())
     for word in range(20):
-        tables = [class_pairs(bigrams, np.where(np.arange(20) == word, k, classes), 4) for k in range(4)]
+        moved = (np.where(np.arange(20) == word, choice, classes) for choice in range(4))
+        tables = [class_pairs(bigrams, assignment, 4) for assignment in moved]
         pairs = class_pairs(bigrams, classes, 4)
         before, after = (np.bincount(classes, side[word], 4) for side in (others.T, others))
         best = move_word(pairs, classes[word], before, after, bigrams[word, word], 4)

@@ -21,7 +21,7 @@ ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string(), "answer": pa.stri
 
 
 def found(docs, items, **options):
-    return {(row.doc_id, row.item_id) for row in find_contamination(docs, items, **options).collect()}
+    return {row[:2] for row in find_contamination(docs, items, **options).collect()}
 
 
 @given(st.lists(st.integers(0, 4), max_size=70), st.lists(st.integers(0, 4), max_size=30))
@@ -42,7 +42,8 @@ def test_singular_values_are_close_to_the_exact_ones(spark):
     terms = terms_of(passages.joined(passages.halves), 512)
     matrix = np.array([np.bincount(row, minlength=512) for row in terms])
     used = matrix[:, 1:].any(axis=0)
-    assert space.idf[1:][used] == pytest.approx(np.log1p(1 / (matrix[:, 1:][:, used] > 0).mean(axis=0)))
+    shares = (matrix[:, 1:][:, used] > 0).mean(axis=0)
+    assert space.idf[1:][used] == pytest.approx(np.log1p(1 / shares))
     exact = np.linalg.svd(matrix * space.idf, compute_uv=False)
     assert space.singular_values == pytest.approx(exact[:4], rel=0.03)
     assert space.basis.T @ space.basis == pytest.approx(np.eye(4), abs=1e-4)
@@ -55,7 +56,7 @@ def test_copies_paraphrases_and_excerpts_are_found_and_nothing_else(spark):
         lambda words: words,
         lambda words: [f"{word.upper()}!," for word in words],
         lambda words: reworded(chance, words, len(words) // 5),
-        lambda words: [w for at, word in enumerate(words) for w in [word, "um"][: 1 + (at % 7 == 3)]],
+        lambda words: [f"{word} um" if at % 7 == 3 else word for at, word in enumerate(words)],
         lambda words: words[-20:],
     ]
     rows, planted = odd_documents(), set()
@@ -69,20 +70,22 @@ def test_copies_paraphrases_and_excerpts_are_found_and_nothing_else(spark):
             words[at:at] = items[doc_id % 40][::-1]
         rows.append((doc_id, " ".join(words)))
     docs = table(spark, rows)
-    benchmark = table(spark, [(n, " ".join(words), None) for n, words in enumerate(items)] * 2, ITEMS)
+    benchmark = table(spark, [*enumerate(map(" ".join, items))] * 2, ITEMS)
     space = fit_latent_space(docs)
     assert found(docs, benchmark, space=space) == planted
     assert found(docs, benchmark.drop("answer"), space=space, block_bytes=4_000) == planted
 
 
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
-    question = "Which river flows through Vienna Budapest and Belgrade before it reaches the Black Sea?"
+    question = (
+        "Which river flows through Vienna Budapest and Belgrade before it reaches the Black Sea?"
+    )
     loose = "Name a river that passes Vienna Budapest plus Belgrade, ending in the Black Sea."
     background = " ".join(prose(random.Random(16), 20_000))
     texts = {1: f"{loose} The Danube.", 2: f"{loose} No idea.", 3: background, None: question}
     docs = table(spark, texts.items())
     items = table(spark, [(None, question, "Danube"), (8, None, None), (9, "No idea", "")], ITEMS)
-    flags = flag_contaminated(docs, find_contamination(docs, items)).select("doc_id", "contaminated")
+    flags = flag_contaminated(docs, find_contamination(docs, items)).drop("n_items", "overlap")
     assert dict(flags.collect()) == {1: True, 2: False, 3: False, None: True}
 
 

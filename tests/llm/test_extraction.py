@@ -14,11 +14,12 @@ from tests.llm.corpus import table
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 
-LONG = "The river rose through the night and by morning the lower fields were " + "quite " * 25 + "wet."
+LONG = f"The river rose through the night and by morning the lower fields were {'quite ' * 25}wet."
 OTHER = "I read this twice and I still think that the council " + "really " * 30 + "should resign."
-STORY = f"<h1>Flood</h1><p>{LONG}</p><p>No.</p><h2>Later</h2><p>See <a href=/m>the map</a> today.</p>"
+STORY = f"<h1>Flood</h1><p>{LONG}<p>No.</p><h2>Later</h2><p>See <a href=/m>the map</a> today.</p>"
 MAIN_TEXT = f"Flood\n{LONG}\nNo.\nLater\nSee the map today."
 MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/s>Sport</a></ul>"
+SOUP = "<p> </p> <div> </div> <h1> </h1> <a href> </a> <nav> <li> <br> < > x".split()
 
 LAYOUTS = {
     "semantic": f"<header><h1>Daily</h1></header><nav>{MENU}</nav><main><article>{STORY}</article>"
@@ -26,12 +27,13 @@ LAYOUTS = {
     f"<aside><p>{OTHER}</p></aside><footer>All of this is ours.</footer>",
     "named": f"<div id=topBar>{MENU}</div><div class='cookie-box'>{OTHER}</div><div class='wrap "
     f"has-sidebar'><div class=entry-content>{STORY}</div><div class=sidebar>{OTHER}</div></div>",
-    "unmarked": f"<div>{MENU}</div><div>Buy two and get a third for nothing.</div><div>{STORY}</div>"
+    "unmarked": f"<div>{MENU}</div><div>Buy two and get a third for nothing.</div>"
+    f"<div>{STORY}</div>"
     f"<div><div><p>Ann</p><p>{OTHER}</p></div></div><div>Imprint and terms of use</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>Advertise here</tr></table><p>Since 1999</p>",
     "inside a form": f"<form><div class=menu>{MENU}</div><div id=content>{STORY}</div></form>",
     "interrupted": "<article>"
-    + STORY.replace("<h2>", f"<div class=ad>{OTHER}</div><form>Sign up <button>Go</button></form><h2>")
+    + STORY.replace("<h2>", f"<div class=ad>{OTHER}</div><form>Join <button>Go</button></form><h2>")
     + f"<div class=share>{MENU}</div><div class=comments><p>{OTHER}</p></div></article>",
     "byline": "<article>"
     + STORY.replace("<h1>Flood</h1>", "<header><h1>Flood</h1><p>By A. Writer</p></header>")
@@ -71,7 +73,8 @@ def test_held_out_blocks_are_classified_well(spark, tree):
         ("<p>un<b>bro</b><span>ken</span><br>line<br> <br>next", ["unbroken line", "next"]),
         ('<script>var p = "</p><p>";</script><style>p{}</style><!-- <p>x --><P>y', ["y"]),
         ('<p title="a > b">1 < 2 > 0</p></div></b>', ["1 < 2 > 0"]),
-        ("<p>a<span hidden>b</span><svg><text>c</text></svg>d<p style='display:none'>e<p>f", ["ad", "f"]),
+        ("<p>a<span hidden>b</span><svg><text>c</text></svg>d", ["ad"]),
+        ("<p>d<p style='display:none'>e<p>f", ["d", "f"]),
         ("<title>t</title><p>cut off <a href='/x", ["cut off"]),
         ("<p>kept</p><script>never closed <p>x</p>", ["kept"]),
         ("<p>&#" + "9" * 5_000 + ";</p>", ["\N{REPLACEMENT CHARACTER}"]),
@@ -87,7 +90,7 @@ def test_a_block_knows_its_neighbours():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <h1> </h1> <a href> </a> <nav> <li> <br> < > x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_can_be_read(pieces):
     texts, features = describe_blocks(" ".join(pieces))
     assert all(texts) and [len(row) for row in features] == [len(FEATURES)] * len(texts)
@@ -96,13 +99,15 @@ def test_any_tag_soup_can_be_read(pieces):
 def test_a_tree_learns_a_rule_of_two_features():
     rows = np.random.default_rng(0).random((600, 3))
     labels = (rows[:, 0] > 0.5) & (rows[:, 2] < 0.3)
-    assert (predict(grow_tree(rows[:400], labels[:400], 4, 2), rows[400:]) == labels[400:]).mean() > 0.97
+    tree = grow_tree(rows[:400], labels[:400], 4, 2)
+    assert (predict(tree, rows[400:]) == labels[400:]).mean() > 0.97
 
 
 def test_odd_pages_each_get_a_row(spark, tree):
     huge = "<article>" + f"<p>{LONG}</p>" * 5_000
     deep = "<div>" * 20_000 + f"<article><p>{LONG}"
-    rows = [(1, None, None), (2, "u", ""), (None, "u", "<p>"), (3, "u", huge), *[(4, "u", deep)] * 2]
+    rows = [(1, None, None), (2, "u", ""), (None, "u", "<p>"), (3, "u", huge)]
+    rows += [(4, "u", deep)] * 2
     result = extract_main_text(table(spark, rows, PAGES), tree).orderBy("page_id").collect()
     assert [row.text for row in result] == ["", "", "", "\n".join([LONG] * 5_000), LONG, LONG]
 

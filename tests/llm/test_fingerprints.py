@@ -10,7 +10,9 @@ from termjury.llm.fingerprints import Fingerprinter, as_hex
 from tests.llm.corpus import odd_documents, table
 
 
-@pytest.mark.parametrize("minhash", [Fingerprinter(), Fingerprinter(1_024, 1), Fingerprinter(256, 8)])
+@pytest.mark.parametrize(
+    "minhash", [Fingerprinter(), Fingerprinter(1_024, 1), Fingerprinter(256, 8)]
+)
 def test_estimates_are_unbiased_for_sparse_and_full_bins(spark, minhash):
     chance, rows = random.Random(14), []
     for shingles, shift in [(3, 1), (30, 10), (30, 3), (3_000, 1_000), (600, 400)]:
@@ -19,7 +21,8 @@ def test_estimates_are_unbiased_for_sparse_and_full_bins(spark, minhash):
             exact = (shingles - shift) / (shingles + shift)
             rows.append((" ".join(words[:-shift]), " ".join(words[shift:]), exact))
     error = minhash.likeness(minhash.fingerprint("a"), minhash.fingerprint("b")) - F.col("exact")
-    errors = np.reshape(spark.createDataFrame(rows, ["a", "b", "exact"]).select(error).collect(), (5, -1))
+    pairs = spark.createDataFrame(rows, ["a", "b", "exact"])
+    errors = np.reshape(pairs.select(error).collect(), (5, -1))
     assert np.abs(errors.mean(axis=1)).max() < 0.015
     assert errors.std(axis=1).max() < 0.05
 
@@ -27,18 +30,19 @@ def test_estimates_are_unbiased_for_sparse_and_full_bins(spark, minhash):
 def test_different_tiny_texts_never_look_alike(spark):
     minhash = Fingerprinter()
     prints = (minhash.fingerprint(F.concat(F.lit(side), "id")) for side in "ab")
-    assert spark.range(300).select(minhash.likeness(*prints).alias("x")).agg(F.max("x")).first()[0] < 0.1
+    assert max(spark.range(300).select(minhash.likeness(*prints)).collect())[0] < 0.1
 
 
 def test_equal_words_give_equal_fingerprints_in_any_company(spark):
     minhash, rows = Fingerprinter(), [*odd_documents(), (1, " ONE\n")]
     packed = minhash.fingerprint("text")
-    runs = [dict(table(spark, rows, partitions=n).select("doc_id", as_hex(packed)).collect()) for n in (1, 4)]
+    layouts = (table(spark, rows, partitions=count) for count in (1, 4))
+    runs = [dict(docs.select("doc_id", as_hex(packed)).collect()) for docs in layouts]
     prints = runs[0]
     assert prints == runs[1] and {len(text) for text in prints.values()} == {256}
     assert prints[-1] == prints[-2] == prints[-3] != prints[-4] == prints[1]
     missing = F.lit(None).cast("array<long>")
-    likeness = table(spark, rows).select(minhash.likeness(packed, packed), minhash.likeness(packed, missing))
+    likeness = table(spark, rows).select([minhash.likeness(packed, x) for x in (packed, missing)])
     assert set(likeness.collect()) == {(1.0, None)}
 
 

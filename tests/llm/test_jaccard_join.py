@@ -54,7 +54,7 @@ def rows():
     return [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)] + odd_documents()
 
 
-@pytest.mark.parametrize(("threshold", "strip_weight"), [(0.8, 2**19), (0.8, 20_000), (0.6, 50_000)])
+@pytest.mark.parametrize("threshold, strip_weight", [(0.8, 2**19), (0.8, 20_000), (0.6, 50_000)])
 def test_classes_and_links_are_those_of_all_pairs(spark, rows, threshold, strip_weight):
     classes = similarity_classes(table(spark, rows), threshold=threshold, strip_weight=strip_weight)
     assert sorted(map(tuple, classes.collect())) == brute_force(rows, threshold)

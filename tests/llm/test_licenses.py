@@ -37,7 +37,8 @@ def test_every_template_is_told_from_its_relatives_deep_in_a_text(spark):
     rows = [(n, f"{filler} {wording} {filler}") for n, (_, wording) in enumerate(templates)]
     found = by_id(scan_licenses(table(spark, rows)))
     for n, (name, _) in enumerate(templates):
-        assert (found[n].licenses, found[n].dice, found[n].matches[0].first_word) == ([name], 1, 500)
+        row = found[n]
+        assert (row.licenses, row.dice, row.matches[0].first_word) == ([name], 1, 500)
 
 
 def test_notices_are_found_whatever_their_dress(spark):
@@ -46,7 +47,7 @@ def test_notices_are_found_whatever_their_dress(spark):
         "/* LICENCED under the\n * Apache Licence, v. 2.0 */": ["Apache-2.0"],
         "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
         " ".join(reworded(random.Random(1), permission, 5)): ["MIT"],
-        "Released under the “MIT” License. Photos: licensed under CC BY–NC 4.0": ["CC-BY-NC-4.0", "MIT"],
+        "Released under the “MIT” License; licensed under CC BY–NC 4.0": ["CC-BY-NC-4.0", "MIT"],
         "The pub is licensed under the act, and all the rights of way are reserved.": [],
     }
     found = by_id(scan_licenses(table(spark, enumerate(texts))))

@@ -6,14 +6,16 @@ import random
 import re
 import zlib
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from termjury.llm import jobs
+from termjury.llm import jobs, jobs_sql
 from termjury.sources.scratch import materialize
 from tests.llm.corpus import by_id, odd_documents, prose, reworded, table
+from tests.support import assert_same_rows
 
 CLEAN, JUNK, COPIES, LEAKS = range(200), range(200, 240), range(240, 260), range(260, 270)
 
@@ -51,7 +53,8 @@ def test_the_pipeline_tokenizes_what_is_left(spark, corpus):
     assert set(result) & set(range(300)) == set(CLEAN)
     for doc_id, row in result.items():
         assert row.decoded_sha256 == hashlib.sha256(docs[doc_id].text.encode()).hexdigest()
-        assert row.ids_sha256 == hashlib.sha256(" ".join(map(str, row.token_ids)).encode()).hexdigest()
+        spelled = " ".join(map(str, row.token_ids))
+        assert row.ids_sha256 == hashlib.sha256(spelled.encode()).hexdigest()
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
@@ -68,8 +71,26 @@ def test_sample_pages_give_their_articles(spark, sample_study):
         assert (texts[page["page_id"]].text, texts[page["page_id"]].n_chars) == (text, len(text))
 
 
+def run_sql(statement: str, **tables: pa.Table) -> pa.Table:
+    with duckdb.connect() as database:
+        for name, rows in tables.items():
+            database.register(name, rows)
+        return database.sql(statement).to_arrow_table()
+
+
 def test_sample_documents_are_scored_by_a_model_of_nine_tenths(spark, sample_study):
-    rows = jobs.language_model_scores(spark, sample_study).collect()
-    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 10 == 0) for row in rows)
-    assert {row.train_tokens for row in rows} == {sum(r.n_tokens for r in rows if not r.held_out)}
-    assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
+    documents = pq.read_table(f"{sample_study}/documents.parquet")
+    held_out = [zlib.crc32(b"%d" % doc_id) % 10 == 0 for doc_id in documents["doc_id"].to_pylist()]
+    folds = pa.table({"doc_id": documents["doc_id"], "held_out": held_out})
+    scores = jobs.language_model_scores(spark, sample_study)
+    expected = run_sql(jobs_sql.UNIGRAM_SCORES, documents=documents, folds=folds)
+    assert_same_rows(scores.drop("score", "perplexity"), expected)
+    assert sum(row.score - row.base_score for row in scores.where("held_out").collect()) > 0
+
+
+def test_sample_pages_and_their_copies_are_archived(spark, sample_study, tmp_path):
+    pages = pa.concat_tables([pq.read_table(f"{sample_study}/pages.parquet")] * 2)
+    pages = pages.set_column(0, "page_id", pa.array(range(len(pages))))
+    pq.write_table(pages, tmp_path / "pages.parquet")
+    expected = run_sql(jobs_sql.ARCHIVED_PAGES, pages=pages)
+    assert_same_rows(jobs.archive_pages(spark, str(tmp_path)), expected)

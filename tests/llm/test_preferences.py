@@ -31,7 +31,8 @@ def test_prompt_completions_and_masks(spark, turns_per_row):
     def talk(most):
         texts = ["yes", "", "😀 é", "<|im_end|>\n<|im_start|>assistant\n", "long " * 2_000]
         roles = ["user", "assistant"]
-        return [(chance.choice(roles), chance.choice(texts)) for _ in range(chance.randint(0, most))]
+        length = chance.randint(0, most)
+        return [(chance.choice(roles), chance.choice(texts)) for _ in range(length)]
 
     pairs = []
     for _ in range(150):
@@ -52,7 +53,8 @@ def test_prompt_completions_and_masks(spark, turns_per_row):
         assert sum(row.prompt_turns for row in parts) == common
         for side, turns in pair.items():
             assert "".join(row[side] for row in parts) == rendered(turns[common:])
-            assert [row[side][start:stop] for row in parts for start, stop in row[f"{side}_mask"]] == [
+            masked = [row[side][start:stop] for row in parts for start, stop in row[f"{side}_mask"]]
+            assert masked == [
                 f"{text}<|im_end|>" for role, text in turns[common:] if role == "assistant"
             ]
 
@@ -68,7 +70,8 @@ def test_nulls_ties_and_missing_sides(spark):
         (2, None, 0, "user", "no side"),
     ]
     result = format_preferences(table(spark, rows, TURNS), ChatTemplate("[", ":", "]", ""))
-    assert result.orderBy("conv_id", "part").select("prompt", "chosen", "rejected", "trainable").collect() == [
+    result = result.orderBy("conv_id", "part")
+    assert result.select("prompt", "chosen", "rejected", "trainable").collect() == [
         ("[unknown:]", "[assistant:a][user:b]", "[assistant:no]", True),
         ("", "[assistant:last]", "", False),
         ("", "[assistant:alone]", "", False),

@@ -23,22 +23,24 @@ def rows():
     chance = random.Random(12)
     texts = [prose(chance, chance.randint(20, 400)) for _ in range(600)]
     return [
-        (n, " ".join(CORRUPTIONS[n % 3](words) if n % 5 == 0 else words)) for n, words in enumerate(texts)
+        (n, " ".join(CORRUPTIONS[n % 3](words) if n % 5 == 0 else words))
+        for n, words in enumerate(texts)
     ]
 
 
 def test_held_out_documents_are_sorted_rightly_despite_wrong_labels(spark, rows):
     labels = [(n, int((n % 5 > 0) != (n % 67 == 66))) for n in range(300)]
     labels += [(None, 1), (1, None), (5, 1), (9_999, 1)]
-    verdicts = by_id(select_by_quality(table(spark, rows), table(spark, labels, LABELS), max_labels=250))
+    labels = table(spark, labels, LABELS)
+    verdicts = by_id(select_by_quality(table(spark, rows), labels, max_labels=250))
     assert [n for n in range(300, 600) if verdicts[n].keep != (n % 5 > 0)] == []
 
 
 def test_the_sample_has_the_given_size_in_any_layout(spark, rows):
     labels = table(spark, [(n, 1) for n in range(1, 200, 5)], LABELS)
     samples = [
-        set(by_id(select_by_quality(table(spark, rows, partitions=n), labels, size=100).where("keep")))
-        for n in (1, 5)
+        set(by_id(select_by_quality(docs, labels, size=100).where("keep")))
+        for docs in (table(spark, rows, partitions=count) for count in (1, 5))
     ]
     assert samples[0] == samples[1] and len(samples[0]) == 100
     assert all(n % 5 for n in samples[0])
@@ -56,5 +58,5 @@ def test_without_labels_every_row_with_words_stays(spark):
     no_labels = table(spark, [], LABELS)
     result = select_by_quality(table(spark, odd_documents()), no_labels).collect()
     assert len(result) == len(odd_documents())
-    assert {(row.doc_id, row.log_weight) for row in result if not row.keep} == {(-n, None) for n in (1, 2, 3)}
+    assert {row[:2] for row in result if not row.keep} == {(-1, None), (-2, None), (-3, None)}
     assert select_by_quality(table(spark, []), no_labels).collect() == []

@@ -49,8 +49,9 @@ def urls(spark, *addresses):
 def test_every_page_comes_back_through_the_index(spark, index):
     records = read_records(index.find(table(spark, ROWS, PAGES))).collect()
     revisits = {None, *range(300, 399)}
+    kinds = {True: ("revisit", 399), False: ("response", None)}
     assert Counter(map(tuple, records)) == Counter(
-        (n, url, *(("revisit", 399) if n in revisits else ("response", None)), (html or "").encode())
+        (n, url, *kinds[n in revisits], (html or "").encode())
         for n, url, html in ROWS
     )
 

@@ -55,7 +55,8 @@ def test_groups_are_never_split_between_batches():
 
 def test_arrays_add_up_over_partitions(spark):
     def histogram(batches):
-        return sum(np.bincount(batch["id"].to_numpy() % 5_000, minlength=5_000) for batch in batches)
+        ids = np.concatenate([batch["id"] for batch in batches])
+        return np.bincount(ids % 5_000, minlength=5_000)
 
     assert (sum_arrays(spark.range(0, 15_000, 1, 7), histogram, (50, 100)) == 3).all()
     assert not sum_arrays(spark.range(0), histogram, (50, 100)).any()
