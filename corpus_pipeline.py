@@ -14,7 +14,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each reads the Parquet that the last one wrote."""
+    """Apply the stages to the folder's documents, each reading what the last one wrote."""
     docs = stages.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
