@@ -89,15 +89,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _options(job: Callable[..., DataFrame]) -> Iterator[inspect.Parameter]:
     """A job's own keyword parameters, and those of the group of options that it shares."""
-    own = inspect.signature(job).parameters
+    own, keyword = inspect.signature(job).parameters, inspect.Parameter.KEYWORD_ONLY
     for option in own.values():
-        if option.kind is option.KEYWORD_ONLY:
+        if option.kind is keyword:
             yield option
         elif option.kind is option.VAR_KEYWORD:
             (group,) = get_args(option.annotation)
             for name, kind in group.__annotations__.items():
                 if name not in own:
-                    yield inspect.Parameter(name, option.KEYWORD_ONLY, default=None, annotation=kind)
+                    yield option.replace(name=name, kind=keyword, default=None, annotation=kind)
 
 
 class _StorePairs(argparse.Action):

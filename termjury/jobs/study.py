@@ -1,6 +1,7 @@
 """What the jobs share: the inputs of a study, its models, and places for what they write."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import fields
 from functools import cached_property
 from typing import TypedDict, Unpack
 
@@ -19,7 +20,7 @@ from termjury.sources.tables import PARQUET, Table
 
 RECORDED, REHEARSED = "recorded", "rehearsed"
 
-_SERVICE_OPTIONS = ("endpoint", "api_key", "key_variable", "api_version", "deployments", "transport")
+_SERVICE_OPTIONS = {field.name for field in fields(ChatService)}
 _HOSTED_PACE = {"max_concurrent_calls": 32, "backoff_seconds": 1.0}
 
 
@@ -90,7 +91,7 @@ class Study(Dataset):
         if "clients" in options:
             clients = {name: own for name, own in options["clients"].items() if name in aliases}
         elif "endpoint" in options:
-            service = ChatService(**{key: options[key] for key in _SERVICE_OPTIONS if key in options})
+            service = ChatService(**{key: options[key] for key in _SERVICE_OPTIONS & {*options}})
             heated = (Model(alias, options.get("temperature", usual)) for alias, usual in models)
             clients, pace = service.clients(heated), _HOSTED_PACE | pace
         elif options.get("answers", default) == REHEARSED:

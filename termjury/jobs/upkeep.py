@@ -31,7 +31,7 @@ def retry_failed_evaluations(
 ) -> DataFrame:
     """Try the failed rows of the results table again, and return the updated table."""
     study = Study(spark, data_dir, **options)
-    panel = study.upkeep_panel([*select_models(study.model_panel), *extra_models(study.model_panel)])
+    panel = study.upkeep_panel(select_models(study.model_panel) + extra_models(study.model_panel))
     if isinstance(panel, RecordedPanel):
         # The log also answers for aliases that are no longer on offer.
         panel = RecordedPanel(study.calls)

@@ -11,7 +11,9 @@ from termjury.sources.scratch import materialize, scratch_path
 from termjury.sources.tables import empty_frame
 
 
-def with_portions(sets: DataFrame, weight: Column, size: int | None, at_least: int = 1) -> DataFrame:
+def with_portions(
+    sets: DataFrame, weight: Column, size: int | None, at_least: int = 1
+) -> DataFrame:
     """Add ``portion``, cutting the sets in list order after every ``size`` of their ``weight``.
 
     Portions are made smaller where that is needed to get about ``at_least`` of them. A set is

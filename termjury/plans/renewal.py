@@ -51,7 +51,8 @@ def bring_up_to_date(
     sets = first_per_set(conditions)
 
     def prompts(types: Sequence[str]) -> DataFrame:
-        return candidates_of(sets, concepts, types).withColumn("_prompt", digest(full_prompt(rubric)))
+        candidates = candidates_of(sets, concepts, types)
+        return candidates.withColumn("_prompt", digest(full_prompt(rubric)))
 
     def without(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
         return spread_join(rows, other.select(*keys), keys, "left_anti", nulls_match=True)

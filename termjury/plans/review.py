@@ -87,7 +87,8 @@ def review_conditions(
     stored = table.read(if_absent=LEDGER) if table else empty_frame(spark, LEDGER)
     pending = pending_sets(as_conditions(spark, conditions), stored)
 
-    sized = pending.join(listings(concepts, types).groupBy("concept_set_id").count(), "concept_set_id")
+    sizes = listings(concepts, types).groupBy("concept_set_id").count()
+    sized = pending.join(sizes, "concept_set_id")
     n_tasks = F.col("count") * (len(panel.models) if panel else 1)
     if sets_per_commit:
         pending = with_portions(sized, F.lit(1), sets_per_commit)

@@ -33,7 +33,7 @@ def load_concept_exports(
         .withColumn("fields", split_fields(F.col("raw_record")))
     )
     texts = [F.try_element_at("fields", F.col("places")[at]) for at in range(len(CONCEPTS))]
-    typed = [text.try_cast(field.dataType).alias(field.name) for text, field in zip(texts, CONCEPTS)]
+    typed = [text.try_cast(kind.dataType).alias(kind.name) for text, kind in zip(texts, CONCEPTS)]
     faults = [
         (F.length(text) > 0) & value.isNull()
         for text, value, field in zip(texts, typed, CONCEPTS)

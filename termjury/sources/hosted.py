@@ -71,7 +71,8 @@ class HostedClient:
             body = self._service.transport(self._request(prompt), self._service.timeout_seconds)
             reply = json.loads(body)["choices"][0]["message"]["content"]
         except HTTPError as refusal:
-            reason = self._redact(f"Status {refusal.code}: {refusal.read().decode(errors='replace')}")
+            said = refusal.read().decode(errors="replace")
+            reason = self._redact(f"Status {refusal.code}: {said}")
             denied = refusal.code in (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN)
             raise (AccessDenied if denied else ConnectionError)(reason) from None
         except Exception as error:

@@ -92,7 +92,7 @@ class KeyedTable:
         log = replace(self.table, name=f"{self.table.name}_changes")
         earlier = log.read().first() if log.exists() else None
         if earlier and earlier.asDict().get("writer") not in (None, batch.writer):
-            raise ValueError(f"{self.table.name} is kept by another stream; give this one a new table")
+            raise ValueError(f"{self.table.name} is kept by another stream; use a new table")
         origin = {"batch_number": F.lit(batch.number).cast("long"), "writer": F.lit(batch.writer)}
         log.append(changed.withColumns(origin), batch)
         latest = f"""

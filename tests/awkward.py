@@ -167,7 +167,8 @@ def _batch_tables(pick: random.Random, numbers: range) -> dict[str, tuple]:
     for request in [*numbers, *(-n - 1 for n in numbers[:5])]:
         for _ in range(one([0, 1, 2, 4, 5, 5, 5, 7, 7])):
             content = one([awkward_reply(pick)] * 8 + [5, ["x"]])
-            good = json.dumps({"choices": [{"message": {"content": content}}]}, indent=one([None, 1]))
+            completion = {"choices": [{"message": {"content": content}}]}
+            good = json.dumps(completion, indent=one([None, 1]))
             body = one([good] * 12 + [None, "", "<html>", good[:-1], good + "x", '{"choices": []}'])
             replies.append((pick.getrandbits(60), request, one([200] * 6 + [429]), body))
     return {

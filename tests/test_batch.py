@@ -22,7 +22,8 @@ def test_only_well_formed_json_with_text_content_is_a_reply(spark):
     good = body("caf\N{LATIN SMALL LETTER E WITH ACUTE}")
     unreadable = [None, "", good[:-1], f"{good} x", f"{good},{good}", good.replace('"', "'")]
     unreadable += [body(None), body(4), body({"a": 1}), '{"choices": []}']
-    rows = [(0, 0, 200, text) for text in (f" {good}\n", body(""), *unreadable)] + [(0, 0, 503, good)]
+    rows = [(0, 0, 200, text) for text in (f" {good}\n", body(""), *unreadable)]
+    rows.append((0, 0, 503, good))
     decoded = decode_responses(frame_of(spark, rows, BATCH_REPLIES))
     assert bag(decoded, "raw_llm_output", "call_error") == {
         ("caf\N{LATIN SMALL LETTER E WITH ACUTE}", None): 1,

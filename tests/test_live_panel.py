@@ -83,7 +83,7 @@ def test_calls_in_flight_stay_within_the_limit(spark, calls, limit):
     assert min(limit, 2) <= peak <= limit
 
 
-@pytest.mark.parametrize(("limit", "expected"), [(1, (1, 1)), (7, (7, 1)), (15, (5, 3)), (32, (8, 4))])
+@pytest.mark.parametrize("limit, expected", [(1, (1, 1)), (7, (7, 1)), (15, (5, 3)), (32, (8, 4))])
 def test_a_limit_on_calls_is_spread_over_tasks(calls, limit, expected):
     eight_cores = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=8))
     assert calls.panel(max_concurrent_calls=limit)._parallelism(eight_cores) == expected

@@ -192,7 +192,9 @@ def test_the_log_is_scanned_once_for_all_commits(spark, awkward_study, table):
             yield batch
 
     panel = RecordedPanel(study.calls.mapInArrow(count_rows, study.calls.schema), ["alder_chat"])
-    review = review_conditions(study.conditions, study.concepts, panel, table=table, tasks_per_commit=40)
+    review = review_conditions(
+        study.conditions, study.concepts, panel, table=table, tasks_per_commit=40
+    )
     assert len(review.commits) > 2 and scanned.value == study.calls.count()
     assert final_plan(review.added).count("FileScan") == 1
 
@@ -204,7 +206,8 @@ def test_a_live_review_saves_as_it_goes_by_default(concepts, calls, table):
         return table_reply()
 
     with pytest.raises(Exception, match="power cut"):
-        review_conditions(named(1, 2, 3, 4), concepts, calls.panel(script=stop_at_the_last_set), table=table)
+        panel = calls.panel(script=stop_at_the_last_set)
+        review_conditions(named(1, 2, 3, 4), concepts, panel, table=table)
     assert bag(table.read(), "concept_set_id") == {(1,): 2, (2,): 1, (3,): 3}
 
 

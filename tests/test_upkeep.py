@@ -151,7 +151,7 @@ def test_publishing_again_replaces_scores_and_quarantine(stored, new_table):
     assert bag(quarantine.read(), "reject_reason", "raw_llm_output") == {("failed", ""): 1}
 
 
-def test_one_run_mends_missing_failed_and_outdated_rows(spark, stored, conditions, calls, new_table):
+def test_one_run_mends_missing_failed_and_stale_rows(spark, stored, conditions, calls, new_table):
     stored.replace(stored.read().withColumn("note", F.lit("mine")))
     concepts = concepts_of(spark, {1: [1, 2], 2: [3], 3: [5]}).replace("term 3", "reworded")
     archive = new_table("archive")
@@ -186,8 +186,11 @@ def test_an_update_that_stops_keeps_whole_sets_and_archives_once(
 
 def test_releasing_again_replaces_the_sets_and_the_change_log(spark, new_table):
     released, changes = new_table("released"), new_table("changes")
-    rows = [(1, 1, True, True, "source"), (1, 2, True, False, "expert"), (1, 3, False, True, "panel")]
-    columns = "concept_set_id int, concept_id int, was_member boolean, included boolean, basis string"
+    fates = [(True, True, "source"), (True, False, "expert"), (False, True, "panel")]
+    rows = [(1, concept, *fate) for concept, fate in enumerate(fates, 1)]
+    columns = (
+        "concept_set_id int, concept_id int, was_member boolean, included boolean, basis string"
+    )
     for _ in range(2):
         release_sets(frame_of(spark, rows, columns), released, changes)
     assert bag(released.read(), "concept_id") == {(1,): 1, (3,): 1}

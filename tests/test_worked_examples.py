@@ -108,7 +108,8 @@ def test_peak_of_calls_in_flight(spark, study):
 
 def test_outages_need_ten_failures_in_a_row(spark, study):
     errors = ["down"] * 9 + [None] + [""] * 10 + [None]
-    folder = study(model_calls=logged(spark, [(n - 15, 1, error) for n, error in enumerate(errors)]))
+    calls = [(number - 15, 1, error) for number, error in enumerate(errors)]
+    folder = study(model_calls=logged(spark, calls))
     episodes = traffic.model_outage_episodes(spark, folder)
     measures = ["first_call_id", seconds("first_at"), seconds("last_at"), "n_calls", "n_sets"]
     assert bag(episodes, *measures) == {(10, -5, 4, 10, 2): 1}
