@@ -39,7 +39,7 @@ def review_conditions(
     return review.review_conditions(
         study.conditions,
         study.concepts,
-        study.panel(select_models(study.model_panel, selector)),
+        study.panel(select_models(study.model_panel, selector) if selector else None),
         study.rubric,
         table=study.results_table(),
         log=log and study.table(log, "calls"),
@@ -141,7 +141,9 @@ def review_by_name_match(
     ).results
 
 
-def review_conditions_restart(spark: SparkSession, data_dir: str, *, commits: int = 3) -> DataFrame:
+def review_conditions_restart(
+    spark: SparkSession, data_dir: str, *, commits: int = 3, **options: Unpack[Answers]
+) -> DataFrame:
     """Drill a restart: stop a first review after one commit, start it again, and sum up per set.
 
     ``saved_in_run`` tells which of the two runs saved, and paid for, the set.
@@ -154,7 +156,7 @@ def review_conditions_restart(spark: SparkSession, data_dir: str, *, commits: in
         if done < total:
             raise Stopped
 
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, **options)
     table = study.table(None, "drill")
     filled = listings(study.concepts, MEMBER_TYPES).select("concept_set_id").distinct()
     n_sets = first_per_set(study.conditions).join(filled, "concept_set_id").count()

@@ -83,9 +83,13 @@ class Study(Dataset):
         default: str = RECORDED,
         max_attempts: int = MAX_ATTEMPTS,
     ) -> Panel:
-        """The default models, or the given ones, answering as the options or ``default`` say."""
+        """The given models, answering as the options or ``default`` say.
+
+        Without any, they are those of the caller's clients, or else the default panel.
+        """
         options = self.options
-        models = select_models(self.model_panel) if models is None else models
+        if models is None:
+            models = [*map(Model, options.get("clients", ()))] or select_models(self.model_panel)
         aliases = [model.alias for model in models]
         pace = {name: options[name] for name in _HOSTED_PACE if name in options}
         if "clients" in options:
