@@ -19,6 +19,10 @@ from termjury.functions.common import or_empty
 Batches = Iterator[pa.RecordBatch]
 Records = Iterator[dict]
 
+# Spark hands Python batches of this size instead of 64 MB, which both sides would have to hold.
+BATCH_BYTES = 3 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The arrays made from this much text still fit in a processor's cache.
 PORTION_BYTES = 1 << 19
 TALLY_SIZE = 5_000_000
@@ -30,9 +34,24 @@ FAN_IN = 1_024
 _SLICES = "sender int, slice int, numbers binary"
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, after setting their session's Arrow batch size unless the caller has."""
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
+    return rows
+
+
+def release_memory() -> None:
+    """Give back what the allocators have kept: a worker lives on from task to task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` alone, so that no other column can clash; a null text is empty."""
-    return docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    columns = F.col("doc_id").cast("long"), or_empty("text").alias("text")
+    return in_small_batches(docs.select(*columns))
 
 
 def portions(
@@ -46,6 +65,7 @@ def portions(
         weights = measure(values).fill_null(0).to_numpy() + 64
         cuts = run_bounds(np.cumsum(weights, dtype=np.int64) // size)
         yield from (batch[start:stop] for start, stop in itertools.pairwise(cuts) if stop)
+    release_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Batches:
@@ -96,7 +116,7 @@ def map_records(rows: DataFrame, work: Callable[[Records], Records], schema: str
         if held:
             yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    return in_small_batches(rows).mapInArrow(run, schema)
 
 
 def sum_arrays(

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termjury.llm.batches import Batches, portions, texts_of
+from termjury.llm.batches import Batches, portions, release_memory, texts_of
 from termjury.llm.words import bounds_of, places
 
 # The word pattern that goes with the public 50,000-token byte-level vocabularies.
@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LONGEST_QUERIED_WORD = 256
 
 # These bound a task's memory and do not affect results.
-TEXT_PORTION_BYTES = 3 << 20
+TEXT_PORTION_BYTES = 4 << 20
 QUERY_ROWS = 1 << 19
 REMEMBERED_WORDS = 1 << 20
 
@@ -147,6 +147,9 @@ def _with_codec(rows: DataFrame, vocabulary: Vocabulary, columns: str, work: Cal
             codec = _Codec(database, vocabulary)
             for batch in portions(batches, source, TEXT_PORTION_BYTES):
                 yield pa.record_batch([batch["doc_id"], *work(codec, batch[source])], names)
+                pa.default_memory_pool().release_unused()
+        del codec
+        release_memory()
 
     return rows.mapInArrow(run, f"doc_id long, {columns}")
 

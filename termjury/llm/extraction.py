@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termjury.functions.common import or_empty
-from termjury.llm.batches import Batches, portions
+from termjury.llm.batches import Batches, in_small_batches, portions
 from termjury.llm.decision_tree import Tree, grow_tree, predict
 from termjury.llm.html_blocks import FEATURES, describe_blocks
 
@@ -73,6 +73,6 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
                 }
             )
 
-    return pages.select(
+    return in_small_batches(pages).select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), or_empty("html").alias("html")
     ).mapInArrow(extract, "page_id long, url string, text string, n_blocks long, n_kept long")

@@ -6,7 +6,7 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from termjury.llm.batches import portions, sum_arrays, whole_groups
+from termjury.llm.batches import BATCH_BYTES, portions, sum_arrays, texts_of, whole_groups
 from termjury.llm.words import plain_words, shingles, spaced_words
 
 TEXTS = st.lists(st.none() | st.text("abAB1 \n\x00.é’—漢", max_size=40), max_size=6)
@@ -47,6 +47,14 @@ def test_portions_keep_every_row_and_stay_small():
     assert max(map(len, parts)) <= 7
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        yield pa.record_batch({"size": [batch.nbytes for batch in batches]})
+
+    docs = spark.range(200, numPartitions=1).selectExpr("id AS doc_id", "space(100000) AS text")
+    assert max(texts_of(docs).mapInArrow(sizes, "size long").collect()).size < 1.1 * BATCH_BYTES
+
+
 def test_groups_are_never_split_between_batches():
     batches = [pa.record_batch({"key": keys}) for keys in ([1, 1, 2], [2], [2, 3], [4])]
     recut = [batch["key"].to_pylist() for batch in whole_groups(batches, ["key"])]
