@@ -132,6 +132,8 @@ class _Scanner:
         """Margin, Dice, start and length of the best span from each start that has a match."""
         members = self.members[template]
         size, fewest, most = (int(x[template]) for x in (self.sizes, self.fewest, self.most))
+        if (Counter(numbers) & members).total() < fewest:
+            return
         hits = [start for start, number in enumerate(numbers) if number in members]
         for start in hits[: len(hits) - fewest + 1]:
             unused, shared, best = dict(members), 0, (0.0, 0, 0)
