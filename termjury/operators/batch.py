@@ -9,6 +9,7 @@ from termjury.operators.conditions import stored_sets
 from termjury.operators.panels import play_slots
 from termjury.operators.skew import spread_join
 from termjury.schemas import BATCH_REPLIES, MAX_ATTEMPTS
+from termjury.sources.scratch import materialize
 
 UNREADABLE = "unreadable body"
 UNKNOWN_REQUEST = "unknown request"
@@ -75,12 +76,14 @@ def follow_up_requests(requests: DataFrame, replies: DataFrame, ledger: DataFram
 
 def stray_replies(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """Each response that is unreadable or answers no known request, once, with the ``reason``."""
-    known = requests.select("request_id", F.lit(True).alias("known"))
-    reason = F.when(F.col("known").isNull(), UNKNOWN_REQUEST).when(
+    ids = replies.select("request_id").distinct().join(requests, "request_id", "left_anti")
+    # Once Spark knows how few these are, it can mark them without shuffling every body.
+    unknown = materialize(ids.withColumn("unknown", F.lit(True)), "unknown_requests")
+    reason = F.when(F.col("unknown"), UNKNOWN_REQUEST).when(
         F.col("call_error") == UNREADABLE, UNREADABLE
     )
     return (
-        spread_join(decode_responses(replies), known, ["request_id"], "left")
+        spread_join(decode_responses(replies), unknown, ["request_id"], "left")
         .select(*BATCH_REPLIES.names, reason.alias("reason"))
         .dropna(subset="reason")
         .dropDuplicates(["reply_id"])

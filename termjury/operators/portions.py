@@ -19,9 +19,9 @@ def with_portions(
     Portions are made smaller where that is needed to get about ``at_least`` of them. A set is
     never split, so a large one makes its portion larger and later numbers may be left out.
     """
-    weighed = materialize(sets.withColumn("_weight", weight), "sets")
-    share = max((weighed.agg(F.sum("_weight")).first()[0] or 0) / at_least, 1)
-    summed = running_total(weighed, F.col("_weight"), "_reached", order=["ordinal"])
+    weighed = sets.withColumn("_weight", weight)
+    summed = materialize(running_total(weighed, F.col("_weight"), "_reached", ["ordinal"]), "sets")
+    share = max((summed.agg(F.max("_reached")).first()[0] or 0) / at_least, 1)
     portion = F.floor((F.col("_reached") - F.col("_weight")) / min(size or share, share))
     return summed.select(*sets.columns, portion.alias("portion"))
 
