@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -59,8 +60,8 @@ def run_sql(folder: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a study folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
