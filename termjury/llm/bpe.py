@@ -16,16 +16,13 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termjury.llm.batches import Batches, portions, release_memory, texts_of
+from termjury.llm.pretokenize import SPLIT_PATTERN, split_words
 from termjury.llm.words import bounds_of, places
 
-# The word pattern that goes with the public 50,000-token byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # The query passes all rows of a word through one step per merge, which is quadratic in its
 # length. Longer words get the same contractions in the same order from a heap.
 LONGEST_QUERIED_WORD = 256
@@ -161,7 +158,7 @@ class _Codec:
         self.database = database
         database.from_arrow(vocabulary.merges).create("merges")
         database.from_arrow(vocabulary.tokens.select(["token", "spelling"])).create("spellings")
-        self.pattern = regex.compile(vocabulary.pattern)
+        self.pattern = vocabulary.pattern
         self.tokens = vocabulary.tokens["token"].combine_chunks()
         self.token_bytes = vocabulary.tokens["bytes"].combine_chunks()
         self.ranks = dict(zip(self.token_bytes.to_pylist(), self.tokens.to_pylist(), strict=True))
@@ -169,15 +166,10 @@ class _Codec:
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        split = [
-            pa.array(self.pattern.findall(text, concurrent=False), pa.string())
-            for text in texts.to_pylist()
-        ]
-        words = pa.concat_arrays(split).cast(pa.binary()).dictionary_encode()
+        split = split_words(texts, self.pattern)
+        words = split.values.dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(
-            ids.offsets.take(bounds_of([len(found) for found in split])), ids.values
-        )
+        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         tokens = ids.flatten()

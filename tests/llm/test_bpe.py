@@ -5,10 +5,15 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from termjury.llm import bpe
+from termjury.llm.pretokenize import SPLIT_PATTERN, split_words
 from tests.llm.corpus import odd_documents, table
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -18,12 +23,20 @@ def encoders(name):
     path = Path(os.environ["TOKENIZER_DIR"], name)
     lines = map(bytes.split, path.read_bytes().splitlines())
     ranks = {base64.b64decode(word): int(rank) for word, rank in lines}
-    other = tiktoken.Encoding(
-        name, pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
+    other = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return bpe.Vocabulary.load(path), other
 
 
+@settings(deadline=None, max_examples=500)
+@given(
+    st.lists(st.text(" '\nslre1.é\xa0\N{EM SPACE}\N{MICROBE}") | st.text(), min_size=1),
+    st.sampled_from([SPLIT_PATTERN, SPLIT_PATTERN, r"\w+|\W"]),
+)
+def test_words_are_the_matches_of_the_pattern(texts, pattern):
+    expected = [[word.encode() for word in regex.findall(pattern, text)] for text in texts]
+    assert split_words(pa.array(["x", *texts])[1:], pattern).to_pylist() == expected
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_ids_are_those_of_an_independent_encoder(spark, name):
     vocabulary, other = encoders(name)
