@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termjury.functions.common import or_empty
+from termjury.functions.common import digest, or_empty
 from termjury.operators.skew import spread_join
 
 SIDES = ("chosen", "rejected")
@@ -79,28 +79,20 @@ def format_preferences(
     and a null ``conv_id`` is an id like any other. Equal sides give empty completions, and a
     missing side an empty prompt.
     """
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
-    role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
-    turn = F.struct(number.alias("number"), role.alias("role"), or_empty("text").alias("text"))
-    ordered = (
-        F.array_sort(F.collect_set(F.when(F.col("side") == side, turn))).alias(side)
-        for side in SIDES
-    )
-    parts = (
-        turns.where(F.col("side").isin(*SIDES))
-        .groupBy("conv_id", F.call_function("div", number, F.lit(turns_per_row)).alias("part"))
-        .agg(*ordered)
-        .withColumn("common", _common_turns(*SIDES))
-    )
+    parts = _parts(turns, or_empty("text"), turns_per_row)
+    # Only a later part has to be told where its sides fork, and digests suffice to find that.
     forks = (
-        parts.where(F.col("common") < F.greatest(*map(F.size, SIDES)))
+        _parts(turns, digest(or_empty("text")), turns_per_row)
+        .where(F.col("common") < F.greatest(*map(F.size, SIDES)))
         .groupBy("conv_id")
         .agg(F.min("part").alias("fork"))
     )
+    later = spread_join(parts.where("part > 0"), forks, ["conv_id"], "left", nulls_match=True)
     shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("common"))
     rest = {side: F.slice(side, shared + 1, F.size(side)) for side in SIDES}
     return (
-        spread_join(parts, forks, ["conv_id"], "left", nulls_match=True)
+        parts.where("part = 0")
+        .unionByName(later, allowMissingColumns=True)
         .select(
             "conv_id",
             "part",
@@ -113,6 +105,24 @@ def format_preferences(
     )
 
 
+def _parts(turns: DataFrame, text: Column, turns_per_row: int) -> DataFrame:
+    """Per conversation and part: each side's turns in order, and how many open both."""
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
+    role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
+    turn = F.struct(number.alias("number"), role.alias("role"), text.alias("text"))
+    ordered = (
+        F.array_sort(F.collect_set(F.when(F.col("side") == side, turn))).alias(side)
+        for side in SIDES
+    )
+    part = F.call_function("div", F.greatest(number, F.lit(0)), F.lit(turns_per_row))
+    return (
+        turns.where(F.col("side").isin(*SIDES))
+        .groupBy("conv_id", part.alias("part"))
+        .agg(*ordered)
+        .withColumn("common", _common_turns(*SIDES))
+    )
+
+
 def _common_turns(first: str, second: str) -> Column:
     def same(left: Column, right: Column) -> Column:
         return left["role"].eqNullSafe(right["role"]) & left["text"].eqNullSafe(right["text"])
