@@ -1,15 +1,17 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Documents with equal shingles collapse into one text.
-2. Texts that agree in a band of MinHash values share a bucket. A bucket is cut into strips of
-   bounded size, and each two strips meet in a tile, so no task ever holds a crowd.
-3. A pair belongs to the tile of the first band that it shares. There it must pass the size bound
+2. Texts that agree in a band of MinHash values share a bucket. In a crowded bucket, the texts
+   close to a central one form a core, whose pairs are settled without being compared.
+3. A bucket is cut into strips of bounded size, and each two strips meet in a tile unless both are
+   of its core. So no task ever holds a crowd.
+4. A pair belongs to the tile of the first band that it shares. There it must pass the size bound
    and Bayesian pruning, which need only signatures.
-4. Texts with a surviving pair are sent to the tile, which computes their exact similarity.
+5. Texts with a surviving pair are sent to the tile, which computes their exact similarity.
 
 Pairs exist only inside a task. A tile reports one row per member: its number of links and the
-lowest id that it is connected to. Counting the links of n different texts that all resemble each
-other still takes n² comparisons, spread evenly over the tiles.
+lowest id that it is connected to. A bucket of n texts, of which m are outside its core, takes
+about m * n comparisons, spread evenly over the tiles.
 """
 
 import itertools
@@ -18,11 +20,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termjury.functions.common import or_empty
 from termjury.llm.batches import Batches, portions, run_bounds, texts_of, whole_groups
+from termjury.llm.crowds import clique_similarity, find_cores, wordings_of
 from termjury.llm.id_filter import might_be_among
 from termjury.llm.minhash import BAND_VALUES, BayesianMinHash
 from termjury.llm.words import Hashes, distinct, places, text_shingles
@@ -46,6 +49,7 @@ def similarity_classes(
     width: int = 5,
     tolerance: float = 1e-5,
     strip_weight: int = STRIP_WEIGHT,
+    count_links: bool = True,
 ) -> DataFrame:
     """``doc_id``, ``class_id``, ``n_links`` and ``n_copies`` for every document.
 
@@ -54,6 +58,7 @@ def similarity_classes(
     those among them with the very same shingles. ``class_id`` is the lowest id reached by a chain
     of links. Every link is verified; one right at the threshold is missed with a probability in
     the order of ``tolerance``. ``strip_weight`` sizes the tasks and does not affect the result.
+    Without ``count_links`` there is no ``n_links``, and the same classes take fewer comparisons.
 
     A text of fewer than ``width`` words is one shingle, and null, empty and blank texts are copies
     of each other. Rows with the same id are one document, with the text of lowest hash. Rows
@@ -67,14 +72,22 @@ def similarity_classes(
         F.count("*").alias("copies"),
     )
     texts = materialize(texts, "distinct_texts")
-    suspects = materialize(_suspects(_tiles(texts, minhash, strip_weight), minhash), "suspects")
-    linked = materialize(_verify(suspects, docs, minhash, width), "linked")
-
-    partners = linked.groupBy("doc_id").agg(F.sum("partners").alias("partners"))
-    roots = component_roots(linked.select("doc_id", "lowest")).toDF("doc_id", "root")
+    entries = materialize(_bucket_entries(texts, minhash, strip_weight), "bucket_entries")
+    closeness = clique_similarity(threshold) if count_links else threshold
+    cores = find_cores(entries.where("crowded"), texts, docs, minhash, width, closeness)
+    tiles = _tiles(entries, texts, cores, strip_weight)
+    suspects = materialize(_suspects(tiles, minhash), "suspects")
+    linked = _verify(suspects, docs, minhash, width).unionByName(_core_links(cores, texts))
+    linked = materialize(linked, "linked")
+
+    roots = component_roots(linked.select("doc_id", "connected")).toDF("doc_id", "root")
+    findings = (
+        linked.unionByName(roots, allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(F.sum("partners").alias("partners"), F.min("root").alias("root"))
+    )
     classes = (
-        texts.join(partners, "doc_id", "left")
-        .join(roots, "doc_id", "left")
+        texts.join(findings, "doc_id", "left")
         .select(
             "digest",
             F.coalesce("root", "doc_id").alias("class_id"),
@@ -82,6 +95,7 @@ def similarity_classes(
             (F.col("copies") - 1).alias("n_copies"),
         )
     )
+    classes = classes if count_links else classes.drop("n_links")
     return spread_join(sketches.select("doc_id", "digest"), classes, ["digest"]).drop("digest")
 
 
@@ -93,7 +107,7 @@ def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
     """
     copies = docs.groupBy("doc_id").count()
     contested = (
-        similarity_classes(docs, **settings)
+        similarity_classes(docs, count_links=False, **settings)
         .join(copies, "doc_id")
         .where("doc_id != class_id OR count > 1")
         .selectExpr("doc_id", "doc_id != class_id AS loses")
@@ -138,28 +152,80 @@ def _sketches(docs: DataFrame, minhash: BayesianMinHash, width: int) -> DataFram
     )
 
 
-def _tiles(texts: DataFrame, minhash: BayesianMinHash, strip_weight: int) -> DataFrame:
-    """One row for each text and tile that it is in. A bucket of one text has no tile."""
+def _bucket_entries(texts: DataFrame, minhash: BayesianMinHash, strip_weight: int) -> DataFrame:
+    """One row for each text and bucket that it shares; ``crowded`` if that fills several strips."""
     keys = [
         F.xxhash64(F.lit(band), F.substring("signature", band * BAND_VALUES + 1, BAND_VALUES))
         for band in range(minhash.bands)
     ]
-    entries = texts.select("doc_id", "size", F.posexplode(F.array(*keys)).alias("band", "bucket"))
-    strips = F.ceil(F.sum(F.col("size") + TEXT_SURCHARGE) / strip_weight)
+    entries = texts.select(
+        "doc_id",
+        (F.col("size") + TEXT_SURCHARGE).alias("weight"),
+        F.posexplode(F.array(*keys)).alias("band", "bucket"),
+    )
     buckets = (
         entries.groupBy("bucket")
-        .agg(F.count("*").alias("members"), strips.alias("strips"))
+        .agg(F.count("*").alias("members"), (F.sum("weight") > strip_weight).alias("crowded"))
         .where("members > 1")
-        .select("bucket", F.least("members", "strips").cast("int").alias("strips"))
     )
+    return spread_join(entries, buckets, ["bucket"])
+
+
+def _layouts(entries: DataFrame, strip_weight: int) -> DataFrame:
+    """Per bucket: its largest ``core``, and the numbers of strips inside and outside it."""
+
+    def strips(members: Column, weight: Column) -> Column:
+        return F.least(members, F.ceil(weight / strip_weight)).cast("int")
+
+    sizes = ("members", "weight")
+    largest = F.max(F.when(F.col("hub").isNotNull(), F.struct("weight", "members", "hub")))
+    inside = [F.zeroifnull(f"core.{size}") for size in sizes]
+    outside = [F.col(size) - part for size, part in zip(sizes, inside, strict=True)]
     return (
-        spread_join(entries.drop("size"), buckets, ["bucket"])
-        .join(texts.drop("digest"), "doc_id")
-        .withColumn("strip", F.pmod(F.xxhash64("doc_id"), "strips").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
+        entries.groupBy("bucket", "hub")
+        .agg(F.count("*").alias("members"), F.sum("weight").alias("weight"))
+        .groupBy("bucket")
+        .agg(largest.alias("core"), *(F.sum(size).alias(size) for size in sizes))
+        .select(
+            "bucket",
+            F.col("core.hub").alias("core"),
+            strips(*inside).alias("inner_strips"),
+            strips(*outside).alias("outer_strips"),
+        )
+    )
+
+
+def _tiles(entries: DataFrame, texts: DataFrame, cores: DataFrame, strip_weight: int) -> DataFrame:
+    """One row for each text and tile that it is in. A bucket that is not crowded is one tile.
+
+    The strips outside a bucket's core are numbered first and meet all strips. Those inside it meet
+    only the outer ones, so a bucket that is all core has no tile.
+    """
+    layouts = _layouts(entries.where("crowded").join(cores, "doc_id", "left"), strip_weight)
+    inner, outer = F.col("inner_strips"), F.col("outer_strips")
+    in_core, lot = F.col("hub") == F.col("core"), F.xxhash64("doc_id")
+    strip = F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    met = F.when(in_core, outer).otherwise(outer + inner)
+    members = entries.select("doc_id", "band", "bucket")
+    return (
+        spread_join(members, materialize(layouts, "layouts"), ["bucket"], "left")
+        .fillna({"inner_strips": 0, "outer_strips": 1})
+        .where(outer > 0)
+        .join(texts.drop("digest").join(cores, "doc_id", "left"), "doc_id")
+        .withColumn("strip", strip.cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .withColumn("low_strip", F.least("strip", "other"))
         .withColumn("high_strip", F.greatest("strip", "other"))
-        .drop("strips", "other")
+        .drop("core", "inner_strips", "outer_strips", "other")
+    )
+
+
+def _core_links(cores: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per text of a core, as ``_verify`` reports it: the core's other documents, and its hub."""
+    members = cores.join(texts.select("doc_id", "copies"), "doc_id")
+    totals = members.groupBy("hub").agg(F.sum("copies").alias("total"))
+    return spread_join(members, totals, ["hub"]).selectExpr(
+        "doc_id", "total - copies AS partners", "hub AS connected"
     )
 
 
@@ -186,8 +252,8 @@ def _candidates(tiles: pa.RecordBatch, minhash: BayesianMinHash) -> Iterator[tup
     bucket, low, high, strip, band, size = (
         tiles[name].to_numpy() for name in (*_TILE, "strip", "band", "size")
     )
-    signatures = np.frombuffer(b"".join(tiles["signature"].to_pylist()), np.uint8)
-    signatures = signatures.reshape(len(tiles), -1)
+    hub, alone = tiles["hub"].fill_null(0).to_numpy(), np.asarray(tiles["hub"].is_null())
+    signatures = minhash.unpack(tiles["signature"])
     keys = minhash.band_keys(signatures)
     tile_end, strip_end = (
         np.repeat(bounds[1:], np.diff(bounds))
@@ -201,7 +267,8 @@ def _candidates(tiles: pa.RecordBatch, minhash: BayesianMinHash) -> Iterator[tup
         right = first_partner[left] + places(counts[start:stop])
         sizes = size[left], size[right]
         alike = np.minimum(*sizes) / np.maximum(*sizes) >= minhash.threshold
-        left, right = left[alike], right[alike]
+        undecided = alike & (alone[left] | alone[right] | (hub[left] != hub[right]))
+        left, right = left[undecided], right[undecided]
         shared = minhash.first_shared_band(keys[left], keys[right])
         owned = (shared == band[left]) & (shared == band[right])
         yield minhash.prune(signatures, left[owned], right[owned])
@@ -222,16 +289,11 @@ def _verify(
             partners = np.zeros(len(batch), np.int64)
             np.add.at(partners, left, copies[right])
             np.add.at(partners, right, copies[left])
-            result = {"doc_id": ids, "partners": partners, "lowest": _lowest(ids, left, right)}
+            result = {"doc_id": ids, "partners": partners, "connected": _lowest(ids, left, right)}
             yield pa.record_batch(result).filter(partners > 0)
 
-    texts = (
-        docs.where(might_be_among(suspects))
-        .groupBy("doc_id")
-        .agg(F.min_by("text", F.xxhash64("text")).alias("text"))
-    )
-    tiles = _by_tile(suspects.join(texts, "doc_id"))
-    return tiles.mapInArrow(verify, "doc_id long, partners long, lowest long")
+    tiles = _by_tile(suspects.join(wordings_of(suspects, docs), "doc_id"))
+    return tiles.mapInArrow(verify, "doc_id long, partners long, connected long")
 
 
 def _shared_shingles(shingles: Hashes, left: np.ndarray, right: np.ndarray) -> np.ndarray:

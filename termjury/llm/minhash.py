@@ -8,6 +8,7 @@ import itertools
 import math
 
 import numpy as np
+import pyarrow as pa
 
 from termjury.llm.words import Hashes, random_words
 
@@ -45,6 +46,10 @@ class BayesianMinHash:
         minima = [np.minimum.reduceat(values * odd, shingles.bounds[:-1]) for odd in multipliers]
         return (np.stack(minima, axis=1) * multipliers[0] >> np.uint32(24)).astype(np.uint8)
 
+    def unpack(self, column: pa.Array) -> np.ndarray:
+        """A column of stored signatures as rows of ``length`` bytes."""
+        return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, self.length)
+
     def first_shared_band(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For rows of band keys, the first band in which they agree, or -1."""
         agrees = left == right

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -60,13 +61,36 @@ def test_classes_and_links_are_those_of_all_pairs(spark, rows, threshold, strip_
     assert sorted(map(tuple, classes.collect())) == brute_force(rows, threshold)
 
 
+def test_classes_are_the_same_when_links_are_not_counted(spark, rows):
+    classes = similarity_classes(table(spark, rows), strip_weight=20_000, count_links=False)
+    expected = [(doc_id, root, copies) for doc_id, root, _, copies in brute_force(rows, 0.8)]
+    assert sorted(map(tuple, classes.collect())) == expected
+
+
 def test_a_crowd_is_cut_into_small_tiles(spark):
     chance = random.Random(3)
     centre, minhash = prose(chance, 100), BayesianMinHash(0.8, 1e-5)
     docs = table(spark, [(n, " ".join(reworded(chance, centre, 1))) for n in range(600)])
     texts = jaccard_join._sketches(texts_of(docs), minhash, 5)
-    tiles = jaccard_join._tiles(texts, minhash, 50_000).groupBy("bucket", "low_strip", "high_strip")
-    assert tiles.count().agg(F.max("count")).first()[0] < 130
+    entries = jaccard_join._bucket_entries(texts, minhash, 50_000)
+    no_cores = spark.range(0).selectExpr("id AS doc_id", "id AS hub")
+    tiles = jaccard_join._tiles(entries, texts, no_cores, 50_000)
+    sizes = tiles.groupBy("bucket", "low_strip", "high_strip").count()
+    assert sizes.agg(F.max("count")).first()[0] < 130
+
+
+def test_a_tight_crowd_is_compared_only_with_its_fringe(spark):
+    chance = random.Random(5)
+    centre = prose(chance, 300)
+    changes = [1] * 300 + [4, 5, 6, 7, 12]
+    rows = [(-n, " ".join(reworded(chance, centre, count))) for n, count in enumerate(changes)]
+    rows += [(n, rows[n][1]) for n in (1, 2, 301)]
+    with patch.object(jaccard_join, "_suspects", wraps=jaccard_join._suspects) as screen:
+        classes = similarity_classes(table(spark, rows), strip_weight=20_000)
+    assert sorted(map(tuple, classes.collect())) == brute_force(rows, 0.8)
+    # Without the core, a text would be in one tile for each of its bucket's twenty strips.
+    tiles_per_entry = screen.call_args.args[0].groupBy("doc_id", "bucket").count()
+    assert tiles_per_entry.where("doc_id > -300").agg(F.max("count")).first()[0] == 1
 
 
 def test_pruning_drops_unlike_pairs_and_keeps_those_at_the_threshold():
