@@ -17,14 +17,13 @@ def concept_ancestor_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_missing_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build ancestor text from the hierarchy for concepts that were exported without any."""
     study = Study(spark, data_dir)
-    return hierarchy.missing_ancestor_texts(study.concepts, hierarchy.ancestor_closure(study.links))
+    return hierarchy.missing_ancestor_texts(study.concepts, study.links)
 
 
 def missing_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find subtypes of accepted concepts that their set does not list yet."""
     study = Study(spark, data_dir)
-    closure = hierarchy.ancestor_closure(study.links)
-    return unlisted_descendants(study.ledger, study.concepts, closure)
+    return unlisted_descendants(study.ledger, study.concepts, study.links)
 
 
 def concept_set_overlap(spark: SparkSession, data_dir: str, *, threshold: float = 0.5) -> DataFrame:

@@ -45,17 +45,59 @@ def ancestor_closure(links: DataFrame) -> DataFrame:
     return known
 
 
-def missing_ancestor_texts(concepts: DataFrame, closure: DataFrame) -> DataFrame:
+def ancestors_of(concepts: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of ``ancestor_closure`` whose concept is in the one column of ``concepts``."""
+    return _walk(concepts, direct_links(links)).toDF(*_ENDS, "levels")
+
+
+def descendants_of(concepts: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of ``ancestor_closure`` whose ancestor is in the one column of ``concepts``."""
+    downward = direct_links(links).select("parent_concept_id", "concept_id")
+    return _walk(concepts, downward).select("end", "start", "levels").toDF(*_ENDS, "levels")
+
+
+def _walk(starts: DataFrame, steps: DataFrame) -> DataFrame:
+    """``start``, ``end`` and ``levels`` of the shortest path to all that each start can reach.
+
+    Each pass adds a leap to the paths so far, and then joins two leaps into one of twice the
+    length. That takes about as few passes as the closure, but concepts that are no start only
+    ever have their leaps written, not all their paths.
+    """
+
+    def leap_on(paths: DataFrame) -> DataFrame:
+        at_end = paths.withColumnRenamed("end", "via")
+        longer = spread_join(at_end, leaps.toDF("via", "end"), ["via"])
+        return longer.where(F.col("start") != F.col("end")).drop("via")
+
+    starts = materialize(starts.toDF("start").dropna().distinct(), "starts")
+    leaps, length = materialize(steps.toDF("start", "end"), "leaps"), 1
+    first_level = spread_join(leaps, starts, ["start"], "left_semi").withColumn("levels", F.lit(1))
+    known = materialize(first_level, "paths")
+    while True:
+        found = (
+            leap_on(known)
+            .groupBy("start", "end")
+            .agg((F.min("levels") + length).alias("levels"))
+            .join(known, ["start", "end"], "left_anti")
+        )
+        found = materialize(found, "paths")
+        known = known.unionByName(found)
+        length *= 2
+        if found.where(F.col("levels") == length).isEmpty():
+            return known
+        leaps = materialize(leap_on(leaps).distinct(), "leaps")
+
+
+def missing_ancestor_texts(concepts: DataFrame, links: DataFrame) -> DataFrame:
     """Ancestor text, nearest first, for each concept that has a listing without any.
 
     Ancestors with no name in ``concepts`` are left out; with none named, the text is null.
     """
     lacking = concepts.where(F.col("ancestors").isNull()).select("concept_id").dropna().distinct()
     names = preferred_names(concepts).toDF("ancestor_concept_id", "name")
-    wanted = closure.join(lacking, "concept_id", "left_semi")
     nearest_first = F.sort_array(F.collect_list(F.struct("levels", "ancestor_concept_id", "name")))
     texts = (
-        spread_join(wanted, names, ["ancestor_concept_id"])
+        spread_join(ancestors_of(lacking, links), names, ["ancestor_concept_id"])
         .groupBy("concept_id")
         .agg(
             F.array_join(nearest_first["name"], ANCESTOR_SEPARATOR).alias("ancestors"),

@@ -16,7 +16,7 @@ from termjury.functions.scores import (
 )
 from termjury.operators.concepts import has_type, listings, preferred_names
 from termjury.operators.conditions import stored_sets
-from termjury.operators.hierarchy import direct_links
+from termjury.operators.hierarchy import descendants_of, direct_links
 from termjury.operators.skew import grid_join, spread_join
 from termjury.operators.votes import latest_decisions, medians
 from termjury.schemas import ALL_TYPES, MEMBER_TYPES, PAIR
@@ -163,16 +163,18 @@ def subtype_conflicts(ledger: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def unlisted_descendants(ledger: DataFrame, concepts: DataFrame, closure: DataFrame) -> DataFrame:
+def unlisted_descendants(ledger: DataFrame, concepts: DataFrame, links: DataFrame) -> DataFrame:
     """Subtypes of a set's accepted concepts that it does not list, each with the nearest one."""
     accepted = (
         medians(ledger)
         .where(F.col("median_score") >= ACCEPTED_FROM)
         .select("concept_set_id", F.col("concept_id").alias("via_concept_id"))
     )
-    paths = closure.withColumnRenamed("ancestor_concept_id", "via_concept_id")
+    accepted = materialize(accepted, "accepted")
+    below = descendants_of(accepted.select("via_concept_id"), links)
+    paths = below.withColumnRenamed("ancestor_concept_id", "via_concept_id")
     return (
-        grid_join(paths, materialize(accepted, "accepted"), ["via_concept_id"])
+        grid_join(paths, accepted, ["via_concept_id"])
         .groupBy(*PAIR)
         .agg(F.min(F.struct("levels", "via_concept_id")).alias("nearest"))
         .join(concepts.select(*PAIR).distinct(), list(PAIR), "left_anti")

@@ -9,7 +9,7 @@ import pytest
 
 from termjury.operators import similarity
 from termjury.operators.components import component_roots
-from termjury.operators.hierarchy import ancestor_closure
+from termjury.operators.hierarchy import ancestor_closure, ancestors_of, descendants_of
 from termjury.schemas import CONCEPT_LINKS
 from tests.support import bag, frame_of
 
@@ -56,6 +56,23 @@ def test_closure_follows_a_long_ring_by_its_shortest_paths(spark):
     assert bag(ancestor_closure(links)) == expected
 
 
+@pytest.mark.parametrize("walk, end", [(ancestors_of, 0), (descendants_of, 1)])
+def test_a_walk_from_some_concepts_equals_breadth_first_search(spark, walk, end):
+    pick = random.Random(2)
+    links = [(node, (node + 1) % 21) for node in range(21)] + [(5, 5), (0, 1), (20, 40)]
+    links += [tuple(pick.choices(range(40, 90), k=2)) for _ in range(90)]
+    paths = []
+    for start in range(90):
+        seen, level, levels = {start}, {start}, 0
+        while level := {parent for child, parent in links if child in level} - seen:
+            seen, levels = seen | level, levels + 1
+            paths += [(start, ancestor, levels) for ancestor in level]
+    chosen = [3, 3, 5, None, 999, *range(40, 90, 7)]
+    starts = frame_of(spark, list(zip(chosen)), "id long")
+    found = walk(starts, frame_of(spark, links, CONCEPT_LINKS))
+    assert bag(found) == Counter(path for path in paths if path[end] in chosen)
+
+
 def test_components_of_a_long_shuffled_chain_and_a_sparse_graph(spark):
     pick = random.Random(0)
     chain = pick.sample(range(150), 150)
