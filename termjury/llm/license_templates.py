@@ -6,16 +6,20 @@ import itertools
 _NAMES = {
     "MIT": ["the MIT License"],
     "ISC": ["the ISC License"],
+    "Apache-1.1": ["the Apache License, Version 1.1"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
+    "MPL-1.1": ["the Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
+    "EPL-1.0": ["the Eclipse Public License, Version 1.0"],
     "EPL-2.0": ["the Eclipse Public License, Version 2.0"],
     "GPL-2.0": ["the GNU General Public License, version 2"],
     "GPL-3.0": ["the GNU General Public License, version 3"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
+    "GFDL-1.2": ["the GNU Free Documentation License, Version 1.2"],
     "GFDL-1.3": ["the GNU Free Documentation License, Version 1.3"],
     "CC0-1.0": ["CC0 1.0 Universal"],
 }
@@ -23,6 +27,7 @@ _NAMES = {
 # The Creative Commons licences are combinations of these terms.
 _CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 _CC_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met: 1. Redistributions of
@@ -68,7 +73,7 @@ _PASSAGES = {
 def default_templates() -> list[tuple[str, str]]:
     """Pairs of licence and wording: one-line notices, file headers and granting passages."""
     names = dict(_NAMES)
-    for terms, version in itertools.product(_CC_LICENSES, ("3.0", "4.0")):
+    for terms, version in itertools.product(_CC_LICENSES, _CC_VERSIONS):
         spelled = "-".join(_CC_TERMS[term] for term in terms.split("-"))
         names[f"CC-{terms}-{version}"] = [
             f"CC {terms} {version}",

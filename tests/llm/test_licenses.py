@@ -48,6 +48,8 @@ def test_notices_are_found_whatever_their_dress(spark):
         "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
         " ".join(reworded(random.Random(1), permission, 5)): ["MIT"],
         "Released under the “MIT” License; licensed under CC BY–NC 4.0": ["CC-BY-NC-4.0", "MIT"],
+        "This photo is licensed under CC BY-NC-SA 2.0.": ["CC-BY-NC-SA-2.0"],
+        "Released under the Mozilla Public Licence v. 1.1": ["MPL-1.1"],
         "The pub is licensed under the act, and all the rights of way are reserved.": [],
     }
     found = by_id(scan_licenses(table(spark, enumerate(texts))))
