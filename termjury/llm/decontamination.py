@@ -167,7 +167,7 @@ class _Searcher:
         lengths = np.maximum(np.count_nonzero(self.words, axis=1), evidence.min_words)
         self.reach = np.sqrt(lengths / PASSAGE_WORDS).astype(np.float32)
         vectors = np.vstack([table.levels[:0], *dict(self.queries.project(table)).values()])
-        self.vectors = vectors / (row_lengths(vectors) * self.reach)[:, None]
+        self.columns = np.ascontiguousarray(vectors.T / (row_lengths(vectors) * self.reach))
 
     def matches(self, docs: pa.RecordBatch) -> Iterator[dict]:
         words = plain_words(docs["text"])
@@ -194,15 +194,12 @@ class _Searcher:
     def _close_passages(self, passages: Passages) -> Iterator[tuple]:
         """Arrays of passage, item passage and cosine, for all pairs that reach the threshold."""
         for at, vectors in passages.project(self.table):
-            lengths = row_lengths(vectors)
-            needed = lengths * self.evidence.cosine
-            for skip in range(0, len(self.vectors), _QUERIES_AT_ONCE):
-                products = vectors @ self.vectors[skip : skip + _QUERIES_AT_ONCE].T
-                close = np.flatnonzero(products.max(axis=1) >= needed)
-                reached = products[close] >= needed[close, None]
-                row, query = np.divmod(np.flatnonzero(reached), products.shape[1])
-                passage = close[row]
-                yield passage + at, query + skip, products[passage, query] / lengths[passage]
+            vectors /= row_lengths(vectors)[:, None]
+            for skip in range(0, len(self.queries), _QUERIES_AT_ONCE):
+                cosines = vectors @ self.columns[:, skip : skip + _QUERIES_AT_ONCE]
+                close = np.flatnonzero(cosines >= self.evidence.cosine)
+                passage, query = np.divmod(close, cosines.shape[1])
+                yield passage + at, query + skip, cosines.take(close)
 
     def _terms_agree(
         self, passages: Passages, passage: np.ndarray, query: np.ndarray

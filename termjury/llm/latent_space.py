@@ -4,6 +4,8 @@ The matrix A has a row of TF-IDF weights for each passage and a column for each
 never stored: each pass over the corpus adds up a product with it whose size is fixed in advance.
 """
 
+import functools
+import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +21,7 @@ PASSAGE_WORDS = 2 * STRIDE
 
 # The random test matrix has this many entries of 1 or -1 for each passage.
 _TEST_ENTRIES = 3
-_PASSAGES_AT_ONCE = 256
+_PASSAGES_AT_ONCE = 1_024
 
 
 class Passages:
@@ -54,8 +56,9 @@ class Passages:
         terms = np.ascontiguousarray(terms_of(self.halves, len(table.levels)).T)
         for at in range(0, len(self), _PASSAGES_AT_ONCE):
             first = self.first[at : at + _PASSAGES_AT_ONCE]
-            rows = table.levels.take(terms[:, first[0] : first[-1] + 2], axis=0)
-            sums = rows.sum(axis=0, dtype=np.int16)
+            # Adding one word of each half at a time keeps the sums in a processor's cache.
+            rows = (table.levels.take(word, axis=0) for word in terms[:, first[0] : first[-1] + 2])
+            sums = functools.reduce(operator.iadd, rows)
             yield at, (sums[:-1] + sums[1:]).take(first - first[0], axis=0) * table.unit
 
 
