@@ -1,10 +1,11 @@
 """Letting each row of a stream through once."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_seen(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -14,11 +15,17 @@ def first_seen(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     the way. Copies are therefore thinned out first, where they are read, so that a row delivered
     millions of times does not hold up the batch.
     """
+    return thin_out(rows, keys).dropDuplicates(list(keys))
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch).append_column("_row", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(keys))
+def thin_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key in each Arrow batch. Only the keys leave the JVM."""
+
+    @F.arrow_udf("boolean")
+    def is_first(values: pa.Array) -> pa.Array:
+        numbers = np.arange(len(values))
+        numbered = pa.Table.from_struct_array(values).append_column("_row", [numbers])
+        firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+        return pa.array(np.isin(numbers, firsts["_row_min"].to_numpy()))
+
+    return rows.where(is_first.asNondeterministic()(F.struct(*keys)))

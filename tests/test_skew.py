@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from termjury.operators.skew import grid_join, running_total, spread_join, top_per_group
+from termjury.streaming.dedup import thin_out
 from tests.support import bag, final_plan, frame_of
 
 
@@ -77,3 +78,11 @@ def test_top_per_group_equals_a_window(lopsided):
     place = F.row_number().over(Window.partitionBy("key").orderBy("value", "id"))
     expected = lopsided.withColumn("place", place).where("place <= 3")
     assert bag(top_per_group(lopsided, ["key"], ["value", "id"], 3)) == bag(expected)
+
+
+def test_thinning_keeps_every_key_and_shows_python_nothing_else(lopsided):
+    thinned = thin_out(lopsided, ["key"])
+    copies = bag(thinned, "key")
+    assert copies.keys() == bag(lopsided, "key").keys() and max(copies.values()) == 8
+    calls = [line for line in final_plan(thinned).splitlines() if "is_first(" in line]
+    assert calls and not any("value" in line.partition("is_first(")[2] for line in calls)
