@@ -22,6 +22,7 @@ FEATURES = (
     "in_header",
     "content_mark",
     "under_headline",
+    "leads_in",
     "in_densest",
 )
 
@@ -38,16 +39,18 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 # Python refuses to read a number of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "sharebar" or "adslot" run a purpose and a shape together.
+_SHAPE_ENDING = re.compile(r"(?:area|bar|block|box|list|slot|unit|wrap|wrapper)$")
 # Names such as "has-sidebar" or "tag-social" describe a page's state or topic, not the element.
 _STATE_NAME = re.compile(r"(?<![a-z])(?:has|with|no|is|tag|category)[-_]\S+")
 
 # HTML elements by the way they take part in the flow of text.
 _FORMATTING = frozenset(
-    "abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd link mark meta "
+    "abbr acronym b bdi bdo big cite code data del dfn em font i img input kbd link mark meta "
     "nobr picture q rp rt ruby s samp small source strike strong sub sup time tt u var wbr".split()
 )
 _UNREAD = frozenset("audio button canvas datalist map object select svg template video".split())
-_INLINE = _UNREAD | {"a", "label", "span"}
+_INLINE = _UNREAD | {"a", "ins", "label", "span"}
 _EMPTY = frozenset("area base col embed hr param track".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LEFT_OPEN = frozenset("dd dt li p td th".split())
@@ -67,11 +70,13 @@ _FURNITURE_NAMES = frozenset(
 )
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 _MAIN_NAMES = frozenset("content main".split())
+# With one of these, as in "post-title", a name means a detail of the content and not all of it.
+_DETAIL_NAMES = frozenset("caption date heading headline info subtitle time title".split())
 
 
 @dataclass(slots=True)
 class _Element:
-    """An element, and the blocks ``first:last`` that it encloses."""
+    """An element, the blocks ``first:last`` that it encloses, and its innermost ``article``."""
 
     tag: str
     role: str | None
@@ -81,6 +86,7 @@ class _Element:
     is_link: bool = False
     is_hidden: bool = False
     heading: str | None = None
+    article: int | None = None
     prose: float = 0.0
 
 
@@ -101,12 +107,14 @@ def describe_blocks(page: str) -> tuple[list[str], list[tuple]]:
     plain = [0 if f or h else words for words, f, h in zip(plain, furniture, header, strict=True)]
     words = [0, *(block.words for block in blocks), 0]
     links = [0, *(block.link_density for block in blocks), 0]
+    headline = _headline(blocks, marks)
     columns = (
         *(words[1:-1], links[1:-1], words[:-2], links[:-2], words[2:], links[2:]),
         [block.element.heading is not None for block in blocks],
         header,
         _content_marks(marks, plain),
-        _under_headline(blocks, marks, plain),
+        _under_headline(blocks, headline, plain),
+        _leads_in(blocks, headline, marks, plain),
         _in_densest(blocks, elements, plain),
     )
     return [block.text for block in blocks], list(zip(*columns, strict=True))
@@ -168,6 +176,7 @@ class _Flattener:
             or (tag in _INLINE and role == "furniture"),
             is_hidden=outer.is_hidden or role == "hidden",
             heading=tag if tag in _HEADINGS else outer.heading,
+            article=len(self.elements) if tag == "article" else outer.article,
         )
         self.open.append(element)
         self.open_tags[tag] += 1
@@ -203,8 +212,12 @@ def _role(tag: str, attributes: str) -> str | None:
         if "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")):
             return "hidden"
         named = [values[key] for key in ("class", "id", "role", "itemprop") if key in values]
+        # A longer label is a title, whose words say nothing about the element's purpose.
+        if len(label := values.get("aria-label", "").split()) == 1:
+            named += label
         if named and tag not in ("html", "body", "main"):
             names = set(map(str.lower, _NAME_PART.findall(_STATE_NAME.sub("", " ".join(named)))))
+            names |= {_SHAPE_ENDING.sub("", name) for name in names} & _FURNITURE_NAMES
     if tag in _UNREAD:
         return "hidden"
     # The id of a heading repeats its words.
@@ -212,6 +225,8 @@ def _role(tag: str, attributes: str) -> str | None:
         return "furniture"
     if tag == "header" or "header" in names:
         return "header"
+    if tag in _PROSE or names & _DETAIL_NAMES:
+        names = frozenset()
     if tag == "article" or names & _ARTICLE_NAMES:
         return "article"
     return "main" if tag == "main" or names & _MAIN_NAMES else None
@@ -241,9 +256,23 @@ def _marked_blocks(
             and before[element.last] - before[element.first] > before[-1] / 2
         ):
             marked[element.role].append(element)
+    furniture = _covered(len(blocks), marked["furniture"])
+    marked["furniture"] += _side_articles(blocks, marked["article"], furniture)
     return {role: _covered(len(blocks), found) for role, found in marked.items()}
 
 
+def _side_articles(
+    blocks: list[_Block], articles: list[_Element], furniture: list[bool]
+) -> list[_Element]:
+    """Comments and teasers: articles without a headline, where another has a headline and text."""
+    read = [b.element for b, f in zip(blocks, furniture) if not f and b.link_density < 1]
+    headed = {element.article for element in read if element.heading == "h1"} - {None}
+    if not any(element.article in headed and not element.heading for element in read):
+        return []
+    before = [0, *itertools.accumulate(block.element.heading == "h1" for block in blocks)]
+    return [a for a in articles if a.tag == "article" and before[a.first] == before[a.last]]
+
+
 def _content_marks(marks: dict[str, list[bool]], plain: list[float]) -> list[int]:
     """From 2 in an article and 1 in a main part, to -1 outside of these and -2 in furniture.
 
@@ -256,18 +285,20 @@ def _content_marks(marks: dict[str, list[bool]], plain: list[float]) -> list[int
     return [-2 if furniture else level for level, furniture in zip(levels, marks["furniture"])]
 
 
-def _under_headline(
-    blocks: list[_Block], marks: dict[str, list[bool]], plain: list[float]
-) -> list[int]:
-    """1 from the headline to the end of what holds it and its text, else -1; 0 without one."""
+def _headline(blocks: list[_Block], marks: dict[str, list[bool]]) -> int | None:
+    """The first-level heading that is least like the name of the site."""
     headlines = [
         (not marks["article"][i], block.link_density, marks["header"][i], i)
         for i, block in enumerate(blocks)
         if block.element.heading == "h1" and not marks["furniture"][i]
     ]
-    if not headlines:
+    return min(headlines)[-1] if headlines else None
+
+
+def _under_headline(blocks: list[_Block], start: int | None, plain: list[float]) -> list[int]:
+    """1 from the headline to the end of what holds it and its text, else -1; 0 without one."""
+    if start is None:
         return [0] * len(blocks)
-    start = min(headlines)[-1]
     text = next((i for i in range(start + 1, len(blocks)) if plain[i]), start)
     holder = blocks[start].element
     while holder.last <= text:
@@ -275,6 +306,16 @@ def _under_headline(
     return [1 if start <= i < holder.last else -1 for i in range(len(blocks))]
 
 
+def _leads_in(
+    blocks: list[_Block], start: int | None, marks: dict[str, list[bool]], plain: list[float]
+) -> list[bool]:
+    """Whether a block is a headline that stands before the marked article, or text in between."""
+    if start is None or not plain[start]:
+        return [False] * len(blocks)
+    stop = next((i for i in range(start, len(blocks)) if marks["article"][i] and plain[i]), start)
+    return [start <= i < stop and plain[i] > 0 for i in range(len(blocks))]
+
+
 def _in_densest(blocks: list[_Block], elements: list[_Element], plain: list[float]) -> list[bool]:
     """Whether a block is in the element that has the most unlinked words in or just below it."""
     for block, words in zip(blocks, plain, strict=True):

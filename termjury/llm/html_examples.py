@@ -71,7 +71,8 @@ class _Page:
         heading = self.chance.choice(["h1", "h1", "h1", "h2", None])
         headline = self.kept(heading, 1, 14) if heading else ""
         if heading == "h1" and self.chance.random() < 0.25:
-            return self.tag("div", headline + self.part("article", self.paragraphs()))
+            lead = self.kept("p", 5, 40) if self.chance.random() < 0.5 else ""
+            return self.tag("div", headline + lead + self.part("article", self.paragraphs()))
         if heading and self.marked_share == 1 and self.chance.random() < 0.3:
             headline = self.tag("header", headline + self.some(self.line(2, 6)))
         return self.part("article", headline + self.paragraphs())

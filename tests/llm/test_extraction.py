@@ -38,6 +38,18 @@ LAYOUTS = {
     "byline": "<article>"
     + STORY.replace("<h1>Flood</h1>", "<header><h1>Flood</h1><p>By A. Writer</p></header>")
     + "</article>",
+    "only the title named": f"<div>{MENU}</div><div>"
+    + STORY.replace("<h1>", "<h1 class=post-title>")
+    + "</div><div>Imprint and terms of use</div>",
+    "lead before the body": "<main>"
+    + STORY.replace("<p>No.", "<div class=article-body><p>No.")
+    + "</div></main>",
+    "comments as inner articles": f"<article>{STORY}<article><p>{OTHER}</article></article>",
+    "teasers": f"<main><article>{STORY}</article>"
+    f"<article><h2><a href=/t>Also today</a></h2><p>{OTHER}</p></article></main>",
+    "adverts in many guises": f"<article>{STORY}<div class=adslot>{OTHER}</div>"
+    f"<div aria-label=Advertisement>{OTHER}</div><div id=sharebar>Tell a friend</div></article>",
+    "body as an inner article": "<article>" + STORY.replace("</h1>", "</h1><article>"),
 }
 
 
