@@ -1,7 +1,8 @@
 """Find the documents that contain or paraphrase an item of a benchmark.
 
 Every passage of every document is compared with the items' passages by cosine in a latent space.
-A close passage says where in the document the item would be, and that stretch is then checked word
+A close passage says where in the document the item would be, and so does every short run of words
+that the two share, however little the space knows of them. Each such stretch is then checked word
 by word: for a long common subsequence, and for the item's answer.
 """
 
@@ -11,12 +12,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termjury.functions.common import or_empty
-from termjury.llm.batches import Batches, portions, texts_of
+from termjury.llm.batches import Batches, portions, run_bounds, texts_of
 from termjury.llm.latent_space import (
     PASSAGE_WORDS,
     STRIDE,
@@ -27,7 +29,7 @@ from termjury.llm.latent_space import (
     row_lengths,
     terms_of,
 )
-from termjury.llm.words import plain_words
+from termjury.llm.words import Hashes, places, plain_words, shingles
 from termjury.operators.skew import spread_join
 from termjury.sources.scratch import materialize
 
@@ -54,10 +56,12 @@ class Evidence:
     """What it takes for a stretch of a document to count as an item.
 
     A passage is a candidate from ``cosine`` on (less for an item shorter than a passage), if the
-    words around it carry ``term_weight`` of the IDF of the item's passage. The stretch must then
-    have the share ``overlap`` of the item's words in their order, or ``overlap_with_answer`` and
-    the answer, or ``excerpt_words`` of them in a row. Fewer than ``min_words`` common words prove
-    nothing, so a shorter item never matches.
+    words around it carry ``term_weight`` of the IDF of the item's passage. Any ``run_words`` words
+    of the item in a row are a candidate too, whatever their cosine and weight.
+
+    The stretch must then have the share ``overlap`` of the item's words in their order, or
+    ``overlap_with_answer`` and the answer, or ``excerpt_words`` of them in a row. Fewer than
+    ``min_words`` common words prove nothing, so a shorter item never matches.
     """
 
     cosine: float = 0.45
@@ -66,6 +70,7 @@ class Evidence:
     overlap_with_answer: float = 0.4
     excerpt_words: int = 13
     min_words: int = 6
+    run_words: int = 3
 
 
 def find_contamination(
@@ -149,8 +154,31 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield items.where(F.pmod(F.xxhash64(*items.columns), count) == block).toArrow()
 
 
+class _Runs:
+    """Every run of ``width`` words in a block of items, with the places where it stands."""
+
+    def __init__(self, items: Hashes, width: int) -> None:
+        runs = shingles(items, width)
+        order = runs.values.argsort(kind="stable")
+        self.width = width
+        self.index = pd.Index(runs.values[order]).unique()
+        self.bounds = run_bounds(runs.values[order])
+        self.places = np.column_stack([runs.owners, places(runs.sizes)])[order]
+
+    def shared(self, words: Hashes) -> Iterator[tuple[int, int, int, int]]:
+        """Text, word of the text, item and word of the item at which each common run starts."""
+        runs = shingles(words, self.width)
+        entries = self.index.get_indexer(runs.values)
+        hits = np.flatnonzero(entries >= 0)
+        texts = runs.bounds.searchsorted(hits, "right") - 1
+        found = np.column_stack([texts, hits - runs.bounds[texts], entries[hits]])
+        for text, word, entry in found.tolist():
+            for item, place in self.places[self.bounds[entry] : self.bounds[entry + 1]].tolist():
+                yield text, word, item, place
+
+
 class _Searcher:
-    """One block of items, with the latent vectors of their passages."""
+    """One block of items, with their runs of words and the latent vectors of their passages."""
 
     def __init__(
         self, items: pa.Table, idf: np.ndarray, table: TermVectors, evidence: Evidence
@@ -159,6 +187,7 @@ class _Searcher:
         self.ids = items["item_id"].to_pylist()
         self.items = plain_words(items["text"].combine_chunks())
         self.answers = plain_words(items["answer"].combine_chunks())
+        self.runs = _Runs(self.items, min(evidence.run_words, evidence.min_words))
         self.table = table
         self.queries = Passages(self.items)
         self.words = self.queries.joined(self.queries.halves)
@@ -171,13 +200,32 @@ class _Searcher:
 
     def matches(self, docs: pa.RecordBatch) -> Iterator[dict]:
         words = plain_words(docs["text"])
+        for text, item, cosine, verdict in self._verdicts(words, Passages(words)):
+            ids = {"doc_id": docs["doc_id"][text].as_py(), "item_id": self.ids[item]}
+            yield {**ids, "cosine": min(cosine, 1.0), **verdict}
+
+    def _verdicts(self, words: Hashes, passages: Passages) -> Iterator[tuple]:
+        """Text, item, cosine and verdict for each stretch that passes the check."""
         stretches = {}
-        for text, item, start, cosine in self._candidates(Passages(words)):
+        for text, item, start, cosine in self._candidates(passages):
             stretches[text, item, start] = max(cosine, stretches.get((text, item, start), 0))
         for (text, item, start), cosine in stretches.items():
             if verdict := self._check(words.of(text), item, start):
-                ids = {"doc_id": docs["doc_id"][text].as_py(), "item_id": self.ids[item]}
-                yield {**ids, "cosine": min(cosine, 1.0), **verdict}
+                yield text, item, cosine, verdict
+        checked = set(stretches)
+        for text, word, item, place in self.runs.shared(words):
+            if (stretch := (text, item, word - place)) in checked:
+                continue
+            checked.add(stretch)
+            if verdict := self._check(words.of(text), item, word - place):
+                pair = passages.holding(text, word), self.queries.holding(item, place)
+                yield text, item, self._cosine(passages, *pair), verdict
+
+    def _cosine(self, passages: Passages, passage: int, query: int) -> float:
+        first, levels = passages.first[passage], self.table.levels
+        terms = terms_of(passages.halves[first : first + 2].reshape(1, -1), len(levels))
+        vectors = levels[terms].sum(axis=1, dtype=np.float32)
+        return (vectors @ self.columns[:, query] / row_lengths(vectors) * self.reach[query]).item()
 
     def _candidates(self, passages: Passages) -> Iterator[tuple]:
         """Text, item, the word at which the item would start there, and the cosine."""

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from termjury.llm.batches import Batches, portions, sum_arrays, texts_of
@@ -51,6 +52,11 @@ class Passages:
         """One row for each passage, from an array that is laid out like ``halves``."""
         return np.hstack([halves[:-1], halves[1:]]).take(self.first, axis=0)
 
+    def holding(self, text: int, word: int) -> int:
+        """The last passage of a text that starts at or before one of its words."""
+        first, end = self.text.searchsorted([text, text + 1])
+        return first + self.start[first:end].searchsorted(word, "right") - 1
+
     def project(self, table: "TermVectors") -> Iterator[tuple[int, np.ndarray]]:
         """The sum of each passage's term vectors, in portions, each with its first number."""
         terms = np.ascontiguousarray(terms_of(self.halves, len(table.levels)).T)
@@ -112,19 +118,19 @@ def fit_latent_space(
     Null and wordless texts add nothing, repeated rows count each time, and a small corpus gives
     fewer than ``rank`` dimensions: none if it has no words.
     """
-    texts = texts_of(docs).select("text")
+    texts = texts_of(docs)
     width = rank + oversampling
 
     def count_and_sample(batches: Batches) -> np.ndarray:
         # Term counts for each column and sign of the random matrix.
         drawn = np.zeros((2 * width, n_terms), np.int32)
         frequencies = np.zeros(n_terms, np.int64)
-        for passages in _passages(batches):
+        for batch in portions(batches):
+            passages = _passages(batch)
             terms = np.sort(passages.joined(terms_of(passages.halves, n_terms).astype(np.int32)))
-            # A passage draws by its own words, so the layout of the input makes no difference.
-            seeds = passages.joined(passages.halves @ random_words(STRIDE)[:, None])
-            for salts in random_words(2 * _TEST_ENTRIES).reshape(-1, 2):
-                draws = (mix(seeds @ salts) % np.uint64(2 * width)).astype(np.uint16)
+            seeds = _seeds(passages, batch["doc_id"])
+            for salt in random_words(_TEST_ENTRIES):
+                draws = (mix(seeds + salt) % np.uint64(2 * width)).astype(np.uint16)
                 order = draws.argsort(kind="stable")
                 cells = terms.take(order, axis=0) + draws[order, None] * np.int64(n_terms)
                 np.add.at(drawn.ravel(), cells.ravel(), np.int32(1))
@@ -144,17 +150,29 @@ def fit_latent_space(
 
     def multiply(batches: Batches) -> np.ndarray:
         gram = np.zeros(shape)
-        for passages in _passages(batches):
-            for _, vectors in passages.project(table):
+        for batch in portions(batches):
+            for _, vectors in _passages(batch).project(table):
                 gram += vectors.T @ vectors
         return gram
 
-    energies, rotation = np.linalg.eigh(sum_arrays(texts, multiply, shape, np.float64))
+    gram = sum_arrays(texts.select("text"), multiply, shape, np.float64)
+    energies, rotation = np.linalg.eigh(gram)
     energies, rotation = energies[::-1][:rank], rotation[:, ::-1][:, :rank]
     basis = (directions @ rotation).astype(np.float32)
     return LatentSpace(idf, basis, np.sqrt(np.maximum(energies, 0)))
 
 
-def _passages(batches: Batches) -> Iterator[Passages]:
+def _passages(batch: pa.RecordBatch) -> Passages:
     """Passages end to end, so that every word of the corpus counts exactly once."""
-    return (Passages(plain_words(batch["text"]), overlapping=False) for batch in portions(batches))
+    return Passages(plain_words(batch["text"]), overlapping=False)
+
+
+def _seeds(passages: Passages, doc_ids: pa.Array) -> np.ndarray:
+    """A hash of each passage's document, place and words, whatever the layout of the input.
+
+    Copies must draw independently: n equal draws would weigh n in the sample, not its square root.
+    """
+    ids = doc_ids.fill_null(0).to_numpy().view(np.uint64)
+    where = mix(mix(ids)[passages.text] + passages.start.astype(np.uint64))
+    halves = passages.joined(passages.halves @ random_words(STRIDE)[:, None])
+    return mix(where + halves[:, 0]) + halves[:, 1]

@@ -7,13 +7,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from termjury.llm.decontamination import (
     find_contamination,
     flag_contaminated,
     longest_common_subsequence,
 )
-from termjury.llm.latent_space import Passages, fit_latent_space, terms_of
+from termjury.llm.latent_space import LatentSpace, Passages, fit_latent_space, terms_of
 from termjury.llm.words import plain_words
 from tests.llm.corpus import odd_documents, prose, reworded, table
 
@@ -76,6 +77,37 @@ def test_copies_paraphrases_and_excerpts_are_found_and_nothing_else(spark):
     assert found(docs, benchmark.drop("answer"), space=space, block_bytes=4_000) == planted
 
 
+def test_short_items_are_found_beside_thousands_of_copies(spark):
+    chance = random.Random(12)
+    items = [prose(chance, 6 + n % 10, "item") for n in range(60)]
+    rows = [
+        (n, " ".join(prose(chance, chance.randint(0, 90)) + items[n % 60] + prose(chance, 40)))
+        for n in range(300)
+    ]
+    copied = F.lit(" ".join(prose(chance, 3_000))).alias("text")
+    copies = spark.range(1_000, 3_000).select(F.col("id").alias("doc_id"), copied)
+    docs = table(spark, rows).select("doc_id", "text").union(copies)
+    benchmark = table(spark, enumerate(map(" ".join, items)), ITEMS)
+    assert found(docs, benchmark) == {(n, n % 60) for n in range(300)}
+
+
+def test_shared_runs_are_checked_even_if_the_space_knows_no_word(spark):
+    blind = LatentSpace(np.ones(64, np.float32), np.zeros((64, 2), np.float32), np.ones(2))
+    items = table(spark, [(1, "a b c d e f"), (2, "a b c p q r s t u v"), (3, "a b c")], ITEMS)
+    texts = ["a b c d e f", "z " * 50 + "a b c z q r z t u z", "a b c", "d e f", "f e d c b a"]
+    matches = find_contamination(table(spark, enumerate(texts), partitions=1), items, space=blind)
+    assert {row[:4] for row in matches.collect()} == {(0, 1, 0.0, 1.0), (1, 2, 0.0, 0.7)}
+
+
+def test_copies_do_not_crowd_a_stronger_subject_out_of_the_space(spark):
+    chance = random.Random(13)
+    texts = [" ".join(f"t{chance.randrange(12)}" for _ in range(160)) for _ in range(3_000)]
+    texts += [" ".join(f"c{n}" for n in range(1_600))] * 1_000
+    space = fit_latent_space(table(spark, enumerate(texts)), rank=1, oversampling=63)
+    subject = terms_of(plain_words(pa.array(texts[:10])).values, len(space.idf))
+    assert np.linalg.norm(space.basis[np.unique(subject)]) > 0.8
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     question = (
         "Which river flows through Vienna Budapest and Belgrade before it reaches the Black Sea?"
