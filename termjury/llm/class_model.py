@@ -4,15 +4,15 @@ P(word | previous word) = P(class | previous class) P(word | class). Tokens are
 ASCII white space with A-Z in lower case, and one end token per text.
 
 Every word is counted and keeps its own emission probability. Words frequent enough to be placed by
-their neighbours are clustered, and all others share the class of rare words. The frequent ones are
-bounded in number and travel with the tasks; the rest stay in a table and are reached by a join.
+their neighbours are clustered, and all others share the class of rare words. The commonest are
+bounded in number and travel with the tasks; the counts and classes of the rest, the tail, stay in a
+table and are reached by a join.
 Words are told apart by 64-bit hashes, so among a billion of them no two are likely to be confused.
 """
 
 import dataclasses
-import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,14 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termjury.llm.batches import Batches, portions, run_bounds, sum_arrays, tallies, texts_of
+from termjury.llm.batches import Batches, portions, sum_arrays, tallies, texts_of
 from termjury.llm.exchange import class_pairs, exchange, move_word
+from termjury.llm.word_contexts import Cells, gather_contexts, listed_cells, read_contexts
 from termjury.llm.words import Hashes, bounds_of, spaced_words
-from termjury.operators.skew import shuffle_partitions, spread_join
+from termjury.operators.skew import spread_join
 from termjury.sources.scratch import materialize
 
 _END = 0
-_WORDS_PER_BLOCK = 32
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,8 @@ class Lexicon:
     """The hashes of the frequent words by falling count, and then that of the end token.
 
     ``counts`` and ``classes`` have one more entry, which stands for any rare word. The end token
-    and the rare words have the two classes after the ``n_classes`` learned ones.
+    and the rare words have the two classes after the ``n_classes`` learned ones. A word of the tail
+    is rare unless a sweep has given it a class.
     """
 
     words: np.ndarray
@@ -46,7 +47,7 @@ class Lexicon:
     n_classes: int
 
     def read(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, Hashes, np.ndarray]]:
-        """Portions of rows with their tokens and each token's entry, -1 for a rare word."""
+        """Portions of rows with their tokens and each token's entry, -1 for a tail word."""
         index = pd.Index(self.words)
         for batch in portions(batches):
             tokens = _tokens(batch["text"])
@@ -55,7 +56,10 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model: all words' counts, the frequent words' classes, and class pair counts."""
+    """A trained model: all words' counts and classes, and class pair counts.
+
+    ``word_counts`` has ``word``, ``n`` and ``word_class``, which is null unless a sweep set it.
+    """
 
     word_counts: DataFrame
     n_tokens: int
@@ -63,6 +67,11 @@ class ClassModel:
     lexicon: Lexicon
     transitions: np.ndarray
 
+    @property
+    def width(self) -> int:
+        """A word's cells count the classes before it, the classes after it, and its own repeats."""
+        return 2 * len(self.transitions) + 1
+
 
 def train_class_model(
     docs: DataFrame,
@@ -75,8 +84,8 @@ def train_class_model(
 ) -> ClassModel:
     """Learn from every row's whole ``text``; null is empty, and repeated rows count each time.
 
-    A word is clustered if it has ``min_count`` occurrences and ``min_share`` of all tokens, so
-    there are never more than ``1 / min_share`` such words. The ``core_words`` commonest are
+    Every word with ``min_count`` occurrences is clustered. Those that also have ``min_share`` of
+    all tokens, at most ``1 / min_share`` words, form the lexicon. Its ``core_words`` commonest are
     exchanged one by one on their bigram table until none moves. Then, ``sweeps`` times, the
     executors move all other clustered words at once. No rows give a model that knows no word.
     """
@@ -86,10 +95,15 @@ def train_class_model(
     least = max(min_count, math.ceil(n_tokens * min_share))
     frequent = word_counts.where((F.col("n") >= least) | (F.col("word") == _END)).toArrow()
     lexicon, transitions = _cluster_core(texts, _unclustered(frequent, n_classes), core_words)
-    for _ in range(sweeps):
-        lexicon = _sweep(texts, lexicon, transitions, core_words)
-        transitions = _count_pairs(texts, lexicon, lexicon.classes)
-    return ClassModel(word_counts, n_tokens, n_types, lexicon, transitions)
+    unswept = word_counts.withColumn("word_class", F.lit(None).cast("long"))
+    model = ClassModel(unswept, n_tokens, n_types, lexicon, transitions)
+    for sweep in range(sweeps):
+        moves = _sweep(texts, model, core_words, min_count, tail_has_classes=sweep > 0)
+        swept = materialize(word_counts.join(moves, "word", "left"), "word_classes")
+        lexicon = _with_classes(lexicon, swept.where(F.col("n") >= least).dropna().toArrow())
+        model = dataclasses.replace(model, word_counts=swept, lexicon=lexicon)
+        model = dataclasses.replace(model, transitions=_count_transitions(texts, model))
+    return model
 
 
 def score_texts(docs: DataFrame, model: ClassModel, *, smoothing: float = 0.1) -> DataFrame:
@@ -105,6 +119,11 @@ def score_texts(docs: DataFrame, model: ClassModel, *, smoothing: float = 0.1) -
     log_transitions = np.log10(transitions / transitions.sum(axis=1, keepdims=True))
     types = np.bincount(lexicon.classes)
     types[-1] += model.n_types - np.count_nonzero(lexicon.counts)
+    tail = model.word_counts.where(F.col("n") < int(lexicon.counts[:-2].min(initial=2**62)))
+    for word_class, count in tail.dropna().groupBy("word_class").count().collect():
+        types[word_class] += count
+        types[-1] -= count
+    size = len(types)
     class_mass = model.transitions.sum(axis=0) + smoothing * np.maximum(types, 1)
     # Everything but the word's own count: the step to its class, over that class's total.
     log_steps = log_transitions - np.log10(class_mass)
@@ -114,33 +133,52 @@ def score_texts(docs: DataFrame, model: ClassModel, *, smoothing: float = 0.1) -
         for batch, tokens, entries in lexicon.read(batches):
             classes, starts, rare = lexicon.classes[entries], tokens.bounds[:-1], entries < 0
             rare_bounds = bounds_of(rare)[tokens.bounds]
+            # A step to or from a tail word has to wait for that word's class.
+            classes = np.where(rare, -1, classes).astype(np.int16)
+            before, after = np.roll(classes, 1), np.roll(classes, -1)
+            steps = np.where(rare | (before < 0), 0, log_steps[before, classes])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_tokens": tokens.sizes,
                     "known": np.add.reduceat(np.sign(lexicon.counts[entries]), starts),
                     "log_counts": np.add.reduceat(log_counts[entries], starts),
-                    "log_steps": np.add.reduceat(log_steps[np.roll(classes, 1), classes], starts),
+                    "log_steps": np.add.reduceat(steps, starts),
                     "rare": pa.ListArray.from_arrays(rare_bounds, tokens.values[rare]),
+                    "before": pa.ListArray.from_arrays(rare_bounds, before[rare]),
+                    "after": pa.ListArray.from_arrays(rare_bounds, after[rare]),
                 }
             )
 
+    @F.arrow_udf("double")
+    def tail_steps(before: pa.Array, after: pa.Array, learned: pa.Array) -> pa.Array:
+        sizes, n_learned = (x.value_lengths().fill_null(0).to_numpy() for x in (before, learned))
+        before, after, learned = (x.flatten().to_numpy() for x in (before, after, learned))
+        classes = np.full(len(before), size - 1)
+        classes[np.repeat(bounds_of(sizes)[:-1], n_learned) + learned // size] = learned % size
+        steps = log_steps[np.where(before < 0, np.roll(classes, 1), before), classes]
+        steps += np.where(after < 0, 0, log_steps[classes, after])
+        rows = np.repeat(np.arange(len(sizes)), sizes)
+        return pa.array(np.bincount(rows, steps, len(sizes)), pa.float64())
+
     partial = texts_of(docs).mapInArrow(
         score_frequent,
         "doc_id long, n_tokens long, known long, log_counts double, log_steps double, "
-        "rare array<long>",
+        "rare array<long>, before array<short>, after array<short>",
     )
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare_words = partial.select("row", F.explode("rare").alias("word"))
+    rare_words = partial.select("row", F.posexplode("rare").alias("place", "word"))
     rare = (
         spread_join(rare_words, model.word_counts, ["word"], "left")
         .groupBy("row")
         .agg(
             F.count("n").alias("rare_known"),
             F.sum(F.log10(F.zeroifnull("n") + smoothing)).alias("rare_log_counts"),
+            F.collect_list(F.col("place").cast("long") * size + F.col("word_class")).alias("found"),
         )
     )
     all_log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
+    all_log_steps = F.col("log_steps") + tail_steps("before", "after", "found")
     log_total = math.log10(model.n_tokens + smoothing * (model.n_types + 1))
     return (
         partial.join(rare, "row", "left")
@@ -149,7 +187,7 @@ def score_texts(docs: DataFrame, model: ClassModel, *, smoothing: float = 0.1) -
             "n_tokens",
             (F.col("known") + F.zeroifnull("rare_known")).alias("n_known"),
             (all_log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            (all_log_counts + F.col("log_steps")).alias("score"),
+            (all_log_counts + all_log_steps).alias("score"),
         )
         .withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
     )
@@ -205,54 +243,85 @@ def _cluster_core(texts: DataFrame, lexicon: Lexicon, core: int) -> tuple[Lexico
     return dataclasses.replace(lexicon, classes=classes), pairs
 
 
-def _sweep(texts: DataFrame, lexicon: Lexicon, pairs: np.ndarray, core: int) -> Lexicon:
-    """Give each clustered word beyond the core its best class while all others stay put."""
-    size = len(pairs)
-    # A word's cells count the classes before it, the classes after it, and its own repeats.
-    width = 2 * size + 1
-    block_cells = _WORDS_PER_BLOCK * width
+def _with_classes(lexicon: Lexicon, moves: pa.Table) -> Lexicon:
+    classes = lexicon.classes.copy()
+    entries = pd.Index(lexicon.words).get_indexer(moves["word"].to_numpy())
+    classes[entries] = moves["word_class"].to_numpy()
+    return dataclasses.replace(lexicon, classes=classes)
 
-    def cells_of(entries: np.ndarray) -> np.ndarray:
-        at = np.flatnonzero((entries >= core) & (entries < len(lexicon.words) - 1))
-        word, before, after = entries[at], entries[at - 1], entries[at + 1]
-        left = np.where(before == word, 2 * size, lexicon.classes[before])
-        right = size + lexicon.classes[after]
-        return np.concatenate([word * width + left, (word * width + right)[after != word]])
 
-    def count(batches: Batches) -> Batches:
-        for cells, counts in tallies(cells_of(entries) for _, _, entries in lexicon.read(batches)):
-            blocks, cells = np.divmod(cells, block_cells)
-            bounds = run_bounds(blocks)
-            lists = (pa.ListArray.from_arrays(bounds, x.astype(np.int32)) for x in (cells, counts))
-            yield pa.record_batch([blocks[bounds[:-1]], *lists], ["block", "cells", "counts"])
+def _contexts(
+    texts: DataFrame, model: ClassModel, pick: Callable[[np.ndarray], tuple], tail_has_classes: bool
+) -> DataFrame:
+    """Count the classes next to the tokens that ``pick`` marks: one mask for each side."""
+    lexicon, size = model.lexicon, len(model.transitions)
+
+    def neighbours(batches: Batches) -> Iterator[tuple]:
+        for _, tokens, entries in lexicon.read(batches):
+            for step, side, picked in zip((-1, 1), (0, size), pick(entries), strict=True):
+                at = np.flatnonzero(picked)
+                yield tokens.values[at], tokens.values[at + step], entries[at + step], side
+
+    def at_hand(batches: Batches) -> Cells:
+        for word, other, entry, side in neighbours(batches):
+            cells = np.where(word == other, 2 * size, side + lexicon.classes[entry])
+            known = np.where(word == other, side == 0, (entry >= 0) | (not tail_has_classes))
+            yield word[known], cells[known].astype(np.int16)
+
+    def in_tail(batches: Batches) -> Batches:
+        for word, other, entry, side in neighbours(batches):
+            at = np.flatnonzero((entry < 0) & (word != other))
+            sides = np.full(len(at), side)
+            yield pa.record_batch({"centre": word[at], "word": other[at], "side": sides})
+
+    word_class = F.coalesce("word_class", F.lit(size - 1)).alias("word_class")
+    classes = model.word_counts.select("word", word_class)
+    sources = [(texts, at_hand)]
+    if tail_has_classes:
+        wanted = texts.mapInArrow(in_tail, "centre long, word long, side long")
+        found = spread_join(wanted, classes, ["word"])
+        sources.append((found.select("centre", F.col("side") + F.col("word_class")), listed_cells))
+    return gather_contexts(classes, model.n_types, sources, model.width)
+
+
+def _sweep(
+    texts: DataFrame, model: ClassModel, core: int, min_count: int, tail_has_classes: bool
+) -> DataFrame:
+    """The best ``word_class`` of each clustered ``word`` beyond the core if all others stay put."""
+    pairs, size, width = model.transitions, len(model.transitions), model.width
+    end, n_classes = len(model.lexicon.words) - 1, model.lexicon.n_classes
+
+    def beyond_core(entries: np.ndarray) -> tuple:
+        return ((entries < 0) | (entries >= core) & (entries < end),) * 2
+
+    def best_class(home: int, cells: np.ndarray) -> int:
+        word = home, cells[:size], cells[size:-1], cells[-1]
+        return move_word(pairs.astype(float), *word, n_classes)
 
     def move(batches: Batches) -> Batches:
-        runs = (
-            batch[start:stop]
-            for batch in batches
-            for start, stop in itertools.pairwise(run_bounds(batch["block"].to_numpy()))
-        )
-        moves = {"entry": [], "best": []}
-        for block, parts in itertools.groupby(runs, lambda run: run["block"][0].as_py()):
-            contexts = sum(
-                np.bincount(part["cells"].flatten(), part["counts"].flatten(), block_cells)
-                for part in parts
-            )
-            for entry, cells in enumerate(contexts.reshape(-1, width), block * _WORDS_PER_BLOCK):
-                if cells.any():
-                    word = lexicon.classes[entry], cells[:size], cells[size:-1], cells[-1]
-                    moves["entry"].append(entry)
-                    moves["best"].append(move_word(pairs.astype(float), *word, lexicon.n_classes))
-        if moves["entry"]:
-            yield pa.record_batch(moves)
-
-    moves = (
-        texts.mapInArrow(count, "block long, cells array<int>, counts array<int>")
-        .repartition(shuffle_partitions(texts.sparkSession), "block")
-        .sortWithinPartitions("block")
-        .mapInArrow(move, "entry long, best long")
-        .toArrow()
-    )
-    classes = lexicon.classes.copy()
-    classes[moves["entry"].to_numpy()] = moves["best"].to_numpy()
-    return dataclasses.replace(lexicon, classes=classes)
+        for words, homes, contexts in read_contexts(batches, width):
+            moved = contexts[:, size:].sum(axis=1) >= max(min_count, 1)
+            best = np.fromiter(map(best_class, homes[moved], contexts[moved]), np.int64)
+            yield pa.record_batch({"word": words[moved], "word_class": best})
+
+    contexts = _contexts(texts, model, beyond_core, tail_has_classes)
+    return contexts.mapInArrow(move, "word long, word_class long")
+
+
+def _count_transitions(texts: DataFrame, model: ClassModel) -> np.ndarray:
+    """Class pair counts. A pair with a word of the tail is counted at its last such word."""
+    size, width = len(model.transitions), model.width
+
+    def in_tail(entries: np.ndarray) -> tuple:
+        return entries < 0, (entries < 0) & (np.roll(entries, -1) >= 0)
+
+    def count(batches: Batches) -> np.ndarray:
+        sums = np.zeros((size, width))
+        for _, classes, contexts in read_contexts(batches, width):
+            sums += np.eye(size)[classes].T @ contexts
+        return sums[:, :size].T + sums[:, size:-1] + np.diag(sums[:, -1])
+
+    pairs = _count_pairs(texts, model.lexicon, model.lexicon.classes)
+    pairs[-1] = pairs[:, -1] = 0
+    contexts = _contexts(texts, model, in_tail, tail_has_classes=True)
+    return pairs + sum_arrays(contexts, count, (size, size))

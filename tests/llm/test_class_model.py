@@ -81,6 +81,21 @@ def test_scores_follow_from_the_counts(spark, training, model):
         assert row.perplexity == pytest.approx(10 ** (-score / len(own)))
 
 
+@pytest.mark.parametrize("sweeps", [1, 2])
+def test_words_outside_the_lexicon_are_clustered_like_those_in_it(spark, training, sweeps):
+    repeats = " ".join(f"noun{n} noun{n} noun{n} once{n}" for n in range(12))
+    docs = table(spark, [*training, (500, repeats)])
+    options = {"n_classes": 3, "core_words": 9, "sweeps": sweeps}
+    whole = train_class_model(docs, **options)
+    split = train_class_model(docs, min_share=0.025, **options)
+    assert 9 < len(split.lexicon.words) < len(whole.lexicon.words) - 9
+    assert (split.transitions == whole.transitions).all()
+    texts = table(spark, [*training[-30:], (500, repeats), (501, "unseen det1 unseen unseen")])
+    expected, scores = (by_id(score_texts(texts, model)) for model in (whole, split))
+    for doc_id, row in expected.items():
+        assert tuple(scores[doc_id]) == pytest.approx(tuple(row))
+
+
 def test_held_out_text_beats_the_unigram_model_unless_it_is_reversed(spark, model):
     text = " ".join(sentence(random.Random(seed)) for seed in range(1_000, 1_005))
     scores = by_id(score_texts(table(spark, [(1, text), (2, " ".join(text.split()[::-1]))]), model))
