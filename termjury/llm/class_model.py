@@ -6,30 +6,32 @@ ASCII white space with A-Z in lower case, and one end token per text.
 Every word is counted and keeps its own emission probability. Words frequent enough to be placed by
 their neighbours are clustered, and all others share the class of rare words. The commonest are
 bounded in number and travel with the tasks; the counts and classes of the rest, the tail, stay in a
-table and are reached by a join.
+table and are looked up for whole blocks of texts.
 Words are told apart by 64-bit hashes, so among a billion of them no two are likely to be confused.
 """
 
 import dataclasses
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termjury.llm.batches import Batches, portions, sum_arrays, tallies, texts_of
-from termjury.llm.exchange import class_pairs, exchange, move_word
-from termjury.llm.word_contexts import Cells, gather_contexts, listed_cells, read_contexts
+from termjury.llm.exchange import best_classes, class_pairs, exchange
+from termjury.llm.packing import packed, packed_sizes, unpacked
+from termjury.llm.word_contexts import Cells, gather_contexts, read_contexts
+from termjury.llm.word_lookup import look_up, read_values
 from termjury.llm.words import Hashes, bounds_of, spaced_words
-from termjury.operators.skew import spread_join
 from termjury.sources.scratch import materialize
 
 _END = 0
+_TAIL = "words binary, before binary, after binary"
 
 
 @dataclass(frozen=True)
@@ -131,63 +133,46 @@ def score_texts(docs: DataFrame, model: ClassModel, *, smoothing: float = 0.1) -
 
     def score_frequent(batches: Batches) -> Batches:
         for batch, tokens, entries in lexicon.read(batches):
-            classes, starts, rare = lexicon.classes[entries], tokens.bounds[:-1], entries < 0
-            rare_bounds = bounds_of(rare)[tokens.bounds]
-            # A step to or from a tail word has to wait for that word's class.
-            classes = np.where(rare, -1, classes).astype(np.int16)
-            before, after = np.roll(classes, 1), np.roll(classes, -1)
-            steps = np.where(rare | (before < 0), 0, log_steps[before, classes])
+            before, classes, tail = _split_tail(lexicon, tokens, entries)
+            steps = np.where((classes < 0) | (before < 0), 0, log_steps[before, classes])
+            starts = tokens.bounds[:-1]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_tokens": tokens.sizes,
-                    "known": np.add.reduceat(np.sign(lexicon.counts[entries]), starts),
+                    "n_known": np.add.reduceat(np.sign(lexicon.counts[entries]), starts),
                     "log_counts": np.add.reduceat(log_counts[entries], starts),
                     "log_steps": np.add.reduceat(steps, starts),
-                    "rare": pa.ListArray.from_arrays(rare_bounds, tokens.values[rare]),
-                    "before": pa.ListArray.from_arrays(rare_bounds, before[rare]),
-                    "after": pa.ListArray.from_arrays(rare_bounds, after[rare]),
+                    **tail,
                 }
             )
 
-    @F.arrow_udf("double")
-    def tail_steps(before: pa.Array, after: pa.Array, learned: pa.Array) -> pa.Array:
-        sizes, n_learned = (x.value_lengths().fill_null(0).to_numpy() for x in (before, learned))
-        before, after, learned = (x.flatten().to_numpy() for x in (before, after, learned))
-        classes = np.full(len(before), size - 1)
-        classes[np.repeat(bounds_of(sizes)[:-1], n_learned) + learned // size] = learned % size
-        steps = log_steps[np.where(before < 0, np.roll(classes, 1), before), classes]
-        steps += np.where(after < 0, 0, log_steps[classes, after])
-        rows = np.repeat(np.arange(len(sizes)), sizes)
-        return pa.array(np.bincount(rows, steps, len(sizes)), pa.float64())
-
-    partial = texts_of(docs).mapInArrow(
-        score_frequent,
-        "doc_id long, n_tokens long, known long, log_counts double, log_steps double, "
-        "rare array<long>, before array<short>, after array<short>",
-    )
-    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare_words = partial.select("row", F.posexplode("rare").alias("place", "word"))
-    rare = (
-        spread_join(rare_words, model.word_counts, ["word"], "left")
-        .groupBy("row")
-        .agg(
-            F.count("n").alias("rare_known"),
-            F.sum(F.log10(F.zeroifnull("n") + smoothing)).alias("rare_log_counts"),
-            F.collect_list(F.col("place").cast("long") * size + F.col("word_class")).alias("found"),
-        )
-    )
-    all_log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
-    all_log_steps = F.col("log_steps") + tail_steps("before", "after", "found")
+    def score_tail(batches: Batches) -> Batches:
+        for batch, values in read_values(batches, size - 1):
+            counts, classes = np.divmod(values, size)
+            before, after = _tail_neighbours(batch, classes)
+            steps = log_steps[before, classes] + np.where(after < 0, 0, log_steps[classes, after])
+            rows = np.repeat(np.arange(len(batch)), packed_sizes(batch["words"]))
+            added = {
+                "n_known": np.bincount(rows[counts > 0], minlength=len(batch)),
+                "log_counts": np.bincount(rows, np.log10(counts + smoothing), len(batch)),
+                "log_steps": np.bincount(rows, steps, len(batch)),
+            }
+            totals = {name: batch[name].to_numpy() + more for name, more in added.items()}
+            yield pa.record_batch({name: batch[name] for name in ("doc_id", "n_tokens")} | totals)
+
+    sums = "doc_id long, n_tokens long, n_known long, log_counts double, log_steps double"
+    table = model.word_counts.select("word", F.col("n") * size + _word_class(size))
+    partial = look_up(texts_of(docs), score_frequent, f"{sums}, {_TAIL}", table, model.n_types)
     log_total = math.log10(model.n_tokens + smoothing * (model.n_types + 1))
     return (
-        partial.join(rare, "row", "left")
+        partial.mapInArrow(score_tail, sums)
         .select(
             "doc_id",
             "n_tokens",
-            (F.col("known") + F.zeroifnull("rare_known")).alias("n_known"),
-            (all_log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            (all_log_counts + all_log_steps).alias("score"),
+            "n_known",
+            (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
+            (F.col("log_counts") + F.col("log_steps")).alias("score"),
         )
         .withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
     )
@@ -200,6 +185,42 @@ def _tokens(texts: pa.Array) -> Hashes:
     return Hashes(values, bounds_of(words.sizes + 1))
 
 
+def _word_class(size: int) -> Column:
+    return F.coalesce("word_class", F.lit(size - 1))
+
+
+def _split_tail(
+    lexicon: Lexicon, tokens: Hashes, entries: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, dict[str, pa.Array]]:
+    """The class before each token and its own, -1 in the tail, and each text's ``_TAIL`` columns.
+
+    A step to or from a tail word has to wait for that word's class, so the word is set aside with
+    the classes on its two sides.
+    """
+    at = np.flatnonzero(entries < 0)
+    classes = lexicon.classes[entries]
+    classes[at] = -1
+    bounds = at.searchsorted(tokens.bounds)
+    tail = {
+        "words": packed(tokens.values[at], bounds),
+        "before": packed(classes[at - 1].astype(np.int16), bounds),
+        "after": packed(classes[at + 1].astype(np.int16), bounds),
+    }
+    return np.roll(classes, 1), classes, tail
+
+
+def _tail_neighbours(batch: pa.RecordBatch, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The classes around tail words of these classes; -1 after one that another follows."""
+    before, after = (unpacked([batch], side, np.int16) for side in ("before", "after"))
+    return np.where(before < 0, np.roll(classes, 1), before), after
+
+
+def _learned_classes(model: ClassModel) -> tuple[DataFrame, int]:
+    """The words that a sweep has placed, with their classes, and their number."""
+    learned = model.word_counts.select("word", "word_class").dropna()
+    return learned, learned.count()
+
+
 def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Batches:
         for words, counts in tallies(_tokens(batch["text"]).values for batch in portions(batches)):
@@ -251,37 +272,44 @@ def _with_classes(lexicon: Lexicon, moves: pa.Table) -> Lexicon:
 
 
 def _contexts(
-    texts: DataFrame, model: ClassModel, pick: Callable[[np.ndarray], tuple], tail_has_classes: bool
+    texts: DataFrame, model: ClassModel, core: int, min_count: int, tail_has_classes: bool
 ) -> DataFrame:
-    """Count the classes next to the tokens that ``pick`` marks: one mask for each side."""
+    """Count the classes next to the clustered words beyond the core."""
     lexicon, size = model.lexicon, len(model.transitions)
+    end = len(lexicon.words) - 1
 
     def neighbours(batches: Batches) -> Iterator[tuple]:
         for _, tokens, entries in lexicon.read(batches):
-            for step, side, picked in zip((-1, 1), (0, size), pick(entries), strict=True):
-                at = np.flatnonzero(picked)
-                yield tokens.values[at], tokens.values[at + step], entries[at + step], side
+            at = np.flatnonzero((entries < 0) | (entries >= core) & (entries < end))
+            centres = Hashes(tokens.values[at], at.searchsorted(tokens.bounds))
+            for step, side in ((-1, 0), (1, size)):
+                yield centres, tokens.values[at + step], entries[at + step], side
 
     def at_hand(batches: Batches) -> Cells:
-        for word, other, entry, side in neighbours(batches):
-            cells = np.where(word == other, 2 * size, side + lexicon.classes[entry])
-            known = np.where(word == other, side == 0, (entry >= 0) | (not tail_has_classes))
-            yield word[known], cells[known].astype(np.int16)
+        for centres, other, entry, side in neighbours(batches):
+            repeats = centres.values == other
+            cells = np.where(repeats, 2 * size, side + lexicon.classes[entry])
+            known = np.where(repeats, side == 0, (entry >= 0) | (not tail_has_classes))
+            yield centres.values[known], cells[known].astype(np.int16)
 
     def in_tail(batches: Batches) -> Batches:
-        for word, other, entry, side in neighbours(batches):
-            at = np.flatnonzero((entry < 0) & (word != other))
-            sides = np.full(len(at), side)
-            yield pa.record_batch({"centre": word[at], "word": other[at], "side": sides})
+        for centres, other, entry, side in neighbours(batches):
+            at = np.flatnonzero((entry < 0) & (centres.values != other))
+            bounds = at.searchsorted(centres.bounds)
+            columns = other[at], centres.values[at], np.full(len(at), side, np.int16)
+            names = ["words", "centres", "sides"]
+            yield pa.record_batch([packed(column, bounds) for column in columns], names)
+
+    def looked_up(batches: Batches) -> Cells:
+        for batch, classes in read_values(batches, size - 1):
+            yield unpacked([batch], "centres"), unpacked([batch], "sides", np.int16) + classes
 
-    word_class = F.coalesce("word_class", F.lit(size - 1)).alias("word_class")
-    classes = model.word_counts.select("word", word_class)
     sources = [(texts, at_hand)]
     if tail_has_classes:
-        wanted = texts.mapInArrow(in_tail, "centre long, word long, side long")
-        found = spread_join(wanted, classes, ["word"])
-        sources.append((found.select("centre", F.col("side") + F.col("word_class")), listed_cells))
-    return gather_contexts(classes, model.n_types, sources, model.width)
+        schema = "words binary, centres binary, sides binary"
+        sources.append((look_up(texts, in_tail, schema, *_learned_classes(model)), looked_up))
+    clustered = model.word_counts.where(F.col("n") >= min_count).select("word", _word_class(size))
+    return gather_contexts(clustered, clustered.count(), sources)
 
 
 def _sweep(
@@ -289,39 +317,42 @@ def _sweep(
 ) -> DataFrame:
     """The best ``word_class`` of each clustered ``word`` beyond the core if all others stay put."""
     pairs, size, width = model.transitions, len(model.transitions), model.width
-    end, n_classes = len(model.lexicon.words) - 1, model.lexicon.n_classes
-
-    def beyond_core(entries: np.ndarray) -> tuple:
-        return ((entries < 0) | (entries >= core) & (entries < end),) * 2
-
-    def best_class(home: int, cells: np.ndarray) -> int:
-        word = home, cells[:size], cells[size:-1], cells[-1]
-        return move_word(pairs.astype(float), *word, n_classes)
+    n_classes = model.lexicon.n_classes
 
     def move(batches: Batches) -> Batches:
         for words, homes, contexts in read_contexts(batches, width):
-            moved = contexts[:, size:].sum(axis=1) >= max(min_count, 1)
-            best = np.fromiter(map(best_class, homes[moved], contexts[moved]), np.int64)
+            moved = contexts.any(axis=1)
+            cells = contexts[moved]
+            sides = cells[:, :size], cells[:, size:-1], cells[:, -1]
+            best = best_classes(pairs, homes[moved], *sides, n_classes)
             yield pa.record_batch({"word": words[moved], "word_class": best})
 
-    contexts = _contexts(texts, model, beyond_core, tail_has_classes)
+    contexts = _contexts(texts, model, core, min_count, tail_has_classes)
     return contexts.mapInArrow(move, "word long, word_class long")
 
 
 def _count_transitions(texts: DataFrame, model: ClassModel) -> np.ndarray:
     """Class pair counts. A pair with a word of the tail is counted at its last such word."""
-    size, width = len(model.transitions), model.width
+    lexicon, size = model.lexicon, len(model.transitions)
 
-    def in_tail(entries: np.ndarray) -> tuple:
-        return entries < 0, (entries < 0) & (np.roll(entries, -1) >= 0)
+    def count_frequent(batches: Batches) -> Batches:
+        pairs = np.zeros(size * size, np.int64)
+        for batch, tokens, entries in lexicon.read(batches):
+            before, classes, tail = _split_tail(lexicon, tokens, entries)
+            np.add.at(pairs, (before * size + classes)[(before >= 0) & (classes >= 0)], 1)
+            yield pa.record_batch(tail | {"pairs": pa.repeat(b"", len(batch))})
+        # The pairs within the lexicon go along in one more row, so the texts are read only once.
+        no_tail = dict.fromkeys(("words", "before", "after"), [b""])
+        yield pa.record_batch(no_tail | {"pairs": [pairs.tobytes()]})
 
     def count(batches: Batches) -> np.ndarray:
-        sums = np.zeros((size, width))
-        for _, classes, contexts in read_contexts(batches, width):
-            sums += np.eye(size)[classes].T @ contexts
-        return sums[:, :size].T + sums[:, size:-1] + np.diag(sums[:, -1])
-
-    pairs = _count_pairs(texts, model.lexicon, model.lexicon.classes)
-    pairs[-1] = pairs[:, -1] = 0
-    contexts = _contexts(texts, model, in_tail, tail_has_classes=True)
-    return pairs + sum_arrays(contexts, count, (size, size))
+        pairs = np.zeros(size * size, np.int64)
+        for batch, classes in read_values(batches, size - 1):
+            before, after = _tail_neighbours(batch, classes)
+            pairs += unpacked([batch], "pairs").reshape(-1, len(pairs)).sum(axis=0)
+            np.add.at(pairs, before * size + classes, 1)
+            np.add.at(pairs, (classes * size + after)[after >= 0], 1)
+        return pairs
+
+    rows = look_up(texts, count_frequent, f"{_TAIL}, pairs binary", *_learned_classes(model))
+    return sum_arrays(rows, count, (size, size))

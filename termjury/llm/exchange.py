@@ -9,6 +9,9 @@ import numpy as np
 
 MAX_SWEEPS = 20
 
+# The arrays made for this many words still fit in a processor's cache.
+_WORDS_AT_ONCE = 512
+
 
 def move_word(
     pairs: np.ndarray, home: int, before: np.ndarray, after: np.ndarray, loops: float, choices: int
@@ -34,6 +37,27 @@ def move_word(
     return best
 
 
+def best_classes(
+    pairs: np.ndarray,
+    homes: np.ndarray,
+    before: np.ndarray,
+    after: np.ndarray,
+    loops: np.ndarray,
+    choices: int,
+) -> np.ndarray:
+    """What ``move_word`` gives for each of many words, one to a row, if all others stay put."""
+    pairs, best = pairs.astype(float), np.empty(len(homes), np.int64)
+    for start in range(0, len(homes), _WORDS_AT_ONCE):
+        part = slice(start, start + _WORDS_AT_ONCE)
+        gains = _gains(pairs, homes[part], before[part], after[part], loops[part])[:, :choices]
+        best[part] = gains.argmax(axis=1)
+        # Between equally good classes, the order in which the terms were added must not decide.
+        level = np.isclose(gains, gains.max(axis=1, keepdims=True), rtol=1e-10)
+        for at in start + np.flatnonzero(level.sum(axis=1) > 1):
+            best[at] = move_word(pairs.copy(), homes[at], before[at], after[at], loops[at], choices)
+    return best
+
+
 def exchange(bigrams: np.ndarray, classes: np.ndarray, choices: int) -> np.ndarray:
     """Move words in turn until none gains. Those in a class from ``choices`` up stay there."""
     classes, bigrams = classes.copy(), bigrams.astype(float)
@@ -58,6 +82,41 @@ def class_pairs(bigrams: np.ndarray, classes: np.ndarray, count: int) -> np.ndar
     return membership.T @ bigrams @ membership
 
 
+def _gains(
+    pairs: np.ndarray, homes: np.ndarray, before: np.ndarray, after: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """Each word's gain in each class. Taking it out changes only its home's row and column."""
+    is_home = homes[:, None] == np.arange(len(pairs))
+    counts = (after.sum(axis=1) + loops)[:, None]
+    into, out_of = pairs.T[homes] - before, pairs[homes] - after
+    into[is_home] = out_of[is_home] = into[is_home] - after[is_home] - loops
+    gains = (
+        _summed_growth(pairs, np.where(is_home, 0, before))
+        + _summed_growth(pairs.T, np.where(is_home, 0, after))
+        + _growth(out_of, before[is_home][:, None])
+        + _growth(into, after[is_home][:, None])
+    )
+    gains[is_home] = (_growth(into, before) + _growth(out_of, after)).sum(axis=1)
+    within = np.where(is_home, into, pairs.diagonal())
+    return (
+        gains
+        + _growth(within, before + after + loops[:, None])
+        - _growth(within, before)
+        - _growth(within, after)
+        - 2 * _growth(pairs.sum(axis=1) - is_home * counts, counts)
+    )
+
+
+def _summed_growth(pairs: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """The growth of each column of ``pairs`` by each row of ``added``, which is mostly zeros."""
+    words, classes = np.nonzero(added)
+    firsts = np.flatnonzero(np.diff(words, prepend=-1))
+    terms = _growth(pairs[classes], added[words, classes, None])
+    sums = np.zeros(added.shape)
+    sums[words[firsts]] = np.add.reduceat(terms, firsts)
+    return sums
+
+
 def _add_word(
     pairs: np.ndarray, home: int, before: np.ndarray, after: np.ndarray, loops: float
 ) -> None:

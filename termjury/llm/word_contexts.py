@@ -4,26 +4,23 @@ Words are dealt into buckets by their hash. Counts travel as a few arrays for ea
 task adds up one bucket at a time, in a table with a row for each word and a cell for each context.
 """
 
+import functools
 import itertools
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from termjury.llm.batches import Batches, release_memory, run_bounds
-from termjury.operators.skew import shuffle_partitions
+from termjury.llm.batches import Batches, run_bounds
+from termjury.llm.packing import bucket_count, grouped, in_buckets, pooled, read_groups, unpacked
 
 # Arrays of word hashes, each with an array that names a cell for every word.
 Cells = Iterator[tuple[np.ndarray, np.ndarray]]
 Source = tuple[DataFrame, Callable[[Batches], Cells]]
 
 _WORDS_PER_BUCKET = 8_192
-_CELLS_AT_ONCE = 1_500_000
-_CELLS_PER_BATCH = 200_000
-_PACKED = "bucket long, words array<long>, cells array<short>, counts array<int>"
+_PACKED = "bucket long, words binary, cells binary, counts binary"
 
 
 def listed_cells(batches: Batches) -> Cells:
@@ -31,71 +28,40 @@ def listed_cells(batches: Batches) -> Cells:
     return ((batch[0].to_numpy(), batch[1].to_numpy()) for batch in batches)
 
 
-def gather_contexts(
-    classes: DataFrame, n_words: int, sources: Iterable[Source], width: int
-) -> DataFrame:
-    """Rows for ``read_contexts``. ``classes`` has each of the ``n_words`` words and its class."""
-    buckets = n_words // _WORDS_PER_BUCKET + 1
+def gather_contexts(classes: DataFrame, n_words: int, sources: Iterable[Source]) -> DataFrame:
+    """Rows for ``read_contexts``. ``classes`` has the ``n_words`` wanted words and their class."""
+    buckets = bucket_count(classes, n_words, _WORDS_PER_BUCKET)
 
-    def packed(rows: DataFrame, read: Callable[[Batches], Cells], is_context: bool) -> DataFrame:
-        parts = rows.mapInArrow(lambda batches: _pack(read(batches), buckets, width), _PACKED)
-        return parts.withColumn("is_context", F.lit(is_context))
+    def tallied(rows: DataFrame, read: Callable[[Batches], Cells]) -> DataFrame:
+        def tally(batches: Batches) -> Batches:
+            for words, cells in pooled(read(batches)):
+                yield from _tally(words, cells.astype(np.int16), buckets)
 
-    parts = packed(classes, listed_cells, False)
-    for rows, read in sources:
-        parts = parts.union(packed(rows, read, True))
-    parts = parts.repartition(shuffle_partitions(classes.sparkSession), "bucket")
-    return parts.sortWithinPartitions("bucket", "is_context")
+        return rows.mapInArrow(tally, _PACKED)
+
+    contexts = functools.reduce(DataFrame.union, (tallied(*source) for source in sources))
+    return grouped(tallied(classes, listed_cells), contexts, "bucket")
 
 
 def read_contexts(batches: Batches, width: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each bucket: its words, their classes, and a row of ``width`` counts for each."""
-
-    def flat(parts: list[pa.RecordBatch], name: str) -> np.ndarray:
-        return np.concatenate([part[name].flatten().to_numpy() for part in parts])
-
-    runs = (
-        batch[start:stop]
-        for batch in batches
-        for start, stop in itertools.pairwise(
-            run_bounds(np.asarray(batch["bucket"]), np.asarray(batch["is_context"]))
-        )
-    )
-    for _, bucket in itertools.groupby(runs, lambda run: run["bucket"][0].as_py()):
-        kinds = itertools.groupby(bucket, lambda run: run["is_context"][0].as_py())
-        members = list(next(kinds)[1])
-        words = pd.Index(flat(members, "words"))
-        contexts = np.zeros(len(words) * width)
-        for part in (part for _, parts in kinds for part in parts):
-            cells = words.get_indexer(flat([part], "words")) * width + flat([part], "cells")
-            np.add.at(contexts, cells, flat([part], "counts").astype(float))
-        yield words.to_numpy(), flat(members, "cells"), contexts.reshape(-1, width)
-
-
-def _pack(arrays: Cells, buckets: int, width: int) -> Batches:
-    held, size = [], 0
-    for words, cells in arrays:
-        held.append((words, cells))
-        size += len(words)
-        if size >= _CELLS_AT_ONCE:
-            yield from _tally(held, buckets, width)
-            held, size = [], 0
-    if size:
-        yield from _tally(held, buckets, width)
-    release_memory()
-
-
-def _tally(held: list[tuple[np.ndarray, np.ndarray]], buckets: int, width: int) -> Batches:
-    keys, words = pd.factorize(np.concatenate([words for words, _ in held]))
-    order = (words % buckets).argsort()
-    keys = order.argsort()[keys] * width + np.concatenate([cells for _, cells in held])
-    keys, counts = np.unique(keys, return_counts=True)
-    words = words[order]
-    firsts = run_bounds(words % buckets)
-    bounds = keys.searchsorted(firsts * width)
-    columns = words[keys // width], (keys % width).astype(np.int16), counts.astype(np.int32)
-    lists = (pa.ListArray.from_arrays(bounds, column) for column in columns)
-    names = ["bucket", "words", "cells", "counts"]
-    batch = pa.record_batch([words[firsts[:-1]] % buckets, *lists], names)
-    for start, stop in itertools.pairwise(run_bounds(bounds[:-1] // _CELLS_PER_BATCH)):
-        yield batch[start:stop]
+    """For each bucket: its wanted words, their classes, and a row of ``width`` counts for each."""
+    for members, parts in read_groups(batches, "bucket"):
+        words = pd.Index(unpacked(members, "words"))
+        # All other words are counted in one more row at the end.
+        contexts = np.zeros((len(words) + 1) * width)
+        for part in parts:
+            rows = words.get_indexer(unpacked([part], "words"))
+            cells = rows * width + unpacked([part], "cells", np.int16)
+            np.add.at(contexts, cells, unpacked([part], "counts", np.int32).astype(float))
+        classes = unpacked(members, "cells", np.int16)
+        yield words.to_numpy(), classes, contexts.reshape(-1, width)[:-1]
+
+
+def _tally(words: np.ndarray, cells: np.ndarray, buckets: int) -> Batches:
+    order = cells.argsort(kind="stable")
+    words, cells = words[order], cells[order]
+    for start, stop in itertools.pairwise(run_bounds(cells)):
+        words[start:stop].sort()
+    bounds = run_bounds(words, cells)
+    firsts, counts = bounds[:-1], np.diff(bounds).astype(np.int32)
+    return in_buckets(buckets, words=words[firsts], cells=cells[firsts], counts=counts)

@@ -9,10 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from termjury.llm import word_lookup
 from termjury.llm.class_model import score_texts, train_class_model
-from termjury.llm.exchange import class_pairs, move_word
+from termjury.llm.exchange import best_classes, class_pairs, move_word
 from termjury.llm.words import spaced_words
 from tests.llm.corpus import by_id, odd_documents, table
+from tests.support import traffic
 
 END = b""
 KINDS = ("det", "noun", "verb")
@@ -131,3 +133,41 @@ def test_a_model_of_no_rows_knows_nothing(spark):
     assert (model.n_tokens, row.n_tokens, row.n_known) == (0, 3, 0)
     assert row.base_score == pytest.approx(0) and row.score < 0
     assert score_texts(table(spark, []), model).collect() == []
+
+
+def test_tail_words_cross_no_shuffle_as_rows_of_their_own(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    chance = random.Random(3)
+    rows = [(n, " ".join(sentence(chance) for _ in range(500))) for n in range(20)]
+    docs = table(spark, rows)
+    with traffic(spark) as moved:
+        model = train_class_model(docs, n_classes=3, min_share=0.5)
+        scores = score_texts(docs, model).collect()
+    assert len(model.lexicon.words) == 1
+    assert sum(row.n_known for row in scores) == model.n_tokens > 50_000
+    assert 0 < moved["shuffled_rows"] < model.n_tokens / 20
+
+
+def test_scores_do_not_depend_on_blocks_and_buckets(spark, training, model, monkeypatch, configure):
+    rows = [*training[-30:], *((500 + n, f"seldom éa new{n} det1 seldom") for n in range(60))]
+    expected = by_id(score_texts(table(spark, rows), model))
+    monkeypatch.setattr(word_lookup, "WORDS_PER_BLOCK", 16)
+    monkeypatch.setattr(word_lookup, "WORDS_PER_BUCKET", 1)
+    configure({"spark.sql.files.maxRecordsPerFile": 2})
+    scores = by_id(score_texts(table(spark, rows), model))
+    assert scores.keys() == expected.keys() and scores[500].n_known == 5
+    for doc_id, row in expected.items():
+        assert tuple(scores[doc_id]) == pytest.approx(tuple(row))
+
+
+@pytest.mark.parametrize("n_tokens", [30, 20_000])
+def test_words_moved_together_go_where_each_would_go_alone(n_tokens):
+    chance = np.random.default_rng(1)
+    stream, homes = chance.zipf(1.2, n_tokens) % 700, chance.integers(0, 8, 700)
+    bigrams = np.zeros((700, 700))
+    np.add.at(bigrams, (np.roll(stream, 1), stream), 1)
+    pairs, loops = class_pairs(bigrams, homes, 8), bigrams.diagonal()
+    others = bigrams - np.diag(loops)
+    words = homes, others.T @ np.eye(8)[homes], others @ np.eye(8)[homes], loops
+    alone = [move_word(pairs.copy(), *word, 6) for word in zip(*words)]
+    assert best_classes(pairs, *words, 6).tolist() == alone

@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from termjury.schemas import CONCEPTS, LEDGER
+from termjury.sources.scratch import unique_name
 
 TABLES = (
     "concepts",
@@ -56,6 +59,26 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
 
 
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[Counter]:
+    """Afterwards holds what the block's jobs shuffled, in rows and bytes, and what they wrote."""
+    context, tag, totals = spark.sparkContext, unique_name("traffic"), Counter()
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    for number in {number for job in jobs for number in job.stageIds}:
+        if context.statusTracker().getStageInfo(number):
+            stage = core.statusStore().lastStageAttempt(number)
+            totals["shuffled_rows"] += stage.shuffleWriteRecords()
+            totals["shuffled_bytes"] += stage.shuffleWriteBytes()
+            totals["written_bytes"] += stage.outputBytes()
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a study folder."""
     with duckdb.connect() as database:
