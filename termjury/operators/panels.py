@@ -56,6 +56,8 @@ class LivePanel:
     ``max_concurrent_calls`` bounds the calls in flight across the whole cluster.
     ``backoff_seconds`` is the first pause after a call error; it doubles with each attempt.
     With ``keep_calls``, each answer also has the list of the ``calls`` that were made for it.
+    With ``by_candidate``, tasks that differ only in their model stay side by side, so that their
+    prompt is shuffled and stored about once. The load is then even only if tasks do not repeat.
     """
 
     clients: Clients
@@ -64,6 +66,7 @@ class LivePanel:
     max_attempts: int = MAX_ATTEMPTS
     backoff_seconds: float = 0.0
     keep_calls: bool = False
+    by_candidate: bool = False
 
     def __post_init__(self) -> None:
         if not self.clients:
@@ -85,10 +88,11 @@ class LivePanel:
         cloudpickle.register_pickle_by_value(termjury)
         # Marked nondeterministic so that the optimizer never evaluates it twice for a row.
         call = F.pandas_udf(caller.answer_batches, EXCHANGE).asNondeterministic()
-        tasks = tasks.repartition(partitions)
+        candidate = tasks.drop("llm_model").columns if self.by_candidate else []
+        tasks = tasks.repartition(partitions, *candidate)
         if "concept_set_id" in tasks.columns:
             # The prompts of a set open alike, so side by side they compress far better.
-            tasks = tasks.sortWithinPartitions("concept_set_id")
+            tasks = tasks.sortWithinPartitions("concept_set_id", *candidate)
         asked = tasks.withColumn("raw_llm_input", prompt)
         exchange = F.col("exchange")
         answered = asked.withColumn("exchange", call("llm_model", "raw_llm_input")).withColumn(

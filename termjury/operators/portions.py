@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termjury.operators.skew import running_total
 from termjury.sources import files
-from termjury.sources.scratch import materialize, scratch_path
+from termjury.sources.scratch import compact_writer, materialize, scratch_path
 from termjury.sources.tables import empty_frame
 
 
@@ -39,7 +39,7 @@ class FiledRows:
         """File ``rows`` by their ``portion`` column."""
         spark = rows.sparkSession
         folder = scratch_path(spark, label)
-        rows.hint("rebalance", "portion").write.partitionBy("portion").parquet(folder)
+        compact_writer(rows.hint("rebalance", "portion")).partitionBy("portion").parquet(folder)
         numbers = (name.partition("portion=")[2] for name in files.child_names(spark, folder))
         empty = empty_frame(spark, rows.drop("portion").schema)
         return cls(folder, sorted(int(number) for number in numbers if number), empty)

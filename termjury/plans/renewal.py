@@ -1,6 +1,7 @@
 """Bringing a whole results table up to date in one run."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
@@ -10,15 +11,14 @@ from termjury.functions.common import digest
 from termjury.functions.prompts import full_prompt
 from termjury.operators.conditions import candidates_of, first_per_set
 from termjury.operators.evaluation import fan_out
-from termjury.operators.panels import Panel
+from termjury.operators.panels import LivePanel, Panel
 from termjury.operators.portions import FiledRows, with_portions
 from termjury.operators.results import accumulate
 from termjury.operators.skew import spread_join
-from termjury.schemas import ALL_TYPES, LEDGER, MEMBER_TYPES, PAIR, TASK
-from termjury.sources.scratch import materialize
-from termjury.sources.tables import Table
+from termjury.schemas import ALL_TYPES, LEDGER, MEMBER_TYPES, PAIR
+from termjury.sources.tables import Part, Table, read_parts
 
-_QUESTION = [*TASK, "_prompt"]
+_QUESTION = [*PAIR, "_prompt"]
 
 
 def bring_up_to_date(
@@ -44,40 +44,58 @@ def bring_up_to_date(
     if commits < 1:
         raise ValueError("commits must be at least 1")
     stored = table.read(if_absent=LEDGER)
-    keyed = stored.withColumns(
-        {"_prompt": digest("raw_llm_input"), "_failed": F.col("parse_success").eqNullSafe(False)}
-    )
-    asked = materialize(keyed.select(*_QUESTION, "_failed").distinct(), "stored_prompts")
-    sets = first_per_set(conditions)
+    keyed = stored.withColumn("_prompt", digest("raw_llm_input"))
+    sets, models = first_per_set(conditions), list(panel.models)
+    on_panel, failed = F.col("llm_model").isin(models), F.col("parse_success").eqNullSafe(False)
+    if isinstance(panel, LivePanel):
+        panel = replace(panel, by_candidate=True)
 
     def prompts(types: Sequence[str]) -> DataFrame:
         candidates = candidates_of(sets, concepts, types)
         return candidates.withColumn("_prompt", digest(full_prompt(rubric)))
 
-    def without(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return spread_join(rows, other.select(*keys), keys, "left_anti", nulls_match=True)
+    def without(rows: DataFrame, other: DataFrame) -> DataFrame:
+        return spread_join(rows, other.select(*_QUESTION), _QUESTION, "left_anti", nulls_match=True)
+
+    def due_tasks(candidates: DataFrame) -> DataFrame:
+        tasks = fan_out(candidates, models)
+        return tasks.where(F.array_contains("_due", F.col("llm_model"))).drop("_due")
 
-    tasks = fan_out(prompts(MEMBER_TYPES), panel.models)
-    due = materialize(without(tasks, asked.where(~F.col("_failed")), _QUESTION), "tasks")
-    sized = sets.join(due.groupBy("concept_set_id").count(), "concept_set_id", "left")
+    # Planning takes a row per prompt, not per model, and leaves out what a whole set shares.
+    asked = keyed.dropna(subset="raw_llm_input").groupBy(*_QUESTION)
+    asked = asked.agg(
+        F.collect_set(F.when(on_panel & ~failed, F.col("llm_model"))).alias("_answered"),
+        (F.count_if(on_panel & failed) > 0).alias("_failed"),
+    )
+    asked = _in_scratch(asked)
+    wanted = prompts(MEMBER_TYPES).drop("condition", "clinical_prompt")
+    wanted = spread_join(wanted, asked, _QUESTION, "left", nulls_match=True)
+    unanswered = F.array_except(F.lit(models), F.coalesce("_answered", F.array()))
+    wanted = _in_scratch(wanted.withColumn("_due", unanswered).drop("_answered"))
+    due = wanted.where(F.size("_due") > 0).drop("_prompt", "_failed")
+    sized = sets.join(due_tasks(due).groupBy("concept_set_id").count(), "concept_set_id", "left")
     schedule = with_portions(sized, F.zeroifnull("count") + 1, None, commits)
-    schedule = schedule.select("concept_set_id", "portion")
+    schedule = schedule.drop("ordinal", "count")
 
-    outdated = without(asked.dropna(subset="_prompt"), prompts(ALL_TYPES), [*PAIR, "_prompt"])
-    failed = spread_join(asked.where("_failed"), tasks, _QUESTION, "left_semi", nulls_match=True)
-    leaving = spread_join(outdated.unionByName(failed), schedule, ["concept_set_id"])
-    leaving = materialize(leaving, "leaving")
-    work = FiledRows.of(spread_join(due.drop("_prompt"), schedule, ["concept_set_id"]), "tasks")
+    matched = wanted.dropna(subset="_failed")
+    other_types = [name for name in ALL_TYPES if name not in MEMBER_TYPES]
+    outdated = without(without(asked.select(*_QUESTION), matched), prompts(other_types))
+    retried = matched.where("_failed").select(*_QUESTION).distinct()
+    leaving = accumulate(outdated.withColumn("_outdated", F.lit(True)), retried)
+    leaving = spread_join(leaving, schedule.select("concept_set_id", "portion"), ["concept_set_id"])
+    leaving = _in_scratch(leaving)
+    work = FiledRows.of(spread_join(due, schedule, ["concept_set_id"]), "tasks")
     steps = sorted({*work.portions, *leaving.agg(F.collect_set("portion")).first()[0]})
     if not steps:
         return stored
 
     # Each stored row learns once in which step it leaves, so that a step shuffles nothing.
-    rows = spread_join(keyed, leaving, asked.columns, "left", nulls_match=True)
-    rows = materialize(rows.drop("_prompt", "_failed"), "scheduled_rows")
+    rows = spread_join(keyed, leaving, _QUESTION, "left", nulls_match=True)
+    portion = F.when(F.col("_outdated") | (on_panel & failed), F.col("portion"))
+    rows = _in_scratch(rows.withColumn("portion", portion).drop("_prompt", "_outdated"))
     for done, step in enumerate(steps, 1):
-        answered = panel.answer(work.read(step), full_prompt(rubric)).select(LEDGER.names)
-        answered = materialize(answered, "answers")
+        answered = panel.answer(due_tasks(work.read(step)), full_prompt(rubric))
+        answered = _in_scratch(answered.select(LEDGER.names))
         leaves = F.col("portion").eqNullSafe(step)
         _archive(rows.where(leaves).drop("portion"), table, archive)
         rows = accumulate(rows.where(~leaves), answered)
@@ -87,6 +105,10 @@ def bring_up_to_date(
     return table.read()
 
 
+def _in_scratch(rows: DataFrame) -> DataFrame:
+    return read_parts(rows.sparkSession, [Part.in_scratch(rows)])
+
+
 def _archive(removed: DataFrame, table: Table, archive: Table) -> None:
     """Add the rows of each set, unless a run that stopped took them from this very table state."""
     stored_files = "\n".join(sorted(table.read(if_absent=LEDGER).inputFiles()))
@@ -94,4 +116,6 @@ def _archive(removed: DataFrame, table: Table, archive: Table) -> None:
     removed = removed.withColumn("removed_from", F.lit(state))
     earlier = archive.read(if_absent=removed.schema).where(F.col("removed_from") == state)
     done = earlier.select("concept_set_id").distinct()
-    archive.append(spread_join(removed, done, ["concept_set_id"], "left_anti"))
+    if not done.isEmpty():
+        removed = spread_join(removed, done, ["concept_set_id"], "left_anti")
+    archive.append(removed)

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def unique_name(label: str) -> str:
@@ -25,6 +25,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/termjury-{context.applicationId}/{unique_name(label)}"
 
 
+def compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for rows that repeat long texts: zstd, unless the session has chosen a codec."""
+    chosen = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None)
+    return rows.write.option("compression", chosen or "zstd")
+
+
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them back, in ``spark`` if given.
 

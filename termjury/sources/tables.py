@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from termjury.sources import files
-from termjury.sources.scratch import scratch_path, unique_name
+from termjury.sources.scratch import compact_writer, scratch_path, unique_name
 
 PARQUET = "parquet"
 DELTA = "delta"
@@ -48,7 +48,7 @@ class Part(NamedTuple):
     def in_scratch(cls, rows: DataFrame) -> "Part":
         """Store rows that belong to no table."""
         part = cls(scratch_path(rows.sparkSession, "rows"), rows.schema)
-        rows.write.parquet(part.path)
+        compact_writer(rows).parquet(part.path)
         return part
 
 
@@ -145,12 +145,12 @@ class Table:
         # copied, though only once there is something to add.
         version = self._new_version(storage)
         added = Part(f"{version}/{part}", rows.schema)
-        rows.write.parquet(added.path)
+        compact_writer(rows).parquet(added.path)
         if storage:
             stored = self.read()
             if rows.columns == stored.columns and read_parts(self.spark, [added]).isEmpty():
                 return added
-            stored.write.parquet(f"{version}/{unique_name('rows')}")
+            compact_writer(stored).parquet(f"{version}/{unique_name('rows')}")
         self._point_at(version, rows.schema, storage)
         return added
 
@@ -161,7 +161,7 @@ class Table:
             rows.write.saveAsTable(self.name, DELTA, "overwrite", overwriteSchema="true")
         else:
             version = self._new_version(storage)
-            rows.write.parquet(f"{version}/{unique_name('rows')}")
+            compact_writer(rows).parquet(f"{version}/{unique_name('rows')}")
             self._point_at(version, rows.schema, storage)
         return self.spark.table(self.name)
 
@@ -171,7 +171,7 @@ class Table:
             rows.write.save(format="noop", mode="append")
         else:
             staged = f"{version}/{unique_name('_staged')}"
-            rows.write.parquet(staged)
+            compact_writer(rows).parquet(staged)
             self._add_columns(rows.schema)
             files.publish(self.spark, staged, f"{version}/{part}")
         self.spark.catalog.refreshTable(self.name)

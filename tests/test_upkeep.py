@@ -14,7 +14,7 @@ from termjury.plans.publishing import publish_scores, release_sets
 from termjury.plans.renewal import bring_up_to_date
 from termjury.schemas import MODEL_CALLS
 from tests.clients import table_reply
-from tests.support import bag, concepts_of, frame_of, ledger_of
+from tests.support import bag, concepts_of, frame_of, ledger_of, traffic
 
 SETS = {1: [1, 2], 2: [3]}
 
@@ -184,6 +184,35 @@ def test_an_update_that_stops_keeps_whole_sets_and_archives_once(
     assert scores_of(archive.read()) == [(1, "1"), (2, ""), (3, "1")]
 
 
+def test_an_update_moves_a_prompt_once_for_all_models(spark, conditions, calls, new_table):
+    noise = F.concat(*(F.sha2(F.concat("concept_name", F.lit(n)), 512) for n in range(8)))
+    concepts = concepts_of(spark, {1: [*range(300)]}).withColumn("synonyms", noise)
+
+    def bytes_moved(models):
+        tables = new_table(), new_table("archive")
+        with traffic(spark) as moved:
+            results = bring_up_to_date(*tables, conditions, concepts, calls.panel(models), "R")
+        assert results.count() == len(calls.take()) == 300 * len(models)
+        return moved["shuffled_bytes"] + moved["written_bytes"]
+
+    assert bytes_moved("abcd") < 1.3 * bytes_moved("a")
+
+
+def test_an_update_keeps_current_failures_that_no_task_repeats(
+    spark, stored, conditions, calls, new_table
+):
+    stored.append(stored.read().withColumn("llm_model", F.lit("retired")))
+    archive, concepts = new_table("archive"), concepts_of(spark, SETS)
+    before = bag(stored.read())
+    run = partial(bring_up_to_date, stored, archive, conditions, panel=calls.panel(), rubric="R")
+    assert bag(run(concepts.withColumn("type", F.lit("recommended")))) == before
+    assert not calls.take()
+    equal_prompts = concepts.union(concepts.withColumn("synonyms", F.col("concept_name")))
+    second = run(equal_prompts).where("concept_id = 2")
+    assert bag(second, "llm_model", "parse_success") == {("a", True): 2, ("retired", False): 1}
+    assert bag(archive.read(), "concept_id", "llm_model") == {(2, "a"): 1}
+
+
 def test_releasing_again_replaces_the_sets_and_the_change_log(spark, new_table):
     released, changes = new_table("released"), new_table("changes")
     fates = [(True, True, "source"), (True, False, "expert"), (False, True, "panel")]
