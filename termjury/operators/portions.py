@@ -1,6 +1,8 @@
 """Cutting a long run into portions of whole sets, each of which is saved before the next begins."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from time import monotonic
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,9 @@ from termjury.sources import files
 from termjury.sources.scratch import compact_writer, materialize, scratch_path
 from termjury.sources.tables import empty_frame
 
+# A short run says little about the pace, so the next is at most this many times as long.
+_MOST_GROWTH = 4
+
 
 def with_portions(
     sets: DataFrame, weight: Column, size: int | None, at_least: int = 1
@@ -26,6 +31,20 @@ def with_portions(
     return summed.select(*sets.columns, portion.alias("portion"))
 
 
+def paced(portions: list[int], seconds: float, at_least: int) -> Iterator[list[int]]:
+    """Runs of consecutive portions, each sized to take the caller ``seconds`` at its latest pace.
+
+    A caller that needs so long for one portion gets them one by one. However fast it is, there
+    are ``at_least`` runs if there are that many portions.
+    """
+    done, size = 0, 1
+    while done < len(portions):
+        started = monotonic()
+        yield portions[done : done + size]
+        growth = seconds / max(monotonic() - started, seconds / _MOST_GROWTH)
+        done, size = done + size, max(min(int(size * growth), len(portions) // at_least), 1)
+
+
 @dataclass(frozen=True)
 class FiledRows:
     """Rows in scratch space, one folder per ``portion``, so that no portion rescans the input."""
@@ -44,9 +63,10 @@ class FiledRows:
         empty = empty_frame(spark, rows.drop("portion").schema)
         return cls(folder, sorted(int(number) for number in numbers if number), empty)
 
-    def read(self, portion: int) -> DataFrame:
-        """The rows of one portion, without that column."""
-        if portion not in self.portions:
+    def read(self, *portions: int) -> DataFrame:
+        """The rows of the given portions, without that column."""
+        filled = sorted({*portions} & {*self.portions})
+        if not filled:
             return self.empty
         reader = self.empty.sparkSession.read.schema(self.empty.schema)
-        return reader.parquet(f"{self.folder}/portion={portion}")
+        return reader.parquet(*(f"{self.folder}/portion={portion}" for portion in filled))

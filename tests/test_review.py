@@ -17,6 +17,7 @@ from termjury import (
     review_condition,
     review_conditions,
 )
+from termjury.operators import panels, portions
 from termjury.operators.conditions import as_conditions, candidates_of, first_per_set
 from termjury.schemas import EVALUATION, LEDGER, REVIEW_FIELDS
 from termjury.sources.dataset import Dataset
@@ -183,6 +184,33 @@ def test_descriptions_are_no_part_of_a_shuffle_key(spark, concepts):
     assert keys and not any("clinical_prompt" in key or "condition" in key for key in keys)
 
 
+def test_quickly_answered_portions_share_commits(spark, table, calls, monkeypatch):
+    monkeypatch.setattr(panels, "TASKS_PER_THREAD", 1)
+    concepts, reports = concepts_of(spark, {n: [n] for n in range(24)}), []
+
+    def note_progress(done, total):
+        assert bag(table.read(), "concept_set_id") == Counter(zip(range(done)))
+        reports.append((done, total))
+
+    panel = calls.panel(max_concurrent_calls=1)
+    review_conditions(named(*range(24)), concepts, panel, table=table, on_commit=note_progress)
+    assert 3 <= len(reports) <= 10 and reports[-1] == (24, 24)
+    assert len(calls.take()) == 24
+
+
+@pytest.mark.parametrize(
+    ("seconds_each", "sizes"),
+    [(0, [1, 4, 10, 10, 5]), (10, [1, 4, 6, 6, 6, 6, 1]), (900, [1] * 30)],
+)
+def test_a_commit_holds_one_portion_or_a_minute_of_work(monkeypatch, seconds_each, sizes):
+    runs = []
+    monkeypatch.setattr(portions, "monotonic", lambda: seconds_each * sum(map(len, runs)))
+    for run in portions.paced([*range(30)], 60, 3):
+        runs.append(run)
+    assert [*map(len, runs)] == sizes
+    assert [portion for run in runs for portion in run] == [*range(30)]
+
+
 def test_the_log_is_scanned_once_for_all_commits(spark, awkward_study, table):
     study, scanned = Dataset(spark, awkward_study), spark.sparkContext.accumulator(0)
 
