@@ -14,7 +14,7 @@ from termjury.functions.attempts import NOT_RECORDED, first_call_per_attempt, pl
 from termjury.functions.common import digest
 from termjury.functions.replies import VALID, parse_reply, review_fields
 from termjury.operators.calling import EXCHANGE, EXCHANGE_COLUMNS, Caller, Clients
-from termjury.operators.portions import FiledRows
+from termjury.operators.portions import FiledRows, count_portions
 from termjury.operators.skew import shuffle_partitions, spread_join
 from termjury.schemas import MAX_ATTEMPTS, OUTCOME, PAIR, TASK
 from termjury.sources.scratch import materialize
@@ -132,9 +132,7 @@ class RecordedPanel:
     models: Sequence[str] = ()
 
     def answer(self, tasks: DataFrame, prompt: Column) -> DataFrame:
-        calls = self.calls
-        if self.models:
-            calls = calls.where(F.col("llm_model").isin(list(self.models)))
+        calls = self._own_calls()
         # A task's calls come down to one outcome first, so only its last reply enters the join.
         matched = spread_join(tasks, recorded_outcomes(calls).drop("attempts"), TASK, "left")
         unrecorded = {"processing_error": NOT_RECORDED, "parse_success": False}
@@ -146,14 +144,20 @@ class RecordedPanel:
         return replace(self, calls=spread_join(self.calls, ids, ids.columns, "left_semi"))
 
     def by_portion(self, sets: DataFrame) -> Callable[[int], Panel]:
-        calls = self.calls.select(*TASK, "attempt", "call_id", "call_error", "raw_llm_output")
+        calls = self._own_calls()
+        calls = calls.select(*TASK, "attempt", "call_id", "call_error", "raw_llm_output")
         wanted = spread_join(calls, sets.select("concept_set_id", "portion"), ["concept_set_id"])
-        filed = FiledRows.of(wanted, "calls")
+        filed = FiledRows.of(wanted, "calls", count_portions(sets))
         return lambda portion: replace(self, calls=filed.read(portion))
 
     def tasks_per_commit(self, spark: SparkSession) -> None:
         return None
 
+    def _own_calls(self) -> DataFrame:
+        if not self.models:
+            return self.calls
+        return self.calls.where(F.col("llm_model").isin(list(self.models)))
+
 
 @dataclass(frozen=True)
 class ThriftyPanel:

@@ -1,10 +1,11 @@
 """Cutting a long run into portions of whole sets, each of which is saved before the next begins."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from time import monotonic
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termjury.operators.skew import running_total
@@ -15,6 +16,9 @@ from termjury.sources.tables import empty_frame
 # A short run says little about the pace, so the next is at most this many times as long.
 _MOST_GROWTH = 4
 
+# A task splits its rows over at most this many files; more would be small, and each takes a buffer.
+_MOST_OPEN_FILES = 8
+
 
 def with_portions(
     sets: DataFrame, weight: Column, size: int | None, at_least: int = 1
@@ -31,6 +35,11 @@ def with_portions(
     return summed.select(*sets.columns, portion.alias("portion"))
 
 
+def count_portions(sets: DataFrame) -> int:
+    """How many portions ``with_portions`` has numbered, including any that it left out."""
+    return sets.agg(F.zeroifnull(F.max("portion") + 1)).first()[0]
+
+
 def paced(portions: list[int], seconds: float, at_least: int) -> Iterator[list[int]]:
     """Runs of consecutive portions, each sized to take the caller ``seconds`` at its latest pace.
 
@@ -54,11 +63,19 @@ class FiledRows:
     empty: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, label: str) -> "FiledRows":
-        """File ``rows`` by their ``portion`` column."""
+    def of(cls, rows: DataFrame, label: str, n_portions: int) -> "FiledRows":
+        """File ``rows`` by their ``portion`` column, which has at most ``n_portions`` values.
+
+        With few portions, each task writes its rows straight into their folders. With many, that
+        would leave a host of small files, so each portion's rows are brought together first.
+        """
         spark = rows.sparkSession
         folder = scratch_path(spark, label)
-        compact_writer(rows.hint("rebalance", "portion")).partitionBy("portion").parquet(folder)
+        if n_portions <= _MOST_OPEN_FILES:
+            with _unsorted_writes(spark):
+                compact_writer(rows).partitionBy("portion").parquet(folder)
+        else:
+            compact_writer(rows.hint("rebalance", "portion")).partitionBy("portion").parquet(folder)
         numbers = (name.partition("portion=")[2] for name in files.child_names(spark, folder))
         empty = empty_frame(spark, rows.drop("portion").schema)
         return cls(folder, sorted(int(number) for number in numbers if number), empty)
@@ -70,3 +87,18 @@ class FiledRows:
             return self.empty
         reader = self.empty.sparkSession.read.schema(self.empty.schema)
         return reader.parquet(*(f"{self.folder}/portion={portion}" for portion in filled))
+
+
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Have tasks keep a file open per folder in place of sorting, unless the session has chosen."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    # Spark starts to sort as soon as the limit is reached.
+    spark.conf.set(setting, _MOST_OPEN_FILES + 1)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

@@ -84,7 +84,7 @@ def bring_up_to_date(
     leaving = accumulate(outdated.withColumn("_outdated", F.lit(True)), retried)
     leaving = spread_join(leaving, schedule.select("concept_set_id", "portion"), ["concept_set_id"])
     leaving = _in_scratch(leaving)
-    work = FiledRows.of(spread_join(due, schedule, ["concept_set_id"]), "tasks")
+    work = FiledRows.of(spread_join(due, schedule, ["concept_set_id"]), "tasks", commits)
     steps = sorted({*work.portions, *leaving.agg(F.collect_set("portion")).first()[0]})
     if not steps:
         return stored

@@ -12,7 +12,7 @@ from termjury.operators.concepts import Concepts, as_concepts, listings, prepare
 from termjury.operators.conditions import Conditions, as_conditions, candidates_of, pending_sets
 from termjury.operators.evaluation import evaluate
 from termjury.operators.panels import LivePanel, Panel
-from termjury.operators.portions import FiledRows, paced, with_portions
+from termjury.operators.portions import FiledRows, count_portions, paced, with_portions
 from termjury.operators.results import Grader, grade_and_tag
 from termjury.plans.call_log import CallLog
 from termjury.rubric import DEFAULT_RUBRIC
@@ -179,7 +179,7 @@ def _portions(
     candidates = candidates_of(sets, concepts, types)
     if "portion" not in sets.columns:
         return 1, iter([(1, candidates, panel and panel.for_sets(sets))])
-    filed = FiledRows.of(candidates, "candidates")
+    filed = FiledRows.of(candidates, "candidates", count_portions(sets))
     if by_time:
         return len(filed.portions), (
             (len(run), filed.read(*run), panel.for_sets(sets.where(F.col("portion").isin(run))))

@@ -61,7 +61,7 @@ def final_plan(frame: DataFrame) -> str:
 
 @contextmanager
 def traffic(spark: SparkSession) -> Iterator[Counter]:
-    """Afterwards holds what the block's jobs shuffled, in rows and bytes, and what they wrote."""
+    """Afterwards holds what the block's jobs shuffled, read and wrote, and their working memory."""
     context, tag, totals = spark.sparkContext, unique_name("traffic"), Counter()
     context.addJobTag(tag)
     try:
@@ -76,7 +76,9 @@ def traffic(spark: SparkSession) -> Iterator[Counter]:
             stage = core.statusStore().lastStageAttempt(number)
             totals["shuffled_rows"] += stage.shuffleWriteRecords()
             totals["shuffled_bytes"] += stage.shuffleWriteBytes()
+            totals["read_rows"] += stage.inputRecords()
             totals["written_bytes"] += stage.outputBytes()
+            totals["memory_bytes"] += stage.peakExecutionMemory()
 
 
 def run_sql(folder: str, statement: str) -> pa.Table:

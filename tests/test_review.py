@@ -19,11 +19,11 @@ from termjury import (
 )
 from termjury.operators import panels, portions
 from termjury.operators.conditions import as_conditions, candidates_of, first_per_set
-from termjury.schemas import EVALUATION, LEDGER, REVIEW_FIELDS
+from termjury.schemas import EVALUATION, LEDGER, MODEL_CALLS, REVIEW_FIELDS, TASK
 from termjury.sources.dataset import Dataset
 from termjury.sources.scratch import unique_name
 from tests.clients import table_reply
-from tests.support import bag, concepts_of, final_plan, frame_of, ledger_of
+from tests.support import bag, concepts_of, final_plan, frame_of, ledger_of, traffic
 
 
 def named(*set_ids):
@@ -227,6 +227,61 @@ def test_the_log_is_scanned_once_for_all_commits(spark, awkward_study, table):
     assert final_plan(review.added).count("FileScan") == 1
 
 
+def test_filing_the_log_shuffles_only_the_panels_calls_and_only_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    log = frame_of(spark, [(n, n % 3, n, "ab"[n % 2], 1) for n in range(600)], MODEL_CALLS)
+    sets = spark.range(3, numPartitions=1).selectExpr("id AS concept_set_id", "id AS portion")
+    with traffic(spark) as moved:
+        panel_of = RecordedPanel(log, ["a"]).by_portion(sets)
+    assert moved["shuffled_rows"] < 310
+    assert bag(panel_of(1).calls, "concept_set_id", "llm_model") == {(1, "a"): 100}
+    assert RecordedPanel(log).by_portion(sets)(1).calls.count() == 200
+
+
+def test_few_portions_are_filed_without_a_shuffle_or_a_sort(spark):
+    rows, settings = spark.range(80).withColumn("portion", F.col("id") % 8), spark.conf.getAll
+    with traffic(spark) as moved:
+        filed = portions.FiledRows.of(rows, "rows", 8)
+    assert moved["shuffled_rows"] == moved["memory_bytes"] == 0
+    assert bag(filed.read(3)) == Counter(zip(range(3, 80, 8)))
+    assert spark.conf.getAll == settings
+
+
+def test_many_portions_do_not_get_a_file_from_every_task(spark):
+    rows = spark.range(400, numPartitions=4).withColumn("portion", F.col("id") % 20)
+    filed = portions.FiledRows.of(rows, "rows", portions.count_portions(rows))
+    assert len(filed.read(*filed.portions).inputFiles()) == 20
+    assert bag(filed.read(3)) == Counter(zip(range(3, 400, 20)))
+
+
+def test_a_recording_in_portions_copes_with_nulls_and_repeats(spark, table):
+    # The calls, their replies and the error are made up for this test.
+    logged = [
+        (1, 1, 1, "a", 1, None, None, table_reply(4), None),
+        (1, 1, 1, "a", 1, None, None, table_reply(4), None),
+        (2, 2, 2, "a", 1, None, None, None, "busy"),
+        (3, 2, 2, "a", 2, None, None, None, None),
+        (4, 2, 2, "a", 3, None, None, table_reply(2), None),
+        (5, 3, 3, "b", 1, None, None, table_reply(), None),
+        (6, 1, None, "a", 1, None, None, table_reply(), None),
+        (7, None, 3, None, 1, None, None, "", None),
+    ]
+    panel = RecordedPanel(frame_of(spark, logged, MODEL_CALLS), ["a"])
+    concepts = concepts_of(spark, {1: [1, 1, None], 2: [2], 3: [3], None: [3]})
+    expected = [
+        (1, 1, "a", "4", ""),
+        (1, None, "a", "", "not recorded"),
+        (2, 2, "a", "2", "busy"),
+        (3, 3, "a", "", "not recorded"),
+    ]
+    for n_commits in (2, 0):
+        order = named(1, None, 2, 1, 3)
+        review = review_conditions(order, concepts, panel, table=table, sets_per_commit=2)
+        assert len(review.commits) == n_commits
+        stored = bag(review.results, *TASK, "relevance_score", "processing_error")
+        assert stored == Counter(expected)
+
+
 def test_a_live_review_saves_as_it_goes_by_default(concepts, calls, table):
     def stop_at_the_last_set(prompt, attempt):
         if "p4" in prompt:
