bring_ledger_up_to_date: stop rereading rows at every step

Symptom: Updating a table of 337,447 rows read 6,329,362 rows in 40 scans and 67 stages.
Evidence: Each of the three steps scanned all stored rows twice and rewrote the table with every earlier answer (3.1 million rows read), and planning compared the same prompts in three joins.
Fix: One comparison of stored and current prompts now says up front which sets lose rows. Those are saved first and later steps only append. Stored rows are filed by the step in which they leave, so the archive and a rewrite read only their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1339 -> 1250 s, shuffle 2.77 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.58 GB, longest task 7 -> 15 s, peak JVM execution memory of a task 412 -> 412 MB; at 6 GB of input CPU 4801 -> 4340 s, shuffle 21.39 -> 19.51 GB, spill 0.19 -> 0.04 GB, read 18.94 -> 9.52 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1610 -> 1359 s, shuffle 3.32 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 2.15 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 342 -> 342 MB.

@@ -38,8 +38,9 @@ def bring_up_to_date(
     rows and all rows with an outdated prompt move to ``archive``, where ``removed_from`` tells
     the states of the table apart. Sets that no condition names and rows without a prompt stay.
 
-    The sets change in about ``commits`` steps, each set wholly in one. Every step writes the
-    table anew, so that number weighs storage traffic against the calls that a stop can lose.
+    The sets change in about ``commits`` steps, each set wholly in one. A step that removes rows
+    writes the table anew, so that number weighs storage traffic against the calls that a stop can
+    lose. Sets that lose rows therefore go first, and the steps after theirs only append.
     """
     if commits < 1:
         raise ValueError("commits must be at least 1")
@@ -54,9 +55,6 @@ def bring_up_to_date(
         candidates = candidates_of(sets, concepts, types)
         return candidates.withColumn("_prompt", digest(full_prompt(rubric)))
 
-    def without(rows: DataFrame, other: DataFrame) -> DataFrame:
-        return spread_join(rows, other.select(*_QUESTION), _QUESTION, "left_anti", nulls_match=True)
-
     def due_tasks(candidates: DataFrame) -> DataFrame:
         tasks = fan_out(candidates, models)
         return tasks.where(F.array_contains("_due", F.col("llm_model"))).drop("_due")
@@ -67,44 +65,76 @@ def bring_up_to_date(
         F.collect_set(F.when(on_panel & ~failed, F.col("llm_model"))).alias("_answered"),
         (F.count_if(on_panel & failed) > 0).alias("_failed"),
     )
-    asked = _in_scratch(asked)
     wanted = prompts(MEMBER_TYPES).drop("condition", "clinical_prompt")
-    wanted = spread_join(wanted, asked, _QUESTION, "left", nulls_match=True)
-    unanswered = F.array_except(F.lit(models), F.coalesce("_answered", F.array()))
-    wanted = _in_scratch(wanted.withColumn("_due", unanswered).drop("_answered"))
-    due = wanted.where(F.size("_due") > 0).drop("_prompt", "_failed")
-    sized = sets.join(due_tasks(due).groupBy("concept_set_id").count(), "concept_set_id", "left")
-    schedule = with_portions(sized, F.zeroifnull("count") + 1, None, commits)
-    schedule = schedule.drop("ordinal", "count")
-
-    matched = wanted.dropna(subset="_failed")
     other_types = [name for name in ALL_TYPES if name not in MEMBER_TYPES]
-    outdated = without(without(asked.select(*_QUESTION), matched), prompts(other_types))
-    retried = matched.where("_failed").select(*_QUESTION).distinct()
-    leaving = accumulate(outdated.withColumn("_outdated", F.lit(True)), retried)
-    leaving = spread_join(leaving, schedule.select("concept_set_id", "portion"), ["concept_set_id"])
-    leaving = _in_scratch(leaving)
-    work = FiledRows.of(spread_join(due, schedule, ["concept_set_id"]), "tasks", commits)
-    steps = sorted({*work.portions, *leaving.agg(F.collect_set("portion")).first()[0]})
+    changes = _in_scratch(_changes(asked, wanted, prompts(other_types), models))
+
+    per_set = changes.groupBy("concept_set_id").agg(
+        F.sum(F.size("_due")).alias("count"), F.bool_or("_removes").alias("_removes")
+    )
+    sized = sets.join(per_set, "concept_set_id", "left").fillna({"count": 0, "_removes": False})
+    removals_first = sized.withColumn("ordinal", F.struct(~F.col("_removes"), "ordinal"))
+    schedule = with_portions(removals_first, F.col("count") + 1, None, commits)
+    removing = schedule.where("_removes").agg(F.collect_set("portion")).first()[0]
+    due = changes.where(F.size("_due") > 0).drop("_prompt", "_outdated", "_removes")
+    due = spread_join(due, schedule.drop("ordinal", "count", "_removes"), ["concept_set_id"])
+    work = FiledRows.of(due, "tasks", commits)
+    steps = sorted({*work.portions, *removing})
     if not steps:
         return stored
 
-    # Each stored row learns once in which step it leaves, so that a step shuffles nothing.
+    leaving = changes.where("_removes").select(*_QUESTION, "_outdated").distinct()
+    leaving = spread_join(leaving, schedule.select("concept_set_id", "portion"), ["concept_set_id"])
+    # Knowing the true size, Spark need not shuffle the table if only a few rows leave.
+    leaving = _in_scratch(leaving)
+
+    # Each stored row is filed under the step in which it leaves, or after the last if it stays.
     rows = spread_join(keyed, leaving, _QUESTION, "left", nulls_match=True)
-    portion = F.when(F.col("_outdated") | (on_panel & failed), F.col("portion"))
-    rows = _in_scratch(rows.withColumn("portion", portion).drop("_prompt", "_outdated"))
+    leaves_in = F.when(F.col("_outdated") | (on_panel & failed), F.col("portion"))
+    rows = rows.withColumn("portion", F.coalesce(leaves_in, F.lit(commits)))
+    old = FiledRows.of(rows.drop("_prompt", "_outdated"), "rows", len(removing) + 1)
+    added = []
     for done, step in enumerate(steps, 1):
         answered = panel.answer(due_tasks(work.read(step)), full_prompt(rubric))
-        answered = _in_scratch(answered.select(LEDGER.names))
-        leaves = F.col("portion").eqNullSafe(step)
-        _archive(rows.where(leaves).drop("portion"), table, archive)
-        rows = accumulate(rows.where(~leaves), answered)
-        table.replace(rows.drop("portion"))
+        answered = answered.select(LEDGER.names)
+        # The first step always replaces, which gives any table a format and types fit for appends.
+        if done == 1 or step in removing:
+            added.append(Part.in_scratch(answered))
+            _archive(old.read(step), table, archive)
+            kept = old.read(*(portion for portion in old.portions if portion > step))
+            table.replace(accumulate(kept, read_parts(table.spark, added)))
+        else:
+            table.add(answered)
         if on_commit:
             on_commit(done, len(steps))
     return table.read()
 
 
+def _changes(
+    asked: DataFrame, wanted: DataFrame, also_current: DataFrame, models: list[str]
+) -> DataFrame:
+    """Each prompt that needs work: the models still ``_due``, and whether it ``_removes`` rows.
+
+    A stored prompt is ``_outdated`` unless it is ``wanted`` or ``also_current``. The join has no
+    hot key, as stored rows are grouped by their prompt and candidates are distinct.
+    """
+    current = accumulate(
+        wanted.withColumn("_wanted", F.lit(True)),
+        also_current.select(*_QUESTION, F.lit(False).alias("_wanted")),
+    )
+    asked = asked.withColumns({f"_stored_{key}": F.col(key) for key in _QUESTION})
+    compared = spread_join(current, asked, _QUESTION, "full", nulls_match=True)
+    unanswered = F.array_except(F.lit(models), F.coalesce("_answered", F.array()))
+    outdated, retried = F.isnull("_wanted"), F.col("_wanted") & F.col("_failed").eqNullSafe(True)
+    return compared.select(
+        *(F.coalesce(key, f"_stored_{key}").alias(key) for key in _QUESTION),
+        *wanted.drop(*_QUESTION).columns,
+        F.when(F.col("_wanted"), unanswered).otherwise(F.array()).alias("_due"),
+        outdated.alias("_outdated"),
+        (outdated | retried).alias("_removes"),
+    ).where(F.col("_removes") | (F.size("_due") > 0))
+
+
 def _in_scratch(rows: DataFrame) -> DataFrame:
     return read_parts(rows.sparkSession, [Part.in_scratch(rows)])
 

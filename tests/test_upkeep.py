@@ -3,6 +3,7 @@
 from collections import Counter
 from functools import partial
 from unittest.mock import patch
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -213,6 +214,62 @@ def test_an_update_keeps_current_failures_that_no_task_repeats(
     assert bag(archive.read(), "concept_id", "llm_model") == {(2, "a"): 1}
 
 
+def test_an_update_rewrites_the_table_only_while_sets_lose_rows(spark, table, calls, new_table):
+    unnamed = 2_000 * [{"concept_set_id": 99}]
+    outdated = [{"concept_set_id": n, "raw_llm_input": "old"} for n in (2, 5)]
+    table.append(ledger_of(spark, unnamed + outdated))
+    conditions = as_conditions(spark, [{"concept_set_id": n} for n in range(6)])
+    concepts, archive = concepts_of(spark, {n: [n] for n in range(6)}), new_table("archive")
+    run = partial(bring_up_to_date, table, archive, conditions, concepts, calls.panel(), "R")
+    states = []
+    with traffic(spark) as moved:
+        run(on_commit=lambda done, total: states.append(table.read().inputFiles()))
+    # Once to plan, once to sort out the rows that leave, and once for the only rewrite.
+    assert moved["read_rows"] < 3.5 * len(unnamed)
+    for files, saved in zip(states, ([2, 5], [2, 5, 0, 1], range(6)), strict=True):
+        rows = bag(spark.read.parquet(*map(unquote, files)), "concept_set_id", "relevance_score")
+        assert rows == {(99, ""): len(unnamed)} | {(n, "5"): 1 for n in saved}
+    assert bag(archive.read(), "concept_set_id") == {(2,): 1, (5,): 1}
+
+
+def test_an_update_copes_with_nulls_and_repeats(spark, stored, conditions, calls, new_table):
+    current = stored.read().where("concept_id = 1").first().asDict()
+    staying = [
+        current,
+        current | {"parse_success": None},
+        current | {"concept_id": None},
+        current | {"llm_model": None, "parse_success": False},
+        current | {"raw_llm_input": None},
+        current | {"concept_set_id": None, "raw_llm_input": "old"},
+    ]
+    leaving = 2 * [
+        current | {"parse_success": False},
+        current | {"concept_id": None, "parse_success": False},
+        current | {"concept_id": None, "raw_llm_input": ""},
+        current | {"concept_set_id": 3},
+    ]
+    stored.replace(ledger_of(spark, 2 * staying + leaving))
+    concepts = concepts_of(spark, {1: [1, 1, None], None: [1]}).replace("term None", "term 1")
+    concepts = concepts.union(concepts.withColumn("type", F.lit("recommended")))
+    archive = new_table("archive")
+    table = bring_up_to_date(stored, archive, conditions, concepts, calls.panel(), "R")
+    assert bag(table) == bag(ledger_of(spark, 2 * staying))
+    assert bag(archive.read().drop("removed_from")) == bag(ledger_of(spark, leaving))
+    assert not calls.take()
+
+
+def test_an_update_that_only_adds_takes_any_table(spark, table, conditions, calls, new_table):
+    narrow = ledger_of(spark, [{"concept_set_id": 99}]).withColumns(
+        {"concept_id": F.lit(7), "note": F.lit("mine")}
+    )
+    narrow.write.saveAsTable(table.name, "orc")
+    concepts, archive = concepts_of(spark, {1: [1], 2: [2], 3: [2**40]}), new_table("archive")
+    results = bring_up_to_date(table, archive, conditions, concepts, calls.panel(), "R")
+    expected = [(7, "mine"), (1, None), (2, None), (2**40, None)]
+    assert bag(results, "concept_id", "note") == Counter(expected)
+    assert archive.read().isEmpty()
+
+
 def test_releasing_again_replaces_the_sets_and_the_change_log(spark, new_table):
     released, changes = new_table("released"), new_table("changes")
     fates = [(True, True, "source"), (True, False, "expert"), (False, True, "panel")]
